@@ -1,0 +1,37 @@
+"""The file formats that jobs publish, each with the options that read it back unchanged."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+
+@dataclass(frozen=True)
+class FileFormat:
+    name: str
+    write_options: Mapping[str, str] = field(default_factory=dict)
+    read_options: Mapping[str, str] = field(default_factory=dict)
+    only_column: str | None = None
+
+
+PARQUET = FileFormat("parquet", {"compression": "zstd"})
+
+# A file with line breaks inside its cells is read by one task, so the files are kept short.
+CSV = FileFormat(
+    "csv",
+    write_options={
+        "header": "true",
+        "escape": '"',
+        "comment": "\x00",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+        "maxRecordsPerFile": "1000000",
+    },
+    # Null is written as nothing and the empty text as two quotes. Spark reads both as null unless
+    # it is given some other text as its name for null.
+    read_options={"header": "true", "escape": '"', "multiLine": "true", "nullValue": "\x01null\x01"},
+)
+
+# Lines as they are. The other columns serve only to slice and sort them.
+TEXT = FileFormat("text", read_options={"lineSep": "\n"}, only_column="line_text")

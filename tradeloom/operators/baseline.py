@@ -62,5 +62,6 @@ def _with_baselines(
     baselines = F.aggregate(
         "steps", F.array("baseline"), lambda seen, step: F.array_append(seen, advance(F.element_at(seen, -1), step))
     )
-    paired = F.zip_with("steps", baselines, lambda step, baseline: step.withField("baseline", baseline))
+    before = F.slice(baselines, 1, F.size("steps"))
+    paired = F.zip_with("steps", before, lambda step, baseline: step.withField("baseline", baseline))
     return folded.select(*series, F.inline(paired))

@@ -9,7 +9,7 @@ from tradeloom.catalog import job
 from tradeloom.execution import concurrently, materialize
 from tradeloom.functions.names import folder_label
 from tradeloom.functions.numbers import numeral
-from tradeloom.functions.text import first_match, one_line, or_else, trim
+from tradeloom.functions.text import first_match, one_line, or_else
 from tradeloom.operators.compare import both_versions, occurrences, same_rows
 from tradeloom.plans.distributors.sheets import MIN_DATED_PERCENT, MIN_VOLUME_PERCENT, SHEET, edition, sale_day
 from tradeloom.sinks.guards import column_problems, passes, share_problems
@@ -83,9 +83,8 @@ def guarded_promotion(spark: SparkSession, inputs: str, output: str | None = Non
 
 def compiled_rows(sheets: DataFrame) -> DataFrame:
     """Text on one line and trimmed, the date typed, and the total a number or else 0."""
-    typed = {"sale_date": sale_day(), "total": or_else(numeral(trim("total")), 0.0)}
-    cells = ((typed[name] if name in typed else one_line(name)).alias(name) for name in (*SHEET, *DISTRIBUTOR_CELLS))
-    return sheets.select("row_id", *cells)
+    cleaned = sheets.select("row_id", *(one_line(name).alias(name) for name in (*SHEET, *DISTRIBUTOR_CELLS)))
+    return cleaned.withColumns({"sale_date": sale_day(), "total": or_else(numeral("total"), 0.0)})
 
 
 def sheet_verdicts(production: DataFrame, draft: DataFrame, blocked: bool = False) -> DataFrame:

@@ -36,6 +36,17 @@ def read_input(
     raise InputError(f"{inputs} has neither {name}.parquet nor a folder {name}")
 
 
+def land_inputs(spark: SparkSession, inputs: str, output: str) -> list[str]:
+    """Land every raw input as a Parquet table in a new folder, so that many jobs parse it only once."""
+    folder = ClusterPath(spark, inputs)
+    names = [name for name in raw_files.PATH_LEVELS if (folder / name).exists()]
+    if not names:
+        raise InputError(f"{inputs} has no folder of raw files")
+    for name in names:
+        raw_files.land(folder / name).write.parquet(f"{output}/{name}.parquet", compression="zstd")
+    return names
+
+
 def unreadable_files(spark: SparkSession, inputs: str, name: str) -> DataFrame:
     """The raw CSV files that ``read_input`` leaves out, each with the ``reason``. A landed table has none."""
     folder = ClusterPath(spark, inputs)

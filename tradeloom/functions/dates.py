@@ -1,18 +1,20 @@
 """Dates and times in text. Nothing here depends on the session's time zone.
 
 Text fits a pattern only with exactly that shape and a real date. Month names are English, in any
-case, and a part in square brackets is optional.
+case, and a part in square brackets is optional. The text is looked at several times, so where
+speed matters it should be a column rather than a costly expression.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tradeloom.functions.text import ColumnOrName, as_column, replace_each
+from tradeloom.functions.text import ColumnOrName, as_column
 
 ISO_DATE = "yyyy-MM-dd"
 ISO_TIME = "yyyy-MM-dd HH:mm:ss"
@@ -28,8 +30,8 @@ MONTH_NAMES = (
     "July", "August", "September", "October", "November", "December",
 )
 
-# Indonesian month abbreviations that differ from the English ones.
-LOCAL_MONTHS = {"mei": "may", "agu": "aug", "okt": "oct", "nop": "nov", "des": "dec"}
+ENGLISH_MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
+INDONESIAN_MONTHS = "jan,feb,mar,apr,mei,jun,jul,agu,sep,okt,nop,des"
 
 # The day from which spreadsheets count their day numbers.
 SPREADSHEET_EPOCH = "1899-12-30"
@@ -38,8 +40,8 @@ _FIELD_SHAPES = {
     "yyyy": r"(?!0000)\d{4}",
     "yy": r"\d\d",
     "MMMM": f"(?i:{'|'.join(MONTH_NAMES)})",
-    "MMM": f"(?i:{'|'.join(name[:3] for name in MONTH_NAMES)})",
-    "MM": r"(?:0[1-9]|1[0-2])",
+    "MMM": "[A-Za-z]{3}",
+    "MM": r"[01]\d",
     "dd": r"[0-3]\d",
     "HH": r"(?:[01]\d|2[0-3])",
     "mm": r"[0-5]\d",
@@ -50,28 +52,47 @@ _FIELD_SHAPES = {
 _FIELD = re.compile("|".join(map(re.escape, _FIELD_SHAPES)))
 
 
-def _if_shaped(text: ColumnOrName, pattern: str) -> Column:
-    """The text if it has the pattern's shape, else null. It spares the parser its costly failures."""
-    shape = _FIELD.sub(lambda field: _FIELD_SHAPES[field.group()], pattern)
-    return F.regexp_substr(text, F.lit(rf"^{shape}\z"))
-
+def parse_date(text: ColumnOrName, *patterns: str, months: Sequence[str] = (ENGLISH_MONTHS,)) -> Column:
+    """The date under the first pattern that fits; null if none does.
 
-def parse_date(text: ColumnOrName, *patterns: str) -> Column:
-    """The date under the first pattern that fits; null if none does."""
-    attempts = [F.try_to_date(_if_shaped(text, pattern), pattern) for pattern in patterns]
+    ``months`` lists the abbreviations of each language that ``MMM`` may be written in.
+    """
+    attempts = [F.when(_fits(text, each), _iso_date(text, each, months).try_cast("date")) for each in patterns]
     return F.coalesce(*attempts) if len(attempts) > 1 else attempts[0]
 
 
 def parse_time(text: ColumnOrName, pattern: str) -> Column:
     """The wall-clock time (``timestamp_ntz``) under the pattern; null if it does not fit."""
-    # Reading the text as UTC keeps the session zone's daylight-saving gaps from moving it.
-    instant = F.try_to_timestamp(F.concat(_if_shaped(text, pattern), F.lit("Z")), F.lit(pattern + "X"))
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), moment(datetime(1970, 1, 1)))
+    iso = _iso_date(text, pattern, [ENGLISH_MONTHS])
+    if "HHmm" in pattern:
+        iso = F.concat(iso, F.lit(" "), _field(text, pattern, "HH"), F.lit(":"), _field(text, pattern, "mm"))
+    elif not pattern.startswith(ISO_DATE):
+        iso = F.concat(iso, _field(text, pattern, " HH:mm:ss"))
+    return F.when(_fits(text, pattern), iso.try_cast("timestamp_ntz"))
 
 
-def parse_local_month_date(text: ColumnOrName) -> Column:
-    """A ``dd-MMM-yy`` date of this century whose month is abbreviated in English or Indonesian."""
-    return parse_date(replace_each(F.lower(text), LOCAL_MONTHS.items()), "dd-MMM-yy")
+def _fits(text: ColumnOrName, pattern: str) -> Column:
+    shape = _FIELD.sub(lambda field: _FIELD_SHAPES[field.group()], pattern)
+    return F.rlike(text, F.lit(rf"^{shape}\z"))
+
+
+def _iso_date(text: ColumnOrName, pattern: str, months: Sequence[str]) -> Column:
+    """Text of the pattern's shape, reordered for a cast, which is twice as fast as a pattern parser."""
+    if pattern.startswith(ISO_DATE):
+        return as_column(text)
+    year = _field(text, pattern, "yyyy") if "yyyy" in pattern else F.concat(F.lit("20"), _field(text, pattern, "yy"))
+    month = _field(text, pattern, "MM")
+    if "MMM" in pattern:
+        name = F.lower(_field(text, pattern, "MMM"))
+        month = F.greatest(F.lit(0), *(F.find_in_set(name, F.lit(names)) for names in months)).cast("string")
+    return F.concat_ws("-", year, month, _field(text, pattern, "dd") if "dd" in pattern else F.lit("01"))
+
+
+def _field(text: ColumnOrName, pattern: str, field: str) -> Column:
+    """A field by its place. After a full month name, whose length varies, places count from the end."""
+    layout = pattern.replace("[", "").replace("]", "")
+    start = layout.index(field)
+    return F.substring(text, start - len(layout) if "MMMM" in layout[:start] else start + 1, len(field))
 
 
 def parse_day_number(text: ColumnOrName) -> Column:

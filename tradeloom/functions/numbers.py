@@ -8,28 +8,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tradeloom.functions.text import ColumnOrName, as_column, or_else, replace_each
+from tradeloom.functions.text import ColumnOrName, as_column, replace_each
 
 _NUMERAL = r"^-?\d{1,15}(?:\.\d+)?\z"
-_WHOLE_PART_OF_NUMERAL = r"^-?\d{1,15}(?=(?:\.\d+)?\z)"
 
 # Sums in this type are exact, so they do not depend on the order in which tasks add them up.
 EXACT_AMOUNT = "decimal(28,12)"
 
 
+def is_numeral(text: ColumnOrName) -> Column:
+    return F.rlike(text, F.lit(_NUMERAL))
+
+
 def numeral(text: ColumnOrName, data_type: str = "double") -> Column:
     """The number that a numeral spells; null for any other text."""
-    return F.regexp_substr(text, F.lit(_NUMERAL)).cast(data_type)
+    return F.when(is_numeral(text), as_column(text).cast(data_type))
 
 
 def half_even(text: ColumnOrName) -> Column:
     """A numeral rounded to a whole number, halves to the even side; else null."""
-    return F.bround(numeral(text, "decimal(38,22)")).cast("bigint")
+    text = as_column(text)
+    rounded = F.bround(text.cast("decimal(38,22)")).cast("bigint")
+    return F.when(is_numeral(text), F.when(text.contains("."), rounded).otherwise(text.cast("bigint")))
 
 
 def truncated(text: ColumnOrName) -> Column:
     """A numeral cut toward zero; else 0."""
-    return or_else(F.regexp_substr(text, F.lit(_WHOLE_PART_OF_NUMERAL)).cast("bigint"), 0)
+    return F.when(is_numeral(text), F.substring_index(text, ".", 1).cast("bigint")).otherwise(0)
 
 
 def dotted_thousands(text: ColumnOrName) -> Column:
@@ -39,7 +44,8 @@ def dotted_thousands(text: ColumnOrName) -> Column:
 
 def loose_amount(text: ColumnOrName) -> Column:
     """An amount among other characters, with a comma or a dot as its decimal mark; else 0."""
-    return or_else(numeral(F.regexp_replace(F.translate(text, ",", "."), r"[^0-9.\-]", "")), 0.0)
+    stripped = F.regexp_replace(F.translate(text, ",", "."), r"[^0-9.\-]", "")
+    return F.coalesce(numeral(text), numeral(stripped), F.lit(0.0))
 
 
 def plain_decimal(number: ColumnOrName) -> Column:

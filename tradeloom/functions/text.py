@@ -28,9 +28,20 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> str:
+    """A column name as it must stand in SQL when it may hold dots, spaces or back quotes."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def trim(text: ColumnOrName) -> Column:
     """Cut Unicode white space, no-break spaces included, from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
+    if not isinstance(text, str):
+        return trimmed
+    # Most cells start and end with a visible ASCII character, and seeing that costs a sixth of trimming.
+    last_byte = f"substring(binary({quoted(text)}), -1)"
+    is_bare = F.expr(f"{quoted(text)} >= '!' AND {quoted(text)} < '~' AND {last_byte} >= X'21' AND {last_byte} < X'7F'")
+    return F.when(is_bare, F.col(text)).otherwise(trimmed)
 
 
 def upper_trim(text: ColumnOrName) -> Column:
@@ -44,12 +55,14 @@ def squeeze(text: ColumnOrName) -> Column:
 
 def join_lines(text: ColumnOrName) -> Column:
     """Turn each line break, CRLF or LF, into one space."""
-    return replace_each(text, [("\r\n", " "), ("\n", " ")])
+    joined = replace_each(text, [("\r\n", " "), ("\n", " ")])
+    return F.when(F.contains(text, F.lit("\n")), joined).otherwise(as_column(text))
 
 
 def one_line(text: ColumnOrName) -> Column:
     """Make each run of carriage returns and line feeds one space, and trim."""
-    return trim(F.regexp_replace(text, r"[\r\n]+", " "))
+    has_break = F.contains(text, F.lit("\n")) | F.contains(text, F.lit("\r"))
+    return F.when(has_break, trim(F.regexp_replace(text, r"[\r\n]+", " "))).otherwise(trim(text))
 
 
 def drop_controls(text: ColumnOrName) -> Column:

@@ -10,11 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
 from tradeloom.errors import InputError
-
-
-def quoted(name: str) -> str:
-    """A column name as Spark must be told it when it may hold dots or back quotes."""
-    return "`" + name.replace("`", "``") + "`"
+from tradeloom.functions.text import quoted
 
 
 def stack(*tables: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tradeloom.operators.choosing import examples
 from tradeloom.operators.compare import both_versions, reconcile
 from tradeloom.operators.joins import lookup
 from tradeloom.operators.ordering import number_rows
+from tradeloom.operators.shaping import keep_where
 from tradeloom.parameters import DEFAULT_AS_OF, read_quarters
 from tradeloom.plans.distributors.sheets import MIN_BRAND_PERCENT, MIN_VOLUME_PERCENT, edition, sale_day, units
 from tradeloom.plans.masters import products_by_item
@@ -78,15 +79,17 @@ def open_quarters(as_of: date) -> list[str]:
 
 def distribution_rows(uploads: DataFrame, product_master: DataFrame, quarters: list[str]) -> DataFrame:
     """The current edition's rows dated in ``quarters``, upper-cased, with their product."""
-    sales = edition(uploads, "current").select(
+    dated = edition(uploads, "current").withColumn("sale_date", sale_day())
+    in_scope = keep_where(dated.withColumn("sale_quarter", quarter_label("sale_date")), F.col("sale_quarter").isin(quarters))
+    sales = in_scope.select(
         "row_id",
+        "sale_quarter",
         _label(replace_each("source_file", [(WORKBOOK_SUFFIX, "")])).alias("area"),
-        sale_day().alias("sale_date"),
+        "sale_date",
         *(_label(name).alias(name) for name in ("distributor", *_OUTLET_CELLS)),
         units().alias("quantity"),
     )
-    in_scope = sales.withColumn("sale_quarter", quarter_label("sale_date")).where(F.col("sale_quarter").isin(quarters))
-    return lookup(in_scope, products_by_item(product_master), {"item_key": "item_name"}).select(
+    return lookup(sales, products_by_item(product_master), {"item_key": "item_name"}).select(
         "row_id", "sale_quarter", "area", "distributor", "sale_date", *_OUTLET_CELLS, "quantity",
         classify("area", {"EAST": EASTERN_AREAS}, "WEST").alias("region_name"),
         classify("store_type", {"MT": ["MT"]}, "GT").alias("store_group"),

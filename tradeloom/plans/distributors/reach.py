@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradeloom.catalog import job
 from tradeloom.functions.periods import local_day, month_start, quarter_label
 from tradeloom.functions.text import or_else, trim, upper_trim
-from tradeloom.operators.shaping import stack
+from tradeloom.operators.shaping import keep_where, stack
 from tradeloom.plans.distributors.sheets import SHEET, edition, sale_day, units
 from tradeloom.plans.erp.quarter_report import DONE
 from tradeloom.plans.masters import UNKNOWN, with_product
@@ -60,7 +60,7 @@ def outlet_reach(uploads: DataFrame) -> DataFrame:
         quarter_label(sale_day()).alias("period_name"),
     )
     return (
-        sales.where("item_name != '' AND customer_name != '' AND period_name IS NOT NULL")
+        keep_where(sales, F.expr("item_name != '' AND customer_name != '' AND period_name IS NOT NULL"))
         .select("item_name", "period_name", F.xxhash64(*SHEET, "customer_name").alias("outlet"))
         .cube("item_name", "period_name")
         .agg(F.count("*").alias("row_count"), F.approx_count_distinct("outlet", OUTLET_ERROR).alias("outlets"))

@@ -11,7 +11,7 @@ from tradeloom.catalog import job
 from tradeloom.execution import concurrently, spread
 from tradeloom.functions.numbers import truncated
 from tradeloom.functions.periods import month_label
-from tradeloom.functions.text import first_filled, join_lines, or_else, trim
+from tradeloom.functions.text import join_lines, or_else, trim
 from tradeloom.operators.choosing import examples
 from tradeloom.operators.joins import drop_listed, lookup, match, measured
 from tradeloom.operators.ordering import block_of
@@ -97,12 +97,19 @@ def typed_orders(reports: DataFrame, product_master: DataFrame, rejected: DataFr
         *(join_lines(or_else(name)).alias(name) for name in _CASE_KEPT),
         *(truncated(name).alias(name) for name in _WHOLE_NUMBERS),
         report_time("order_date").alias("created_on"),
-        report_time(first_filled("delivery_date", "dispatch_date", "scheduled_date")).alias("sent_on"),
         report_time("dispatch_date").alias("dispatched_on"),
         report_time("delivery_date").alias("delivered_on"),
+        "delivery_date",
+        "dispatch_date",
+        "scheduled_date",
+    )
+    sent_on = (
+        F.when(F.col("delivery_date") != "", F.col("delivered_on"))
+        .when(F.col("dispatch_date") != "", F.col("dispatched_on"))
+        .otherwise(report_time("scheduled_date"))
     )
     products = products_by_item(product_master).where("item_key != ''")
-    return lookup(typed, products, {"item_key": "item_name"}).select(*ORDER_SCHEMA.names)
+    return lookup(typed.withColumn("sent_on", sent_on), products, {"item_key": "item_name"}).select(*ORDER_SCHEMA.names)
 
 
 def rejected_files(reports: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tradeloom.functions.periods import month_start
 from tradeloom.functions.text import after_first, replace_each, trim
 from tradeloom.operators.choosing import keep_first
 from tradeloom.operators.joins import lookup
-from tradeloom.operators.shaping import require_columns
+from tradeloom.operators.shaping import keep_where, require_columns
 from tradeloom.parameters import DEFAULT_AS_OF, read_months
 from tradeloom.plans.masters import UNKNOWN, sheet
 from tradeloom.plans.orders.cells import is_shipped
@@ -70,7 +70,7 @@ def shipped_orders(orders: DataFrame, product_master: DataFrame, master_sheets:
         *(F.upper(name).alias(name) for name in ("item_name", *PRODUCT_COLUMNS)), F.lit(True).alias("in_master")
     )
 
-    placed = lookup(shipped.where("sent_on IS NOT NULL"), places, {"postcode": "shipping_postcode"})
+    placed = lookup(keep_where(shipped, F.isnotnull("sent_on")), places, {"postcode": "shipping_postcode"})
     described = lookup(lookup(placed, channels, ["sales_type"]), products, ["item_name"])
     return (
         described.where(F.isnull("in_master") | F.col("item_type").isin(*SOLD_ITEM_TYPES))

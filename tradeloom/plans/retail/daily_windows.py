@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradeloom.catalog import job
 from tradeloom.execution import concurrently, materialize
 from tradeloom.functions.dates import COMPACT_DATE, ISO_DATE, parse_date
-from tradeloom.functions.names import folder_label, name_part
+from tradeloom.functions.names import folder_label
 from tradeloom.functions.periods import month_label, month_start
 from tradeloom.operators.compare import fingerprints
 from tradeloom.operators.joins import drop_listed, keep_listed, match
@@ -65,7 +65,7 @@ def line_date() -> Column:
 
 def window_end() -> Column:
     """The date in a window file's name; null for any other file."""
-    return parse_date(name_part("file_name", r"^DAILY_SELLING_OUT_(\d{8})_"), COMPACT_DATE)
+    return _date_after("DAILY_SELLING_OUT_", COMPACT_DATE)
 
 
 def held_days(lines: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def held_days(lines: DataFrame) -> DataFrame:
     Each has the file's ``kind``, its expected ``first_day`` and ``last_day``, and its ``header_id``:
     the first line is never data. All that follows works on these few rows per file, not on lines.
     """
-    month = parse_date(name_part("file_name", r"^DAILY_SELLING_OUT_FULL_MONTH_(\d{6})_"), "yyyyMM")
+    month = _date_after("DAILY_SELLING_OUT_FULL_MONTH_", "yyyyMM")
     days = (
         lines.groupBy(*_FILE, line_date().alias("sale_date"))
         .agg(F.min("line_id").alias("first_id"), F.max("line_id").alias("last_id"))
@@ -179,5 +179,10 @@ def _publish_warnings(folder: OutputFolder, warnings: DataFrame) -> None:
         log.warning("%s, %s: %s", *warning)
 
 
+def _date_after(prefix: str, pattern: str) -> Column:
+    digits = F.substring("file_name", len(prefix) + 1, len(pattern))
+    return F.when(F.col("file_name").rlike(rf"^{prefix}\d{{{len(pattern)}}}_"), parse_date(digits, pattern))
+
+
 def _listed(days: Column) -> Column:
     return F.array_join(days.cast("array<string>"), ",")

@@ -77,6 +77,16 @@ def input_bytes(rows: DataFrame) -> int | None:
     return total if total < _UNKNOWN_SIZE else None
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """The size that the planner assumes for ``rows`` when it chooses a join strategy. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def task_count(rows: DataFrame) -> int:
     """A number of tasks for work on ``rows`` that grows with the input and fills every core."""
     spark = rows.sparkSession

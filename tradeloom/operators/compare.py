@@ -88,14 +88,15 @@ def _unequal_cells(versions: DataFrame, period: str, cells: Sequence[str]) -> Da
 
 
 def fingerprints(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """For each group, a ``fingerprint`` of its rows that counts repeats but not their order.
+    """For each group, its ``row_count`` and a ``fingerprint`` that counts repeats but not row order.
 
     It is the sum of the rows' 120-bit digests, so it takes one pass and shuffles no row.
     """
     digest = F.md5(F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}))
     halves = (F.conv(F.substring("_digest", start, 15), 16, 10).cast("bigint") for start in (1, 16))
     fingerprint = F.concat_ws("-", *(F.sum(half.cast("decimal(28,0)")).cast("string") for half in halves))
-    return rows.select(*group, digest.alias("_digest")).groupBy(*group).agg(fingerprint.alias("fingerprint"))
+    digests = rows.select(*group, digest.alias("_digest"))
+    return digests.groupBy(*group).agg(F.count("*").alias("row_count"), fingerprint.alias("fingerprint"))
 
 
 def same_rows(old: DataFrame, new: DataFrame) -> bool:

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.execution import MEGABYTE, input_bytes, materialize
+from tradeloom.execution import MEGABYTE, broadcast_limit, input_bytes, materialize, planned_bytes
 from tradeloom.functions.text import ColumnOrName, as_column
 
 # The side's key columns: names that the facts have too, or each with the facts' expression for it.
@@ -21,15 +21,17 @@ Keys = Sequence[str] | Mapping[str, ColumnOrName]
 MEASURE_ABOVE_BYTES = 32 * MEGABYTE
 
 
-def measured(side: DataFrame) -> DataFrame:
-    """The smaller side of a join, written out first if it is derived from a large input.
+def measured(side: DataFrame, *joined_to: DataFrame) -> DataFrame:
+    """The smaller side of a join, written out first if much data is involved and it looks large.
 
     The planner takes a summary of a huge table for huge, and would shuffle all facts only to learn
     that the summary fits in memory. It also cannot split a hot key when the side comes straight out
     of an aggregation on that key. A written side has a true size and a shuffle of its own.
     """
-    size = input_bytes(side)
-    return materialize(side, "join-side") if size is not None and size > MEASURE_ABOVE_BYTES else side
+    matters = any((input_bytes(rows) or 0) > MEASURE_ABOVE_BYTES for rows in (side, *joined_to))
+    if matters and planned_bytes(side) > broadcast_limit(side.sparkSession):
+        return materialize(side, "join-side")
+    return side
 
 
 def lookup(facts: DataFrame, side: DataFrame, on: Keys, null_matches: bool = False) -> DataFrame:
@@ -75,5 +77,5 @@ def _join(facts: DataFrame, side: DataFrame, on: Keys, how: str, null_matches: b
     theirs = {name: f"_side_{name}" for name in expressions}
     equals = "<=>" if null_matches else "="
     condition = F.expr(" AND ".join(f"_fact_{name} {equals} _side_{name}" for name in expressions))
-    joined = facts.withColumns(ours).join(measured(side).withColumnsRenamed(theirs), condition, how)
+    joined = facts.withColumns(ours).join(measured(side, facts).withColumnsRenamed(theirs), condition, how)
     return joined.drop(*ours, *theirs.values())

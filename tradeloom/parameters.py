@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from tradeloom.errors import InputError
 
@@ -33,6 +33,18 @@ def quarter_name(day: date) -> str:
     return f"{day.year:04d}Q{(day.month + 2) // 3}"
 
 
+def ten_day_periods(last: date, count: int) -> list[tuple[date, date]]:
+    """The first and last days of the ``count`` ten-day periods up to ``last``, where the newest is cut."""
+    if count < 1:
+        raise InputError("at least one period is needed")
+    periods = []
+    for _ in range(count):
+        first = last.replace(day=min((last.day - 1) // 10, 2) * 10 + 1)
+        periods.insert(0, (first, last))
+        last = first - timedelta(days=1)
+    return periods
+
+
 def read_month(token: str, as_of: date) -> date:
     """The first day of the month named ``YYYY-MM``, ``current``, ``prev`` or ``next``."""
     if token in _RELATIVE_STEPS:

@@ -10,24 +10,13 @@ from pyspark.sql import functions as F
 from tradeloom.catalog import job
 from tradeloom.functions.dates import ISO_DATE, parse_date
 from tradeloom.functions.periods import quarter_label
-from tradeloom.functions.text import (
-    concat_filled,
-    drop_controls,
-    empty_to_null,
-    is_none_of,
-    or_else,
-    replace_each,
-    squeeze,
-    trim,
-)
+from tradeloom.functions.text import concat_filled, drop_controls, empty_to_null, is_none_of, squeeze, trim
 from tradeloom.operators.choosing import keep_first
 from tradeloom.operators.joins import lookup, match
-from tradeloom.operators.ordering import number_rows
 from tradeloom.parameters import DEFAULT_AS_OF, DEFAULT_NOW, quarter_name, read_quarters
 from tradeloom.plans.erp.api import CASH_BEFORE_DELIVERY
 from tradeloom.plans.erp.pivot import exported_quarters, product_lines
 from tradeloom.plans.masters import sheet
-from tradeloom.sinks.listings import write_listing
 from tradeloom.sinks.outputs import OutputFolder, Table, run_name
 from tradeloom.sources.inputs import read_input
 from tradeloom.sources.schemas import DATE, DOUBLE, ERP_LABELS, ERP_MEASURES, LONG, TIME, schema_of
@@ -93,14 +82,6 @@ def erp_master_backfill(
     return Table(folder, "erp_master").replace(master_rows(reports.read(REPORT_SCHEMA)))
 
 
-@job
-def unmatched_customers_worklist(spark: SparkSession, inputs: str, output: str | None = None) -> DataFrame:
-    """List per quarter the customer addresses that the master cannot place, largest quantity first."""
-    worklist = unmatched_customers(report_from_inputs(spark, inputs))
-    write_listing(OutputFolder(spark, output), "unmatched_customers", worklist, ["report_quarter", "work_rank"])
-    return worklist
-
-
 def report_from_inputs(spark: SparkSession, inputs: str, quarters: list[str] | None = None) -> DataFrame:
     return report_rows(
         product_lines(read_input(spark, inputs, "export_lines"), quarters),
@@ -128,7 +109,7 @@ def report_rows(lines: DataFrame, erp_orders: DataFrame, customer_master: DataFr
         "invoice_status",
         F.col("effective_at").alias("sent_at"),
         "payment_terms",
-        trim(replace_each("address", [("\n", " ")])).alias("address"),
+        trim(F.replace("address", F.lit("\n"), F.lit(" "))).alias("address"),
     )
     key = _customer_key()
     customers = customer_master.select("row_id", key.alias("customer_key"), "customer_state", "customer_city")
@@ -149,21 +130,6 @@ def master_rows(reports: DataFrame) -> DataFrame:
     return reports.withColumns({name: F.upper(empty_to_null(name)) for name in UPPER_CASED_IN_MASTER})
 
 
-def unmatched_customers(reports: DataFrame) -> DataFrame:
-    addresses = (
-        reports.where("customer_state IS NULL OR customer_city IS NULL")
-        .groupBy("report_quarter", "customer_name", "address")
-        .agg(
-            F.count("*").alias("row_count"),
-            or_else(F.sum("quantity"), 0.0).alias("quantity"),
-            F.min("created_on").alias("first_order"),
-            F.max("created_on").alias("last_order"),
-        )
-    )
-    order = [F.desc("quantity"), F.asc_nulls_last("customer_name"), F.asc_nulls_last("address")]
-    return number_rows(addresses, ["report_quarter"], order, "work_rank")
-
-
 def _customer_key() -> Column:
     return squeeze(drop_controls(F.upper(concat_filled("customer_name", "address", separator="-"))))
 

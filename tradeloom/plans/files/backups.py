@@ -18,6 +18,7 @@ from tradeloom.parameters import DEFAULT_NOW
 from tradeloom.plans.files.listing import read_dataset
 
 SERIES = ("folder", "stem")
+STAMP_PATTERN = "yyyyMMdd-HHmm"
 
 
 @job
@@ -38,17 +39,32 @@ def volume_baseline_check(spark: SparkSession, inputs: str, *, tolerance_percent
     A run that lost rows never becomes the baseline, so the alarm stays on until the rows are back.
     """
     runs = keep_where(named_backups(read_dataset(spark, inputs, "backup")), F.isnotnull("taken_at"))
-    judged = judge_runs(runs, SERIES, "taken_at", "row_total", tolerance_percent)
+    judged = judge_runs(runs.drop("size_bytes"), SERIES, "taken_at", "row_total", tolerance_percent)
     return judged.selectExpr(
         "file_id", *SERIES, "taken_at AS run_at", "row_total", "baseline", "row_total - baseline AS row_change", "clean"
     )
 
 
+@job
+def file_size_check(spark: SparkSession, inputs: str, *, min_percent: int = 80) -> DataFrame:
+    """Judge every copy of a table by its size against the last copy that was accepted.
+
+    A copy far smaller than that was most likely cut off on its way, and a mirror should keep what it
+    has. Unlike the row check this needs nothing from the writer.
+    """
+    copies = keep_where(named_backups(read_dataset(spark, inputs, "backup")), F.isnotnull("taken_at"))
+    return judge_runs(copies.drop("row_total"), SERIES, "taken_at", "size_bytes", 100 - min_percent).selectExpr(
+        "file_id", *SERIES, "taken_at", "size_bytes", "baseline AS accepted_bytes", "clean AS accepted"
+    )
+
+
 def named_backups(files: DataFrame) -> DataFrame:
     """The files with the ``stem`` and ``taken_at`` in their names; the time is null for any other name."""
-    name = r"^(.+)-(\d{8}-\d{4})\.parquet\z"
-    taken_at = parse_time(name_part("file_name", name, 2), "yyyyMMdd-HHmm")
-    return files.select("file_id", "folder", name_part("file_name", name).alias("stem"), taken_at.alias("taken_at"), "row_total")
+    name = r"^(.+)-\d{8}-\d{4}\.parquet\z"
+    stamp = F.substring("file_name", -len(f"{STAMP_PATTERN}.parquet"), len(STAMP_PATTERN))
+    taken_at = F.when(F.col("file_name").rlike(f"(?s){name}"), parse_time(stamp, STAMP_PATTERN))
+    stem = name_part("file_name", name)
+    return files.select("file_id", "folder", stem.alias("stem"), taken_at.alias("taken_at"), "row_total", "size_bytes")
 
 
 def retention(files: DataFrame, keep_newest: int, keep_since: datetime) -> DataFrame:

@@ -17,7 +17,7 @@ from tradeloom.sinks.formats import TEXT
 from tradeloom.sinks.guards import offender_problems, passes
 from tradeloom.sinks.listings import write_listing
 from tradeloom.sinks.named_files import save_files
-from tradeloom.sinks.outputs import OutputFolder, Table
+from tradeloom.sinks.outputs import OutputFolder, Table, part_of
 from tradeloom.sources.archives import chunk_lines, unpack, unpacked_bytes
 from tradeloom.sources.inputs import read_input
 
@@ -50,7 +50,8 @@ def bad_file_budget(spark: SparkSession, inputs: str, output: str | None = None,
     chunks = unpacked_chunks(read_dataset(spark, inputs, "inbox"))
     budgets = materialize(folder_budgets(chunks), "budgets")
     label = folder_label("folder")
-    table = Table(OutputFolder(spark, output), "inbox_lines", TEXT, {"unit": label}, part_by=F.shiftright("file_id", 8))
+    part = F.struct(F.shiftright("file_id", 8), part_of("line_no"))
+    table = Table(OutputFolder(spark, output), "inbox_lines", TEXT, {"unit": label}, part_by=part)
     loaded = numbered_lines(keep_listed(chunks, budgets.where("NOT aborted"), ["folder"])).where("line_text != ''")
     emptied = budgets.where("NOT aborted AND loaded_lines = 0").select(label)
     draft, retired, aborted = concurrently(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.errors import InputError
-from tradeloom.execution import materialize, task_count
+from tradeloom.execution import materialize
 from tradeloom.functions.names import folder_label, safe_file_name
 from tradeloom.functions.text import first_match, or_else
 from tradeloom.operators.joins import drop_listed, match
@@ -66,11 +66,9 @@ def mail_attachment_filing(
     filed = journal(folder, "filed_attachments")
     new = drop_listed(plan, filed.read(plan.schema), ["sha256"]).withColumn("path", _stored_path())
     places = new.select("mail_id", "attachment_no", "path")
-    files = match(attachments, places, ["mail_id", "attachment_no"]).select("path", "payload")
-    # A repeated mail row meets its twin in one task, which then finds the file already there.
-    saved = save_files(files.repartition(task_count(files), "path"), folder.path / "attachments")
+    # Payloads are saved by the tasks that read them; a repeated mail row finds its file already there.
+    save_files(match(attachments, places, ["mail_id", "attachment_no"]), folder.path / "attachments")
     filed.replace_slices(new)
-    folder.report("mail_attachment_filing", files_saved=saved)
     return plan
 
 

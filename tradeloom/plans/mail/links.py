@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.execution import spread
+from tradeloom.functions.dates import moment
 from tradeloom.functions.links import is_noise_url, is_web_url, link_candidates, tidy_url, unwrap_redirect
-from tradeloom.functions.text import classify
-from tradeloom.operators.joins import drop_listed
+from tradeloom.functions.text import classify, first_match
+from tradeloom.operators.joins import drop_listed, flag_listed
+from tradeloom.parameters import DEFAULT_NOW
 from tradeloom.sinks.outputs import OutputFolder, journal
 from tradeloom.sources.inputs import read_input
 from tradeloom.sources.schemas import LONG, schema_of
@@ -21,6 +26,7 @@ ROUTE_MARKERS = {
     "sell_out_store": ("_All_Store",),
 }
 UNSORTED = "Unsorted"
+LINK_LIFETIME = timedelta(hours=24)
 
 
 @job
@@ -37,7 +43,20 @@ def report_link_collection(spark: SparkSession, inputs: str, output: str | None
     return table.read(links.schema).where("url IS NOT NULL")
 
 
-def mail_links(mails: DataFrame) -> DataFrame:
+@job
+def report_download_plan(spark: SparkSession, inputs: str, *, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Decide for each linked report whether to download it now, and from which link.
+
+    Closed periods are requested daily and mailed again under the same name, so a report is its
+    sender, route and file name; two chains use equal names. It is ``collected`` if the object store
+    has it, with the route as dataset and the sender as folder.
+    """
+    mails = read_input(spark, inputs, "report_mails").where(F.col("received_at") <= moment(now))
+    links = mail_links(mails, also=["sender", "received_at"]).where("url IS NOT NULL")
+    return download_verdicts(links, read_input(spark, inputs, "stored_files"), now)
+
+
+def mail_links(mails: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Each mail's distinct links, numbered in order, or one row of nulls if it has none.
 
     All the work is on one mail's own arrays. Repeated mail rows are merged afterwards, when only
@@ -46,6 +65,27 @@ def mail_links(mails: DataFrame) -> DataFrame:
     web_urls = F.filter(F.transform(link_candidates("body_html"), tidy_url), is_web_url)
     targets = F.transform(web_urls, lambda url: unwrap_redirect(url))
     kept = F.array_distinct(F.filter(targets, lambda url: ~is_noise_url(url)))
-    links = spread(mails, "mail_id").select("mail_id", F.posexplode_outer(kept).alias("offset", "url")).distinct()
+    links = spread(mails, "mail_id").select("mail_id", *also, F.posexplode_outer(kept).alias("offset", "url")).distinct()
     route = F.when(F.isnotnull("url"), classify("url", ROUTE_MARKERS, UNSORTED))
-    return links.select("mail_id", F.expr("offset + 1 AS link_no"), "url", route.alias("route"))
+    return links.select("mail_id", F.expr("offset + 1 AS link_no"), "url", route.alias("route"), *also)
+
+
+def download_verdicts(links: DataFrame, stored_files: DataFrame, now: datetime) -> DataFrame:
+    """One row per report with its newest link: ``unroutable``, ``collected``, ``expired`` or ``download``."""
+    file_name = F.substring_index(F.substring_index("url", "?", 1), "/", -1)
+    reports = links.groupBy(F.lower("sender").alias("sender"), "route", file_name.alias("file_name")).agg(
+        F.count("*").alias("link_count"), F.max(F.struct("received_at", "mail_id", "url")).alias("newest")
+    )
+    place = {"dataset": "route", "folder": "sender", "file_name": "file_name"}
+    collected = stored_files.where(F.col("dataset").isin(*ROUTE_MARKERS))
+    verdict = first_match(
+        [
+            (F.col("route") == UNSORTED, "unroutable"),
+            (F.col("is_collected"), "collected"),
+            (F.col("newest.received_at") < moment(now - LINK_LIFETIME), "expired"),
+        ],
+        "download",
+    )
+    return flag_listed(reports, collected, place, "is_collected").select(
+        "sender", "route", "file_name", "link_count", "newest.*", verdict.alias("verdict")
+    )

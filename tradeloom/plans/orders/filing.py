@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
-from tradeloom.execution import spread
+from tradeloom.execution import materialize, spread
 from tradeloom.functions.dates import MONTH_NAMES
-from tradeloom.functions.periods import month_start, ten_day_tag
-from tradeloom.functions.text import or_else
-from tradeloom.operators.joins import match
+from tradeloom.functions.periods import month_start, ten_day_start, ten_day_tag
+from tradeloom.functions.text import or_else, trim
+from tradeloom.operators.joins import lookup, match
 from tradeloom.operators.ordering import block_of, number_rows
+from tradeloom.operators.shaping import keep_where
 from tradeloom.parameters import DEFAULT_AS_OF, read_quarter, shift_month
-from tradeloom.plans.orders.cells import order_day
+from tradeloom.plans.orders.cells import is_shipped, order_day
+from tradeloom.plans.orders.ingest import accepted_rows, sale_day, typed_orders
 from tradeloom.sinks.outputs import SUPERSEDED, OutputFolder, Table
 from tradeloom.sources.inputs import read_input
 from tradeloom.sources.schemas import LONG, schema_of
@@ -59,23 +61,34 @@ def quarter_scope_scan(
     )
     if refile or not filed.exists():
         reports = read_input(spark, inputs, "order_reports")
-        names = standard_names(reports).where("standard_name IS NOT NULL").drop("first_order_on")
+        names = materialize(standard_names(reports).where("standard_name IS NOT NULL").drop("first_order_on"), "names")
         filed.stage(match(spread(reports, "file_name", block_of("row_id")), names, ["file_name"])).publish()
     return filed.read(SCOPE_SCHEMA, [name for name in filed.slices() if _is_in_scope(name.lower(), tags)])
 
 
-def standard_names(reports: DataFrame) -> DataFrame:
-    """Like ``Orders 26 09 Sep (2) - Order Report``; later namesakes, by file name, get ``_1``, ``_2``, ...
+@job
+def quarter_scope_shortfall(spark: SparkSession, inputs: str) -> DataFrame:
+    """Show, per month and marketplace, the shipped orders that reading only a quarter's files would miss.
 
-    A file's first non-null order date decides. If that is unreadable the file has no name.
+    They were placed before the quarter's last spill-over days and shipped late, or they stand in a
+    file that has no standard name.
     """
+    reports = read_input(spark, inputs, "order_reports")
+    filed = lookup(accepted_rows(reports), first_orders(reports), ["file_name"])
+    return scope_shortfall(typed_orders(filed, read_input(spark, inputs, "product_master"), also=["first_order_on"]))
+
+
+def first_orders(reports: DataFrame) -> DataFrame:
+    """Each file's first non-null order date as ``first_order_on``; null if that text is unreadable."""
     first_date = F.min_by("order_date", F.when(F.isnotnull("order_date"), F.col("row_id")))
-    files = (
-        reports.groupBy("file_name")
-        .agg(first_date.alias("order_date"))
-        .select("file_name", order_day().alias("first_order_on"))
-        .withColumn("name", F.concat(F.lit("Orders "), ten_day_tag("first_order_on"), F.lit(" - Order Report")))
-    )
+    files = reports.groupBy("file_name").agg(first_date.alias("order_date"))
+    return files.select("file_name", order_day().alias("first_order_on"))
+
+
+def standard_names(reports: DataFrame) -> DataFrame:
+    """Like ``Orders 26 09 Sep (2) - Order Report``; later namesakes, by file name, get ``_1``, ``_2``, ..."""
+    name = F.concat(F.lit("Orders "), ten_day_tag("first_order_on"), F.lit(" - Order Report"))
+    files = first_orders(reports).withColumn("name", name)
     return number_rows(files, ["name"], ["file_name"], "place").selectExpr(
         "file_name", "first_order_on", "if(place = 1, name, concat(name, '_', place - 1)) AS standard_name"
     )
@@ -99,6 +112,24 @@ def main_months(reports: DataFrame) -> DataFrame:
     )
 
 
+def scope_shortfall(orders: DataFrame) -> DataFrame:
+    quarter = F.trunc("sales_month", "quarter")
+    scope = (ten_day_start(F.date_sub(quarter, 1)), F.last_day(F.add_months(quarter, 2)))
+    is_missed = or_else(~F.col("first_order_on").between(*scope), True)
+    totals = (
+        orders.where(is_shipped())
+        .withColumn("sales_month", month_start(sale_day()))
+        .groupBy("sales_month", trim("marketplace").alias("marketplace"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum("ordered_quantity").alias("quantity"),
+            F.count_if(is_missed).alias("missed_rows"),
+            F.sum(F.when(is_missed, F.col("ordered_quantity")).otherwise(0)).alias("missed_quantity"),
+        )
+    )
+    return keep_where(totals, F.isnotnull("sales_month"))
+
+
 def quarter_tags(first_day: date) -> list[str]:
     """What standard names say for the quarter's three months and for the ten-day period before them."""
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,11 +48,12 @@ def order_report_ingest(spark: SparkSession, inputs: str, output: str | None = N
     """
     folder = OutputFolder(spark, output)
     reports = read_input(spark, inputs, "order_reports")
+    product_master = read_input(spark, inputs, "product_master")
     rejected = measured(rejected_files(reports))
     table = order_table(folder)
     draft, _ = concurrently(
         spark,
-        lambda: table.stage(typed_orders(reports, read_input(spark, inputs, "product_master"), rejected)),
+        lambda: table.stage(typed_orders(accepted_rows(reports, rejected), product_master)),
         lambda: Table(folder, "order_quarantine", replaced_to=SUPERSEDED).replace(
             match(reports, rejected, ["file_name"])
         ),
@@ -80,19 +82,25 @@ def sale_day() -> Column:
 
 
 def orders_from_inputs(spark: SparkSession, inputs: str) -> DataFrame:
-    return typed_orders(read_input(spark, inputs, "order_reports"), read_input(spark, inputs, "product_master"))
+    reports = read_input(spark, inputs, "order_reports")
+    return typed_orders(accepted_rows(reports), read_input(spark, inputs, "product_master"))
+
 
+def accepted_rows(reports: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+    """The sales in the files that are not rejected. Passing ``rejected`` saves finding those files again."""
+    rejected = rejected_files(reports) if rejected is None else rejected
+    return drop_listed(reports.where(is_known_marketplace()), rejected, ["file_name"])
 
-def typed_orders(reports: DataFrame, product_master: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
-    """The rows of the order table. Repeated lines stay; ``rejected`` saves finding those files again.
+
+def typed_orders(accepted: DataFrame, product_master: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The rows of the order table, followed by the input columns in ``also``. Repeated lines stay.
 
     An order was sent on its delivery date, else its dispatch date, else its planned dispatch. The
     first filled cell decides even if it is unreadable.
     """
-    rejected = rejected_files(reports) if rejected is None else rejected
-    accepted = drop_listed(reports.where(is_known_marketplace()), rejected, ["file_name"])
     typed = spread(accepted, "file_name", block_of("row_id")).select(
         "row_id",
+        *also,
         *(F.upper(join_lines(or_else(name))).alias(name) for name in _UPPER_CASED),
         *(join_lines(or_else(name)).alias(name) for name in _CASE_KEPT),
         *(truncated(name).alias(name) for name in _WHOLE_NUMBERS),
@@ -109,7 +117,8 @@ def typed_orders(reports: DataFrame, product_master: DataFrame, rejected: DataFr
         .otherwise(report_time("scheduled_date"))
     )
     products = products_by_item(product_master).where("item_key != ''")
-    return lookup(typed.withColumn("sent_on", sent_on), products, {"item_key": "item_name"}).select(*ORDER_SCHEMA.names)
+    described = lookup(typed.withColumn("sent_on", sent_on), products, {"item_key": "item_name"})
+    return described.select(*ORDER_SCHEMA.names, *also)
 
 
 def rejected_files(reports: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tradeloom.catalog import job
 from tradeloom.execution import materialize
 from tradeloom.functions.delimited import csv_cells
+from tradeloom.plans.orders.ingest import accepted_rows, typed_orders
 from tradeloom.sinks.listings import write_listing
-from tradeloom.sinks.outputs import OutputFolder
+from tradeloom.sinks.outputs import OutputFolder, Table
 from tradeloom.sources.inputs import read_input
 from tradeloom.sources.lines import FILE, after_header, feed_lines, filled, first_lines, quoted_records
 from tradeloom.sources.schemas import ORDER_REPORT_CELLS
@@ -32,6 +33,19 @@ def multiline_csv_records(spark: SparkSession, inputs: str, output: str | None =
     )
 
 
+@job
+def order_csv_ingest(spark: SparkSession, inputs: str, output: str | None = None) -> DataFrame:
+    """Take order reports all the way from physical lines to the typed table ``csv_orders``.
+
+    The rules are those of the order table. Warehouses name their reports alike, so a file is
+    known here as ``<warehouse>/<file name>``.
+    """
+    records, _ = order_records(read_input(spark, inputs, "export_lines"))
+    reports = records.withColumns({"row_id": F.col("line_id"), "file_name": F.concat_ws("/", "account", "file_name")})
+    orders = typed_orders(accepted_rows(reports), read_input(spark, inputs, "product_master"))
+    return Table(OutputFolder(spark, output), "csv_orders").replace(orders)
+
+
 def order_records(export_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The data records with all sixteen cells, null where a record is short, and the rejected files."""
     records = materialize(filled(quoted_records(feed_lines(export_lines, "order_csv"))), "records")

@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from tradeloom.catalog import job
 from tradeloom.functions.text import or_else, trim
 from tradeloom.operators.choosing import keep_newest_version
-from tradeloom.operators.joins import drop_listed, measured
 from tradeloom.plans.masters import UNKNOWN
-from tradeloom.plans.orders.cells import is_known_marketplace
-from tradeloom.plans.orders.ingest import rejected_files, typed_orders
+from tradeloom.plans.orders.ingest import accepted_rows, typed_orders
 from tradeloom.sinks.outputs import OutputFolder, Table
 from tradeloom.sources.inputs import read_input
 
@@ -38,15 +36,14 @@ def current_order_lines(reports: DataFrame, product_master: DataFrame) -> DataFr
 
     Lines without an order number cannot be recognised in another report, so all of them stay.
     """
-    rejected = measured(rejected_files(reports))
-    accepted = drop_listed(reports.where(is_known_marketplace()), rejected, ["file_name"])
+    accepted = accepted_rows(reports)
     numbered = or_else("order_number") != ""
     newest = keep_newest_version(
         accepted.where(numbered).withColumn("channel", trim("marketplace")),
         ["channel", "order_number"],
         ["landed_at", "file_name"],
     )
-    return typed_orders(newest.drop("channel").unionByName(accepted.where(~numbered)), product_master, rejected)
+    return typed_orders(newest.drop("channel").unionByName(accepted.where(~numbered)), product_master)
 
 
 def daily_order_report(lines: DataFrame) -> DataFrame:

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.errors import InputError
 from tradeloom.functions.dates import ISO_DATE_OR_TIME, parse_date
 from tradeloom.functions.delimited import cell_at, csv_cells, pipe_fields, position_of
-from tradeloom.functions.numbers import loose_amount
+from tradeloom.functions.numbers import EXACT_AMOUNT, loose_amount
 from tradeloom.functions.periods import month_label
 from tradeloom.functions.text import classify, contains_any, empty_to_null, first_match, upper_trim
-from tradeloom.operators.joins import drop_listed
+from tradeloom.operators.joins import drop_listed, measured
 from tradeloom.operators.shaping import argument_table, keep_where
 from tradeloom.sinks.guards import coverage_problems, offender_problems, passes
 from tradeloom.sinks.listings import write_listing
@@ -23,6 +23,7 @@ from tradeloom.sources.inputs import read_input
 from tradeloom.sources.lines import FILE, after_header, feed_lines, filled, first_lines
 
 PIPE_FEED, COMMA_FEED = "sell_out_pipe", "sell_out_comma"
+REPORTED = "reported"
 
 # The fields of a pipe file, in order.
 PIPE_FIELDS = ("date_text", "branch", "category", "brand", "product", "value_text", "qty_text")
@@ -50,7 +51,7 @@ def sell_out_file_read(spark: SparkSession, inputs: str, output: str | None = No
     A file whose first line fits no layout gives no rows and is listed in ``rejected_sell_out_files``.
     """
     lines = sell_out_lines(read_input(spark, inputs, "export_lines"))
-    layouts = file_layouts(lines)
+    layouts = measured(file_layouts(lines))
     rejected = layouts.where("reason IS NOT NULL").select(*FILE, "reason")
     write_listing(OutputFolder(spark, output), "rejected_sell_out_files", rejected)
     return text_rows(lines, layouts)
@@ -75,9 +76,12 @@ def store_sell_out_combine(
     folder = OutputFolder(spark, output)
     table = Table(folder, "store_sell_out")
     lines = sell_out_lines(read_input(spark, inputs, "export_lines"))
-    sales = typed_sales(text_rows(lines, file_layouts(lines)))
+    sales = keep_where(typed_rows(text_rows(lines, file_layouts(lines))), outcome() == REPORTED)
     published = table.read(sales.schema)
-    require_files(lines, argument_table(spark, [{"account": name} for name in chains]) if chains else published)
+    if lines.isEmpty():
+        raise InputError("there is no sell-out file")
+    if chains or table.exists():
+        require_files(lines, argument_table(spark, [{"account": name} for name in chains]) if chains else published)
 
     if dry_run:
         passes("store_sell_out would not be published", lost_months(sales, published), strict)
@@ -91,6 +95,17 @@ def store_sell_out_combine(
     return draft.read()
 
 
+@job
+def sell_out_control_totals(spark: SparkSession, inputs: str) -> DataFrame:
+    """Account for every sell-out line and every rupiah: what is reported, and what is dropped and why.
+
+    There is one row per account and outcome, and one per outcome over all accounts, whose account
+    is null. The reported value is the figure to hold against the chains' own totals.
+    """
+    lines = sell_out_lines(read_input(spark, inputs, "export_lines"))
+    return control_totals(typed_rows(text_rows(lines, file_layouts(lines))))
+
+
 def sell_out_lines(export_lines: DataFrame) -> DataFrame:
     return filled(feed_lines(export_lines, PIPE_FEED, COMMA_FEED))
 
@@ -128,10 +143,9 @@ def text_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     return after_header(data, layouts.where("reason IS NULL")).withColumn("cells", cells).select("line_id", *FILE, *fields)
 
 
-def typed_sales(texts: DataFrame) -> DataFrame:
-    """The rows that have a date, a branch and a category."""
+def typed_rows(texts: DataFrame) -> DataFrame:
     is_pipe = F.col("feed") == PIPE_FEED
-    sales = texts.withColumn("product", upper_trim("product")).select(
+    return texts.withColumn("product", upper_trim("product")).select(
         "line_id",
         "account",
         parse_date("date_text", ISO_DATE_OR_TIME).alias("sale_date"),
@@ -142,7 +156,18 @@ def typed_sales(texts: DataFrame) -> DataFrame:
         loose_amount("value_text").alias("value_idr"),
         loose_amount("qty_text").alias("value_qty"),
     )
-    return keep_where(sales, F.expr("sale_date IS NOT NULL AND branch IS NOT NULL AND category IS NOT NULL"))
+
+
+def outcome() -> Column:
+    """A typed row is reported only if it has a date, a branch and a category."""
+    return first_match([(F.isnull(name), f"no_{name}") for name in ("sale_date", "branch", "category")], REPORTED)
+
+
+def control_totals(typed: DataFrame) -> DataFrame:
+    sums = (F.sum(F.col(name).cast(EXACT_AMOUNT)).cast("double").alias(name) for name in ("value_idr", "value_qty"))
+    days = (F.min("sale_date").alias("first_day"), F.max("sale_date").alias("last_day"))
+    grouped = typed.withColumn("outcome", outcome()).groupingSets([["account", "outcome"], ["outcome"]], "account", "outcome")
+    return grouped.agg(F.count("*").alias("row_count"), *days, *sums)
 
 
 def account_summary(sales: DataFrame) -> DataFrame:
@@ -152,9 +177,7 @@ def account_summary(sales: DataFrame) -> DataFrame:
 
 
 def require_files(lines: DataFrame, expected: DataFrame) -> None:
-    """Stop if there is no file at all, or none for an ``account`` in ``expected``."""
-    if lines.isEmpty():
-        raise InputError("there is no sell-out file")
+    """Stop if an ``account`` in ``expected`` has no file."""
     silent = drop_listed(expected.select("account").distinct(), lines.select("account").distinct(), ["account"])
     if problems := offender_problems(silent, "has no sell-out file"):
         raise InputError("; ".join(problems))

@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tradeloom.execution import ship_with_tasks
 from tradeloom.paths import ClusterPath
@@ -20,8 +19,8 @@ ship_with_tasks(__name__)
 Decoder = Callable[[bytes], Iterable[bytes]]
 
 
-def save_files(files: DataFrame, folder: ClusterPath, decode: Decoder | None = None) -> int:
-    """Save each ``payload`` at its relative ``path``, and return how many files were new.
+def save_files(files: DataFrame, folder: ClusterPath, decode: Decoder | None = None) -> None:
+    """Save each ``payload`` at its relative ``path``. Rows with the same path must have the same payload.
 
     An existing file is never touched, and a file gets its name only when it is whole, so a retried
     task or a second run does no harm. ``decode`` turns a payload into the pieces to write. Spark's
@@ -32,14 +31,11 @@ def save_files(files: DataFrame, folder: ClusterPath, decode: Decoder | None = N
     def save_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open_store(location)
         for batch in batches:
-            saved = sum(
+            for path, payload in zip(batch["path"], batch["payload"]):
                 _save(store, root, path.as_py(), decode(payload.as_py()) if decode else [payload.as_buffer()])
-                for path, payload in zip(batch["path"], batch["payload"])
-            )
-            yield pa.record_batch({"saved": pa.array([saved], pa.int64())})
+            yield batch.select(["path"])
 
-    counts = files.select("path", "payload").mapInArrow(save_partition, "saved bigint")
-    return counts.agg(F.sum("saved")).first()[0] or 0
+    files.select("path", "payload").mapInArrow(save_partition, "path string").write.save(format="noop", mode="append")
 
 
 def _open_store(location: str) -> tuple[fs.FileSystem, str]:
@@ -48,12 +44,12 @@ def _open_store(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
 
 
-def _save(store: fs.FileSystem, root: str, path: str, pieces: Iterable[bytes]) -> bool:
+def _save(store: fs.FileSystem, root: str, path: str, pieces: Iterable[bytes]) -> None:
     if {"", ".", ".."} & set(path.split("/")):
         raise ValueError(f"{path!r} does not name a file below {root}")
     target = f"{root}/{path}"
     if store.get_file_info(target).type != fs.FileType.NotFound:
-        return False
+        return
     parent = posixpath.dirname(target)
     unfinished = f"{parent}/_{uuid.uuid4().hex}.part"
     store.create_dir(parent)
@@ -61,4 +57,3 @@ def _save(store: fs.FileSystem, root: str, path: str, pieces: Iterable[bytes]) -
         for piece in pieces:
             stream.write(piece)
     store.move(unfinished, target)
-    return True

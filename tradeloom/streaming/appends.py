@@ -11,6 +11,7 @@ from tradeloom.plans.masters import with_product
 from tradeloom.plans.orders.cells import marketplace_class, marketplace_name, report_time
 from tradeloom.sinks.outputs import OutputFolder
 from tradeloom.sources.inputs import read_input, stream_input
+from tradeloom.streaming.repeats import drop_repeats
 from tradeloom.streaming.runner import appending, read_appended, run_streams
 
 
@@ -69,5 +70,5 @@ def first_deliveries(mails: DataFrame) -> DataFrame:
     """The state holds only the keys seen, for ever, since a message can come again at any time."""
     headers = mails.select("message_key", "mail_id", "received_at", "sender", "subject")
     keyless_id = F.when(F.isnull("message_key"), F.col("mail_id"))
-    unique = headers.withColumn("keyless_id", keyless_id).dropDuplicates(["message_key", "keyless_id"])
+    unique = drop_repeats(headers.withColumn("keyless_id", keyless_id), ["message_key", "keyless_id"])
     return unique.select(*headers.columns, F.isnotnull("message_key").alias("has_key"))

@@ -27,7 +27,7 @@ def sell_through_compile(
     """Compile all distributors' current sheets into the clean, typed table ``sell_through``.
 
     The draft is returned in any case. It is published unless its columns changed, it shrank by more
-    than a tenth, too many rows lack a date, or production already holds the same rows.
+    than a tenth, too many rows lack a date, or production already holds the same rows, in any order.
     """
     folder = OutputFolder(spark, output)
     table = Table(folder, "sell_through")
@@ -43,7 +43,7 @@ def sell_through_compile(
 
     if not passes("sell_through is not published", problems, strict):
         outcome = "refused"
-    elif production is not None and same_rows(production, draft.read()):
+    elif production is not None and same_rows(production.drop("row_id"), draft.read().drop("row_id")):
         outcome = "unchanged"
     else:
         draft.publish()

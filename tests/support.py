@@ -48,6 +48,13 @@ class Inputs:
             write_part(Path(folder), name, filled)
 
 
+def write(folder: Path, relative: str, content: str | bytes) -> Path:
+    path = folder / relative
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content if isinstance(content, bytes) else content.encode())
+    return path
+
+
 def write_part(folder: Path, name: str, rows: list[dict]) -> None:
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import published_column
@@ -12,6 +14,11 @@ def test_every_job_is_a_command_with_a_description():
     assert set(all_jobs()) <= set(build_parser().format_help().split())
 
 
+def test_every_job_is_in_the_documentation():
+    documented = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    assert [name for name in all_jobs() if f"`{name}`" not in documented] == []
+
+
 def test_options_are_typed_like_the_parameters():
     command = "monthly_sell_in --inputs a --output b --as-of 2026-09-25 --split-days 10 20 --dry-run"
     options = build_parser().parse_args(command.split())

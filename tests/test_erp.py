@@ -9,6 +9,7 @@ from tests.support import (
     folders_in,
     last_report,
     part_files,
+    physical_plan,
     published_column,
     published_csv,
     published_text,
@@ -129,3 +130,13 @@ def test_staging_replaces_only_the_quarters_of_the_run(spark, inputs, output):
     erp_staging_clean(spark, inputs(erp_lines=[line(datetime(2026, 5, 1), level2="may"), line(level2="old")]), str(output))
     erp_staging_clean(spark, inputs(erp_lines=[line(level2=" new\xa0\tshop")]), str(output))
     assert [row["level2"] for row in published_csv(output / "erp_staging")] == ["MAY", "NEW SHOP"]
+
+
+def test_a_local_quarter_is_cut_out_by_the_scan(spark, inputs, output):
+    edges = [datetime(2026, 6, 30, 16, 59, 59), datetime(2026, 6, 30, 17), datetime(2026, 9, 30, 17)]
+    folder = inputs(erp_lines=[line(time, qty_ordered=2.0**place) for place, time in enumerate(edges)])
+    assert "GreaterThanOrEqual(ordered_at" in physical_plan(erp_staging_clean(spark, folder, quarters="2026Q3"))
+    totals = erp_pivot_export(spark, folder, str(output), quarters="2026Q3")
+    assert values(totals.where("depth = 0"), "local_quarter", "qty_ordered") == [("2026Q3", 2.0)]
+    assert erp_pivot_export(spark, folder, str(output), quarters="2026Q1").isEmpty()
+    assert folders_in(output / "erp_pivot_totals") == ["quarter=2026Q1", "quarter=2026Q3"]

@@ -12,6 +12,7 @@ import pytest
 from tests.support import published_column, published_csv, published_text, stored_rows, values
 from tradeloom.errors import CheckFailed
 from tradeloom.plans.files.inbox import archive_unpack, bad_file_budget, window_archive_publish
+from tradeloom.plans.files.post_run import post_run_check
 from tradeloom.plans.files.snapshots import store_snapshot_publish
 from tradeloom.plans.files.workbooks import pending_conversions
 from tradeloom.sources import archives
@@ -134,3 +135,24 @@ def test_conversions_can_be_limited_to_missing_outputs(spark, inputs):
     folder = inputs(stored_files=[{"dataset": "order_books", "file_name": name, "modified_at": datetime(2026, 9, 1, hour)} for name, hour in hours.items()])
     assert values(pending_conversions(spark, folder), "verdict") == ["create", "update"]
     assert values(pending_conversions(spark, folder, only_missing=True), "verdict") == ["create", "skip"]
+
+
+def test_a_run_is_sound_only_if_it_rewrote_everything_and_lost_no_rows(spark, inputs):
+    def stored(dataset, name, rows=100):
+        return {"dataset": dataset, "file_name": name, "row_total": rows}
+
+    sound = [
+        stored("monthly", "2026 08 Aug.xlsx"),
+        stored("monthly", "2026 09 Sep.xlsx"),
+        stored("monthly", "~$2026 09 Sep.xlsx"),
+        stored("upstream", "primary.parquet"),
+        stored("backup", "primary-20260924-0800.parquet"),
+    ]
+    assert set(values(post_run_check(spark, inputs(stored_files=sound), strict=True), "severity")) == {"ok", "warn"}
+    with pytest.raises(CheckFailed, match="primary.parquet, stale"):
+        post_run_check(spark, inputs(stored_files=sound), run_hours=3, strict=True)
+    broken = inputs(stored_files=[*sound[1:], stored("backup", "primary-20260925-0800.parquet", 97)])
+    assert values(post_run_check(spark, broken).where("severity = 'fail'"), "subject", "finding") == [
+        ("2026 08 Aug.xlsx", "missing"),
+        ("primary", "lost_rows"),
+    ]

@@ -6,7 +6,10 @@ from datetime import datetime
 from html.parser import HTMLParser
 from urllib.parse import unquote, urlsplit
 
-from tests.support import part_files, published_column, stored_rows, values
+import pytest
+
+from tests.support import folders_in, part_files, published_column, stored_rows, values, write
+from tradeloom.errors import InputError
 from tradeloom.functions.links import ASSET_EXTENSIONS, NOISE_HOSTS, OPT_OUT_HINTS
 from tradeloom.plans.mail.attachments import mail_attachment_filing
 from tradeloom.plans.mail.links import report_download_plan, report_link_collection
@@ -121,3 +124,13 @@ def test_equal_names_overwrite_nothing_and_no_content_is_saved_twice(spark, inpu
     mail_attachment_filing(spark, folder, str(output), rules_file=str(rules))
     assert saved() == [("Unsorted", b""), ("Unsorted", b"one"), ("Unsorted", b"two"), ("tables", b"three")]
     assert len(published_column(output / "filed_attachments", "sha256")) == 4
+
+
+def test_routes_can_be_configured(spark, inputs, output, tmp_path):
+    folder = inputs(report_mails=[mail(body_html="https://a.example/promo_Stok https://a.example/by_branch_Stok")])
+    routes = write(tmp_path, "routes.json", json.dumps({"promotions": ["promo"], "any_stock": ["Stok"]}))
+    report_link_collection(spark, folder, str(output), routes_file=str(routes))
+    (run,) = (output / "report_links").glob("run=*")
+    assert folders_in(run) == ["to=any_stock", "to=promotions"]
+    with pytest.raises(InputError, match="list of markers"):
+        report_link_collection(spark, folder, routes_file=str(write(tmp_path, "bad.json", '{"stock": "Stok"}')))

@@ -16,6 +16,7 @@ from tradeloom.plans.orders.marketplace import marketplace_month_orders
 from tradeloom.plans.orders.raw_records import multiline_csv_records, order_csv_ingest
 from tradeloom.plans.orders.totals import approx_delivery_lead_times, reporting_period_totals
 from tradeloom.plans.shops.build import shop_orders_build, video_shop_orders_build
+from tradeloom.plans.shops.checks import superseded_shop_exports
 from tradeloom.sources.schemas import ORDER_REPORT_CELLS
 
 
@@ -172,3 +173,16 @@ def test_a_refetch_updates_recent_orders_and_leaves_older_months(spark, inputs,
     assert values(orders, "order_number", "order_status") == [("new", "Completed"), ("newer", "Shipping"), ("old", "Completed")]
     assert part_files(output / "video_shop_orders/month=2026-07") == july
     assert folders_in(output / "video_shop_orders") == ["month=2026-07", "month=2026-08", "month=2026-09"]
+
+
+def test_a_longer_export_supersedes_only_its_own_shop_and_month(spark, inputs):
+    verdicts = [
+        ("KedaiMall", "Order.all.20260801_20260831.csv", "current"),
+        ("KedaiMall", "Order.all.20260901_20260923.csv", "superseded"),
+        ("KedaiMall", "Order.all.20260901_20260924_part_1.csv", "current"),
+        ("KedaiMall", "Order.all.20260901_20260924_part_2.csv", "current"),
+        ("KedaiMall", "Order.all.20260901_20260931.csv", "unnamed"),
+        ("KedaiStar", "Order.all.20260901_20260923.csv", "current"),
+    ]
+    folder = inputs(shop_orders=[{"shop": shop, "file_name": name} for shop, name, _ in verdicts])
+    assert values(superseded_shop_exports(spark, folder), "shop", "file_name", "verdict") == verdicts

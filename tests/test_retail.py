@@ -1,10 +1,12 @@
 """The jobs on the retail chains' files."""
 
+from datetime import date
+
 import pytest
 
 from tests.support import folders_in, part_files, published_column, published_csv, published_text, text_file, values
 from tradeloom.errors import CheckFailed, InputError
-from tradeloom.plans.retail.branches import branch_sell_out_summary, branch_stock_publish
+from tradeloom.plans.retail.branches import branch_export_requests, branch_sell_out_summary, branch_stock_publish
 from tradeloom.plans.retail.daily_windows import HEADER, month_to_date_merge
 from tradeloom.plans.retail.market_share import market_share_extract, market_share_merge
 from tradeloom.plans.retail.sell_out import sell_out_file_read, store_sell_out_combine
@@ -74,6 +76,23 @@ def test_a_branch_month_is_one_sorted_csv_and_failed_months_are_reported(spark,
     assert problems == {"2026-06-01": "a date is unreadable", "2026-07-01": "no complete pair"}
 
 
+def test_a_blank_file_fails_its_pair_and_no_older_cut_steps_in(spark, inputs):
+    older = [("Value", "08-10", "9"), ("Qty", "08-10", "1"), ("Value", "08-20", "9")]
+    lines = text_file("branch", "by_branch_Selling_Out_Qty_2026-08-01_sd_2026-08-20.csv", "")
+    for kind, end, measure in older:
+        lines += branch_file("Selling_Out", kind, "08-01", end, f"1|A|02-aug-26|1|P|{measure}")
+    assert branch_sell_out_summary(spark, inputs(export_lines=lines)).isEmpty()
+
+
+def test_early_in_a_month_the_two_months_before_are_requested(spark, inputs):
+    lines = branch_file("Stok", "Qty", "07-01", "07-31") + branch_file("Stok", "Qty", "08-01", "08-29")
+    requests = branch_export_requests(spark, inputs(export_lines=lines), as_of=date(2026, 9, 1))
+    assert requests.count() == 7
+    assert values(requests.where("report = 'Stok' AND kind = 'Qty'"), "covered_to", "request_end") == [
+        (date(2026, 8, 29), date(2026, 8, 30))
+    ]
+
+
 def test_production_keeps_one_stock_pair_per_month(spark, inputs, output):
     def run(*ends, text="x"):
         lines = [line for end in ends for kind in ("Value", "Qty") for line in branch_file("Stok", kind, "08-01", end, "", text)]

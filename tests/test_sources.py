@@ -7,19 +7,14 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.sql.types import DateType
 
-from tests.support import stored_rows, values, write_part
+from tests.support import physical_plan, stored_rows, values, write, write_part
 from tradeloom.errors import InputError
 from tradeloom.plans.orders.ingest import order_report_ingest, orders_from_inputs
 from tradeloom.sources.drifted import read_drifted
 from tradeloom.sources.inputs import land_inputs, read_input, unreadable_files
+from tradeloom.sources.lines import feed_lines
 from tradeloom.sources.schemas import INPUT_SCHEMAS, ORDER_REPORT_CELLS
-
-
-def write(folder, relative, content):
-    path = folder / relative
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(content if isinstance(content, bytes) else content.encode())
-    return path
+from tradeloom.streaming.upserts import stream_newest_window_upsert
 
 
 def test_orders_from_csv_files_equal_those_from_the_landed_table(spark, small, tmp_path):
@@ -68,10 +63,22 @@ def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path, configure)
     landed = str(tmp_path / "landed")
     in_order = values(read_input(spark, landed, "export_lines"), "line_id", "feed", "account", "line_text")
     assert [row[1:] for row in in_order] == [("daily", account, line) for account in ("RA1", "RA2") for line in lines]
+    assert "PartitionFilters: [isnotnull(feed" in physical_plan(
+        feed_lines(read_input(spark, landed, "export_lines"), "pivot")
+    )
     assert values(read_input(spark, landed, "master_sheets"), "sheet", "standard_city") == [("city", "Bandung")]
     assert values(read_input(spark, landed, "stored_files"), "dataset", "size_bytes", "payload") == [("inbox", 7, b"content")]
 
 
+def test_a_stream_follows_a_table_that_was_landed_by_kind(spark, tmp_path):
+    write(tmp_path, "raw/export_lines/daily/RA1/DAILY_SELLING_OUT_20260910_RA1.csv", "DATE|QTY\n2026-09-10|1\n")
+    write(tmp_path, "raw/export_lines/pivot/RA1/DAILY_SELLING_OUT_20260911_RA1.csv", "DATE|QTY\n2026-09-10|2\n")
+    land_inputs(spark, str(tmp_path / "raw"), str(tmp_path / "landed"))
+    assert values(stream_newest_window_upsert(spark, str(tmp_path / "landed")), "line_text") == ["2026-09-10|1"]
+    with pytest.raises(InputError, match="export_lines.parquet"):
+        stream_newest_window_upsert(spark, str(tmp_path / "raw"))
+
+
 def test_a_missing_input_is_an_error_unless_it_is_optional(spark, tmp_path):
     with pytest.raises(InputError, match="ledger_rows"):
         read_input(spark, str(tmp_path), "ledger_rows")

@@ -59,11 +59,12 @@ def test_orders_are_appended_once_and_an_idle_run_writes_nothing(spark, small, i
     assert part_files(output / "streamed_orders") == written
 
 
-def test_each_message_is_passed_on_once_across_restarts(spark, rough, inputs, output):
+@pytest.mark.parametrize("remember_for", [None, "1 hour"])
+def test_each_message_is_passed_on_once_across_restarts(spark, rough, inputs, output, remember_for):
     mails, folder = stored_rows(rough, "report_mails"), inputs()
     for part in (*shuffled_thirds(rough, "report_mails")[:2], mails):
         inputs.add(folder, report_mails=part)
-        passed = stream_duplicate_deliveries(spark, folder, str(output))
+        passed = stream_duplicate_deliveries(spark, folder, str(output), remember_for=remember_for)
     assert values(passed, "message_key") == sorted({row["message_key"] for row in mails} - {None})
     assert set(values(passed)) <= {tuple(row[name] for name in passed.columns) for row in mails}
     keyless = sorted({row["mail_id"] for row in mails if row["message_key"] is None})

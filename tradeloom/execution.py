@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import sys
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -88,10 +87,11 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def task_count(rows: DataFrame) -> int:
-    """A number of tasks for work on ``rows`` that grows with the input and fills every core."""
+    """A number of tasks that fills every core and grows with the input, up to the shuffle partitions."""
     spark = rows.sparkSession
-    size = input_bytes(rows)
-    wanted = int(spark.conf.get("spark.sql.shuffle.partitions")) if size is None else math.ceil(size / TASK_BYTES)
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if (size := input_bytes(rows)) is not None:
+        wanted = min(wanted, math.ceil(size / TASK_BYTES))
     return max(wanted, spark.sparkContext.defaultParallelism)
 
 

@@ -106,6 +106,11 @@ def moment(wall_clock: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{wall_clock.replace(tzinfo=None).isoformat(sep=' ')}'")
 
 
+def utc_wall_clock(instant: ColumnOrName) -> Column:
+    """An instant, such as a file's time, as a ``timestamp_ntz`` in UTC."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The unrounded hours from one wall-clock time to another; negative if ``end`` is earlier."""
     return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double") / 3600

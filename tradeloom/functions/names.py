@@ -23,6 +23,10 @@ def is_lock_file(name: ColumnOrName) -> Column:
     return F.contains(name, F.lit("$"))
 
 
+def is_workbook(name: ColumnOrName) -> Column:
+    return F.lower(name).endswith(".xlsx")
+
+
 def with_extension(name: ColumnOrName, extension: str) -> Column:
     return F.regexp_replace(name, r"\.[^.]*\z", extension)
 

@@ -39,7 +39,8 @@ def truncated(text: ColumnOrName) -> Column:
 
 def dotted_thousands(text: ColumnOrName) -> Column:
     """A whole number in which every dot separates thousands (so 12.5 is 125); else 0."""
-    return truncated(replace_each(text, [(".", "")]))
+    digits = replace_each(text, [(".", "")])
+    return F.when(is_numeral(digits), digits.cast("bigint")).otherwise(0)
 
 
 def loose_amount(text: ColumnOrName) -> Column:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tradeloom.functions.text import ColumnOrName
+from tradeloom.functions.dates import moment
+from tradeloom.functions.text import ColumnOrName, as_column
 
 # The business keeps Western Indonesian Time, which has no daylight saving.
 LOCAL_UTC_OFFSET_HOURS = 7
@@ -18,6 +20,16 @@ def local_day(utc_time: ColumnOrName, offset_hours: int = LOCAL_UTC_OFFSET_HOURS
     return F.to_date(F.timestamp_add("HOUR", F.lit(offset_hours), utc_time))
 
 
+def in_local_days(utc_time: ColumnOrName, first: date, last: date) -> Column:
+    """Whether a UTC time falls on the local days from ``first`` to ``last``.
+
+    The bounds are converted rather than the column, so the filter reaches the Parquet scan.
+    """
+    offset = timedelta(hours=LOCAL_UTC_OFFSET_HOURS)
+    start, end = (moment(datetime.combine(day, time.min) - offset) for day in (first, last + timedelta(days=1)))
+    return (as_column(utc_time) >= start) & (as_column(utc_time) < end)
+
+
 def month_start(day: ColumnOrName) -> Column:
     return F.trunc(day, "month")
 

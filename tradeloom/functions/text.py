@@ -50,7 +50,12 @@ def upper_trim(text: ColumnOrName) -> Column:
 
 def squeeze(text: ColumnOrName) -> Column:
     """Make each run of white space one space, and trim."""
-    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+    squeezed = F.regexp_replace(text, r"(?U)\s+", " ")
+    if isinstance(text, str):
+        # Most cells are plain ASCII with single spaces, and seeing that is cheaper than replacing.
+        is_plain = F.col(text).rlike(r"^[ -~]*+\z") & ~F.col(text).contains("  ")
+        squeezed = F.when(is_plain, F.col(text)).otherwise(squeezed)
+    return F.trim(squeezed)
 
 
 def join_lines(text: ColumnOrName) -> Column:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from tradeloom.errors import InputError
+from tradeloom.functions.dates import MONTH_NAMES
 
 # The reporting moment used when a caller names none. The command line always asks for one.
 DEFAULT_NOW = datetime(2026, 9, 25, 12)
@@ -29,6 +30,11 @@ def shift_quarter(day: date, quarters: int = 0) -> date:
     return shift_month(day, 3 * quarters - (day.month - 1) % 3)
 
 
+def month_abbreviation(day: date) -> str:
+    """Like ``Sep``, in English whatever the machine's locale."""
+    return MONTH_NAMES[day.month - 1][:3]
+
+
 def quarter_name(day: date) -> str:
     return f"{day.year:04d}Q{(day.month + 2) // 3}"
 
@@ -45,6 +51,11 @@ def ten_day_periods(last: date, count: int) -> list[tuple[date, date]]:
     return periods
 
 
+def open_months(last: date) -> list[tuple[date, date]]:
+    """The first and last days of the whole month before that of ``last``, and of its own month so far."""
+    return [(shift_month(last, -1), shift_month(last) - timedelta(days=1)), (shift_month(last), last)]
+
+
 def read_month(token: str, as_of: date) -> date:
     """The first day of the month named ``YYYY-MM``, ``current``, ``prev`` or ``next``."""
     if token in _RELATIVE_STEPS:
@@ -71,15 +82,21 @@ def read_quarter(token: str, as_of: date) -> date:
     return date(int(token[:4]), 3 * int(token[5]) - 2, 1)
 
 
-def read_quarters(token: str, as_of: date) -> list[str] | None:
-    """The names of one quarter or of a range such as ``2026Q1..current``; None for ``all``."""
+def read_quarter_days(token: str, as_of: date) -> tuple[date, date] | None:
+    """The first and last day of one quarter or of a range such as ``2026Q1..current``; None for ``all``."""
     if token == "all":
         return None
     start, _, end = token.partition("..")
     first, last = read_quarter(start, as_of), read_quarter(end or start, as_of)
     if first > last:
         raise InputError(f"the quarters {token!r} end before they start")
-    return quarters_between(first, last)
+    return first, shift_quarter(last, 1) - timedelta(days=1)
+
+
+def read_quarters(token: str, as_of: date) -> list[str] | None:
+    """The names of one quarter or of a range of them; None for ``all``."""
+    days = read_quarter_days(token, as_of)
+    return None if days is None else quarters_between(*days)
 
 
 def quarters_between(first: date, last: date) -> list[str]:

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=8)
+def _hadoop_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 class ClusterPath:
     """A file or folder, reached with the session's own Hadoop configuration and credentials.
 
@@ -21,10 +26,7 @@ class ClusterPath:
 
     @cached_property
     def _path(self):
-        return self._hadoop("Path")(self._location)
-
-    def _hadoop(self, class_name: str):
-        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+        return _hadoop_class(self.spark, "Path")(self._location)
 
     def __str__(self) -> str:
         return self._location
@@ -46,6 +48,9 @@ class ClusterPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
     def find(self, pattern: str) -> list[str]:
         """The sorted relative names below this folder that fit a glob such as ``month=*/part=*``."""
         depth = pattern.count("/") + 1
@@ -62,7 +67,8 @@ class ClusterPath:
 
     def copy_to(self, target: ClusterPath) -> None:
         """Copy a small file or folder. An existing target is never replaced."""
-        self._hadoop("FileUtil").copy(self._fs, self._path, target._fs, target._path, False, False, self._fs.getConf())
+        copy = _hadoop_class(self.spark, "FileUtil").copy
+        copy(self._fs, self._path, target._fs, target._path, False, False, self._fs.getConf())
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file; it must not exist yet."""

@@ -11,9 +11,10 @@ from tradeloom.functions.names import folder_label
 from tradeloom.functions.numbers import numeral
 from tradeloom.functions.text import first_match, one_line, or_else
 from tradeloom.operators.compare import both_versions, occurrences, same_rows
+from tradeloom.operators.ordering import block_of
 from tradeloom.plans.distributors.sheets import MIN_DATED_PERCENT, MIN_VOLUME_PERCENT, SHEET, edition, sale_day
 from tradeloom.sinks.guards import column_problems, passes, share_problems
-from tradeloom.sinks.outputs import OutputFolder, Table, part_of
+from tradeloom.sinks.outputs import OutputFolder, Table
 from tradeloom.sources.inputs import read_input
 from tradeloom.sources.schemas import DISTRIBUTOR_CELLS
 
@@ -64,7 +65,7 @@ def guarded_promotion(spark: SparkSession, inputs: str, output: str | None = Non
     uploads = read_input(spark, inputs, "distributor_rows")
     previous, current = edition(uploads, "previous"), edition(uploads, "current")
     label = folder_label(*SHEET)
-    table = Table(OutputFolder(spark, output), "distributor_sheets", sliced_by={"sheet": label}, part_by=part_of("row_id"))
+    table = Table(OutputFolder(spark, output), "distributor_sheets", sliced_by={"sheet": label}, part_by=block_of("row_id"))
     is_first_run = not table.exists()
     production = previous if is_first_run else table.read(current.schema)
     changes = [] if is_first_run else column_problems(current.columns, table.read().columns)

@@ -16,6 +16,7 @@ from tradeloom.functions.numbers import plain_decimal
 from tradeloom.functions.periods import local_day, quarter_label
 from tradeloom.functions.text import empty_to_null, map_codes
 from tradeloom.parameters import DEFAULT_AS_OF, read_quarters
+from tradeloom.plans.erp.scope import quarter_slices
 from tradeloom.sinks.formats import CSV
 from tradeloom.sinks.outputs import SUPERSEDED, OutputFolder, Table
 from tradeloom.sources.inputs import read_input
@@ -53,7 +54,7 @@ def erp_api_export(
     table = Table(folder, "erp_api_orders", sliced_by={"quarter": "local_quarter"})
     published, _ = concurrently(
         spark,
-        lambda: table.replace_slices(orders, also_empty=[f"quarter={name}" for name in wanted or []]),
+        lambda: table.replace_slices(orders, also_empty=quarter_slices(wanted)),
         lambda: Table(folder, "erp_api_quarantine", replaced_to=SUPERSEDED).replace(broken),
     )
     return table.read(orders.schema, published)

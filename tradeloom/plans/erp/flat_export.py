@@ -17,6 +17,7 @@ from tradeloom.operators.joins import lookup, update_on_match
 from tradeloom.parameters import DEFAULT_AS_OF, read_quarters
 from tradeloom.plans.erp.pivot import GOODS_MARK
 from tradeloom.plans.erp.quarter_report import DONE
+from tradeloom.plans.erp.scope import quarter_slices, read_erp_lines
 from tradeloom.plans.masters import sheet
 from tradeloom.sinks.formats import CSV
 from tradeloom.sinks.listings import write_listing
@@ -65,12 +66,9 @@ def erp_staging_clean(
 
     ``erp_staging`` has one CSV slice per local quarter; only the quarters of the run are replaced.
     """
-    staged = staged_lines(read_input(spark, inputs, "erp_lines"))
-    wanted = read_quarters(quarters, as_of)
-    if wanted is not None:
-        staged = staged.where(F.col("local_quarter").isin(wanted))
+    staged = staged_lines(read_erp_lines(spark, inputs, quarters, as_of))
     table = Table(OutputFolder(spark, output), "erp_staging", CSV, {"quarter": "local_quarter"})
-    table.replace_slices(staged, also_empty=[f"quarter={name}" for name in wanted or []])
+    table.replace_slices(staged, also_empty=quarter_slices(read_quarters(quarters, as_of)))
     return staged
 
 

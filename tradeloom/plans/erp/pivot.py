@@ -6,7 +6,7 @@ and pipe-separated measures: first the five over all teams, then five for each t
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +18,11 @@ from tradeloom.functions.delimited import pipe_fields
 from tradeloom.functions.names import name_part
 from tradeloom.functions.numbers import numeral
 from tradeloom.functions.periods import local_day, quarter_label
-from tradeloom.functions.text import ColumnOrName, as_column, contains_any, or_else, trim
+from tradeloom.functions.text import contains_any, or_else, replace_each, trim
 from tradeloom.operators.hierarchy import subtotals, unnest_outline
 from tradeloom.operators.shaping import stack
+from tradeloom.parameters import DEFAULT_AS_OF, read_quarters
+from tradeloom.plans.erp.scope import quarter_slices, read_erp_lines
 from tradeloom.sinks.formats import TEXT
 from tradeloom.sinks.outputs import OutputFolder, Table
 from tradeloom.sources.inputs import read_input
@@ -40,18 +42,21 @@ PIVOT_LEVELS = ("order_day", *ERP_LABELS)
 
 
 @job
-def erp_pivot_export(spark: SparkSession, inputs: str, output: str | None = None) -> DataFrame:
+def erp_pivot_export(
+    spark: SparkSession, inputs: str, output: str | None = None, *, quarters: str = "all", as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Roll confirmed offline sales up the eleven-level hierarchy, per sales team and local quarter.
 
-    Publishes the subtotals as the table ``erp_pivot_totals`` and, for reading, one outline per
-    quarter in ``erp_pivot``.
+    Each of the ``quarters`` gets its subtotals in the table ``erp_pivot_totals`` and, for reading,
+    its outline in ``erp_pivot``.
     """
-    folder = OutputFolder(spark, output)
-    totals = Table(folder, "erp_pivot_totals").replace(pivot_totals(read_input(spark, inputs, "erp_lines")))
-    outlines = Table(
-        folder, "erp_pivot", TEXT, {"quarter": "local_quarter"}, sorted_by=[F.asc_nulls_last("header_no"), "day", *ERP_LABELS]
-    )
-    outlines.replace_slices(outline_lines(totals))
+    folder, by_quarter = OutputFolder(spark, output), {"quarter": "local_quarter"}
+    rows = pivot_totals(read_erp_lines(spark, inputs, quarters, as_of))
+    wanted = quarter_slices(read_quarters(quarters, as_of))
+    table = Table(folder, "erp_pivot_totals", sliced_by=by_quarter)
+    totals = table.read(rows.schema, table.replace_slices(rows, also_empty=wanted))
+    outlines = Table(folder, "erp_pivot", TEXT, by_quarter, [F.asc_nulls_last("header_no"), *PIVOT_LEVELS])
+    outlines.stage(outline_lines(totals)).publish_slices(retire=wanted)
     return totals
 
 
@@ -83,26 +88,22 @@ def pivot_totals(erp_lines: DataFrame) -> DataFrame:
 def outline_lines(totals: DataFrame) -> DataFrame:
     """The ``line_text`` of every quarter's outline, teams side by side and 0 where one has nothing.
 
-    Sorted by ``day`` and the labels, nulls first, each parent stands before its children.
+    Sorted by the levels, nulls first, each parent stands before its children.
     """
     teams = _teams(totals)
-    nodes = totals.groupBy("local_quarter", "depth", *PIVOT_LEVELS).agg(
-        _measure_cells(map(F.sum, ERP_MEASURES)).alias("all_teams"),
-        F.map_from_entries(F.collect_list(F.struct("team", _measure_cells(ERP_MEASURES)))).alias("by_team"),
-    )
-    nothing = "|".join("0" * len(ERP_MEASURES))
+    columns = [F.lit(True), *(F.col("team") == team for team in teams)]
+    sums = F.array(*(F.sum(F.when(in_column, F.col(name))) for in_column in columns for name in ERP_MEASURES))
     label = _as_cell(or_else(F.coalesce(*reversed(PIVOT_LEVELS)), TOTAL_LABEL))
-    line = F.concat_ws(
-        "|",
-        F.concat(F.repeat(F.lit(" " * INDENT), "depth"), label),
-        "all_teams",
-        *(or_else(F.try_element_at("by_team", F.lit(team)), nothing) for team in teams),
-    )
-    headers = totals.select("local_quarter").distinct().select(
-        "local_quarter", F.posexplode(_header_lines(teams)).alias("header_no", "line_text")
+    cells = F.array_join(F.transform("sums", _quantity_cell), "|", null_replacement="0")
+    nodes = totals.groupBy("local_quarter", "depth", *PIVOT_LEVELS).agg(sums.alias("sums"))
+    body = nodes.select(
+        "local_quarter",
+        parse_date("order_day", WORDY_DATE).alias("order_day"),
+        *ERP_LABELS,
+        F.concat(F.repeat(F.lit(" " * INDENT), "depth"), label, F.lit("|"), cells).alias("line_text"),
     )
-    day = parse_date("order_day", WORDY_DATE)
-    return stack(nodes.select("local_quarter", day.alias("day"), *ERP_LABELS, line.alias("line_text")), headers)
+    quarters = totals.where("depth = 0").select("local_quarter").distinct()
+    return stack(body, quarters.select("*", F.posexplode(_header_lines(teams)).alias("header_no", "line_text")))
 
 
 def product_lines(export_lines: DataFrame, quarters: list[str] | None = None) -> DataFrame:
@@ -156,10 +157,12 @@ def _header_lines(teams: list[str]) -> Column:
     return F.array(F.lit(f"|{TOTAL_LABEL}"), F.concat(*names), F.lit(measures * len(names)))
 
 
-def _measure_cells(measures: Iterable[ColumnOrName]) -> Column:
-    texts = F.concat_ws("|", *(as_column(measure).try_cast("decimal(18,4)").cast("string") for measure in measures))
-    return F.regexp_replace(texts, r"\.0000|(?<=\d)0{1,3}(?=\||\z)", "")
+def _quantity_cell(quantity: Column) -> Column:
+    """At most four decimals, so that the order in which tasks added up does not show."""
+    whole = quantity.try_cast("bigint")
+    fractional = F.call_function("format_number", quantity, F.lit("0.####"))
+    return F.when(quantity == whole, whole.cast("string")).otherwise(fractional)
 
 
 def _as_cell(label: Column) -> Column:
-    return F.translate(label, "|\r\n", "   ")
+    return replace_each(label, [(separator, " ") for separator in "|\r\n"])

@@ -16,6 +16,7 @@ from tradeloom.operators.joins import lookup, match
 from tradeloom.parameters import DEFAULT_AS_OF, DEFAULT_NOW, quarter_name, read_quarters
 from tradeloom.plans.erp.api import CASH_BEFORE_DELIVERY
 from tradeloom.plans.erp.pivot import exported_quarters, product_lines
+from tradeloom.plans.erp.scope import quarter_slices
 from tradeloom.plans.masters import sheet
 from tradeloom.sinks.outputs import OutputFolder, Table, run_name
 from tradeloom.sources.inputs import read_input
@@ -49,7 +50,7 @@ def erp_quarter_report(
     """
     names = read_quarters(quarters, as_of) or exported_quarters(read_input(spark, inputs, "export_lines"))
     table = _report_table(OutputFolder(spark, output))
-    published = table.replace_slices(report_from_inputs(spark, inputs, names), also_empty=_slices(names))
+    published = table.replace_slices(report_from_inputs(spark, inputs, names), also_empty=quarter_slices(names))
     return table.read(REPORT_SCHEMA, published)
 
 
@@ -76,7 +77,7 @@ def erp_master_backfill(
         step = names[start : start + quarters_per_step]
         draft = reports.draft(f"{run_name(now)}-{step[0]}-{step[-1]}")
         if not draft.is_written():
-            draft.write(report_from_inputs(spark, inputs, step), also_empty=_slices(step))
+            draft.write(report_from_inputs(spark, inputs, step), also_empty=quarter_slices(step))
         if not draft.is_published():
             draft.publish_slices()
     return Table(folder, "erp_master").replace(master_rows(reports.read(REPORT_SCHEMA)))
@@ -136,7 +137,3 @@ def _customer_key() -> Column:
 
 def _report_table(folder: OutputFolder) -> Table:
     return Table(folder, "erp_quarter_reports", sliced_by={"quarter": "report_quarter"})
-
-
-def _slices(quarters: list[str]) -> list[str]:
-    return [f"quarter={name}" for name in quarters]

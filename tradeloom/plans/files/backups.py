@@ -19,6 +19,8 @@ from tradeloom.plans.files.listing import read_dataset
 
 SERIES = ("folder", "stem")
 STAMP_PATTERN = "yyyyMMdd-HHmm"
+# Corrections remove a few rows between runs; a larger drop means that a source went missing.
+ROW_TOLERANCE_PERCENT = 2
 
 
 @job
@@ -33,7 +35,9 @@ def backup_retention_plan(
 
 
 @job
-def volume_baseline_check(spark: SparkSession, inputs: str, *, tolerance_percent: int = 2) -> DataFrame:
+def volume_baseline_check(
+    spark: SparkSession, inputs: str, *, tolerance_percent: int = ROW_TOLERANCE_PERCENT
+) -> DataFrame:
     """Judge every run's row count against the last run of that table that itself passed.
 
     A run that lost rows never becomes the baseline, so the alarm stays on until the rows are back.

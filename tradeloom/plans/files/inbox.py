@@ -12,12 +12,13 @@ from tradeloom.functions.names import folder_label, name_part, with_extension
 from tradeloom.functions.text import first_match, or_else
 from tradeloom.operators.choosing import examples
 from tradeloom.operators.joins import flag_listed, keep_listed, lookup, match
+from tradeloom.operators.ordering import block_of
 from tradeloom.plans.files.listing import dataset, read_dataset
 from tradeloom.sinks.formats import TEXT
 from tradeloom.sinks.guards import offender_problems, passes
 from tradeloom.sinks.listings import write_listing
 from tradeloom.sinks.named_files import save_files
-from tradeloom.sinks.outputs import OutputFolder, Table, part_of
+from tradeloom.sinks.outputs import OutputFolder, Table
 from tradeloom.sources.archives import chunk_lines, unpack, unpacked_bytes
 from tradeloom.sources.inputs import read_input
 
@@ -50,7 +51,7 @@ def bad_file_budget(spark: SparkSession, inputs: str, output: str | None = None,
     chunks = unpacked_chunks(read_dataset(spark, inputs, "inbox"))
     budgets = materialize(folder_budgets(chunks), "budgets")
     label = folder_label("folder")
-    part = F.struct(F.shiftright("file_id", 8), part_of("line_no"))
+    part = F.struct("file_id", block_of("line_no"))
     table = Table(OutputFolder(spark, output), "inbox_lines", TEXT, {"unit": label}, part_by=part)
     loaded = numbered_lines(keep_listed(chunks, budgets.where("NOT aborted"), ["folder"])).where("line_text != ''")
     emptied = budgets.where("NOT aborted AND loaded_lines = 0").select(label)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
-from tradeloom.functions.names import conflict_original, is_lock_file, with_extension
+from tradeloom.functions.names import conflict_original, is_lock_file, is_workbook, with_extension
 from tradeloom.functions.text import first_match
 from tradeloom.operators.joins import flag_listed, lookup, match
 from tradeloom.plans.files.listing import read_dataset
@@ -30,7 +30,9 @@ def pending_conversions(spark: SparkSession, inputs: str, *, only_missing: bool
 @job
 def stray_file_check(spark: SparkSession, inputs: str) -> DataFrame:
     """Find the workbooks in a year folder that a roll-up would double-count or silently read as empty."""
-    return year_folder_findings(read_dataset(spark, inputs, "monthly"))
+    findings = workbook_findings(read_dataset(spark, inputs, "monthly"))
+    folders = findings.groupBy("folder").agg(F.expr("bool_and(severity != 'fail') AS folder_ok"))
+    return match(findings, folders, ["folder"])
 
 
 def readable_conversions(books: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def conversion_plan(books: DataFrame, only_missing: bool = False) -> DataFrame:
     )
 
 
-def year_folder_findings(files: DataFrame) -> DataFrame:
+def workbook_findings(files: DataFrame) -> DataFrame:
     """A year folder should hold monthly workbooks like ``2026 09 Sep.xlsx`` and one ``2026 Report.xlsx``."""
     name = F.col("file_name")
     finding = first_match(
@@ -69,10 +71,8 @@ def year_folder_findings(files: DataFrame) -> DataFrame:
         ],
         "monthly",
     )
-    severity = first_match([(F.expr("finding = 'lock'"), "warn"), (F.expr("finding IN ('yearly', 'monthly')"), "ok")], "fail")
-    findings = (
-        files.where(F.lower(name).endswith(".xlsx"))
-        .select("file_id", "folder", "file_name", finding.alias("finding"))
-        .withColumn("severity", severity)
+    severity = first_match(
+        [(F.col("finding") == "lock", "warn"), (F.col("finding").isin("yearly", "monthly"), "ok")], "fail"
     )
-    return match(findings, findings.groupBy("folder").agg(F.expr("bool_and(severity != 'fail') AS folder_ok")), ["folder"])
+    workbooks = files.where(is_workbook(name)).select("file_id", "folder", "file_name", finding.alias("finding"))
+    return workbooks.withColumn("severity", severity)

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
+from tradeloom.errors import InputError
 from tradeloom.execution import spread
 from tradeloom.functions.dates import moment
 from tradeloom.functions.links import is_noise_url, is_web_url, link_candidates, tidy_url, unwrap_redirect
+from tradeloom.functions.names import folder_label
 from tradeloom.functions.text import classify, first_match
 from tradeloom.operators.joins import drop_listed, flag_listed
 from tradeloom.parameters import DEFAULT_NOW
+from tradeloom.paths import ClusterPath
 from tradeloom.sinks.outputs import OutputFolder, journal
 from tradeloom.sources.inputs import read_input
 from tradeloom.sources.schemas import LONG, schema_of
 
+Routes = Mapping[str, Sequence[str]]
+
 # A link takes the first route that has a marker in it. Stock links may say "_All_Store" too.
 ROUTE_MARKERS = {
     "stock": ("by_branch_Stok",),
@@ -30,15 +36,19 @@ LINK_LIFETIME = timedelta(hours=24)
 
 
 @job
-def report_link_collection(spark: SparkSession, inputs: str, output: str | None = None) -> DataFrame:
+def report_link_collection(
+    spark: SparkSession, inputs: str, output: str | None = None, *, routes_file: str | None = None
+) -> DataFrame:
     """Pull the report links out of mail bodies, unwrap redirects, drop noise and route each link.
 
     Each run adds the links of the mails that are new to ``report_links``, per route. A mail without
-    a link leaves one row without a URL there, so it is not read again either.
+    a link leaves one row without a URL there, so it is not read again either. ``routes_file`` is a
+    JSON object that gives each route its list of markers, the most specific route first.
     """
-    table = journal(OutputFolder(spark, output), "report_links", to="route")
+    routes = ROUTE_MARKERS if routes_file is None else read_routes(ClusterPath(spark, routes_file).read_text())
+    table = journal(OutputFolder(spark, output), "report_links", to=F.when(F.isnotnull("route"), folder_label("route")))
     handled = table.read(schema_of("mail_id", mail_id=LONG))
-    links = mail_links(drop_listed(read_input(spark, inputs, "report_mails"), handled, ["mail_id"]))
+    links = mail_links(drop_listed(read_input(spark, inputs, "report_mails"), handled, ["mail_id"]), routes)
     table.replace_slices(links)
     return table.read(links.schema).where("url IS NOT NULL")
 
@@ -56,7 +66,17 @@ def report_download_plan(spark: SparkSession, inputs: str, *, now: datetime = DE
     return download_verdicts(links, read_input(spark, inputs, "stored_files"), now)
 
 
-def mail_links(mails: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def read_routes(text: str) -> Routes:
+    try:
+        routes = json.loads(text)
+        if not all(isinstance(markers, list) for markers in routes.values()):
+            raise ValueError("every route needs a list of markers")
+    except (AttributeError, ValueError) as error:
+        raise InputError(f"the routes cannot be read: {error}") from error
+    return routes
+
+
+def mail_links(mails: DataFrame, routes: Routes = ROUTE_MARKERS, also: Sequence[str] = ()) -> DataFrame:
     """Each mail's distinct links, numbered in order, or one row of nulls if it has none.
 
     All the work is on one mail's own arrays. Repeated mail rows are merged afterwards, when only
@@ -66,7 +86,7 @@ def mail_links(mails: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     targets = F.transform(web_urls, lambda url: unwrap_redirect(url))
     kept = F.array_distinct(F.filter(targets, lambda url: ~is_noise_url(url)))
     links = spread(mails, "mail_id").select("mail_id", *also, F.posexplode_outer(kept).alias("offset", "url")).distinct()
-    route = F.when(F.isnotnull("url"), classify("url", ROUTE_MARKERS, UNSORTED))
+    route = F.when(F.isnotnull("url"), classify("url", routes, UNSORTED))
     return links.select("mail_id", F.expr("offset + 1 AS link_no"), "url", route.alias("route"), *also)
 
 

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.execution import materialize, spread
-from tradeloom.functions.dates import MONTH_NAMES
 from tradeloom.functions.periods import month_start, ten_day_start, ten_day_tag
 from tradeloom.functions.text import or_else, trim
 from tradeloom.operators.joins import lookup, match
 from tradeloom.operators.ordering import block_of, number_rows
 from tradeloom.operators.shaping import keep_where
-from tradeloom.parameters import DEFAULT_AS_OF, read_quarter, shift_month
+from tradeloom.parameters import DEFAULT_AS_OF, month_abbreviation, read_quarter, shift_month
 from tradeloom.plans.orders.cells import is_shipped, order_day
 from tradeloom.plans.orders.ingest import accepted_rows, sale_day, typed_orders
 from tradeloom.sinks.outputs import SUPERSEDED, OutputFolder, Table
@@ -134,7 +133,7 @@ def quarter_tags(first_day: date) -> list[str]:
     """What standard names say for the quarter's three months and for the ten-day period before them."""
 
     def tag(day: date) -> str:
-        return f"{day:%y %m} {MONTH_NAMES[day.month - 1][:3]}"
+        return f"{day:%y %m} {month_abbreviation(day)}"
 
     return [*(tag(shift_month(first_day, step)) for step in range(3)), f"{tag(first_day - timedelta(days=1))} (3)"]
 

@@ -14,10 +14,11 @@ from tradeloom.functions.numbers import EXACT_AMOUNT, numeral
 from tradeloom.functions.periods import month_label, month_start
 from tradeloom.functions.text import empty_to_null, first_match, map_codes, trim, upper_trim
 from tradeloom.operators.joins import drop_listed, flag_listed
+from tradeloom.operators.ordering import block_of
 from tradeloom.operators.shaping import stack
 from tradeloom.sinks.guards import coverage_problems, offender_problems, passes, uniqueness_problems
 from tradeloom.sinks.listings import write_listing
-from tradeloom.sinks.outputs import OutputFolder, Table, part_of
+from tradeloom.sinks.outputs import OutputFolder, Table
 from tradeloom.sources.inputs import read_input
 from tradeloom.sources.lines import FILE, after_header, banners, feed_lines, filled
 
@@ -60,7 +61,7 @@ def market_share_merge(spark: SparkSession, inputs: str, output: str | None = No
     export_lines = read_input(spark, inputs, "export_lines")
     month = month_label("share_month")
     levels = {"chain": folder_label("account"), "month": month}
-    table = Table(OutputFolder(spark, output), "market_share", sliced_by=levels, part_by=part_of("line_id"))
+    table = Table(OutputFolder(spark, output), "market_share", sliced_by=levels, part_by=block_of("line_id"))
     extracted = materialize(share_rows(export_lines, share_files(export_lines)), "extracted")
     is_first_run = not table.exists()
     history = history_rows(export_lines) if is_first_run else table.read(extracted.schema)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tradeloom.catalog import job
 from tradeloom.errors import InputError
+from tradeloom.execution import concurrently, materialize
 from tradeloom.functions.periods import month_label, month_part, month_start
 from tradeloom.operators.shaping import stack
 from tradeloom.parameters import DEFAULT_AS_OF, read_months
@@ -47,10 +48,13 @@ def monthly_sell_in(
     if not all(1 <= day <= 30 for day in split_days):
         raise InputError("split days must lie between 1 and 30")
     split_days, wanted = sorted(set(split_days)), read_months(months, as_of)
-    marketplace = marketplace_month_orders(spark, inputs, output, months=months, as_of=as_of)
-    rows = monthly_rows(sell_in_base(spark, inputs), marketplace, split_days)
-    if wanted is not None:
-        rows = rows.where(F.col("sales_month").isin(wanted))
+    is_wanted = F.lit(True) if wanted is None else month_start("sent_on").isin(wanted)
+    offline, marketplace = concurrently(
+        spark,
+        lambda: materialize(sell_in_base(spark, inputs).where(is_wanted), "offline-sales"),
+        lambda: marketplace_month_orders(spark, inputs, output, months=months, as_of=as_of),
+    )
+    rows = monthly_rows(offline, marketplace, split_days)
     if dry_run:
         counts = rows.groupBy(F.concat_ws(" ", month_label("sales_month"), "slice_name")).count()
         log_figures("monthly_sell_in (dry run)", dict(sorted(counts.collect())))

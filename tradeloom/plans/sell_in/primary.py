@@ -19,8 +19,8 @@ from tradeloom.plans.sell_in.base import sell_in_base
 from tradeloom.plans.sell_in.monthly import MONTHLY_SCHEMA, ONLINE, monthly_rows, monthly_sell_in, monthly_table
 from tradeloom.sinks.outputs import OutputFolder, Table
 from tradeloom.sources.inputs import read_input
-from tradeloom.sources.raw_files import read_csv_by_header
 from tradeloom.sources.schemas import DATE, LONG, schema_of
+from tradeloom.sources.text_files import read_csv_by_header
 
 PRIMARY_SCHEMA = StructType([field for field in MONTHLY_SCHEMA if field.name != "slice_name"])
 

@@ -8,17 +8,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
-from tradeloom.functions.names import is_lock_file
+from tradeloom.functions.dates import COMPACT_DATE, parse_date
+from tradeloom.functions.names import is_lock_file, name_part
 from tradeloom.functions.numbers import dotted_thousands, truncated
 from tradeloom.functions.periods import day_gaps, split_range
 from tradeloom.functions.text import after_first, first_match, trim
+from tradeloom.operators.joins import lookup
 from tradeloom.parameters import DEFAULT_AS_OF
-from tradeloom.plans.shops.exports import SHOP_ORDER, order_lines, typed_cell
+from tradeloom.plans.shops.exports import SHOP_FILE, SHOP_ORDER, order_lines, typed_cell
 from tradeloom.sources.inputs import read_input
 
 # The longest range that a shop's portal exports at once.
 MAX_REQUEST_DAYS = 5
 
+# How an export's name starts: with the first and the last day that it covers.
+EXPORT_NAME = r"^Order\.all\.(\d{8})_(\d{8})"
+
 # The marketplaces, as the warehouses name them, whose shops have exports of their own.
 SHOP_MARKETPLACES = ("MPL_KedaiMall", "MPL_KedaiStar")
 
@@ -41,6 +46,32 @@ def shop_vs_warehouse_orders(spark: SparkSession, inputs: str) -> DataFrame:
     return order_agreement(read_input(spark, inputs, "shop_orders"), read_input(spark, inputs, "order_reports"))
 
 
+@job
+def superseded_shop_exports(spark: SparkSession, inputs: str) -> DataFrame:
+    """Find the month-to-date exports that a longer one has overtaken. Nothing is deleted.
+
+    Such an export gets a new name every day, so yesterday's stays beside today's and its orders
+    count twice. A file is ``superseded`` if its shop has one that starts on the same day and ends
+    later, ``unnamed`` if its name gives no period, and otherwise ``current``.
+    """
+    return export_verdicts(read_input(spark, inputs, "shop_orders"))
+
+
+def export_verdicts(exports: DataFrame) -> DataFrame:
+    start, end = (parse_date(name_part("file_name", EXPORT_NAME, group), COMPACT_DATE) for group in (1, 2))
+    files = (
+        exports.where(~is_lock_file("file_name"))
+        .groupBy(*SHOP_FILE)
+        .agg(F.count("*").alias("row_count"))
+        .withColumns({"period_start": start, "period_end": end})
+    )
+    reach = files.groupBy("shop", "period_start").agg(F.max("period_end").alias("latest_end"))
+    verdict = first_match(
+        [(F.expr("period_end < latest_end"), "superseded"), (F.expr("period_end = latest_end"), "current")], "unnamed"
+    )
+    return lookup(files, reach, ["shop", "period_start"]).select(*files.columns, verdict.alias("verdict"))
+
+
 def export_requests(exports: DataFrame, first: date, last: date) -> DataFrame:
     """A shop's seen days are a set no larger than the expected range, however many rows it has."""
     days = exports.select("shop", F.when(~is_lock_file("file_name"), typed_cell("created_at")).alias("day"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Results do not depend on these settings; speed and the handling of skewed joins do.
@@ -12,7 +11,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Typing fifty text cells at once generates a method too long for the JVM to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
+}
+
+_STARTUP_SETTINGS = {
+    # The longer jobs generate more classes than the default cache of a hundred holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -21,9 +27,10 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     app_name: str = "tradeloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. ``settings`` win over the recommended ones."""
-    conf = SparkConf().setAppName(app_name)
-    conf.setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or join a session. ``settings`` and the cluster's own configuration win over the recommended ones."""
+    builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.conf.getAll
+    for key in RECOMMENDED_SETTINGS.keys() - configured.keys():
+        spark.conf.set(key, RECOMMENDED_SETTINGS[key])
+    return spark

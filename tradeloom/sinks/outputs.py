@@ -18,6 +18,7 @@ import json
 import logging
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import cached_property
@@ -38,6 +39,8 @@ log = logging.getLogger(__name__)
 BACKUPS = "_backups"
 SUPERSEDED = "_superseded"
 NO_LABEL = "none"
+# A move is a round trip to the storage, so this many are under way at once.
+PARALLEL_MOVES = 8
 
 
 def run_name(now: datetime) -> str:
@@ -51,11 +54,6 @@ def new_stamp() -> str:
     return f"{run_name(now)}-{now:%f}-{uuid.uuid4().hex[:6]}"
 
 
-def part_of(row_id: str) -> Column:
-    """A ``part_by`` that puts up to about two million consecutive rows into one part file."""
-    return F.shiftright(row_id, 21)
-
-
 def log_figures(job: str, figures: Mapping[str, object]) -> str:
     """Log a run's figures as JSON and return that text."""
     text = json.dumps(figures, default=str)
@@ -86,9 +84,10 @@ class Table:
     then addressed by its relative path, like ``month=2026-09``. Labels must be safe folder names,
     which ``folder_label`` ensures for free text. The rows keep all their own columns.
 
-    With ``sorted_by``, the part files of a slice hold its rows in that order. ``part_by`` gathers
-    the rows of a slice that agree on it into one part file, so that small slices get few files
-    while a large one is still written by many tasks; with ``sorted_by`` it must follow that order.
+    With ``sorted_by``, the part files of a slice hold its rows in that order. With ``part_by``, the
+    table is dealt out to the tasks in even ranges, and a slice is cut only where that value changes.
+    So small slices get one file each, while a large one is written by many tasks. Together with
+    ``sorted_by`` it must follow that order.
     """
 
     folder: OutputFolder
@@ -165,8 +164,8 @@ class Table:
         labelled = rows.withColumns(labels)
         if self.part_by is None:
             return labelled.orderBy(*labels, *self.sorted_by) if self.sorted_by else labelled
-        gather = labelled.repartitionByRange if self.sorted_by else labelled.repartition
-        return gather(task_count(rows), *labels, self.part_by).sortWithinPartitions(*labels, *self.sorted_by)
+        ranges = labelled.repartitionByRange(task_count(rows), *labels, self.part_by)
+        return ranges.sortWithinPartitions(*labels, *self.sorted_by)
 
     def _slices_in(self, folder: ClusterPath, depth: int | None) -> list[str]:
         return folder.find("/".join(f"{level}=*" for level in list(self.sliced_by)[:depth]))
@@ -194,17 +193,20 @@ class Table:
             return
         moves = json.loads(self._pending_moves.read_text())
         draft, kept = self.draft(moves["run"]), self.folder.path / moves["kept_in"]
-        for name in moves["incoming"]:
-            if (draft.path / name).exists():
-                self._set_aside(name, kept)
-                (draft.path / name).move_to(self.path / name)
-        for name in moves["outgoing"]:
-            self._set_aside(name, kept)
-        self._pending_moves.move_to(draft.receipt)
 
-    def _set_aside(self, slice_name: str, kept: ClusterPath) -> None:
-        if (self.path / slice_name).exists():
-            (self.path / slice_name).move_to(kept / slice_name)
+        def set_aside(name: str) -> None:
+            if (published := self.path / name).exists():
+                published.move_to(kept / name)
+
+        def put_in_place(name: str) -> None:
+            if (drafted := draft.path / name).exists():
+                set_aside(name)
+                drafted.move_to(self.path / name)
+
+        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+            list(pool.map(put_in_place, moves["incoming"]))
+            list(pool.map(set_aside, moves["outgoing"]))
+        self._pending_moves.move_to(draft.receipt)
 
 
 def journal(folder: OutputFolder, name: str, **levels: ColumnOrName) -> Table:

@@ -1 +1 @@
-"""Reading inputs: landed tables, raw files, text lines, archives and tables whose columns drifted."""
+"""Reading inputs: landed tables, text and CSV files, workbooks, mails, archives and drifted tables."""

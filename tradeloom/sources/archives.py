@@ -15,18 +15,22 @@ import zlib
 from collections.abc import Iterator
 from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType
 
 from tradeloom.execution import ship_with_tasks
+from tradeloom.sources.payloads import decode_payloads
+from tradeloom.sources.schemas import LONG, schema_of
 
 ship_with_tasks(__name__)
 
 CHUNK_BYTES = 4 << 20
 
+_CHUNK_SCHEMA = schema_of(
+    "first_line_no", "starts_content", "text", "error", first_line_no=LONG, starts_content=BooleanType()
+)
+
 # All the ways in which the zip, gzip and UTF-8 readers report damaged input.
 _DAMAGE = (
     zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error,
@@ -41,24 +45,7 @@ def unpack(files: DataFrame) -> DataFrame:
     ``starts_content`` if all lines before it are empty. A file that fails anywhere gives only one
     row, with the ``error``. Memory use does not depend on how far a payload expands.
     """
-    kept = [field for field in files.schema if field.name != "payload"]
-    schema = StructType(kept).add("first_line_no", "long").add("starts_content", "boolean")
-    schema = schema.add("text", "string").add("error", "string")
-    arrow_schema = to_arrow_schema(schema)
-
-    def unpack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            waiting, size = [], 0
-            for file in batch.to_pylist():
-                for chunk in _chunk_rows(file.pop("payload")):
-                    waiting.append({**file, **chunk})
-                    size += len(chunk.get("text", ""))
-                    if size >= CHUNK_BYTES:
-                        yield pa.RecordBatch.from_pylist(waiting, schema=arrow_schema)
-                        waiting, size = [], 0
-            yield pa.RecordBatch.from_pylist(waiting, schema=arrow_schema)
-
-    return files.mapInArrow(unpack_partition, schema)
+    return decode_payloads(files, _chunk_rows, _CHUNK_SCHEMA)
 
 
 def chunk_lines(text: str = "text") -> Column:

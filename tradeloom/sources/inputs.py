@@ -14,6 +14,14 @@ from tradeloom.paths import ClusterPath
 from tradeloom.sources import raw_files
 from tradeloom.sources.schemas import INPUT_SCHEMAS, schema_of
 
+# These inputs hold several kinds of rows. Landed with a folder per kind, a job scans only its own.
+KIND_COLUMNS = {
+    "export_lines": "feed",
+    "ledger_rows": "sheet",
+    "distributor_rows": "edition",
+    "stored_files": "dataset",
+}
+
 
 def read_input(
     spark: SparkSession, inputs: str, name: str, *, optional: bool = False, needs: tuple[str, ...] = ()
@@ -28,7 +36,7 @@ def read_input(
     if landed.exists():
         if needs:
             require_columns(spark.read.parquet(str(landed)).columns, needs, name)
-        return spark.read.schema(schema).parquet(str(landed))
+        return spark.read.schema(schema).parquet(str(landed)).selectExpr(*schema.names)
     if (folder / name).exists():
         return raw_files.land(folder / name)
     if optional:
@@ -43,7 +51,8 @@ def land_inputs(spark: SparkSession, inputs: str, output: str) -> list[str]:
     if not names:
         raise InputError(f"{inputs} has no folder of raw files")
     for name in names:
-        raw_files.land(folder / name).write.parquet(f"{output}/{name}.parquet", compression="zstd")
+        rows = raw_files.land(folder / name)
+        rows.write.parquet(f"{output}/{name}.parquet", partitionBy=KIND_COLUMNS.get(name), compression="zstd")
     return names
 
 
@@ -57,8 +66,11 @@ def unreadable_files(spark: SparkSession, inputs: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, inputs: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A landed input as a stream of the Parquet files that arrive in it."""
+    landed = ClusterPath(spark, inputs) / f"{name}.parquet"
+    if not landed.exists():
+        raise InputError(f"{inputs} has no {name}.parquet to follow")
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream takes a folder or a pattern; as a pattern the table may also be a single file.
-    return reader.parquet(f"{inputs}/{{{name}.parquet}}")
+    # A file stream takes a folder or a pattern, so a table that is a single file is named by a pattern.
+    return reader.parquet(str(landed) if landed.is_folder() else f"{inputs}/{{{landed.name}}}")

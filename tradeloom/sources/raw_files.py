@@ -4,35 +4,37 @@ The folder of each input, and what its path levels mean::
 
     order_reports/<file_name>                                  CSV, sixteen cells by position
     shop_orders/<shop>/<file_name>                             CSV, cells by header
-    distributor_rows/<edition>/<source_file>/<sheet_name>.csv  CSV, cells by header
-    ledger_rows/<sheet>.csv, master_sheets/<sheet>.csv         CSV, cells by header
-    erp_lines/, erp_orders/, product_master/, customer_master/ CSV, cells by header
+    distributor_rows/<edition>/<source_file>/<sheet_name>.csv  CSV or workbooks, cells by header
+    ledger_rows/<sheet>.csv, master_sheets/<sheet>.csv         CSV or workbooks, cells by header
+    erp_lines/, erp_orders/, product_master/, customer_master/ CSV or workbooks, cells by header
     export_lines/<feed>/<account>/<file_name>                  text, one row per line
     stored_files/<dataset>/<folder>/<file_name>                anything, one row per file
+    report_mails/                                              saved mails, one row per file
+
+A workbook stands for a folder of its sheets. Where the path has no level for the sheet, only a
+workbook's first sheet is read.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.errors import InputError
 from tradeloom.execution import materialize
-from tradeloom.functions.delimited import csv_cells, position_of
+from tradeloom.functions.dates import utc_wall_clock
 from tradeloom.functions.links import percent_decode
 from tradeloom.functions.names import with_extension
-from tradeloom.functions.text import first_match, trim
-from tradeloom.operators.joins import keep_listed, match
+from tradeloom.operators.joins import match
 from tradeloom.operators.ordering import number_rows
-from tradeloom.operators.shaping import conform
+from tradeloom.operators.shaping import conform, stack
 from tradeloom.paths import ClusterPath
-from tradeloom.sinks.formats import CSV
-from tradeloom.sources.schemas import INPUT_SCHEMAS, ORDER_REPORT_CELLS, schema_of
-
-log = logging.getLogger(__name__)
+from tradeloom.sources.mails import decode_mails
+from tradeloom.sources.payloads import read_files
+from tradeloom.sources.schemas import INPUT_SCHEMAS, ORDER_REPORT_CELLS
+from tradeloom.sources.text_files import csv_headers, read_csv_by_header, read_csv_by_position, read_lines
+from tradeloom.sources.workbooks import read_sheets_by_header, workbook_files
 
 PATH_LEVELS = {
     "order_reports": ("file_name",),
@@ -46,6 +48,20 @@ PATH_LEVELS = {
     "customer_master": (),
     "export_lines": ("feed", "account", "file_name"),
     "stored_files": ("dataset", "folder", "file_name"),
+    "report_mails": (),
+}
+
+# The product master's keepers word its headers freely: "ItemName", "Variant", "Type of Item".
+_HEADER_KEYWORDS = {
+    "product_master": {
+        "item_name": ("item", "name"),
+        "brand": ("brand",),
+        "category": ("category",),
+        "sub_category": ("sub", "category"),
+        "variant_name": ("variant",),
+        "product_name": ("product", "name"),
+        "item_type": ("type",),
+    },
 }
 _SHEET_LEVELS = ("sheet", "sheet_name")
 _FILE_TIME_COLUMNS = ("landed_at", "exported_ts", "modified_at")
@@ -56,18 +72,18 @@ _ROWS_PER_SPLIT_BITS = 32
 def land(folder: ClusterPath) -> DataFrame:
     """The raw files of the input that the folder is named after, under that input's schema."""
     spark, name, paths = folder.spark, folder.name, [str(folder)]
-    if name not in PATH_LEVELS:
-        raise InputError(f"{name} cannot be read from raw files; land it as {name}.parquet")
     schema, origin = INPUT_SCHEMAS[name], _origin(PATH_LEVELS[name])
     id_column, *columns = schema.names
     if name == "stored_files":
-        rows = _numbered_files(spark, paths)
+        rows = _numbered_files(folder)
+    elif name == "report_mails":
+        rows = decode_mails(_numbered_files(folder))
     elif name == "export_lines":
-        rows = _with_row_ids(_scan_lines(spark, paths))
+        rows = _with_row_ids(read_lines(spark, paths))
     elif name == "order_reports":
         rows = _with_row_ids(read_csv_by_position(spark, paths, ORDER_REPORT_CELLS))
     else:
-        rows = _with_row_ids(read_csv_by_header(spark, paths, [column for column in columns if column not in origin]))
+        rows = _with_row_ids(_tables_by_header(folder, [column for column in columns if column not in origin]))
     return conform(rows.withColumnRenamed("row_id", id_column).withColumns(origin), schema)
 
 
@@ -79,62 +95,18 @@ def unreadable(folder: ClusterPath) -> DataFrame:
     return files.where("reason IS NOT NULL").select(*(origin[level].alias(level) for level in levels), "reason")
 
 
-def csv_headers(spark: SparkSession, paths: list[str], min_cells: int = 1) -> DataFrame:
-    """Each file's ``header`` cells, and the ``reason`` why it cannot be read, if there is one."""
-    place = F.when(F.col("line_text") != "", F.struct("split_start", "place"))
-    files = _scan_lines(spark, paths).groupBy("file_path").agg(
-        F.min_by("line_text", place).alias("first_line"), F.bool_and(F.is_valid_utf8("line_text")).alias("is_text")
-    )
-    reason = first_match(
-        [
-            (~F.col("is_text"), "not UTF-8 text"),
-            (F.isnull("header"), "no header"),
-            (F.size("header") < min_cells, f"header has under {min_cells} cells"),
-        ]
-    )
-    headers = files.withColumn("header", csv_cells("first_line")).select("file_path", "header", reason.alias("reason"))
-    return materialize(headers, "headers")
-
-
-def read_csv_by_position(spark: SparkSession, paths: list[str], columns: Sequence[str]) -> DataFrame:
-    """The records after each file's header, cells named by position. Narrower files are left out."""
-    readable, _ = _readable(csv_headers(spark, paths, len(columns)))
-    records = keep_listed(_scan_records(spark, paths, len(columns)), readable, ["file_path"])
-    return records.withColumns({name: F.get("cells", index) for index, name in enumerate(columns)}).drop("cells")
-
-
-def read_csv_by_header(spark: SparkSession, paths: list[str], columns: Sequence[str]) -> DataFrame:
-    """The records after each file's header, cells found by that file's own header.
-
-    One plain read of many CSV files would align them all by position and silently swap columns.
-    Here ``Order Number`` and `` order-number `` both mean ``order_number``, the leftmost match
-    counts, and a column that a file lacks is null.
-    """
-    readable, width = _readable(csv_headers(spark, paths))
-    names = F.transform("header", lambda cell: F.regexp_replace(F.lower(trim(cell)), "[^a-z0-9]+", "_"))
-    positions = F.transform(F.lit(list(columns)), lambda name: position_of("names", name))
-    layouts = readable.withColumn("names", names).select("file_path", positions.alias("positions"))
-    cells = {name: F.expr(f"get(cells, positions[{index}] - 1)") for index, name in enumerate(columns)}
-    return match(_scan_records(spark, paths, width), layouts, ["file_path"]).withColumns(cells).drop("cells", "positions")
-
-
-def _readable(headers: DataFrame) -> tuple[DataFrame, int]:
-    """The files that can be read, and the width of the widest."""
-    is_readable = F.isnull("reason")
-    width, left_out = headers.agg(F.max(F.when(is_readable, F.size("header"))), F.count("reason")).first()
-    if left_out:
-        log.warning("%d file(s) cannot be read and are left out", left_out)
-    return headers.where(is_readable), width or 1
-
-
-def _numbered_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """One row per non-empty file. Its ``payload`` is read only if a query uses that column."""
-    files = spark.read.load(paths, "binaryFile", recursiveFileLookup="true").select(
-        "_metadata.file_path",
-        F.col("modificationTime").alias("file_time"),
-        F.col("length").alias("size_bytes"),
-        F.col("content").alias("payload"),
-    )
+def _tables_by_header(folder: ClusterPath, columns: Sequence[str]) -> DataFrame:
+    """Exports that are known by their file name lie beside the workbooks they were converted from."""
+    levels, keywords = PATH_LEVELS[folder.name], _HEADER_KEYWORDS.get(folder.name)
+    records = read_csv_by_header(folder.spark, [str(folder)], columns, keywords)
+    files = read_files(folder.spark, [str(folder)])
+    if "file_name" in levels or workbook_files(files).isEmpty():
+        return records
+    return stack(records, read_sheets_by_header(files, columns, keywords, all_sheets=bool(levels)))
+
+
+def _numbered_files(folder: ClusterPath) -> DataFrame:
+    files = read_files(folder.spark, [str(folder)])
     return match(files, number_rows(files.select("file_path"), [], ["file_path"], "row_id"), ["file_path"])
 
 
@@ -145,29 +117,7 @@ def _origin(levels: Sequence[str]) -> dict[str, Column]:
         for index, level in enumerate(levels)
     }
     sheets = {level: with_extension(parts[level], "") for level in _SHEET_LEVELS if level in parts}
-    utc_time = F.convert_timezone(None, F.lit("UTC"), "file_time")
-    return {**parts, **sheets, **dict.fromkeys(_FILE_TIME_COLUMNS, utc_time)}
-
-
-def _placed(scan: DataFrame, content: Column) -> DataFrame:
-    """Note, straight on the scan, which part of which file each row came from and in what order."""
-    return scan.select(
-        content,
-        "_metadata.file_path",
-        F.col("_metadata.file_modification_time").alias("file_time"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("place"),
-    )
-
-
-def _scan_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return _placed(spark.read.text(paths, recursiveFileLookup=True), F.col("value").alias("line_text"))
-
-
-def _scan_records(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
-    schema = schema_of(*(f"cell_{index}" for index in range(width)))
-    scan = spark.read.csv(paths, schema, recursiveFileLookup=True, **CSV.read_options)
-    return _placed(scan, F.array(*schema.names).alias("cells"))
+    return {**parts, **sheets, **dict.fromkeys(_FILE_TIME_COLUMNS, utc_wall_clock("file_time"))}
 
 
 def _with_row_ids(placed: DataFrame) -> DataFrame:

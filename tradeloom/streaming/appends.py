@@ -38,16 +38,18 @@ def stream_duplicate_deliveries(
     inputs: str,
     output: str | None = None,
     *,
+    remember_for: str | None = None,
     files_per_batch: int | None = None,
     every_seconds: int | None = None,
 ) -> DataFrame:
     """Pass each report mail on once, however often and however late it is delivered again.
 
     The mails go to ``unique_mails/has_key=true``. Those without a message key cannot be recognised
-    and go to ``has_key=false``, once per delivery.
+    and go to ``has_key=false``, once per delivery. The keys seen are kept for ever, unless
+    ``remember_for``, like ``90 days``, bounds that state; the choice is fixed for an output folder.
     """
     folder = OutputFolder(spark, output)
-    mails = first_deliveries(stream_input(spark, inputs, "report_mails", files_per_batch))
+    mails = first_deliveries(stream_input(spark, inputs, "report_mails", files_per_batch), remember_for)
     run_streams(appending(mails, folder, "unique_mails", ["has_key"]), every_seconds=every_seconds)
     return read_appended(folder, "unique_mails", mails.schema).where("has_key").drop("has_key")
 
@@ -66,9 +68,9 @@ def sales_lines(reports: DataFrame, product_master: DataFrame) -> DataFrame:
     )
 
 
-def first_deliveries(mails: DataFrame) -> DataFrame:
-    """The state holds only the keys seen, for ever, since a message can come again at any time."""
+def first_deliveries(mails: DataFrame, remember_for: str | None = None) -> DataFrame:
+    """The state holds only the keys seen, not the mails."""
     headers = mails.select("message_key", "mail_id", "received_at", "sender", "subject")
     keyless_id = F.when(F.isnull("message_key"), F.col("mail_id"))
-    unique = drop_repeats(headers.withColumn("keyless_id", keyless_id), ["message_key", "keyless_id"])
+    unique = drop_repeats(headers.withColumn("keyless_id", keyless_id), ["message_key", "keyless_id"], remember_for)
     return unique.select(*headers.columns, F.isnotnull("message_key").alias("has_key"))

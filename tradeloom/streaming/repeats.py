@@ -7,10 +7,14 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, null being a value, over the whole life of the stream.
+def drop_repeats(rows: DataFrame, keys: Sequence[str], remember_for: str | None = None) -> DataFrame:
+    """One row per key, null being a value.
+
+    Keys are remembered for ever, or for an interval such as ``30 days``. That interval runs from
+    when the stream saw the row, not from the row's own time, so no row is lost for being late.
 
     Spark's streaming de-duplication sends every row to the task that holds its key's state. So
     repeats are first thinned where they are read, and a hot key sends one row per Arrow batch.
@@ -22,4 +26,8 @@ def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_place", "min")])
             yield batch.take(firsts["_place_min"].combine_chunks())
 
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates(list(keys))
+    thinned = rows.mapInArrow(thin, rows.schema)
+    if remember_for is None:
+        return thinned.dropDuplicates(list(keys))
+    timed = thinned.withColumn("_seen_at", F.current_timestamp()).withWatermark("_seen_at", remember_for)
+    return timed.dropDuplicatesWithinWatermark(list(keys)).drop("_seen_at")

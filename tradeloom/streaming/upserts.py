@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.functions.numbers import dotted_thousands
+from tradeloom.operators.ordering import block_of
 from tradeloom.operators.shaping import keep_where
 from tradeloom.plans.retail.daily_windows import line_date, window_end
 from tradeloom.plans.shops.exports import EXPORT_VERSION, SHOP_ORDER, order_lines
-from tradeloom.sinks.outputs import SUPERSEDED, OutputFolder, Table, part_of
+from tradeloom.sinks.outputs import SUPERSEDED, OutputFolder, Table
 from tradeloom.sources.inputs import stream_input
 from tradeloom.sources.lines import feed_lines
 from tradeloom.streaming.runner import merging, newest_wins, run_streams
@@ -38,7 +39,7 @@ def stream_newest_window_upsert(
         OutputFolder(spark, output),
         "newest_window_lines",
         sliced_by={"day": "sale_date"},
-        part_by=part_of("line_id"),
+        part_by=block_of("line_id"),
         replaced_to=SUPERSEDED,
     )
     merge = newest_wins(["account", "sale_date"], ["window_end", "file_name"], "line_id")
@@ -61,7 +62,7 @@ def stream_shop_order_upsert(
         OutputFolder(spark, output),
         "current_shop_orders",
         sliced_by={"bucket": order_bucket()},
-        part_by=part_of("row_id"),
+        part_by=block_of("row_id"),
         replaced_to=SUPERSEDED,
     )
     run_streams(merging(lines, table, newest_wins(SHOP_ORDER, EXPORT_VERSION, "row_id")), every_seconds=every_seconds)

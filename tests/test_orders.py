@@ -186,3 +186,12 @@ def test_a_longer_export_supersedes_only_its_own_shop_and_month(spark, inputs):
     ]
     folder = inputs(shop_orders=[{"shop": shop, "file_name": name} for shop, name, _ in verdicts])
     assert values(superseded_shop_exports(spark, folder), "shop", "file_name", "verdict") == verdicts
+
+
+def test_orders_can_be_rebuilt_for_some_months_only(spark, inputs, output):
+    order_report_ingest(spark, inputs(order_reports=[order(f"05/{month:02d}/2026") for month in (7, 8, 9)]), str(output))
+    july = part_files(output / "orders/month=2026-07")
+    corrected = inputs(order_reports=[order(f"05/{month:02d}/2026", ordered_quantity="9") for month in (7, 9)])
+    order_report_ingest(spark, corrected, str(output), months="prev,current")
+    assert published_column(output / "orders", "ordered_quantity") == [2, 9]
+    assert part_files(output / "orders/month=2026-07") == july

@@ -9,6 +9,7 @@ from tests.support import folders_in, last_report, part_files, published_column,
 from tradeloom.errors import CheckFailed
 from tradeloom.plans.sell_in import daily_run
 from tradeloom.plans.sell_in.base import sell_in_base
+from tradeloom.plans.sell_in.comparison import sell_in_vs_production
 from tradeloom.plans.sell_in.daily_run import daily_sell_in_run, promote, promotion_problems
 from tradeloom.plans.sell_in.deliveries import deliveries_net_returns
 from tradeloom.plans.sell_in.monthly import monthly_sell_in
@@ -92,6 +93,9 @@ def test_the_daily_run_restarts_where_it_stopped(spark, inputs, day_of_sales, ou
     def stop(*_):
         raise ConnectionError
 
+    def promote_until_primary(draft, *options):
+        return stop() if draft.table.name == "primary" else promote(draft, *options)
+
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(daily_run, "combined_rows", stop)
         daily_sell_in_run(spark, day_of_sales, str(output))
@@ -102,7 +106,7 @@ def test_the_daily_run_restarts_where_it_stopped(spark, inputs, day_of_sales, ou
     assert values(daily_sell_in_run(spark, nothing, str(output), dry_run=True)) == TOTALS
     assert folders_in(output) == ["_drafts"]
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(daily_run, "promote", lambda draft, now: stop() if draft.table.name == "primary" else promote(draft, now))
+        patch.setattr(daily_run, "promote", promote_until_primary)
         daily_sell_in_run(spark, nothing, str(output))
     for _ in range(2):
         assert values(daily_sell_in_run(spark, nothing, str(output), strict=True)) == TOTALS
@@ -111,6 +115,29 @@ def test_the_daily_run_restarts_where_it_stopped(spark, inputs, day_of_sales, ou
     assert last_report(output, "combined_channel_sales") == {"rows_written": 3}
 
 
+def test_a_run_for_some_months_leaves_the_others_files_alone(spark, inputs, output):
+    def sales(units, *days):
+        sent = {"marketplace": "MPL_Pasarix", "order_status": "delivered", "ordered_quantity": str(units)}
+        cities = text_file("order_city", "order_number.csv", "Order Number", "A1")
+        reports = [{**sent, "delivery_date": day} for day in days]
+        return inputs(order_reports=reports, master_sheets=CHANNELS, export_lines=cities)
+
+    daily_sell_in_run(spark, sales(1, "01/07/2026", "01/08/2026", "01/09/2026"), str(output))
+    july = sorted(output.glob("*/month=2026-07/part-*"))
+    corrected = sales(10, "01/07/2026", "01/09/2026")
+    for _ in range(2):
+        totals = daily_sell_in_run(spark, corrected, str(output), months="prev,current", strict=True)
+    assert values(totals.where("table_name = 'combined'"), "sales_month", "quantity") == [("2026-07", 2), ("2026-09", 20)]
+    assert len(july) >= 3 and sorted(output.glob("*/month=2026-07/part-*")) == july
+
+    comparison = sell_in_vs_production(spark, corrected, str(output))
+    assert values(comparison, "sales_month", "draft_quantity", "production_quantity", "verdict") == [
+        (date(2026, 7, 1), 10, 1, "DIFF"),
+        (date(2026, 9, 1), 10, 10, "MATCH"),
+    ]
+    assert sell_in_vs_production(spark, corrected, str(output), months="current", strict=True).count() == 1
+
+
 def test_one_dropped_column_blocks_all_promotion(spark, day_of_sales, output):
     spark.sql("SELECT 'A1' AS order_number, 'x' AS courier").write.parquet(str(output / "geography"))
     with pytest.raises(CheckFailed, match="geography: column courier would be dropped"):

@@ -97,3 +97,10 @@ def test_a_batch_rewrites_only_the_dates_it_touches(spark, inputs, output):
     inputs.add(folder, export_lines=window("11", "2026-09-02|newer") + window("09", "2026-09-03|older"))
     assert values(stream_newest_window_upsert(spark, folder, str(output)), "line_text") == ["2026-09-01|a", "2026-09-02|newer", "2026-09-03|a"]
     assert part_files(output / "newest_window_lines/day=2026-09-01") == first_day
+
+
+def test_small_state_gets_few_partitions_and_the_session_keeps_its_setting(spark, inputs, output, configure):
+    configure({"spark.sql.shuffle.partitions": "50"})
+    stream_ten_day_totals(spark, inputs(erp_lines=[{"ordered_at": datetime(2026, 2, 1)}]), str(output))
+    assert len(list(output.glob("_progress/*/state/0/[0-9]*"))) == runner.SMALL_STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "50"

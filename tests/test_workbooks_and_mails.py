@@ -7,7 +7,7 @@ from email.message import EmailMessage
 from tests.support import stored_rows, values, write
 from tests.workbook_builder import Stored, workbook
 from tradeloom.plans.mail.links import mail_links
-from tradeloom.sources.inputs import read_input
+from tradeloom.sources.inputs import read_input, unreadable_files
 from tradeloom.sources.schemas import DISTRIBUTOR_CELLS
 
 
@@ -63,6 +63,16 @@ def test_a_master_is_its_first_sheet_and_a_damaged_workbook_gives_nothing(spark,
     assert "cut.xlsx, BadZipFile" in caplog.text and "torn.xlsx, IndexError" in caplog.text
 
 
+def test_a_shop_export_counts_once_whether_or_not_it_was_converted(spark, tmp_path):
+    write(tmp_path, "shop_orders/Mall/a.csv", "order_number\nconverted\n")
+    write(tmp_path, "shop_orders/Mall/a.xlsx", workbook({"S": [["order_number"], ["twice"]]}))
+    write(tmp_path, "shop_orders/Mall/b.xlsx", workbook({"S": [["order_number"], ["unconverted"]]}))
+    write(tmp_path, "shop_orders/Mall/c.xlsx", "no workbook")
+    landed = read_input(spark, str(tmp_path), "shop_orders")
+    assert values(landed, "file_name", "order_number") == [("a.csv", "converted"), ("b.csv", "unconverted")]
+    assert values(unreadable_files(spark, str(tmp_path), "shop_orders"), "shop", "file_name") == [("Mall", "c.xlsx")]
+
+
 def test_saved_mails_land_with_their_links_and_attachments(spark, tmp_path):
     mail = EmailMessage()
     mail["From"], mail["Subject"] = "Portal <portal@chain.example>", "Stok café"

@@ -19,6 +19,7 @@ from tradeloom.paths import TemporaryFolder
 
 MEGABYTE = 1 << 20
 TASK_BYTES = 64 * MEGABYTE
+_SPREAD_TASK_BYTES = MEGABYTE // 8
 # Spark's stand-in for a size it does not know is the largest long; nothing real comes near it.
 _UNKNOWN_SIZE = 1 << 62
 
@@ -98,13 +99,13 @@ def task_count(rows: DataFrame) -> int:
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Deal a small, tightly compressed table out to all cores before costly per-row work.
 
-    A few megabytes of Parquet are one scan task however many rows they hold. Larger inputs split
-    by themselves and pass through without a shuffle.
+    A few megabytes of Parquet are one scan task however many rows they hold. Larger inputs, and
+    those in many files, split by themselves and pass through without a shuffle.
     """
-    size = input_bytes(rows)
-    if size is None or not MEGABYTE // 2 < size < TASK_BYTES // 2:
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if size is None or not MEGABYTE // 2 < size < TASK_BYTES // 2 or len(rows.inputFiles()) > cores // 2:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+    return rows.repartition(min(cores, size // _SPREAD_TASK_BYTES), *by)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

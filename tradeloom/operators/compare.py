@@ -18,6 +18,22 @@ def both_versions(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
 
 
+def compare_totals(versions: DataFrame, group: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Per group, the rows and summed whole-number measures of the new ``draft`` and the old ``production``.
+
+    A side without rows has 0. The ``verdict`` is ``MATCH`` if all figures agree, else ``DIFF``.
+    """
+    amounts = {"rows": F.lit(1), **{name: or_else(name, 0) for name in measures}}
+    sides = {"draft": F.col("is_new"), "production": ~F.col("is_new")}
+    sums = (
+        F.sum(F.when(on_side, amount).otherwise(0)).alias(f"{side}_{name}")
+        for name, amount in amounts.items()
+        for side, on_side in sides.items()
+    )
+    agree = F.expr(" AND ".join(f"draft_{name} = production_{name}" for name in amounts))
+    return versions.groupBy(*group).agg(*sums).withColumn("verdict", F.when(agree, "MATCH").otherwise("DIFF"))
+
+
 def occurrences(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct combination of ``columns`` with its number of ``old_rows`` and ``new_rows``."""
     is_new = F.col("is_new")

@@ -11,7 +11,7 @@ from tradeloom.catalog import job
 from tradeloom.execution import materialize
 from tradeloom.functions.periods import month_label, quarter_label
 from tradeloom.functions.text import or_else
-from tradeloom.operators.compare import column_differences, reconcile, row_differences
+from tradeloom.operators.compare import column_differences, compare_totals, reconcile, row_differences
 from tradeloom.operators.shaping import argument_table
 from tradeloom.parameters import DEFAULT_AS_OF
 from tradeloom.plans.distributors.quarters import open_quarters
@@ -94,19 +94,8 @@ def lost_coverage_guard(spark: SparkSession, inputs: str) -> DataFrame:
 
 
 def metric_comparison(editions: DataFrame) -> DataFrame:
-    month = or_else(month_label(sale_day()), UNDATED)
-    matches = F.expr("draft_rows = production_rows AND draft_quantity = production_quantity")
-    return (
-        editions.select("source_file", month.alias("sale_month"), "is_new", units().alias("units"))
-        .groupBy("source_file", "sale_month")
-        .agg(
-            F.expr("count_if(is_new) AS draft_rows"),
-            F.expr("count_if(NOT is_new) AS production_rows"),
-            F.expr("sum(if(is_new, units, 0)) AS draft_quantity"),
-            F.expr("sum(if(is_new, 0, units)) AS production_quantity"),
-        )
-        .withColumn("verdict", F.when(matches, "MATCH").otherwise("DIFF"))
-    )
+    typed = editions.withColumns({"sale_month": or_else(month_label(sale_day()), UNDATED), "quantity": units()})
+    return compare_totals(typed, ["source_file", "sale_month"], ["quantity"])
 
 
 def sheet_coverage(editions: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
-from tradeloom.execution import concurrently, materialize
+from tradeloom.execution import concurrently, materialize, spread
 from tradeloom.functions.periods import quarter_label
 from tradeloom.functions.text import ColumnOrName, classify, letters_and_digits, one_line, or_else, replace_each, trim
 from tradeloom.operators.choosing import examples
@@ -21,7 +21,7 @@ from tradeloom.plans.distributors.sheets import MIN_BRAND_PERCENT, MIN_VOLUME_PE
 from tradeloom.plans.masters import products_by_item
 from tradeloom.sinks.guards import passes, share_problems
 from tradeloom.sinks.listings import write_listing
-from tradeloom.sinks.outputs import OutputFolder, Table
+from tradeloom.sinks.outputs import OutputFolder, Table, quarter_slices
 from tradeloom.sources.inputs import read_input
 from tradeloom.sources.schemas import PRODUCT_COLUMNS
 
@@ -51,12 +51,12 @@ def distribution_quarters(
     rows = materialize(distribution_rows(read_input(spark, inputs, "distributor_rows"), product_master, quarters))
 
     def publish() -> None:
-        draft = table.stage(rows, also_empty=_slices(quarters))
-        problems = quarter_problems(rows, table.read(rows.schema, _slices(quarters)))
+        draft = table.stage(rows, also_empty=quarter_slices(quarters))
+        problems = quarter_problems(rows, table.read(rows.schema, quarter_slices(quarters)))
         sound = [name for name in quarters if passes(f"{name} is not published", problems.get(name, []), strict)]
-        published = table.read(rows.schema, draft.publish_slices(_slices(sound)))
+        published = table.read(rows.schema, draft.publish_slices(quarter_slices(sound)))
         passes("the published quarters differ from their source", read_back_problems(rows, published, sound), strict)
-        expired = [path for name in _slices(quarters) for path in table.expired_backups(BACKUPS_PER_QUARTER, name)]
+        expired = [path for name in quarter_slices(quarters) for path in table.expired_backups(BACKUPS_PER_QUARTER, name)]
         folder.report("distribution_quarters", published=sound, problems=problems, expired_backups=expired)
 
     concurrently(spark, publish, lambda: _publish_worklist(folder, rows, product_master))
@@ -79,7 +79,7 @@ def open_quarters(as_of: date) -> list[str]:
 
 def distribution_rows(uploads: DataFrame, product_master: DataFrame, quarters: list[str]) -> DataFrame:
     """The current edition's rows dated in ``quarters``, upper-cased, with their product."""
-    dated = edition(uploads, "current").withColumn("sale_date", sale_day())
+    dated = spread(edition(uploads, "current"), "row_id").withColumn("sale_date", sale_day())
     in_scope = keep_where(dated.withColumn("sale_quarter", quarter_label("sale_date")), F.col("sale_quarter").isin(quarters))
     sales = in_scope.select(
         "row_id",
@@ -153,7 +153,3 @@ def _publish_worklist(folder: OutputFolder, rows: DataFrame, product_master: Dat
 
 def _label(text: ColumnOrName) -> Column:
     return or_else(F.upper(one_line(text)))
-
-
-def _slices(quarters: list[str]) -> list[str]:
-    return [f"quarter={name}" for name in quarters]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
-from tradeloom.execution import concurrently, materialize
+from tradeloom.execution import concurrently, materialize, spread
 from tradeloom.functions.names import folder_label
 from tradeloom.functions.numbers import numeral
 from tradeloom.functions.text import first_match, one_line, or_else
@@ -84,7 +84,8 @@ def guarded_promotion(spark: SparkSession, inputs: str, output: str | None = Non
 
 def compiled_rows(sheets: DataFrame) -> DataFrame:
     """Text on one line and trimmed, the date typed, and the total a number or else 0."""
-    cleaned = sheets.select("row_id", *(one_line(name).alias(name) for name in (*SHEET, *DISTRIBUTOR_CELLS)))
+    texts = (one_line(name).alias(name) for name in (*SHEET, *DISTRIBUTOR_CELLS))
+    cleaned = spread(sheets, "row_id").select("row_id", *texts)
     return cleaned.withColumns({"sale_date": sale_day(), "total": or_else(numeral("total"), 0.0)})
 
 

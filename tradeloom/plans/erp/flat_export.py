@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
-from tradeloom.execution import concurrently
+from tradeloom.execution import concurrently, spread
 from tradeloom.functions.dates import ISO_DATE, parse_date
 from tradeloom.functions.periods import local_day, quarter_label
 from tradeloom.functions.text import concat_filled, contains_any, empty_to_null, or_else, squeeze, trim, upper_trim
@@ -17,11 +17,11 @@ from tradeloom.operators.joins import lookup, update_on_match
 from tradeloom.parameters import DEFAULT_AS_OF, read_quarters
 from tradeloom.plans.erp.pivot import GOODS_MARK
 from tradeloom.plans.erp.quarter_report import DONE
-from tradeloom.plans.erp.scope import quarter_slices, read_erp_lines
+from tradeloom.plans.erp.scope import read_erp_lines
 from tradeloom.plans.masters import sheet
 from tradeloom.sinks.formats import CSV
 from tradeloom.sinks.listings import write_listing
-from tradeloom.sinks.outputs import OutputFolder, Table
+from tradeloom.sinks.outputs import OutputFolder, Table, quarter_slices
 from tradeloom.sources.inputs import read_input
 from tradeloom.sources.schemas import ERP_LABELS, ERP_MEASURES
 
@@ -96,7 +96,8 @@ def flat_report_rows(
     key = _customer_key()
     customers = customer_master.select("row_id", key.alias("customer_key"), "customer_state", "customer_city")
 
-    detailed = lookup(sales, keep_first(headers, ["order_ref"], "order_row_id"), ["order_ref"], null_matches=True)
+    first_headers = keep_first(headers, ["order_ref"], "order_row_id")
+    detailed = lookup(spread(sales, "row_id"), first_headers, ["order_ref"], null_matches=True)
     invoiced = lookup(detailed, invoices, {"order_key": upper_trim("order_ref")}).withColumn("customer_key", key)
     placed = update_on_match(invoiced, keep_first(customers, ["customer_key"]).drop("row_id"), ["customer_key"], "matched")
     return placed.selectExpr(
@@ -108,7 +109,7 @@ def flat_report_rows(
 
 def staged_lines(erp_lines: DataFrame) -> DataFrame:
     """Text is squeezed and upper-cased, so staging the result again changes nothing."""
-    return erp_lines.select(
+    return spread(erp_lines, "row_id").select(
         "row_id",
         "ordered_at",
         quarter_label(local_day("ordered_at")).alias("local_quarter"),

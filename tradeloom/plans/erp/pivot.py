@@ -22,9 +22,9 @@ from tradeloom.functions.text import contains_any, or_else, replace_each, trim
 from tradeloom.operators.hierarchy import subtotals, unnest_outline
 from tradeloom.operators.shaping import stack
 from tradeloom.parameters import DEFAULT_AS_OF, read_quarters
-from tradeloom.plans.erp.scope import quarter_slices, read_erp_lines
+from tradeloom.plans.erp.scope import read_erp_lines
 from tradeloom.sinks.formats import TEXT
-from tradeloom.sinks.outputs import OutputFolder, Table
+from tradeloom.sinks.outputs import OutputFolder, Table, quarter_slices
 from tradeloom.sources.inputs import read_input
 from tradeloom.sources.lines import FILE, after_header, banners, feed_lines
 from tradeloom.sources.schemas import ERP_LABELS, ERP_MEASURES

@@ -16,9 +16,8 @@ from tradeloom.operators.joins import lookup, match
 from tradeloom.parameters import DEFAULT_AS_OF, DEFAULT_NOW, quarter_name, read_quarters
 from tradeloom.plans.erp.api import CASH_BEFORE_DELIVERY
 from tradeloom.plans.erp.pivot import exported_quarters, product_lines
-from tradeloom.plans.erp.scope import quarter_slices
 from tradeloom.plans.masters import sheet
-from tradeloom.sinks.outputs import OutputFolder, Table, run_name
+from tradeloom.sinks.outputs import OutputFolder, Table, quarter_slices, run_name
 from tradeloom.sources.inputs import read_input
 from tradeloom.sources.schemas import DATE, DOUBLE, ERP_LABELS, ERP_MEASURES, LONG, TIME, schema_of
 

@@ -1,8 +1,7 @@
-"""The quarters that an ERP job works on. Every ERP table has one slice per local quarter."""
+"""The lines that an ERP job works on. The ERP keeps UTC, while its reports go by local quarter."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,3 @@ def read_erp_lines(spark: SparkSession, inputs: str, quarters: str, as_of: date)
     """The flat export's lines that were ordered in these local ``quarters``, or all of them."""
     lines, days = read_input(spark, inputs, "erp_lines"), read_quarter_days(quarters, as_of)
     return lines if days is None else lines.where(in_local_days("ordered_at", *days))
-
-
-def quarter_slices(quarters: Iterable[str] | None) -> list[str]:
-    return [f"quarter={name}" for name in quarters or ()]

@@ -11,12 +11,12 @@ from tradeloom.catalog import job
 from tradeloom.execution import materialize, spread
 from tradeloom.functions.periods import month_start, ten_day_start, ten_day_tag
 from tradeloom.functions.text import or_else, trim
-from tradeloom.operators.joins import lookup, match
+from tradeloom.operators.joins import drop_listed, match
 from tradeloom.operators.ordering import block_of, number_rows
 from tradeloom.operators.shaping import keep_where
 from tradeloom.parameters import DEFAULT_AS_OF, month_abbreviation, read_quarter, shift_month
-from tradeloom.plans.orders.cells import is_shipped, order_day
-from tradeloom.plans.orders.ingest import accepted_rows, sale_day, typed_orders
+from tradeloom.plans.orders.cells import is_known_marketplace, is_shipped, order_day
+from tradeloom.plans.orders.ingest import rejected_files, sale_day, typed_orders
 from tradeloom.sinks.outputs import SUPERSEDED, OutputFolder, Table
 from tradeloom.sources.inputs import read_input
 from tradeloom.sources.schemas import LONG, schema_of
@@ -73,7 +73,8 @@ def quarter_scope_shortfall(spark: SparkSession, inputs: str) -> DataFrame:
     file that has no standard name.
     """
     reports = read_input(spark, inputs, "order_reports")
-    filed = lookup(accepted_rows(reports), first_orders(reports), ["file_name"])
+    accepted_files = drop_listed(first_orders(reports), rejected_files(reports), ["file_name"])
+    filed = match(reports.where(is_known_marketplace()), accepted_files, ["file_name"])
     return scope_shortfall(typed_orders(filed, read_input(spark, inputs, "product_master"), also=["first_order_on"]))
 
 

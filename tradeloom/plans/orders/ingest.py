@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,15 @@ from pyspark.sql import functions as F
 from tradeloom.catalog import job
 from tradeloom.execution import concurrently, spread
 from tradeloom.functions.numbers import truncated
-from tradeloom.functions.periods import month_label
+from tradeloom.functions.periods import month_label, month_start
 from tradeloom.functions.text import join_lines, or_else, trim
 from tradeloom.operators.choosing import examples
 from tradeloom.operators.joins import drop_listed, lookup, match, measured
 from tradeloom.operators.ordering import block_of
+from tradeloom.parameters import DEFAULT_AS_OF, read_months
 from tradeloom.plans.masters import products_by_item
 from tradeloom.plans.orders.cells import is_known_marketplace, marketplace_class, report_time
-from tradeloom.sinks.outputs import SUPERSEDED, OutputFolder, Table
+from tradeloom.sinks.outputs import SUPERSEDED, OutputFolder, Table, month_slices
 from tradeloom.sources.inputs import read_input
 from tradeloom.sources.schemas import LONG, PRODUCT_COLUMNS, TIME, schema_of
 
@@ -40,28 +42,31 @@ ORDER_SCHEMA = schema_of(
 
 
 @job
-def order_report_ingest(spark: SparkSession, inputs: str, output: str | None = None) -> DataFrame:
+def order_report_ingest(
+    spark: SparkSession, inputs: str, output: str | None = None, *, months: str = "all", as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Turn the warehouses' order reports into one validated, typed order table.
 
     One unknown marketplace means a file is not the report it claims to be, so all its rows go to
-    ``order_quarantine`` with the reason. The rest replace the table ``orders``, unless none remain.
+    ``order_quarantine`` with the reason. The rest replace the table ``orders``, or only its slices
+    for the named ``months``, unless no row remains.
     """
-    folder = OutputFolder(spark, output)
+    folder, wanted = OutputFolder(spark, output), read_months(months, as_of)
     reports = read_input(spark, inputs, "order_reports")
-    product_master = read_input(spark, inputs, "product_master")
     rejected = measured(rejected_files(reports))
-    table = order_table(folder)
+    orders = typed_orders(accepted_rows(reports, rejected), read_input(spark, inputs, "product_master"))
+    table, quarantine = order_table(folder), Table(folder, "order_quarantine", replaced_to=SUPERSEDED)
     draft, _ = concurrently(
         spark,
-        lambda: table.stage(typed_orders(accepted_rows(reports, rejected), product_master)),
-        lambda: Table(folder, "order_quarantine", replaced_to=SUPERSEDED).replace(
-            match(reports, rejected, ["file_name"])
-        ),
+        lambda: table.stage(sold_in(orders, wanted)),
+        lambda: quarantine.stage(match(reports, rejected, ["file_name"])).publish(),
     )
-    if draft.slices():
+    if not draft.slices():
+        log.warning("no order row remains; %s is left as it was", table.path)
+    elif wanted is None:
         draft.publish()
     else:
-        log.warning("no order row remains; %s is left as it was", table.path)
+        draft.publish_slices(retire=month_slices(wanted))
     return draft.read()
 
 
@@ -81,6 +86,11 @@ def sale_day() -> Column:
     return F.to_date(F.coalesce("sent_on", "created_on"))
 
 
+def sold_in(sales: DataFrame, months: list[date] | None) -> DataFrame:
+    """The sales of these months, given by their first days; all sales for None."""
+    return sales if months is None else sales.where(month_start(sale_day()).isin(months))
+
+
 def orders_from_inputs(spark: SparkSession, inputs: str) -> DataFrame:
     reports = read_input(spark, inputs, "order_reports")
     return typed_orders(accepted_rows(reports), read_input(spark, inputs, "product_master"))

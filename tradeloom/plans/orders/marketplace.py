@@ -16,8 +16,8 @@ from tradeloom.operators.shaping import keep_where, require_columns
 from tradeloom.parameters import DEFAULT_AS_OF, read_months
 from tradeloom.plans.masters import UNKNOWN, sheet
 from tradeloom.plans.orders.cells import is_shipped
-from tradeloom.plans.orders.ingest import order_table, orders_from_inputs, sale_day
-from tradeloom.sinks.outputs import OutputFolder
+from tradeloom.plans.orders.ingest import order_table, orders_from_inputs, sale_day, sold_in
+from tradeloom.sinks.outputs import OutputFolder, month_slices
 from tradeloom.sources.inputs import read_input
 from tradeloom.sources.schemas import CHANNEL_COLUMNS, PRODUCT_COLUMNS
 
@@ -41,9 +41,8 @@ def marketplace_month_orders(
 def orders_of_months(spark: SparkSession, inputs: str, output: str | None, months: list[date] | None) -> DataFrame:
     """The orders sold in these months, or all: from the order table in ``output`` if there is one."""
     if output is not None and (table := order_table(OutputFolder(spark, output))).exists():
-        return table.read(slices=None if months is None else [f"month={month:%Y-%m}" for month in months])
-    orders = orders_from_inputs(spark, inputs)
-    return orders if months is None else orders.where(month_start(sale_day()).isin(months))
+        return table.read(slices=None if months is None else month_slices(months))
+    return sold_in(orders_from_inputs(spark, inputs), months)
 
 
 def shipped_orders(orders: DataFrame, product_master: DataFrame, master_sheets: DataFrame) -> DataFrame:

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
-from tradeloom.execution import concurrently, materialize
+from tradeloom.execution import concurrently
 from tradeloom.functions.periods import month_label
 from tradeloom.functions.text import or_else
 from tradeloom.operators.shaping import conform, stack
-from tradeloom.parameters import DEFAULT_NOW
+from tradeloom.parameters import DEFAULT_NOW, read_months
 from tradeloom.plans.orders.geography import geography_from_inputs, geography_table
-from tradeloom.plans.orders.ingest import ORDER_SCHEMA, order_table, orders_from_inputs
-from tradeloom.plans.sell_in.base import sell_in_base
+from tradeloom.plans.orders.ingest import ORDER_SCHEMA, order_table, orders_from_inputs, sold_in
+from tradeloom.plans.sell_in.monthly import offline_sales_of
 from tradeloom.plans.sell_in.primary import (
     COMBINED_SCHEMA,
     PRIMARY_SCHEMA,
@@ -26,7 +26,7 @@ from tradeloom.plans.sell_in.primary import (
     primary_table,
 )
 from tradeloom.sinks.guards import column_problems, passes
-from tradeloom.sinks.outputs import BACKUPS, NO_LABEL, SUPERSEDED, Draft, OutputFolder, Table, run_name
+from tradeloom.sinks.outputs import BACKUPS, NO_LABEL, SUPERSEDED, Draft, OutputFolder, Table, month_slices, new_stamp, run_name
 from tradeloom.sources.schemas import DATE, LONG, schema_of
 
 # The chain runs several times a day; production is backed up at most this often.
@@ -50,45 +50,46 @@ def daily_sell_in_run(
     output: str | None = None,
     *,
     now: datetime = DEFAULT_NOW,
+    months: str = "all",
     new_columns: Sequence[str] = ANNOUNCED_COLUMNS,
     dry_run: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Build and promote ``orders``, ``geography``, ``primary`` and ``combined``; return control totals.
 
-    Every table is drafted first, and one bad draft blocks all four. ``now`` names the run: started
-    again with the same value, it skips the drafts and promotions that it has finished. The totals
-    describe production, or after a ``dry_run`` the drafts that it would have promoted.
+    Every table is drafted first, and one bad draft blocks all four. With ``months``, such as
+    ``prev,current``, only those months of the three sales tables are rebuilt and replaced. ``now``
+    names the run: started again with the same value, it skips the drafts and promotions that it has
+    finished. The totals describe production, or after a ``dry_run`` the drafts it would have promoted.
     """
-    folder = OutputFolder(spark, output)
-    drafts = [table.draft(run_name(now)) for table in production_tables(folder)]
-    build_drafts(spark, inputs, *drafts)
+    wanted = read_months(months, now.date())
+    run = "-".join([run_name(now), *(f"{month:%y%m}" for month in wanted or ())])
+    drafts = [table.draft(run) for table in production_tables(OutputFolder(spark, output))]
+    build_drafts(spark, inputs, drafts, wanted)
     may_promote = passes("nothing is promoted", promotion_problems(drafts, new_columns), strict)
     if may_promote and not dry_run:
         for draft in drafts:
-            promote(draft, now)
-    return control_totals(
-        {draft.table.name: (draft if dry_run else draft.table).read(_COUNTED_SCHEMAS[draft.table.name]) for draft in drafts}
-    )
+            promote(draft, now, wanted)
+    described = {draft.table.name: draft if dry_run else draft.table for draft in drafts}
+    return control_totals({name: stored.read(_COUNTED_SCHEMAS[name]) for name, stored in described.items()})
 
 
 def production_tables(folder: OutputFolder) -> list[Table]:
     return [order_table(folder), geography_table(folder), primary_table(folder), combined_table(folder)]
 
 
-def build_drafts(
-    spark: SparkSession, inputs: str, orders: Draft, geography: Draft, primary: Draft, combined: Draft
-) -> None:
+def build_drafts(spark: SparkSession, inputs: str, drafts: Sequence[Draft], months: list[date] | None) -> None:
     """Write the drafts that are not written yet, each after those it reads."""
+    orders, geography, primary, combined = drafts
     _, _, offline = concurrently(
         spark,
-        lambda: _write_once(orders, lambda: orders_from_inputs(spark, inputs)),
+        lambda: _write_once(orders, lambda: sold_in(orders_from_inputs(spark, inputs), months), months),
         lambda: _write_once(geography, lambda: geography_from_inputs(spark, inputs)),
-        lambda: None if primary.is_written() else materialize(sell_in_base(spark, inputs), "offline-sales"),
+        lambda: None if primary.is_written() else offline_sales_of(spark, inputs, months),
     )
     drafted_orders = orders.read(ORDER_SCHEMA)
-    _write_once(primary, lambda: primary_rows(spark, inputs, offline, drafted_orders))
-    _write_once(combined, lambda: combined_rows(primary.read(PRIMARY_SCHEMA), drafted_orders))
+    _write_once(primary, lambda: primary_rows(spark, inputs, offline, drafted_orders), months)
+    _write_once(combined, lambda: combined_rows(primary.read(PRIMARY_SCHEMA), drafted_orders), months)
 
 
 def promotion_problems(drafts: Sequence[Draft], new_columns: Sequence[str]) -> list[str]:
@@ -103,11 +104,18 @@ def promotion_problems(drafts: Sequence[Draft], new_columns: Sequence[str]) -> l
     return problems
 
 
-def promote(draft: Draft, now: datetime) -> None:
+def promote(draft: Draft, now: datetime, months: list[date] | None = None) -> None:
     """Publish a draft. What it replaces becomes a backup only if no recent run has made one."""
+    if draft.is_published():
+        return
     table = draft.table
-    recent = any(run_name(now - BACKUP_INTERVAL) < backup.name <= run_name(now) for backup in table.backups())
-    draft.publish(kept_in=f"{SUPERSEDED if recent else BACKUPS}/{table.name}/{run_name(now)}")
+    backup_times = (backup.name[: len(run_name(now))] for backup in table.backups())
+    recent = any(run_name(now - BACKUP_INTERVAL) < time <= run_name(now) for time in backup_times)
+    kept_in = f"{SUPERSEDED if recent else BACKUPS}/{table.name}/{new_stamp(now)}"
+    if months is not None and table.sliced_by:
+        draft.publish_slices(month_slices(months), kept_in=kept_in)
+    else:
+        draft.publish(kept_in)
 
 
 def control_totals(tables: dict[str, DataFrame]) -> DataFrame:
@@ -124,8 +132,8 @@ def control_totals(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _write_once(draft: Draft, build: Callable[[], DataFrame]) -> None:
+def _write_once(draft: Draft, build: Callable[[], DataFrame], months: list[date] | None = None) -> None:
     if not draft.is_written():
-        draft.write(build())
+        draft.write(build(), also_empty=month_slices(months))
         if draft.table.sliced_by and not draft.slices():
             draft.add_empty([f"month={NO_LABEL}"])

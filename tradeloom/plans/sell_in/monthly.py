@@ -15,10 +15,11 @@ from tradeloom.execution import concurrently, materialize
 from tradeloom.functions.periods import month_label, month_part, month_start
 from tradeloom.operators.shaping import stack
 from tradeloom.parameters import DEFAULT_AS_OF, read_months
+from tradeloom.plans.orders.ingest import sold_in
 from tradeloom.plans.orders.marketplace import marketplace_month_orders
 from tradeloom.plans.sell_in.base import SELL_IN_SCHEMA, sell_in_base
 from tradeloom.sinks.formats import CSV
-from tradeloom.sinks.outputs import OutputFolder, Table, log_figures
+from tradeloom.sinks.outputs import OutputFolder, Table, log_figures, month_slices
 from tradeloom.sources.schemas import DATE, schema_of
 
 ONLINE = "ONLINE"
@@ -48,10 +49,9 @@ def monthly_sell_in(
     if not all(1 <= day <= 30 for day in split_days):
         raise InputError("split days must lie between 1 and 30")
     split_days, wanted = sorted(set(split_days)), read_months(months, as_of)
-    is_wanted = F.lit(True) if wanted is None else month_start("sent_on").isin(wanted)
     offline, marketplace = concurrently(
         spark,
-        lambda: materialize(sell_in_base(spark, inputs).where(is_wanted), "offline-sales"),
+        lambda: offline_sales_of(spark, inputs, wanted),
         lambda: marketplace_month_orders(spark, inputs, output, months=months, as_of=as_of),
     )
     rows = monthly_rows(offline, marketplace, split_days)
@@ -62,7 +62,7 @@ def monthly_sell_in(
 
     table = monthly_table(OutputFolder(spark, output))
     draft = table.stage(rows)
-    built = draft.slices(depth=1) if wanted is None else [f"month={month:%Y-%m}" for month in wanted]
+    built = draft.slices(depth=1) if wanted is None else month_slices(wanted)
     slice_names = [OFFLINE_SLICE, *(f"Online ({part + 1})" for part in range(len(split_days) + 1))]
     draft.add_empty(f"{month}/slice={name}" for month in built for name in slice_names)
     return table.read(MONTHLY_SCHEMA, draft.publish_slices(built))
@@ -72,6 +72,11 @@ def monthly_table(folder: OutputFolder) -> Table:
     return Table(folder, "monthly_sell_in", CSV, {"month": month_label("sales_month"), "slice": "slice_name"})
 
 
+def offline_sales_of(spark: SparkSession, inputs: str, months: list[date] | None = None) -> DataFrame:
+    """The offline sales of some months or all, written out so that their long plan is not planned again."""
+    return materialize(sold_in(sell_in_base(spark, inputs), months), "offline-sales")
+
+
 def monthly_rows(offline: DataFrame, marketplace: DataFrame, split_days: Sequence[int] = DEFAULT_SPLIT_DAYS) -> DataFrame:
     """All sent offline sales and the online marketplace orders, each in exactly one month and slice.
 

@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradeloom.catalog import job
-from tradeloom.execution import concurrently, materialize
+from tradeloom.execution import concurrently
 from tradeloom.functions.periods import month_label, month_start
 from tradeloom.operators.shaping import conform, fill_defaults
 from tradeloom.parameters import DEFAULT_AS_OF, read_months
-from tradeloom.plans.orders.ingest import ORDER_SCHEMA, order_report_ingest, order_table
+from tradeloom.plans.orders.ingest import ORDER_SCHEMA, order_report_ingest, order_table, sale_day
 from tradeloom.plans.orders.marketplace import shipped_orders
-from tradeloom.plans.sell_in.base import sell_in_base
-from tradeloom.plans.sell_in.monthly import MONTHLY_SCHEMA, ONLINE, monthly_rows, monthly_sell_in, monthly_table
+from tradeloom.plans.sell_in.monthly import (
+    MONTHLY_SCHEMA,
+    ONLINE,
+    monthly_rows,
+    monthly_sell_in,
+    monthly_table,
+    offline_sales_of,
+)
 from tradeloom.sinks.outputs import OutputFolder, Table
 from tradeloom.sources.inputs import read_input
 from tradeloom.sources.schemas import DATE, LONG, schema_of
@@ -67,7 +73,7 @@ def combined_channel_sales(spark: SparkSession, inputs: str, output: str | None
     _, offline = concurrently(
         spark,
         lambda: None if orders.exists() else order_report_ingest(spark, inputs, str(folder)),
-        lambda: None if primary.exists() else materialize(sell_in_base(spark, inputs), "offline-sales"),
+        lambda: None if primary.exists() else offline_sales_of(spark, inputs),
     )
     stored_orders = orders.read(ORDER_SCHEMA)
     if offline is not None:
@@ -85,7 +91,7 @@ def primary_table(folder: OutputFolder) -> Table:
 
 
 def combined_table(folder: OutputFolder) -> Table:
-    return Table(folder, "combined")
+    return Table(folder, "combined", sliced_by={"month": month_label(sale_day())})
 
 
 def load_months(monthly: Table, primary: Table, months: set[str]) -> None:

@@ -103,5 +103,5 @@ def typed_shop_orders(exports: DataFrame, skipped: DataFrame) -> DataFrame:
 def current_orders(lines: DataFrame) -> DataFrame:
     """The typed lines of each order's newest export, without the buyer's personal details."""
     newest = keep_newest_version(lines, SHOP_ORDER, EXPORT_VERSION)
-    typed = newest.select("row_id", "shop", *EXPORT_VERSION, *map(typed_cell, VIDEO_SHOP_CELLS))
+    typed = spread(newest, "row_id").select("row_id", "shop", *EXPORT_VERSION, *map(typed_cell, VIDEO_SHOP_CELLS))
     return typed.withColumn("net_qty", F.expr("ordered_qty - returned_qty"))

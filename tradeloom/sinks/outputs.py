@@ -20,7 +20,7 @@ import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,12 +48,20 @@ def run_name(now: datetime) -> str:
     return f"{now:%Y%m%d-%H%M%S}"
 
 
-def new_stamp() -> str:
-    """A folder name that sorts by the time of its making and that no other run gets."""
-    now = datetime.now(timezone.utc)
+def new_stamp(now: datetime | None = None) -> str:
+    """A folder name that sorts by time, by default that of its making, and that no other run gets."""
+    now = now or datetime.now(timezone.utc)
     return f"{run_name(now)}-{now:%f}-{uuid.uuid4().hex[:6]}"
 
 
+def month_slices(months: Iterable[date] | None) -> list[str]:
+    return [f"month={month:%Y-%m}" for month in months or ()]
+
+
+def quarter_slices(quarters: Iterable[str] | None) -> list[str]:
+    return [f"quarter={name}" for name in quarters or ()]
+
+
 def log_figures(job: str, figures: Mapping[str, object]) -> str:
     """Log a run's figures as JSON and return that text."""
     text = json.dumps(figures, default=str)
@@ -258,7 +266,9 @@ class Draft:
         if not self.is_published():
             self.table._start_moves(self.run, [""], [], kept_in)
 
-    def publish_slices(self, slices: Iterable[str] | None = None, retire: Iterable[str] = ()) -> list[str]:
+    def publish_slices(
+        self, slices: Iterable[str] | None = None, retire: Iterable[str] = (), kept_in: str | None = None
+    ) -> list[str]:
         """Put the drafted ``slices``, or all, in place and return their names.
 
         Published slices named in ``retire`` are set aside too, even if nothing replaces them.
@@ -267,7 +277,7 @@ class Draft:
         incoming = self.slices() if slices is None else list(slices)
         outgoing = sorted(set(retire) - set(incoming))
         if incoming or outgoing:
-            self.table._start_moves(self.run, [""] if whole else incoming, outgoing, None)
+            self.table._start_moves(self.run, [""] if whole else incoming, outgoing, kept_in)
         return incoming
 
     def _pad(self, folder: ClusterPath, slices: Iterable[str]) -> None:

@@ -57,7 +57,7 @@ def land_inputs(spark: SparkSession, inputs: str, output: str) -> list[str]:
 
 
 def unreadable_files(spark: SparkSession, inputs: str, name: str) -> DataFrame:
-    """The raw CSV files that ``read_input`` leaves out, each with the ``reason``. A landed table has none."""
+    """The raw files that ``read_input`` leaves out, each with the ``reason``. A landed table has none."""
     folder = ClusterPath(spark, inputs)
     if (folder / f"{name}.parquet").exists():
         return empty_table(spark, schema_of(*raw_files.PATH_LEVELS[name], "reason"))

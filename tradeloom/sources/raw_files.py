@@ -3,7 +3,7 @@
 The folder of each input, and what its path levels mean::
 
     order_reports/<file_name>                                  CSV, sixteen cells by position
-    shop_orders/<shop>/<file_name>                             CSV, cells by header
+    shop_orders/<shop>/<file_name>                             CSV or workbooks, cells by header
     distributor_rows/<edition>/<source_file>/<sheet_name>.csv  CSV or workbooks, cells by header
     ledger_rows/<sheet>.csv, master_sheets/<sheet>.csv         CSV or workbooks, cells by header
     erp_lines/, erp_orders/, product_master/, customer_master/ CSV or workbooks, cells by header
@@ -12,7 +12,7 @@ The folder of each input, and what its path levels mean::
     report_mails/                                              saved mails, one row per file
 
 A workbook stands for a folder of its sheets. Where the path has no level for the sheet, only a
-workbook's first sheet is read.
+workbook's first sheet is read. One that has a CSV file of its name beside it is not read at all.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from tradeloom.sources.mails import decode_mails
 from tradeloom.sources.payloads import read_files
 from tradeloom.sources.schemas import INPUT_SCHEMAS, ORDER_REPORT_CELLS
 from tradeloom.sources.text_files import csv_headers, read_csv_by_header, read_csv_by_position, read_lines
-from tradeloom.sources.workbooks import read_sheets_by_header, workbook_files
+from tradeloom.sources.workbooks import read_sheets_by_header, stored_rows, unconverted_workbooks
 
 PATH_LEVELS = {
     "order_reports": ("file_name",),
@@ -65,7 +65,6 @@ _HEADER_KEYWORDS = {
 }
 _SHEET_LEVELS = ("sheet", "sheet_name")
 _FILE_TIME_COLUMNS = ("landed_at", "exported_ts", "modified_at")
-_MIN_HEADER_CELLS = {"order_reports": len(ORDER_REPORT_CELLS)}
 _ROWS_PER_SPLIT_BITS = 32
 
 
@@ -88,21 +87,26 @@ def land(folder: ClusterPath) -> DataFrame:
 
 
 def unreadable(folder: ClusterPath) -> DataFrame:
-    """The CSV files that ``land`` leaves out: their path levels and the ``reason``."""
-    levels = PATH_LEVELS[folder.name]
+    """The order reports or shop exports that ``land`` leaves out: their path levels and the ``reason``."""
+    spark, levels, paths = folder.spark, PATH_LEVELS[folder.name], [str(folder)]
+    if folder.name == "order_reports":
+        files = csv_headers(spark, paths, len(ORDER_REPORT_CELLS))
+    else:
+        books = stored_rows(unconverted_workbooks(read_files(spark, paths)))
+        files = stack(csv_headers(spark, paths), books.selectExpr("file_path", "error AS reason"))
     origin = _origin(levels)
-    files = csv_headers(folder.spark, [str(folder)], _MIN_HEADER_CELLS.get(folder.name, 1))
-    return files.where("reason IS NOT NULL").select(*(origin[level].alias(level) for level in levels), "reason")
+    listed = files.where("reason IS NOT NULL").select(*(origin[level].alias(level) for level in levels), "reason")
+    return materialize(listed, "unreadable")
 
 
 def _tables_by_header(folder: ClusterPath, columns: Sequence[str]) -> DataFrame:
-    """Exports that are known by their file name lie beside the workbooks they were converted from."""
-    levels, keywords = PATH_LEVELS[folder.name], _HEADER_KEYWORDS.get(folder.name)
+    keywords = _HEADER_KEYWORDS.get(folder.name)
     records = read_csv_by_header(folder.spark, [str(folder)], columns, keywords)
-    files = read_files(folder.spark, [str(folder)])
-    if "file_name" in levels or workbook_files(files).isEmpty():
+    books = unconverted_workbooks(read_files(folder.spark, [str(folder)]))
+    if books.isEmpty():
         return records
-    return stack(records, read_sheets_by_header(files, columns, keywords, all_sheets=bool(levels)))
+    all_sheets = any(level in _SHEET_LEVELS for level in PATH_LEVELS[folder.name])
+    return stack(records, read_sheets_by_header(books, columns, keywords, all_sheets))
 
 
 def _numbered_files(folder: ClusterPath) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tradeloom.execution import materialize, ship_with_tasks
-from tradeloom.functions.names import is_lock_file, is_workbook
+from tradeloom.functions.names import is_lock_file, is_workbook, with_extension
 from tradeloom.functions.spreadsheet import cell_text
 from tradeloom.operators.joins import drop_listed
 from tradeloom.sinks.guards import offender_problems
@@ -47,20 +47,22 @@ _ROW_SCHEMA = schema_of(
 
 
 def read_sheets_by_header(
-    files: DataFrame, columns: Sequence[str], keywords: HeaderKeywords | None = None, all_sheets: bool = True
+    books: DataFrame, columns: Sequence[str], keywords: HeaderKeywords | None = None, all_sheets: bool = True
 ) -> DataFrame:
     """The rows under the header of every sheet, or of each workbook's first, shaped like CSV records.
 
-    Their ``file_path`` is ``<workbook>/<sheet>.csv``. Blank rows do not count, so the header is the
-    first row with a cell. A workbook that is damaged anywhere gives no row and is logged.
+    Their ``file_path`` is ``a.xlsx/<sheet>.csv``, or ``a.csv`` for a first sheet. Blank rows do not
+    count, so the header is the first row with a cell. A workbook that is damaged anywhere gives no
+    row and is logged.
     """
-    rows = materialize(stored_rows(files), "workbook-rows")
+    rows = materialize(stored_rows(books), "workbook-rows")
     damaged = rows.where("error IS NOT NULL").select("file_path", "error")
     for problem in offender_problems(damaged, "cannot be read and is left out"):
         log.warning("%s", problem)
+    path = F.concat_ws("/", "file_path", "sheet_file") if all_sheets else with_extension("file_path", ".csv")
     sheets = drop_listed(rows if all_sheets else rows.where("sheet_no = 0"), damaged, ["file_path"]).select(
         F.transform("cells", lambda cell: cell_text(cell["kind"], cell["value"])).alias("cells"),
-        F.concat_ws("/", "file_path", "sheet_file").alias("file_path"),
+        path.alias("file_path"),
         "file_time",
         F.lit(0).cast("bigint").alias("split_start"),
         "place",
@@ -69,14 +71,15 @@ def read_sheets_by_header(
     return cells_by_header(sheets.where("place > 0"), headers, columns, keywords)
 
 
-def workbook_files(files: DataFrame) -> DataFrame:
-    """The workbooks among some files, without the lock files of those that are open."""
-    return files.where(is_workbook("file_path") & ~is_lock_file(F.substring_index("file_path", "/", -1)))
+def unconverted_workbooks(files: DataFrame) -> DataFrame:
+    """The workbooks among some files, without lock files and those with a CSV of their name beside them."""
+    books = files.where(is_workbook("file_path") & ~is_lock_file(F.substring_index("file_path", "/", -1)))
+    return drop_listed(books, files, {"file_path": with_extension("file_path", ".csv")})
 
 
-def stored_rows(files: DataFrame) -> DataFrame:
+def stored_rows(books: DataFrame) -> DataFrame:
     """Each workbook's rows as ``cells`` of ``kind`` and ``value``. A damaged one ends with an ``error`` row."""
-    return decode_payloads(workbook_files(files), _workbook_rows, _ROW_SCHEMA)
+    return decode_payloads(books, _workbook_rows, _ROW_SCHEMA)
 
 
 def _workbook_rows(payload: bytes) -> Iterator[dict]:

@@ -28,7 +28,7 @@ def stream_order_ingest(
     folder = OutputFolder(spark, output)
     reports = stream_input(spark, inputs, "order_reports", files_per_batch)
     orders = sales_lines(reports, read_input(spark, inputs, "product_master"))
-    run_streams(appending(orders, folder, "streamed_orders"), every_seconds=every_seconds)
+    run_streams(spark, appending(orders, folder, "streamed_orders"), every_seconds=every_seconds)
     return read_appended(folder, "streamed_orders", orders.schema)
 
 
@@ -50,7 +50,7 @@ def stream_duplicate_deliveries(
     """
     folder = OutputFolder(spark, output)
     mails = first_deliveries(stream_input(spark, inputs, "report_mails", files_per_batch), remember_for)
-    run_streams(appending(mails, folder, "unique_mails", ["has_key"]), every_seconds=every_seconds)
+    run_streams(spark, appending(mails, folder, "unique_mails", ["has_key"]), every_seconds=every_seconds)
     return read_appended(folder, "unique_mails", mails.schema).where("has_key").drop("has_key")
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -15,17 +16,26 @@ from tradeloom.operators.shaping import empty_table
 from tradeloom.sinks.formats import PARQUET
 from tradeloom.sinks.outputs import OutputFolder, Table
 
+SMALL_STATE_PARTITIONS = 8
+
 # Takes the stored rows of the slices that a batch touches, and the batch; gives those slices anew.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def run_streams(*writers: DataStreamWriter, every_seconds: int | None = None) -> None:
-    """Run the streams side by side until all have ended. If one fails, the others are stopped."""
+def run_streams(
+    spark: SparkSession, *writers: DataStreamWriter, every_seconds: int | None = None, small_state: bool = False
+) -> None:
+    """Run the streams side by side until all have ended. If one fails, the others are stopped.
+
+    Every batch commits each partition of a stream's state, and there is one per shuffle partition.
+    A ``small_state``, which grows with the calendar and not with the rows, gets only a few.
+    """
     trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
     queries = []
     try:
-        for writer in writers:
-            queries.append(writer.trigger(**trigger).start())
+        with _few_partitions(spark) if small_state else nullcontext():
+            for writer in writers:
+                queries.append(writer.trigger(**trigger).start())
         while not all([query.awaitTermination(1) for query in queries]):
             continue
     finally:
@@ -75,5 +85,17 @@ def newest_wins(keys: Sequence[str], version: Sequence[str], row_id: str) -> Mer
     return lambda stored, batch: keep_newest_version(combine(stored, batch), keys, version)
 
 
+@contextmanager
+def _few_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so the change need last no longer."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), SMALL_STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _progress(folder: OutputFolder, name: str) -> str:
     return str(folder.path / "_progress" / name)

@@ -34,7 +34,8 @@ def stream_daily_totals(
     """Keep ``daily_order_totals``, per order day and marketplace, current after every batch."""
     totals = daily_totals(stream_input(spark, inputs, "order_reports", files_per_batch))
     table = _monthly_table(OutputFolder(spark, output), "daily_order_totals")
-    run_streams(merging(totals, table, replace_keys(["order_day", "marketplace"])), every_seconds=every_seconds)
+    writer = merging(totals, table, replace_keys(["order_day", "marketplace"]))
+    run_streams(spark, writer, every_seconds=every_seconds, small_state=True)
     return table.read(totals.schema)
 
 
@@ -55,7 +56,8 @@ def stream_rolling_windows(
     """
     totals = daily_item_totals(stream_input(spark, inputs, "order_reports", files_per_batch))
     table = _monthly_table(OutputFolder(spark, output), "daily_item_totals")
-    run_streams(merging(totals, table, replace_keys(["order_day", "item_upc"])), every_seconds=every_seconds)
+    writer = merging(totals, table, replace_keys(["order_day", "item_upc"]))
+    run_streams(spark, writer, every_seconds=every_seconds, small_state=True)
     return rolling_windows(table.read(totals.schema), window_days)
 
 
@@ -71,7 +73,8 @@ def stream_ten_day_totals(
     """Keep ``ten_day_trade_totals``, per team and local ten-day period. Only changed periods are rewritten."""
     totals = ten_day_totals(stream_input(spark, inputs, "erp_lines", files_per_batch))
     table = _period_table(OutputFolder(spark, output), "ten_day_trade_totals")
-    run_streams(merging(totals, table, replace_keys(["period_start", "team"])), every_seconds=every_seconds)
+    writer = merging(totals, table, replace_keys(["period_start", "team"]))
+    run_streams(spark, writer, every_seconds=every_seconds, small_state=True)
     return table.read(totals.schema)
 
 
@@ -93,9 +96,11 @@ def stream_late_horizon(
     rows = with_arrival(stream_input(spark, inputs, "order_reports", files_per_batch))
     totals, table = arrival_totals(rows), _period_table(folder, "period_order_totals")
     run_streams(
+        spark,
         merging(totals, table, replace_keys(["period_start"])),
         appending(keep_where(rows, F.col("arrival") != "on_time"), folder, "diverted_orders", ["arrival"]),
         every_seconds=every_seconds,
+        small_state=True,
     )
     return table.read(totals.schema)
 

@@ -43,7 +43,7 @@ def stream_newest_window_upsert(
         replaced_to=SUPERSEDED,
     )
     merge = newest_wins(["account", "sale_date"], ["window_end", "file_name"], "line_id")
-    run_streams(merging(lines, table, merge), every_seconds=every_seconds)
+    run_streams(spark, merging(lines, table, merge), every_seconds=every_seconds)
     return table.read(lines.schema)
 
 
@@ -65,7 +65,8 @@ def stream_shop_order_upsert(
         part_by=block_of("row_id"),
         replaced_to=SUPERSEDED,
     )
-    run_streams(merging(lines, table, newest_wins(SHOP_ORDER, EXPORT_VERSION, "row_id")), every_seconds=every_seconds)
+    merge = newest_wins(SHOP_ORDER, EXPORT_VERSION, "row_id")
+    run_streams(spark, merging(lines, table, merge), every_seconds=every_seconds)
     return table.read(lines.schema)
 
 

@@ -17,7 +17,7 @@ def spark():
         # A zone with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/Santiago",
     }
-    session = build_session("tests", "local[4]", settings)
+    session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -33,7 +33,8 @@ def test_the_reporting_moment_must_be_given(capsys):
 
 def test_a_report_is_shown_and_saved(spark, inputs, output, capsys):
     folder = inputs(stored_files=[{"dataset": "inbox", "file_name": "a.zip"}])
-    assert main(["dataset_freshness", "--inputs", folder, "--now", "2026-09-27T08:00", "--result-to", str(output)], spark) == 0
+    command = ["dataset_freshness", "--inputs", folder, "--now", "2026-09-27T08:00", "--result-to", str(output)]
+    assert main(command, spark) == 0
     assert "a.zip" in capsys.readouterr().out and published_column(output, "age_hours") == [48.0]
 
 

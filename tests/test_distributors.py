@@ -32,7 +32,8 @@ def cleaned(text):
 def test_sell_through_is_published_only_when_sound_and_different(spark, inputs, output):
     def outcome(rows):
         assert sell_through_compile(spark, inputs(distributor_rows=rows), str(output)).count() == len(rows)
-        return last_report(output, "sell_through_compile")["outcome"], len(published_column(output / "sell_through", "total"))
+        published = published_column(output / "sell_through", "total")
+        return last_report(output, "sell_through_compile")["outcome"], len(published)
 
     first = [{**row, "row_id": n} for n, row in enumerate(sales(20))]
     assert outcome(first) == ("published", 20)
@@ -55,19 +56,29 @@ def test_only_promoted_sheets_are_rewritten(spark, inputs, output):
     guarded_promotion(spark, inputs(distributor_rows=previous), str(output))
     before = set(part_files(output / "distributor_sheets"))
 
-    folder = inputs(distributor_rows=sales(9) + sales(10, sheet_name="B") + sales(8, sheet_name="C") + sales(1, sheet_name="É/"))
+    folder = inputs(
+        distributor_rows=sales(9) + sales(10, sheet_name="B") + sales(8, sheet_name="C") + sales(1, sheet_name="É/")
+    )
     assert values(guarded_promotion(spark, folder, str(output)), "sheet_name", "verdict", "final_rows") == [
-        ("A", "promoted", 9), ("B", "unchanged", 10), ("C", "too_few_rows", 10), ("D", "missing", 10), ("É/", "promoted", 1),
+        ("A", "promoted", 9),
+        ("B", "unchanged", 10),
+        ("C", "too_few_rows", 10),
+        ("D", "missing", 10),
+        ("É/", "promoted", 1),
     ]
-    assert "".join(published_column(output / "distributor_sheets", "sheet_name")) == "A" * 9 + "B" * 10 + "C" * 10 + "D" * 10 + "É/"
+    sheets = published_column(output / "distributor_sheets", "sheet_name")
+    assert "".join(sheets) == "A" * 9 + "B" * 10 + "C" * 10 + "D" * 10 + "É/"
     assert len(before & set(part_files(output / "distributor_sheets"))) == 3
     assert published_column(output / "_backups", "sheet_name") == ["A"] * 10
     assert "promoted" not in values(guarded_promotion(spark, folder, str(output)), "verdict")
 
 
 def test_sheets_are_blocked_when_production_has_other_columns(spark, inputs, output):
-    spark.sql("SELECT 'f' AS source_file, 'old' AS sheet_name").write.parquet(str(output / "distributor_sheets/sheet=f+old"))
-    assert values(guarded_promotion(spark, inputs(distributor_rows=sales(1)), str(output)), "verdict") == ["blocked", "missing"]
+    spark.sql("SELECT 'f' AS source_file, 'old' AS sheet_name").write.parquet(
+        str(output / "distributor_sheets/sheet=f+old")
+    )
+    verdicts = guarded_promotion(spark, inputs(distributor_rows=sales(1)), str(output))
+    assert values(verdicts, "verdict") == ["blocked", "missing"]
     assert folders_in(output / "distributor_sheets") == ["sheet=f+old"]
 
 
@@ -80,12 +91,16 @@ def test_each_quarter_is_judged_by_itself_and_older_ones_stay(spark, inputs, out
     assert first["published"] == ["2026Q1", "2026Q2", "2026Q3"]
     assert folders_in(output / "distribution") == ["quarter=2026Q1", "quarter=2026Q2", "quarter=2026Q3"]
 
-    second = run(sales(8, sale_date="2026-05-01") + sales(3) + sales(1, item_name="so-ap") + sales(1, sale_date="2026-10-01"), date(2026, 9, 1))
+    second = run(
+        sales(8, sale_date="2026-05-01") + sales(3) + sales(1, item_name="so-ap") + sales(1, sale_date="2026-10-01"),
+        date(2026, 9, 1),
+    )
     assert second["published"] == ["2026Q4"]
     assert second["problems"]["2026Q2"] == ["rows kept: 8 of 10 is under 90%"]
     assert second["problems"]["2026Q3"] == ["rows with a brand: 3 of 4 is under 80%"]
     assert published_column(output / "distribution", "sale_quarter") == ["2026Q1"] * 2 + ["2026Q2"] * 10 + ["2026Q4"]
-    assert [(row["item_name"], row["looks_like"]) for row in published_csv(output / "missing_items")] == [("SO-AP", "SOAP")]
+    worklist = published_csv(output / "missing_items")
+    assert [(row["item_name"], row["looks_like"]) for row in worklist] == [("SO-AP", "SOAP")]
 
 
 def test_reading_back_notices_a_changed_cell(spark):
@@ -120,7 +135,9 @@ def test_product_hints_equal_trying_every_candidate(spark, rough):
     sold = {cleaned(row["item_name"]) for row in stored_rows(rough, "distributor_rows") if row["edition"] == "current"}
     expected = []
     for item in sorted(name for name in sold if name and bare(name) not in known):
-        score, best = max((SequenceMatcher(None, candidate, item, False).ratio(), candidate) for candidate in candidates)
+        score, best = max(
+            (SequenceMatcher(None, candidate, item, False).ratio(), candidate) for candidate in candidates
+        )
         expected.append((item, best, score) if score >= 0.55 else (item, "", None))
     assert values(closest_product_hint(spark, rough)) == expected
 
@@ -155,14 +172,21 @@ def test_categories_are_right_for_held_out_names_and_do_not_depend_on_them(spark
 
     scored = learned_item_category(spark, rough, str(output)).collect()
     tables = ("product_master", "distributor_rows", "order_reports")
-    assert sorted(row.item_name for row in scored) == sorted({cleaned(row["item_name"]) for name in tables for row in stored_rows(rough, name)} - {""})
+    assert sorted(row.item_name for row in scored) == sorted(
+        {cleaned(row["item_name"]) for name in tables for row in stored_rows(rough, name)} - {""}
+    )
     test = [row for row in scored if row.name_role == "test"]
     assert test == [row for row in scored if row.known_category and held_out(row.item_name)]
     accuracy = sum(row.predicted_category == row.known_category for row in test) / len(test)
     assert accuracy >= 0.8 and last_report(output, "learned_item_category")["test_accuracy"] == pytest.approx(accuracy)
-    assert {row.predicted_category for row in scored} <= {row.known_category for row in scored if row.name_role == "train"}
+    assert {row.predicted_category for row in scored} <= {
+        row.known_category for row in scored if row.name_role == "train"
+    }
     assert all(0 <= row.confidence <= 1 for row in scored)
 
-    relabelled = [{**row, "category": "OTHER"} if held_out(cleaned(row["item_name"])) else row for row in stored_rows(rough, "product_master")]
+    relabelled = [
+        {**row, "category": "OTHER"} if held_out(cleaned(row["item_name"])) else row
+        for row in stored_rows(rough, "product_master")
+    ]
     again = learned_item_category(spark, inputs(product_master=relabelled))
     assert set(values(again, "item_name", "predicted_category", "confidence")) <= {(row[0], *row[3:]) for row in scored}

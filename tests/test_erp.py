@@ -27,7 +27,13 @@ AUGUST = datetime(2026, 8, 3)
 
 
 def line(ordered_at=AUGUST, **cells):
-    return {"ordered_at": ordered_at, "level1": "Offline GT", "order_status": "Sales Done", "item_name": "[8] Soap", **cells}
+    return {
+        "ordered_at": ordered_at,
+        "level1": "Offline GT",
+        "order_status": "Sales Done",
+        "item_name": "[8] Soap",
+        **cells,
+    }
 
 
 def pivot_file(quarter, day):
@@ -40,7 +46,10 @@ SENT_ORDER = [{"order_ref": "SO1", "effective_at": AUGUST, "address": "Jl. A\n1"
 
 
 def test_api_records_are_published_per_quarter_and_broken_lines_set_aside(spark, inputs, output):
-    records = [json.dumps({"name": name, "date_order": time}) for name, time in [("a", "2026-06-30 16:59:59"), ("b", "2026-06-30 17:00:00")]]
+    records = [
+        json.dumps({"name": name, "date_order": time})
+        for name, time in [("a", "2026-06-30 16:59:59"), ("b", "2026-06-30 17:00:00")]
+    ]
     # The last line is cut off on purpose.
     folder = inputs(export_lines=text_file("erp_api", "page.jsonl", *records, '{"name": "c'))
     assert values(erp_api_export(spark, folder, str(output), quarters="2026Q1..previous"), "order_ref") == ["a"]
@@ -77,8 +86,11 @@ def test_an_exported_pivot_has_teams_side_by_side_and_unnests_again(spark, input
 
 
 def test_a_quarter_report_is_backed_up_and_may_be_empty(spark, inputs, output):
-    folder = inputs(export_lines=pivot_file("2026Q2", "01 Jun 2026") + pivot_file("2026Q3", "01 Jul 2026"), erp_orders=SENT_ORDER)
-    assert values(erp_quarter_report(spark, folder, str(output), quarters="previous"), "customer_key") == ["TOKO A-JL. A 1"]
+    folder = inputs(
+        export_lines=pivot_file("2026Q2", "01 Jun 2026") + pivot_file("2026Q3", "01 Jul 2026"), erp_orders=SENT_ORDER
+    )
+    report = erp_quarter_report(spark, folder, str(output), quarters="previous")
+    assert values(report, "customer_key") == ["TOKO A-JL. A 1"]
     assert erp_quarter_report(spark, inputs(), str(output), quarters="2026Q2").count() == 0
     assert folders_in(output / "erp_quarter_reports") == ["quarter=2026Q2"]
     assert spark.read.parquet(str(output / "erp_quarter_reports/quarter=2026Q2")).columns == REPORT_SCHEMA.names
@@ -86,7 +98,9 @@ def test_a_quarter_report_is_backed_up_and_may_be_empty(spark, inputs, output):
 
 
 def test_a_stopped_backfill_resumes_with_the_unfinished_quarters(spark, inputs, output, monkeypatch):
-    folder = inputs(export_lines=pivot_file("2026Q1", "01 Mar 2026") + pivot_file("2026Q3", "01 Jul 2026"), erp_orders=SENT_ORDER)
+    folder = inputs(
+        export_lines=pivot_file("2026Q1", "01 Mar 2026") + pivot_file("2026Q3", "01 Jul 2026"), erp_orders=SENT_ORDER
+    )
     build, steps = quarter_report.report_from_inputs, []
 
     def build_or_stop(session, location, quarters):
@@ -109,7 +123,9 @@ def test_a_customer_list_is_sent_when_new_then_daily_then_once_as_cleared(spark,
     folder = inputs(export_lines=pivot_file("2026Q3", "01 Jul 2026"), erp_orders=SENT_ORDER)
 
     def alerts(day):
-        return values(unmatched_customers_alerts(spark, folder, str(output), as_of=AUGUST.date().replace(day=day)), "alert")
+        return values(
+            unmatched_customers_alerts(spark, folder, str(output), as_of=AUGUST.date().replace(day=day)), "alert"
+        )
 
     assert [alerts(1), alerts(1), alerts(2)] == [["changed"], ["quiet"], ["reminder"]]
     place = {"customer_name": "toko  a", "address": "Jl. A\xa01", "customer_state": "S", "customer_city": "C"}
@@ -118,7 +134,11 @@ def test_a_customer_list_is_sent_when_new_then_daily_then_once_as_cleared(spark,
 
 
 def test_the_flat_report_runs_without_invoices_or_master(spark, inputs, tmp_path, output):
-    inputs.add(str(tmp_path), erp_lines=[line(order_ref=ref, customer_name="A") for ref in ("SO1", "SO1", "SO1", "SO2")], erp_orders=SENT_ORDER)
+    inputs.add(
+        str(tmp_path),
+        erp_lines=[line(order_ref=ref, customer_name="A") for ref in ("SO1", "SO1", "SO1", "SO2")],
+        erp_orders=SENT_ORDER,
+    )
     report = erp_flat_report(spark, str(tmp_path), str(output))
     assert values(report, "customer_matched", "invoice_on") == [("No", None)] * 4
     assert len(published_csv(output / "erp_flat_report_csv")) == 4
@@ -127,7 +147,9 @@ def test_the_flat_report_runs_without_invoices_or_master(spark, inputs, tmp_path
 
 
 def test_staging_replaces_only_the_quarters_of_the_run(spark, inputs, output):
-    erp_staging_clean(spark, inputs(erp_lines=[line(datetime(2026, 5, 1), level2="may"), line(level2="old")]), str(output))
+    erp_staging_clean(
+        spark, inputs(erp_lines=[line(datetime(2026, 5, 1), level2="may"), line(level2="old")]), str(output)
+    )
     erp_staging_clean(spark, inputs(erp_lines=[line(level2=" new\xa0\tshop")]), str(output))
     assert [row["level2"] for row in published_csv(output / "erp_staging")] == ["MAY", "NEW SHOP"]
 

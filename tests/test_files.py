@@ -29,7 +29,12 @@ def zipped(*members):
 
 
 def inbox_file(label, payload, folder="unit1"):
-    return {"dataset": "inbox", "folder": folder, "file_name": f"DAILY_STOCK_BRANCH_20260903_{label}.zip", "payload": payload}
+    return {
+        "dataset": "inbox",
+        "folder": folder,
+        "file_name": f"DAILY_STOCK_BRANCH_20260903_{label}.zip",
+        "payload": payload,
+    }
 
 
 def lines_of(payload):
@@ -53,9 +58,13 @@ def inbox(inputs, small, monkeypatch):
         b"\r\n" * 200 + WINDOW, b"", b"\n", b"a\r", b"a\r\r\nb\x0cc\n\n", b"header only", zipped(b""),
         None, zipped(), zipped(WINDOW)[:-9], gzip.compress(WINDOW * 50)[:-3], WINDOW * 50 + b"\xff", b"PK plain",
     ]
-    added = [{**inbox_file(number, payload, f"unit{number % 2}"), "file_id": -number} for number, payload in enumerate(payloads)]
+    added = [
+        {**inbox_file(number, payload, f"unit{number % 2}"), "file_id": -number}
+        for number, payload in enumerate(payloads)
+    ]
     listing = stored_rows(small, "stored_files") + added
-    return inputs(stored_files=listing), listing, {row["file_id"]: lines_of(row["payload"]) for row in listing if row["dataset"] == "inbox"}
+    contents = {row["file_id"]: lines_of(row["payload"]) for row in listing if row["dataset"] == "inbox"}
+    return inputs(stored_files=listing), listing, contents
 
 
 def test_unpacked_lines_equal_unpacking_in_one_piece(spark, inbox, output):
@@ -63,14 +72,20 @@ def test_unpacked_lines_equal_unpacking_in_one_piece(spark, inbox, output):
     expected = [(file, number, line) for file, lines in contents.items() for number, line in enumerate(lines or [], 1)]
     assert values(archive_unpack(spark, folder, str(output))) == sorted(expected)
     listed = published_csv(output / "unreadable_archives")
-    assert {int(row["file_id"]) for row in listed if row["error"]} == {file for file, lines in contents.items() if lines is None}
+    assert {int(row["file_id"]) for row in listed if row["error"]} == {
+        file for file, lines in contents.items() if lines is None
+    }
 
 
 def test_budgets_equal_counting_by_hand(spark, inbox):
     folder, listing, contents = inbox
     expected = []
     for unit in sorted({row["folder"] for row in listing if row["file_id"] in contents}):
-        files = {row["file_name"]: contents[row["file_id"]] for row in listing if row["file_id"] in contents and row["folder"] == unit}
+        files = {
+            row["file_name"]: contents[row["file_id"]]
+            for row in listing
+            if row["file_id"] in contents and row["folder"] == unit
+        }
         bad = sorted(name for name, lines in files.items() if lines is None)
         loaded = sum(bool(line) for lines in files.values() for line in lines or [])
         expected.append((unit, len(files), len(bad), "|".join(bad[:10]), len(bad) > 5, 0 if len(bad) > 5 else loaded))
@@ -106,15 +121,25 @@ def test_window_verdicts_equal_judging_by_hand(spark, inbox):
 
 def test_a_published_window_is_never_overwritten(spark, inputs, output):
     for content in (WINDOW, WINDOW + b" corrected"):
-        files = [inbox_file("a", zipped(gzip.compress(content))), inbox_file("b", b"DATE\n2026-09-03"), inbox_file("c", None)]
+        files = [
+            inbox_file("a", zipped(gzip.compress(content))),
+            inbox_file("b", b"DATE\n2026-09-03"),
+            inbox_file("c", None),
+        ]
         window_archive_publish(spark, inputs(stored_files=files), str(output))
-    assert {path.name: path.read_bytes() for path in (output / "windows/unit1").iterdir()} == {"DAILY_STOCK_BRANCH_20260903_a.csv": WINDOW}
+    assert {path.name: path.read_bytes() for path in (output / "windows/unit1").iterdir()} == {
+        "DAILY_STOCK_BRANCH_20260903_a.csv": WINDOW
+    }
     assert sorted(row["verdict"] for row in published_csv(output / "refused_windows")) == ["unreadable", "wrong_dates"]
 
 
 def test_an_aborted_folder_keeps_its_earlier_lines(spark, inputs, output):
     def listing(content, bad_counts):
-        return inputs(stored_files=[inbox_file(n, None if n else content, unit) for unit, bad in bad_counts.items() for n in range(bad + 1)])
+        return inputs(
+            stored_files=[
+                inbox_file(n, None if n else content, unit) for unit, bad in bad_counts.items() for n in range(bad + 1)
+            ]
+        )
 
     bad_file_budget(spark, listing(b"old", {"a": 0, "b": 0}), str(output), strict=True)
     with pytest.raises(CheckFailed, match=r"\(b\) has too many"):
@@ -125,14 +150,21 @@ def test_an_aborted_folder_keeps_its_earlier_lines(spark, inputs, output):
 def test_no_snapshot_copy_is_planned_twice(spark, inputs, output):
     names = [f"Selling_Out_Qty_Face_All_Store_2026-09-11_sd_2026-09-{day}.csv" for day in (12, 15)]
     for arrived in (names[:1], names[:1], names, names):
-        store_snapshot_publish(spark, inputs(stored_files=[{"dataset": "store_cuts", "file_name": name} for name in arrived]), str(output))
+        store_snapshot_publish(
+            spark, inputs(stored_files=[{"dataset": "store_cuts", "file_name": name} for name in arrived]), str(output)
+        )
     assert published_column(output / "store_snapshot_copies", "file_name") == names
     assert published_column(output / "store_snapshot_plan", "verdict") == ["publish", "superseded"]
 
 
 def test_conversions_can_be_limited_to_missing_outputs(spark, inputs):
     hours = {"a.xlsx": 2, "a.csv": 1, "b.xlsx": 1}
-    folder = inputs(stored_files=[{"dataset": "order_books", "file_name": name, "modified_at": datetime(2026, 9, 1, hour)} for name, hour in hours.items()])
+    folder = inputs(
+        stored_files=[
+            {"dataset": "order_books", "file_name": name, "modified_at": datetime(2026, 9, 1, hour)}
+            for name, hour in hours.items()
+        ]
+    )
     assert values(pending_conversions(spark, folder), "verdict") == ["create", "update"]
     assert values(pending_conversions(spark, folder, only_missing=True), "verdict") == ["create", "skip"]
 

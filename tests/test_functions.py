@@ -110,7 +110,11 @@ def test_local_month_names_and_day_numbers(check):
 def test_a_time_that_the_session_zone_skips_is_read_as_written(check):
     cases = {"06/09/2026 00:30:15": datetime(2026, 9, 6, 0, 30, 15), "06/09/2026": datetime(2026, 9, 6), "-": None}
     check(lambda x: dates.parse_time(x, dates.DAY_FIRST_DATE_OR_TIME), cases)
-    check(lambda x: dates.hours_between(x, dates.moment(datetime(2026, 9, 7))), {datetime(2026, 9, 5): 48.0}, "timestamp_ntz")
+    check(
+        lambda x: dates.hours_between(x, dates.moment(datetime(2026, 9, 7))),
+        {datetime(2026, 9, 5): 48.0},
+        "timestamp_ntz",
+    )
 
 
 def test_ten_day_periods_tile_a_leap_year(apply):
@@ -164,9 +168,20 @@ def test_api_members(check):
     def member(name):
         return F.get(json_objects(F.concat(F.lit('{"a":'), name, F.lit("}")), ["a"]), 0)["a"]
 
-    texts = {'[7, "a\\"b"]': 'a"b', "[7]": None, "[7, false]": None, "false": None, '"false"': "false", "0": "0", "null": None}
+    texts = {
+        '[7, "a\\"b"]': 'a"b',
+        "[7]": None,
+        "[7, false]": None,
+        "false": None,
+        '"false"': "false",
+        "0": "0",
+        "null": None,
+    }
     check(lambda x: member_text(member(x)), texts)
-    check(lambda x: member_number(member(x)), {"0": 0.0, "1.5": 1.5, "1e3": 1000.0, '"5"': None, "false": None, "true": None})
+    check(
+        lambda x: member_number(member(x)),
+        {"0": 0.0, "1.5": 1.5, "1e3": 1000.0, '"5"': None, "false": None, "true": None},
+    )
 
 
 def test_entities_are_decoded_once(check):
@@ -177,13 +192,25 @@ def test_entities_are_decoded_once(check):
 def test_a_redirect_is_unwrapped_with_one_decoding(check):
     unchanged = ["https://eu.safelinks.example/?url=&data=1", "https://files.example/?url=https%3A%2F%2Fa.example"]
     cases = {
-        "https://EU.Safelinks.example/?data=1&url=https%3A%2F%2Fa.example%2Fr%3Fk%3Da%252Fb+c%": "https://a.example/r?k=a%2Fb+c%",
+        "https://EU.Safelinks.example/?data=1&url=https%3A%2F%2Fa.example%2Fr%3Fk%3Da%252Fb+c%": (
+            "https://a.example/r?k=a%2Fb+c%"
+        ),
         **{url: url for url in unchanged},
     }
     check(links.unwrap_redirect, cases)
 
 
 def test_noise_urls(check):
-    noise = ["https://www.Social.example/x", "http://u@cdn.example:80", "https://a.example/Opt-Out", "https://a.example/t.PNG?v=2"]
-    signal = ["https://antisocial.example/", "https://a.example/r.csv?icon=a.png", "https://a.js", "https://a.example/cdn.example/"]
+    noise = [
+        "https://www.Social.example/x",
+        "http://u@cdn.example:80",
+        "https://a.example/Opt-Out",
+        "https://a.example/t.PNG?v=2",
+    ]
+    signal = [
+        "https://antisocial.example/",
+        "https://a.example/r.csv?icon=a.png",
+        "https://a.js",
+        "https://a.example/cdn.example/",
+    ]
     check(links.is_noise_url, {**dict.fromkeys(noise, True), **dict.fromkeys(signal, False)})

@@ -16,9 +16,11 @@ from tradeloom.plans.mail.links import report_download_plan, report_link_collect
 
 AWKWARD_BODIES = [
     "<a title='x > href=\"https://no.example\"' data-href='https://no.example' HREF = https://a.example/1>x</a>",
-    '<A\nhref=" https://a.example/2?a=1&#38;b=2. " originalsrc="">https://a.example/3,</A><abbr href="https://no.example">',
+    '<A\nhref=" https://a.example/2?a=1&#38;b=2. " originalsrc="">https://a.example/3,</A>'
+    '<abbr href="https://no.example">',
     '<!-- <a href="https://no.example">https://no.example</a> --> 1 < 2 https://a.example/4<br>tail',
-    "(https://a.example/5). 'http://a.example/6'\xa0https://a.example/5 ftp://no.example <img src='https://no.example'>",
+    "(https://a.example/5). 'http://a.example/6'\xa0https://a.example/5 ftp://no.example "
+    "<img src='https://no.example'>",
     '<a href="https://x.safelinks.example/?url=https%3A%2F%2Fcdn.example%2Fx"><a href="HTTPS://a.example/7"/>',
     "<p>" + "word " * 40_000 + "https://a.example/last</p>",
 ]
@@ -69,8 +71,14 @@ def test_links_equal_those_of_an_html_parser(spark, rough, inputs):
         routes = {"by_branch_Stok": "stock", "by_branch_Selling_Out": "sell_out_branch", "_All_Store": "sell_out_store"}
         return next((name for marker, name in routes.items() if marker in url), "Unsorted")
 
-    mails = stored_rows(rough, "report_mails") + [mail(mail_id=-n, body_html=body) for n, body in enumerate(AWKWARD_BODIES)]
-    expected = {(row["mail_id"], n, url, route(url)) for row in mails for n, url in enumerate(links_in(row["body_html"] or ""), 1)}
+    mails = stored_rows(rough, "report_mails") + [
+        mail(mail_id=-n, body_html=body) for n, body in enumerate(AWKWARD_BODIES)
+    ]
+    expected = {
+        (row["mail_id"], n, url, route(url))
+        for row in mails
+        for n, url in enumerate(links_in(row["body_html"] or ""), 1)
+    }
     assert values(report_link_collection(spark, inputs(report_mails=mails))) == sorted(expected)
 
 
@@ -82,8 +90,15 @@ def test_a_rerun_reads_only_new_mails(spark, inputs, output):
     assert part_files(output / "report_links") == first
 
     inputs.add(folder, report_mails=[mail(body_html="https://a.example/other")])
-    assert values(report_link_collection(spark, folder, str(output)), "mail_id", "route") == [(1, "stock"), (3, "Unsorted")]
-    assert sorted(path.parent.name for path in part_files(output / "report_links")) == ["to=Unsorted", "to=none", "to=stock"]
+    assert values(report_link_collection(spark, folder, str(output)), "mail_id", "route") == [
+        (1, "stock"),
+        (3, "Unsorted"),
+    ]
+    assert sorted(path.parent.name for path in part_files(output / "report_links")) == [
+        "to=Unsorted",
+        "to=none",
+        "to=stock",
+    ]
 
 
 def test_each_report_is_downloaded_once_from_its_newest_link(spark, inputs):
@@ -112,14 +127,20 @@ def test_equal_names_overwrite_nothing_and_no_content_is_saved_twice(spark, inpu
         return mail(attachments=[{"file_name": name, "payload": payload} for payload in payloads])
 
     def saved():
-        return sorted((path.parent.name, path.read_bytes()) for path in (output / "attachments").rglob("*") if path.is_file())
+        return sorted(
+            (path.parent.name, path.read_bytes()) for path in (output / "attachments").rglob("*") if path.is_file()
+        )
 
-    folder = inputs(report_mails=[with_files(b"one", b"two", b"one", None), with_files(b"", name="\N{GRINNING FACE}" * 200)])
+    folder = inputs(
+        report_mails=[with_files(b"one", b"two", b"one", None), with_files(b"", name="\N{GRINNING FACE}" * 200)]
+    )
     assert values(mail_attachment_filing(spark, folder, str(output)), "copies") == [1, 1, 2]
     assert saved() == [("Unsorted", b""), ("Unsorted", b"one"), ("Unsorted", b"two")]
 
     rules = tmp_path / "rules.json"
-    rules.write_text(json.dumps([{"folder": "finance", "sender": "finance@"}, {"folder": "tables", "safe_name": r"\.csv$"}]))
+    rules.write_text(
+        json.dumps([{"folder": "finance", "sender": "finance@"}, {"folder": "tables", "safe_name": r"\.csv$"}])
+    )
     inputs.add(folder, report_mails=[with_files(b"two", b"three")])
     mail_attachment_filing(spark, folder, str(output), rules_file=str(rules))
     assert saved() == [("Unsorted", b""), ("Unsorted", b"one"), ("Unsorted", b"two"), ("tables", b"three")]

@@ -38,7 +38,11 @@ def test_a_match_overwrites_even_with_null(spark):
 def hot_facts(spark, monkeypatch):
     """Facts with one key on a third of the rows, which the joins are made to regard as large."""
     monkeypatch.setattr(joins, "MEASURE_ABOVE_BYTES", 0)
-    return materialize(spark.range(120_000, numPartitions=12).selectExpr("id", "if(id % 3 = 0, -1, id % 5000) AS k", "md5(string(id)) AS pad"))
+    return materialize(
+        spark.range(120_000, numPartitions=12).selectExpr(
+            "id", "if(id % 3 = 0, -1, id % 5000) AS k", "md5(string(id)) AS pad"
+        )
+    )
 
 
 def test_a_hot_key_is_split_when_the_side_is_too_large_to_broadcast(hot_facts, configure):
@@ -128,7 +132,9 @@ def test_the_sharded_search_finds_what_trying_every_candidate_finds(spark, monke
     monkeypatch.setattr(similarity, "NAMES_PER_BUCKET", 60)
     monkeypatch.setattr(similarity, "CANDIDATES_PER_SHARD", 40)
     chance = random.Random(4)
-    names, candidates = ({"".join(chance.choices("ABCÉ XY", k=chance.randint(1, 9))) for _ in range(n)} for n in (150, 100))
+    names, candidates = (
+        {"".join(chance.choices("ABCÉ XY", k=chance.randint(1, 9))) for _ in range(n)} for n in (150, 100)
+    )
     best = {name: max((SequenceMatcher(None, c, name, False).ratio(), c) for c in candidates) for name in names}
     found = similarity.closest_candidates(
         spark.createDataFrame([(name,) for name in names], "name string"),
@@ -156,12 +162,22 @@ def test_tables_are_the_same_only_as_multisets(spark, other, same):
 def test_values_that_only_moved_between_rows_blame_no_column(spark):
     old = spark.createDataFrame([("g", "a", "1"), ("g", "b", "2")], "g string, x string, y string")
     new = spark.createDataFrame([("g", "a", "2"), ("g", "b", "1")], old.schema)
-    assert values(column_differences(both_versions(old, new), ["g"], ["x", "y"])) == [("g", "x", 0, 0), ("g", "y", 0, 0)]
+    assert values(column_differences(both_versions(old, new), ["g"], ["x", "y"])) == [
+        ("g", "x", 0, 0),
+        ("g", "y", 0, 0),
+    ]
 
 
 def test_reconciliation_pairs_rows_by_sorted_position(spark, many_partitions):
     schema = "period string, name string, units long"
-    old = [("same", "a", 1), ("short", "a", 1), ("edited", None, 1), ("edited", "b", 2), ("edited", "c", 3), ("rest", "a", 9)]
+    old = [
+        ("same", "a", 1),
+        ("short", "a", 1),
+        ("edited", None, 1),
+        ("edited", "b", 2),
+        ("edited", "c", 3),
+        ("rest", "a", 9),
+    ]
     new = [("same", "a", 1), ("edited", "b", 2), ("edited", "c", 3), ("edited", "d", 3), ("rest", "b", 4)]
     versions = both_versions(spark.createDataFrame(old, schema), spark.createDataFrame(new, schema))
     found = reconcile(versions, "period", ["name", "units"], "units", ["same", "short", "edited"])

@@ -21,7 +21,13 @@ from tradeloom.sources.schemas import ORDER_REPORT_CELLS
 
 
 def order(day="05/08/2026", **cells):
-    return {"marketplace": "MPL_Pasarix", "order_date": day, "order_status": "delivered", "ordered_quantity": "2", **cells}
+    return {
+        "marketplace": "MPL_Pasarix",
+        "order_date": day,
+        "order_status": "delivered",
+        "ordered_quantity": "2",
+        **cells,
+    }
 
 
 def test_a_rejected_file_is_quarantined_whole_and_a_rerun_doubles_nothing(spark, inputs, output):
@@ -30,7 +36,9 @@ def test_a_rejected_file_is_quarantined_whole_and_a_rerun_doubles_nothing(spark,
     for _ in range(2):
         assert values(order_report_ingest(spark, folder, str(output)), "row_id") == [1]
     assert published_column(output / "orders", "row_id") == [1]
-    assert published_column(output / "order_quarantine", "reason") == ["1 row(s) name an unknown marketplace, first 'mpl_pasarix'"] * 2
+    assert published_column(output / "order_quarantine", "reason") == [
+        "1 row(s) name an unknown marketplace, first 'mpl_pasarix'"
+    ] * 2
     assert all(path.name.endswith(".zstd.parquet") for path in part_files(output / "orders"))
 
     assert order_report_ingest(spark, inputs(order_reports=bad), str(output)).count() == 0
@@ -81,7 +89,9 @@ def test_geography_stops_without_files_or_master_columns(spark, inputs, tmp_path
     with pytest.raises(InputError, match="no order_city file"):
         order_geography(spark, inputs(export_lines=text_file("order_city", "scratch.csv", "City")))
     inputs.add(str(tmp_path), export_lines=text_file("order_city", "order_number.csv", "City"))
-    spark.sql("SELECT 1L AS row_id, 'city' AS sheet, 'a' AS city").write.parquet(str(tmp_path / "master_sheets.parquet"))
+    spark.sql("SELECT 1L AS row_id, 'city' AS sheet, 'a' AS city").write.parquet(
+        str(tmp_path / "master_sheets.parquet")
+    )
     with pytest.raises(InputError, match="standard_city, province"):
         order_geography(spark, str(tmp_path))
 
@@ -105,7 +115,10 @@ def test_orders_from_physical_lines_equal_those_from_cells(spark, inputs, tmp_pa
         writer.writeheader()
         writer.writerows(rows)
     physical = (tmp_path / "report.csv").read_text().splitlines()
-    lines = [*text_file("order_csv", "r.csv", *physical, account="W1"), *text_file("order_csv", "r.csv", *physical, "Unknown")]
+    lines = [
+        *text_file("order_csv", "r.csv", *physical, account="W1"),
+        *text_file("order_csv", "r.csv", *physical, "Unknown"),
+    ]
     folder = inputs(export_lines=lines, order_reports=[{**row, "file_name": "W1/r.csv"} for row in rows])
     from_lines = values(order_csv_ingest(spark, folder).drop("row_id"))
     assert len(from_lines) == 2 and from_lines == values(order_report_ingest(spark, folder).drop("row_id"))
@@ -126,7 +139,11 @@ def test_lead_time_quantiles_stand_near_their_exact_places(spark, inputs):
     chance, start = random.Random(6), datetime(2026, 9, 1)
     seconds = {"A": [int(chance.expovariate(1e-5)) - 9000 for _ in range(30_000)], "": [7200]}
     rows = [
-        order("01/09/2026", marketplace=name.lower() or None, delivery_date=f"{start + timedelta(seconds=lead):%d/%m/%Y %H:%M:%S}")
+        order(
+            "01/09/2026",
+            marketplace=name.lower() or None,
+            delivery_date=f"{start + timedelta(seconds=lead):%d/%m/%Y %H:%M:%S}",
+        )
         for name, leads in seconds.items()
         for lead in leads
     ]
@@ -163,14 +180,28 @@ def test_a_sixth_unreadable_shop_file_stops_the_publication(spark, tmp_path, out
 
 def test_a_refetch_updates_recent_orders_and_leaves_older_months(spark, inputs, output):
     def export(number, created, status, fetched):
-        return {"order_number": number, "created_at": f"{created} 10:00", "order_status": status, "exported_ts": datetime(2026, 9, fetched)}
-
-    folder = inputs(shop_orders=[export("old", "2026-07-31", "Completed", 1), export("new", "2026-08-20", "Shipping", 1)])
+        return {
+            "order_number": number,
+            "created_at": f"{created} 10:00",
+            "order_status": status,
+            "exported_ts": datetime(2026, 9, fetched),
+        }
+
+    folder = inputs(
+        shop_orders=[export("old", "2026-07-31", "Completed", 1), export("new", "2026-08-20", "Shipping", 1)]
+    )
     video_shop_orders_build(spark, folder, str(output))
     july = part_files(output / "video_shop_orders/month=2026-07")
-    inputs.add(folder, shop_orders=[export("new", "2026-08-20", "Completed", 24), export("newer", "2026-09-23", "Shipping", 24)])
+    inputs.add(
+        folder,
+        shop_orders=[export("new", "2026-08-20", "Completed", 24), export("newer", "2026-09-23", "Shipping", 24)],
+    )
     orders = video_shop_orders_build(spark, folder, str(output))
-    assert values(orders, "order_number", "order_status") == [("new", "Completed"), ("newer", "Shipping"), ("old", "Completed")]
+    assert values(orders, "order_number", "order_status") == [
+        ("new", "Completed"),
+        ("newer", "Shipping"),
+        ("old", "Completed"),
+    ]
     assert part_files(output / "video_shop_orders/month=2026-07") == july
     assert folders_in(output / "video_shop_orders") == ["month=2026-07", "month=2026-08", "month=2026-09"]
 
@@ -189,7 +220,9 @@ def test_a_longer_export_supersedes_only_its_own_shop_and_month(spark, inputs):
 
 
 def test_orders_can_be_rebuilt_for_some_months_only(spark, inputs, output):
-    order_report_ingest(spark, inputs(order_reports=[order(f"05/{month:02d}/2026") for month in (7, 8, 9)]), str(output))
+    order_report_ingest(
+        spark, inputs(order_reports=[order(f"05/{month:02d}/2026") for month in (7, 8, 9)]), str(output)
+    )
     july = part_files(output / "orders/month=2026-07")
     corrected = inputs(order_reports=[order(f"05/{month:02d}/2026", ordered_quantity="9") for month in (7, 9)])
     order_report_ingest(spark, corrected, str(output), months="prev,current")

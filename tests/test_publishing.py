@@ -92,10 +92,27 @@ def test_data_cannot_choose_where_a_slice_goes(spark, output):
 
 
 def test_csv_reads_back_exactly(spark, output):
-    texts = [None, "", " a ", "a\r\nb", "a\rb", "a\nb", '"', 'a\\"b', "\\", "#x", "\N{BYTE ORDER MARK}a", "\x00a", ",", "NA"]
+    texts = [
+        None,
+        "",
+        " a ",
+        "a\r\nb",
+        "a\rb",
+        "a\nb",
+        '"',
+        'a\\"b',
+        "\\",
+        "#x",
+        "\N{BYTE ORDER MARK}a",
+        "\x00a",
+        ",",
+        "NA",
+    ]
     rows = spark.createDataFrame([(text, n, text) for n, text in enumerate(texts)], "a string, n int, b string")
     assert values(Table(OutputFolder(spark, str(output)), "texts", CSV).replace(rows)) == values(rows)
-    assert {int(row["n"]): row["a"] for row in published_csv(output / "texts")} == {n: t or "" for n, t in enumerate(texts)}
+    assert {int(row["n"]): row["a"] for row in published_csv(output / "texts")} == {
+        n: t or "" for n, t in enumerate(texts)
+    }
 
 
 def test_a_large_sorted_slice_is_written_in_ordered_parts(spark, output, many_partitions):
@@ -107,14 +124,18 @@ def test_a_large_sorted_slice_is_written_in_ordered_parts(spark, output, many_pa
 
 
 def test_an_empty_csv_table_has_its_header(spark, output):
-    Table(OutputFolder(spark, str(output)), "none", CSV, sorted_by=["m"]).replace(sales(spark, jan=1).where("units > 1"))
+    Table(OutputFolder(spark, str(output)), "none", CSV, sorted_by=["m"]).replace(
+        sales(spark, jan=1).where("units > 1")
+    )
     (part,) = part_files(output / "none")
     assert list(csv.reader(part.read_text().splitlines())) == [["m", "units"]]
 
 
 def test_named_files_are_saved_once_and_stay_in_their_folder(spark, output):
     def save(path, payload):
-        save_files(spark.createDataFrame([(path, payload)], "path string, payload binary"), ClusterPath(spark, str(output)))
+        save_files(
+            spark.createDataFrame([(path, payload)], "path string, payload binary"), ClusterPath(spark, str(output))
+        )
 
     save("a/é.csv.gz", b"first")
     save("a/é.csv.gz", b"second")

@@ -30,8 +30,10 @@ def daily(name, *lines):
 
 
 def test_a_bad_sell_out_file_is_listed_and_fails_no_other(spark, inputs, output):
-    bad = text_file("sell_out_comma", "b.csv", "Date,Branch", "2026-01-01,DC") + text_file("sell_out_pipe", "c.csv", "a|b")
-    assert values(sell_out_file_read(spark, inputs(export_lines=sell_out("2026-01-01") + bad), str(output)), "file_name") == ["a.csv"]
+    bad = text_file("sell_out_comma", "b.csv", "Date,Branch", "2026-01-01,DC")
+    bad += text_file("sell_out_pipe", "c.csv", "a|b")
+    rows = sell_out_file_read(spark, inputs(export_lines=sell_out("2026-01-01") + bad), str(output))
+    assert values(rows, "file_name") == ["a.csv"]
     reasons = {row["file_name"]: row["reason"] for row in published_csv(output / "rejected_sell_out_files")}
     assert reasons["b.csv"].startswith("the header lacks") and reasons["c.csv"] == "the first line has too few fields"
 
@@ -60,7 +62,14 @@ def test_a_branch_month_is_one_sorted_csv_and_failed_months_are_reported(spark,
         return branch_file("Selling_Out", kind, f"{month}-01", f"{month}-20", *lines)
 
     lines = [
-        *cut("Value", "08", "1|B|02-agu-26|1|P|20000000", "1|A|02-AUG-26|1|P|0.1", "1|A|02-aug-26|1|P|0.2", "1|Z|01-agu-26|1|P|7"),
+        *cut(
+            "Value",
+            "08",
+            "1|B|02-agu-26|1|P|20000000",
+            "1|A|02-AUG-26|1|P|0.1",
+            "1|A|02-aug-26|1|P|0.2",
+            "1|Z|01-agu-26|1|P|7",
+        ),
         *cut("Qty", "08", "1|B|02-agu-26|1|P|2.0", "1|Z|01-agu-26|1|P|7"),
         *cut("Value", "07"),
         *cut("Value", "06", "1|A|31-jun-26|1|P|1"),
@@ -95,7 +104,12 @@ def test_early_in_a_month_the_two_months_before_are_requested(spark, inputs):
 
 def test_production_keeps_one_stock_pair_per_month(spark, inputs, output):
     def run(*ends, text="x"):
-        lines = [line for end in ends for kind in ("Value", "Qty") for line in branch_file("Stok", kind, "08-01", end, "", text)]
+        lines = [
+            line
+            for end in ends
+            for kind in ("Value", "Qty")
+            for line in branch_file("Stok", kind, "08-01", end, "", text)
+        ]
         branch_stock_publish(spark, inputs(export_lines=lines), str(output))
         return part_files(output / "branch_stock")
 
@@ -104,13 +118,16 @@ def test_production_keeps_one_stock_pair_per_month(spark, inputs, output):
     assert run("08-10") == first
     assert run("08-10", text="corrected")[0].read_text().endswith("corrected\n")
     newest = run("08-10", "08-20")
-    assert folders_in(output / "branch_stock/chain=RA1") == [f"file=by_branch_Stok_{kind}_2026-08-01_sd_2026-08-20.csv" for kind in ("Qty", "Value")]
+    assert folders_in(output / "branch_stock/chain=RA1") == [
+        f"file=by_branch_Stok_{kind}_2026-08-01_sd_2026-08-20.csv" for kind in ("Qty", "Value")
+    ]
     assert run("08-10") == newest
     assert len(part_files(output / "_superseded/branch_stock")) == 4
 
 
 def test_share_files_that_do_not_say_their_month_are_listed(spark, inputs, output):
-    lines = shares("Agustus", "A|1|2|3") + text_file("share_named", "S_Actual_Aug-2026_SOAP_BRANCH.csv", "NO|BRAND", "1|A")
+    lines = shares("Agustus", "A|1|2|3")
+    lines += text_file("share_named", "S_Actual_Aug-2026_SOAP_BRANCH.csv", "NO|BRAND", "1|A")
     assert market_share_extract(spark, inputs(export_lines=lines), str(output)).count() == 0
     reasons = sorted(row["reason"] for row in published_csv(output / "skipped_share_files"))
     assert reasons == ["no readable month and category", "the header has under 8 fields"]
@@ -118,14 +135,17 @@ def test_share_files_that_do_not_say_their_month_are_listed(spark, inputs, outpu
 
 def test_fresh_share_months_replace_only_themselves(spark, inputs, output):
     def run(lines):
-        return values(market_share_merge(spark, inputs(export_lines=lines), str(output), strict=True), "market_share", "origin")
+        return values(
+            market_share_merge(spark, inputs(export_lines=lines), str(output), strict=True), "market_share", "origin"
+        )
 
     history = text_file("share_history", "h.csv", "Date", "2026-07-01|SOAP|A|0.7|1", "2026-08-01|OTHER|A|0.8|1")
     assert run(history) == [(0.7, "history"), (0.8, "history")] and not (output / "market_share").exists()
     with pytest.raises(CheckFailed, match="has no date"):
         run(history + text_file("share_history", "h.csv", "soon|SOAP|A|1|1") + shares("August", "a|1|2|1"))
 
-    fresh, merged = shares("August", "a|1|2|12.34565", "b|2|2|12.34575"), [(0.123456, "fresh"), (0.123458, "fresh"), (0.7, "history")]
+    fresh = shares("August", "a|1|2|12.34565", "b|2|2|12.34575")
+    merged = [(0.123456, "fresh"), (0.123458, "fresh"), (0.7, "history")]
     assert run(history + fresh) == merged
     july = part_files(output / "market_share/chain=RA1/month=2026-07")
     assert run(fresh) == merged and part_files(output / "market_share/chain=RA1/month=2026-07") == july

@@ -21,28 +21,60 @@ CHANNELS = [{"sheet": "channel", "sales_type": "PASARIX", "channel_group": "ONLI
 
 
 def issue(day, quantity, sales_type="Event"):
-    return {"sheet": "stock_issue", "sent_on": day, "quantity": str(quantity), "sales_type": sales_type, "item_name": "soap"}
+    return {
+        "sheet": "stock_issue",
+        "sent_on": day,
+        "quantity": str(quantity),
+        "sales_type": sales_type,
+        "item_name": "soap",
+    }
 
 
 @pytest.fixture
 def day_of_sales(inputs):
     return inputs(
         ledger_rows=[issue("2026-09-01", 5)],
-        order_reports=[{"marketplace": "MPL_Pasarix", "delivery_date": "02/09/2026", "order_status": "delivered", "ordered_quantity": "2"}],
+        order_reports=[
+            {
+                "marketplace": "MPL_Pasarix",
+                "delivery_date": "02/09/2026",
+                "order_status": "delivered",
+                "ordered_quantity": "2",
+            }
+        ],
         master_sheets=CHANNELS,
         export_lines=text_file("order_city", "order_number.csv", "Order Number", "A1"),
     )
 
 
-TOTALS = [("combined", "2026-09", 3, 9), ("geography", "none", 1, 0), ("orders", "2026-09", 1, 2), ("primary", "2026-09", 2, 7)]
+TOTALS = [
+    ("combined", "2026-09", 3, 9),
+    ("geography", "none", 1, 0),
+    ("orders", "2026-09", 1, 2),
+    ("primary", "2026-09", 2, 7),
+]
 
 
 def test_a_closed_year_of_deliveries_is_frozen(spark, inputs, output):
     def run(*days, quantity):
-        rows = [{"sheet": "delivery", "created_on": day, "do_number": day, "item_name": "a", "sales_type": "x", "quantity": quantity} for day in days]
+        rows = [
+            {
+                "sheet": "delivery",
+                "created_on": day,
+                "do_number": day,
+                "item_name": "a",
+                "sales_type": "x",
+                "quantity": quantity,
+            }
+            for day in days
+        ]
         return values(deliveries_net_returns(spark, inputs(ledger_rows=rows), str(output)), "created_on", "quantity")
 
-    assert run("2025-12-31", "2026-01-01", "?", quantity="1") == [(None, 1), (date(2025, 12, 31), 1), (date(2026, 1, 1), 1)]
+    assert run("2025-12-31", "2026-01-01", "?", quantity="1") == [
+        (None, 1),
+        (date(2025, 12, 31), 1),
+        (date(2026, 1, 1), 1),
+    ]
     assert run("2025-12-31", "2026-01-01", quantity="1,200") == [(date(2025, 12, 31), 1), (date(2026, 1, 1), 1200)]
 
 
@@ -54,7 +86,10 @@ def test_repeated_master_keys_multiply_rows_with_a_warning(spark, inputs, caplog
 
 def test_a_month_is_replaced_whole_and_others_stay(spark, inputs, output, caplog):
     first = inputs(ledger_rows=[issue("2026-08-31", 1), issue("2026-09-01", 2)], master_sheets=CHANNELS)
-    second = inputs(ledger_rows=[issue("2026-08-31", 9), issue("2026-09-10", 3, "Pasarix"), issue("2026-09-21", 4, "Pasarix")], master_sheets=CHANNELS)
+    second = inputs(
+        ledger_rows=[issue("2026-08-31", 9), issue("2026-09-10", 3, "Pasarix"), issue("2026-09-21", 4, "Pasarix")],
+        master_sheets=CHANNELS,
+    )
     with caplog.at_level(logging.INFO, "tradeloom"):
         monthly_sell_in(spark, first, str(output), dry_run=True)
     assert '{"2026-08 Offline": 1, "2026-09 Offline": 1}' in caplog.text and not output.exists()
@@ -80,7 +115,10 @@ def test_history_with_other_columns_is_stacked_and_only_named_months_are_rebuilt
     put("2025-01", "Online (2)", "")
     put("2026-09", "Offline", "sales_month,brand,quantity\n2026-09-01,ZELVANI,\n")
     stacked = primary_sales_stack(spark, inputs(), str(output))
-    assert values(stacked, "sales_month", "city", "brand", "quantity") == [(date(2025, 1, 1), "NA", "", 12), (date(2026, 9, 1), "", "ZELVANI", 0)]
+    assert values(stacked, "sales_month", "city", "brand", "quantity") == [
+        (date(2025, 1, 1), "NA", "", 12),
+        (date(2026, 9, 1), "", "ZELVANI", 0),
+    ]
 
     history = part_files(output / "primary/month=2025-01")
     put("2025-01", "Offline", "quantity,sent_on\n99,2025-01-05\n")
@@ -127,7 +165,10 @@ def test_a_run_for_some_months_leaves_the_others_files_alone(spark, inputs, outp
     corrected = sales(10, "01/07/2026", "01/09/2026")
     for _ in range(2):
         totals = daily_sell_in_run(spark, corrected, str(output), months="prev,current", strict=True)
-    assert values(totals.where("table_name = 'combined'"), "sales_month", "quantity") == [("2026-07", 2), ("2026-09", 20)]
+    assert values(totals.where("table_name = 'combined'"), "sales_month", "quantity") == [
+        ("2026-07", 2),
+        ("2026-09", 20),
+    ]
     assert len(july) >= 3 and sorted(output.glob("*/month=2026-07/part-*")) == july
 
     comparison = sell_in_vs_production(spark, corrected, str(output))
@@ -150,7 +191,10 @@ def test_missing_drafts_and_unannounced_columns_are_problems(spark, output):
     table.replace(spark.range(1))
     wider = table.stage(spark.range(1).selectExpr("id", "1 AS delivered_on"))
     assert promotion_problems([wider], ["delivered_on"]) == []
-    assert promotion_problems([wider, table.draft()], []) == ["orders: column delivered_on would be added", "orders: there is no draft"]
+    assert promotion_problems([wider, table.draft()], []) == [
+        "orders: column delivered_on would be added",
+        "orders: there is no draft",
+    ]
 
 
 def test_production_is_backed_up_at_most_once_in_twenty_hours(spark, output):

@@ -7,11 +7,12 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.sql.types import DateType
 
-from tests.support import physical_plan, stored_rows, values, write, write_part
+from tests.support import part_files, physical_plan, stored_rows, values, write, write_part
 from tradeloom.errors import InputError
 from tradeloom.plans.orders.ingest import order_report_ingest, orders_from_inputs
 from tradeloom.sources.drifted import read_drifted
-from tradeloom.sources.inputs import land_inputs, read_input, unreadable_files
+from tradeloom.sources.inputs import read_input, unreadable_files
+from tradeloom.sources.landing import land_arrivals, land_inputs
 from tradeloom.sources.lines import feed_lines
 from tradeloom.sources.schemas import INPUT_SCHEMAS, ORDER_REPORT_CELLS
 from tradeloom.streaming.upserts import stream_newest_window_upsert
@@ -30,11 +31,15 @@ def test_orders_from_csv_files_equal_those_from_the_landed_table(spark, small, t
 
     from_files = order_report_ingest(spark, str(tmp_path))
     assert values(from_files.drop("row_id")) == values(orders_from_inputs(spark, small).drop("row_id"))
-    assert values(unreadable_files(spark, str(tmp_path), "order_reports")) == [("narrow.csv", "header has under 16 cells")]
+    assert values(unreadable_files(spark, str(tmp_path), "order_reports")) == [
+        ("narrow.csv", "header has under 16 cells")
+    ]
 
 
 def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
-    first = write(tmp_path, "shop_orders/Kedai Mall/a+b 100%.csv", "\N{BYTE ORDER MARK}Order Number,SKU,sku\r\nA1,x,ignored\r\n")
+    first = write(
+        tmp_path, "shop_orders/Kedai Mall/a+b 100%.csv", "\N{BYTE ORDER MARK}Order Number,SKU,sku\r\nA1,x,ignored\r\n"
+    )
     os.utime(first, (0, datetime(2026, 9, 6, 0, 30, tzinfo=timezone.utc).timestamp()))
     write(tmp_path, "shop_orders/Star/b.csv", '\nextra, sku ,order-number,buyer_note\n1,y,B1,"two\nlines"\n2,z\n')
     # These bytes are made up to be no UTF-8.
@@ -59,7 +64,11 @@ def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path, configure)
     write(tmp_path, "raw/master_sheets/city.csv", "City,Standard City\nbdg,Bandung\n")
     write(tmp_path, "raw/stored_files/inbox/unit1/a.zip", "content")
 
-    assert land_inputs(spark, str(tmp_path / "raw"), str(tmp_path / "landed")) == ["master_sheets", "export_lines", "stored_files"]
+    assert land_inputs(spark, str(tmp_path / "raw"), str(tmp_path / "landed")) == [
+        "master_sheets",
+        "export_lines",
+        "stored_files",
+    ]
     landed = str(tmp_path / "landed")
     in_order = values(read_input(spark, landed, "export_lines"), "line_id", "feed", "account", "line_text")
     assert [row[1:] for row in in_order] == [("daily", account, line) for account in ("RA1", "RA2") for line in lines]
@@ -67,7 +76,9 @@ def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path, configure)
         feed_lines(read_input(spark, landed, "export_lines"), "pivot")
     )
     assert values(read_input(spark, landed, "master_sheets"), "sheet", "standard_city") == [("city", "Bandung")]
-    assert values(read_input(spark, landed, "stored_files"), "dataset", "size_bytes", "payload") == [("inbox", 7, b"content")]
+    assert values(read_input(spark, landed, "stored_files"), "dataset", "size_bytes", "payload") == [
+        ("inbox", 7, b"content")
+    ]
 
 
 def test_a_stream_follows_a_table_that_was_landed_by_kind(spark, tmp_path):
@@ -79,6 +90,26 @@ def test_a_stream_follows_a_table_that_was_landed_by_kind(spark, tmp_path):
         stream_newest_window_upsert(spark, str(tmp_path / "raw"))
 
 
+def test_arriving_files_land_once_and_feed_a_stream(spark, tmp_path, output):
+    def arrive(name, line):
+        write(tmp_path, f"raw/export_lines/daily/RA 1/DAILY_SELLING_OUT_{name}.csv", f"DATE|QTY\n{line}\n")
+        land_arrivals(spark, raw, landed)
+        return values(stream_newest_window_upsert(spark, landed, str(output)), "account", "line_text")
+
+    raw, landed = str(tmp_path / "raw"), str(tmp_path / "landed")
+    assert arrive("20260911_a", "2026-09-11|1") == [("RA 1", "2026-09-11|1")]
+    assert arrive("20260910_[1] 5%{a,b}*", "2026-09-10|2") == [("RA 1", "2026-09-10|2"), ("RA 1", "2026-09-11|1")]
+    files = part_files(tmp_path / "landed")
+    land_arrivals(spark, raw, landed)
+    assert part_files(tmp_path / "landed") == files
+    in_order = values(read_input(spark, landed, "export_lines"), "line_id", "line_text")
+    assert [text for _, text in in_order] == ["DATE|QTY", "2026-09-11|1", "DATE|QTY", "2026-09-10|2"]
+
+    land_inputs(spark, raw, str(tmp_path / "whole"))
+    with pytest.raises(InputError, match="landed whole"):
+        land_arrivals(spark, raw, str(tmp_path / "whole"))
+
+
 def test_a_missing_input_is_an_error_unless_it_is_optional(spark, tmp_path):
     with pytest.raises(InputError, match="ledger_rows"):
         read_input(spark, str(tmp_path), "ledger_rows")

@@ -11,7 +11,7 @@ from tradeloom.catalog import all_jobs
 from tradeloom.sql_specs import spec
 from tradeloom.streaming import runner
 from tradeloom.streaming.appends import stream_duplicate_deliveries, stream_order_ingest
-from tradeloom.streaming.totals import stream_late_horizon, stream_ten_day_totals
+from tradeloom.streaming.totals import stream_late_horizon, stream_rolling_windows, stream_ten_day_totals
 from tradeloom.streaming.upserts import stream_newest_window_upsert
 
 MERGING_STREAMS = {
@@ -31,7 +31,9 @@ def shuffled_thirds(folder, table):
 
 
 @pytest.mark.parametrize("name", MERGING_STREAMS)
-def test_a_stream_that_stops_after_merging_a_batch_counts_nothing_twice(spark, small, inputs, output, monkeypatch, name):
+def test_a_stream_that_stops_after_merging_a_batch_counts_nothing_twice(
+    spark, small, inputs, output, monkeypatch, name
+):
     job, table = all_jobs()[name], MERGING_STREAMS[name]
     first, second, third = shuffled_thirds(small, table)
     folder = inputs(**{table: first})
@@ -72,10 +74,17 @@ def test_each_message_is_passed_on_once_across_restarts(spark, rough, inputs, ou
 
 
 def test_late_and_undated_rows_are_diverted(spark, inputs, output):
-    arrivals = [("20/09/2026", datetime(2026, 9, 22, 23, 59, 59)), ("11/09/2026", datetime(2026, 9, 23)), ("-", datetime(2026, 9, 1))]
-    folder = inputs(order_reports=[{"order_date": day, "landed_at": landed, "ordered_quantity": "2"} for day, landed in arrivals])
+    arrivals = [
+        ("20/09/2026", datetime(2026, 9, 22, 23, 59, 59)),
+        ("11/09/2026", datetime(2026, 9, 23)),
+        ("-", datetime(2026, 9, 1)),
+    ]
+    folder = inputs(
+        order_reports=[{"order_date": day, "landed_at": landed, "ordered_quantity": "2"} for day, landed in arrivals]
+    )
     assert values(stream_late_horizon(spark, folder, str(output)), "on_time_quantity", "late_quantity") == [(2, 2)]
-    assert [published_column(output / f"diverted_orders/arrival={kind}", "row_id") for kind in ("late", "undated")] == [[2], [3]]
+    assert published_column(output / "diverted_orders/arrival=late", "row_id") == [2]
+    assert published_column(output / "diverted_orders/arrival=undated", "row_id") == [3]
 
 
 def test_a_batch_rewrites_only_the_periods_it_changes(spark, inputs, output):
@@ -83,7 +92,11 @@ def test_a_batch_rewrites_only_the_periods_it_changes(spark, inputs, output):
     stream_ten_day_totals(spark, folder, str(output))
     early = part_files(output / "ten_day_trade_totals/period=2026-02-01")
     inputs.add(folder, erp_lines=[{"ordered_at": datetime(2026, 2, 20, 17)}])
-    assert values(stream_ten_day_totals(spark, folder, str(output)), "period_no", "team") == [(1, "A"), (3, "A"), (3, "None")]
+    assert values(stream_ten_day_totals(spark, folder, str(output)), "period_no", "team") == [
+        (1, "A"),
+        (3, "A"),
+        (3, "None"),
+    ]
     assert part_files(output / "ten_day_trade_totals/period=2026-02-01") == early
 
 
@@ -95,7 +108,11 @@ def test_a_batch_rewrites_only_the_dates_it_touches(spark, inputs, output):
     stream_newest_window_upsert(spark, folder, str(output))
     first_day = part_files(output / "newest_window_lines/day=2026-09-01")
     inputs.add(folder, export_lines=window("11", "2026-09-02|newer") + window("09", "2026-09-03|older"))
-    assert values(stream_newest_window_upsert(spark, folder, str(output)), "line_text") == ["2026-09-01|a", "2026-09-02|newer", "2026-09-03|a"]
+    assert values(stream_newest_window_upsert(spark, folder, str(output)), "line_text") == [
+        "2026-09-01|a",
+        "2026-09-02|newer",
+        "2026-09-03|a",
+    ]
     assert part_files(output / "newest_window_lines/day=2026-09-01") == first_day
 
 
@@ -104,3 +121,15 @@ def test_small_state_gets_few_partitions_and_the_session_keeps_its_setting(spark
     stream_ten_day_totals(spark, inputs(erp_lines=[{"ordered_at": datetime(2026, 2, 1)}]), str(output))
     assert len(list(output.glob("_progress/*/state/0/[0-9]*"))) == runner.SMALL_STATE_PARTITIONS
     assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+
+
+def test_a_batch_refreshes_the_windows_that_reach_into_the_next_month(spark, inputs, output):
+    def sold(*days):
+        return [{"item_upc": "1", "order_date": day, "ordered_quantity": "1"} for day in days]
+
+    folder = inputs(order_reports=sold("05/10/2025", "30/11/2025", "01/01/2026"))
+    stream_rolling_windows(spark, folder, str(output))
+    november = part_files(output / "rolling_item_totals/month=2025-11")
+    inputs.add(folder, order_reports=sold("31/12/2025"))
+    assert_equals_sql(stream_rolling_windows(spark, folder, str(output)), folder, spec("stream_rolling_windows"))
+    assert november and part_files(output / "rolling_item_totals/month=2025-11") == november

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from tradeloom.catalog import all_jobs
 from tradeloom.errors import CheckFailed, InputError
 from tradeloom.session import build_session
-from tradeloom.sources.inputs import land_inputs
+from tradeloom.sources.landing import land_arrivals, land_inputs
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tradeloom", description="Sales reporting jobs on Spark.")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
     _add_command(commands, land_inputs)
+    _add_command(commands, land_arrivals)
     for function in all_jobs().values():
         command = _add_command(commands, function)
         publishes = "output" in inspect.signature(function).parameters

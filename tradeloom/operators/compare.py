@@ -89,7 +89,7 @@ def reconcile(
     if open_periods.isEmpty():
         totals = totals.withColumn("cell_diffs", F.lit(0).cast("bigint"))
     else:
-        unequal = _unequal_cells(keep_listed(versions, open_periods, [period]), period, cells)
+        unequal = _unequal_cells(keep_listed(versions, open_periods, [period], null_matches=True), period, cells)
         totals = lookup(totals, unequal, [period])
     cell_diffs = F.when(F.col("old_rows") != F.col("new_rows"), -1).otherwise(or_else("cell_diffs", 0))
     return totals.withColumn("cell_diffs", F.when(is_compared, cell_diffs)).drop("differs")

@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.execution import ship_with_tasks
+from tradeloom.execution import concurrently, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+MIN_NAMES_PER_BUCKET = 200
 NAMES_PER_BUCKET = 20_000
 CANDIDATES_PER_SHARD = 20_000
 
@@ -29,8 +30,11 @@ def closest_candidates(names: DataFrame, candidates: DataFrame, cutoff: float) -
     one shard of candidates by their letters and looks up one bucket of names in it. Shared letters
     bound the ratio from above, so only the few candidates that could still win are aligned.
     """
-    buckets = max(1, math.ceil(names.count() / NAMES_PER_BUCKET))
-    shards = max(1, math.ceil(candidates.count() / CANDIDATES_PER_SHARD))
+    name_count, candidate_count = concurrently(names.sparkSession, names.count, candidates.count)
+    # Every bucket gets a copy of the candidates, so buckets are small only where those are few.
+    bucket_size = min(max(candidate_count, MIN_NAMES_PER_BUCKET), NAMES_PER_BUCKET)
+    buckets = max(1, math.ceil(name_count / bucket_size))
+    shards = max(1, math.ceil(candidate_count / CANDIDATES_PER_SHARD))
 
     def search(bucket: pa.Table, shard: pa.Table) -> pa.Table:
         found = _best_matches(bucket["name"].to_pylist(), shard["candidate"].to_pylist(), cutoff)

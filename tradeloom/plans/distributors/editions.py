@@ -103,7 +103,11 @@ def sheet_coverage(editions: DataFrame) -> DataFrame:
     months = (
         editions.withColumn("day", sale_day())
         .groupBy(*SHEET, month_label("day").alias("month"))
-        .agg(F.count_if("is_new").alias("rows"), F.min(current_day).alias("first_day"), F.max(current_day).alias("last_day"))
+        .agg(
+            F.count_if("is_new").alias("rows"),
+            F.min(current_day).alias("first_day"),
+            F.max(current_day).alias("last_day"),
+        )
     )
     lost = F.when(F.col("rows") == 0, F.col("month"))
     return months.groupBy(*SHEET).agg(

@@ -56,7 +56,9 @@ def distribution_quarters(
         sound = [name for name in quarters if passes(f"{name} is not published", problems.get(name, []), strict)]
         published = table.read(rows.schema, draft.publish_slices(quarter_slices(sound)))
         passes("the published quarters differ from their source", read_back_problems(rows, published, sound), strict)
-        expired = [path for name in quarter_slices(quarters) for path in table.expired_backups(BACKUPS_PER_QUARTER, name)]
+        expired = [
+            path for name in quarter_slices(quarters) for path in table.expired_backups(BACKUPS_PER_QUARTER, name)
+        ]
         folder.report("distribution_quarters", published=sound, problems=problems, expired_backups=expired)
 
     concurrently(spark, publish, lambda: _publish_worklist(folder, rows, product_master))
@@ -80,8 +82,8 @@ def open_quarters(as_of: date) -> list[str]:
 def distribution_rows(uploads: DataFrame, product_master: DataFrame, quarters: list[str]) -> DataFrame:
     """The current edition's rows dated in ``quarters``, upper-cased, with their product."""
     dated = spread(edition(uploads, "current"), "row_id").withColumn("sale_date", sale_day())
-    in_scope = keep_where(dated.withColumn("sale_quarter", quarter_label("sale_date")), F.col("sale_quarter").isin(quarters))
-    sales = in_scope.select(
+    labelled = dated.withColumn("sale_quarter", quarter_label("sale_date"))
+    sales = keep_where(labelled, F.col("sale_quarter").isin(quarters)).select(
         "row_id",
         "sale_quarter",
         _label(replace_each("source_file", [(WORKBOOK_SUFFIX, "")])).alias("area"),
@@ -138,7 +140,10 @@ def missing_items(rows: DataFrame, product_master: DataFrame) -> DataFrame:
     spellings = (
         products_by_item(product_master, "row_id", "product_name")
         .groupBy(letters_and_digits("item_key").alias("bare_name"))
-        .agg(F.max_by("item_key", "row_id").alias("looks_like"), trim(F.max_by("product_name", "row_id")).alias("product_name"))
+        .agg(
+            F.max_by("item_key", "row_id").alias("looks_like"),
+            trim(F.max_by("product_name", "row_id")).alias("product_name"),
+        )
     )
     hinted = lookup(lookup(items, areas, ["item_name"]), spellings, {"bare_name": letters_and_digits("item_name")})
     worklist = hinted.select("item_name", "row_count", "quantity", "areas", "last_day", "looks_like", "product_name")

@@ -24,7 +24,9 @@ def sell_in_vs_sell_through(spark: SparkSession, inputs: str) -> DataFrame:
 
     The running gap is the stock that has built up in between.
     """
-    return trade_balance(*(read_input(spark, inputs, name) for name in ("erp_lines", "distributor_rows", "product_master")))
+    return trade_balance(
+        *(read_input(spark, inputs, name) for name in ("erp_lines", "distributor_rows", "product_master"))
+    )
 
 
 @job
@@ -42,8 +44,9 @@ def trade_balance(erp_lines: DataFrame, uploads: DataFrame, product_master: Data
         "item_name", month_start(sale_day()).alias("sales_month"), units().cast("double").alias("sell_through")
     )
     sums = [or_else(F.sum(name), 0.0).alias(name) for name in ("sell_in", "sell_through")]
-    items = stack(sold_in, sold_on).groupBy("item_name", "sales_month").agg(*sums).where("sales_month IS NOT NULL")
-    products = with_product(items, product_master, "product_name").fillna(UNKNOWN, ["product_name"])
+    items = stack(sold_in, sold_on).groupBy("item_name", "sales_month").agg(*sums)
+    dated = keep_where(items, F.isnotnull("sales_month"))
+    products = with_product(dated, product_master, "product_name").fillna(UNKNOWN, ["product_name"])
     gap = F.sum(F.expr("sell_in - sell_through")).over(Window.partitionBy("product_name").orderBy("sales_month"))
     return products.groupBy("product_name", "sales_month").agg(*sums).withColumn("running_gap", gap)
 

@@ -55,7 +55,9 @@ def sell_through_compile(
 
 
 @job
-def guarded_promotion(spark: SparkSession, inputs: str, output: str | None = None, *, strict: bool = False) -> DataFrame:
+def guarded_promotion(
+    spark: SparkSession, inputs: str, output: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Promote each distributor's new sheet only if it passes the volume and date checks and really differs.
 
     Production is the table ``distributor_sheets``, one slice per sheet; the first run fills it from
@@ -65,7 +67,9 @@ def guarded_promotion(spark: SparkSession, inputs: str, output: str | None = Non
     uploads = read_input(spark, inputs, "distributor_rows")
     previous, current = edition(uploads, "previous"), edition(uploads, "current")
     label = folder_label(*SHEET)
-    table = Table(OutputFolder(spark, output), "distributor_sheets", sliced_by={"sheet": label}, part_by=block_of("row_id"))
+    table = Table(
+        OutputFolder(spark, output), "distributor_sheets", sliced_by={"sheet": label}, part_by=block_of("row_id")
+    )
     is_first_run = not table.exists()
     production = previous if is_first_run else table.read(current.schema)
     changes = [] if is_first_run else column_problems(current.columns, table.read().columns)

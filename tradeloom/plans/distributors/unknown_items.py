@@ -38,7 +38,8 @@ def worklist_change_digest(spark: SparkSession, inputs: str, output: str | None
     digests = materialize(missing_item_digests(uploads, product_master), "digests")
     current = digests.select(*SHEET, "current_digest")
     state = Table(folder, "worklist_state", replaced_to=SUPERSEDED)
-    write_listing(folder, "worklist_alerts", drop_listed(digests.where("alert"), state.read(current.schema), current.columns))
+    unreported = drop_listed(digests.where("alert"), state.read(current.schema), current.columns)
+    write_listing(folder, "worklist_alerts", unreported)
     state.stage(current).publish()
     return digests
 
@@ -48,7 +49,8 @@ def product_hints(uploads: DataFrame, product_master: DataFrame) -> DataFrame:
     names = spellings.select(upper_trim("item_name").alias("name")).where("name != ''").distinct()
     known = product_master.select(letters_and_digits("item_name").alias("bare_name"))
     unexplained = materialize(drop_listed(names, known, {"bare_name": letters_and_digits("name")}), "unexplained")
-    candidates = product_master.select(upper_trim("product_name").alias("candidate")).where("candidate != ''").distinct()
+    products = product_master.select(upper_trim("product_name").alias("candidate"))
+    candidates = products.where("candidate != ''").distinct()
     return lookup(unexplained, closest_candidates(unexplained, candidates, MIN_SIMILARITY), ["name"]).select(
         F.col("name").alias("item_name"), or_else("candidate").alias("closest_product"), "similarity"
     )
@@ -60,7 +62,8 @@ def missing_item_digests(uploads: DataFrame, product_master: DataFrame) -> DataF
     editions = both_editions(uploads)
     names = editions.select(*version, upper_trim("item_name").alias("name")).where("name != ''")
     missing = drop_listed(names, product_master.select(upper_trim("item_name").alias("name")), ["name"]).distinct()
-    digests = ordered_digests(missing.selectExpr(*version, "name AS text", "1 AS count"), version, "text", "sha256", "\n")
+    pieces = missing.selectExpr(*version, "name AS text", "1 AS count")
+    digests = ordered_digests(pieces, version, order="text", algorithm="sha256", separator="\n")
     every_sheet = editions.select(*SHEET).distinct().unionByName(digests, allowMissingColumns=True)
     sides = {"previous": ~F.col("is_new"), "current": F.col("is_new")}
     return (

@@ -74,4 +74,6 @@ def alert_decisions(addresses: DataFrame, state: DataFrame, today: date) -> Data
         "quiet",
     )
     lists = fingerprints(addresses, ["report_quarter"], ADDRESS).join(state, "report_quarter", "full")
-    return lists.select("report_quarter", or_else("row_count", 0).alias("addresses"), alert.alias("alert"), "fingerprint")
+    return lists.select(
+        "report_quarter", or_else("row_count", 0).alias("addresses"), alert.alias("alert"), "fingerprint"
+    )

@@ -99,7 +99,9 @@ def flat_report_rows(
     first_headers = keep_first(headers, ["order_ref"], "order_row_id")
     detailed = lookup(spread(sales, "row_id"), first_headers, ["order_ref"], null_matches=True)
     invoiced = lookup(detailed, invoices, {"order_key": upper_trim("order_ref")}).withColumn("customer_key", key)
-    placed = update_on_match(invoiced, keep_first(customers, ["customer_key"]).drop("row_id"), ["customer_key"], "matched")
+    placed = update_on_match(
+        invoiced, keep_first(customers, ["customer_key"]).drop("row_id"), ["customer_key"], "matched"
+    )
     return placed.selectExpr(
         "row_id", "ordered_at", *ERP_LABELS, *ERP_MEASURES, "invoice_status", "sent_at", "payment_terms", "address",
         "qty_delivered AS quantity", "customer_key", "invoice_on", "if(matched, 'Yes', 'No') AS customer_matched",

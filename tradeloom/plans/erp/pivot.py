@@ -18,9 +18,9 @@ from tradeloom.functions.delimited import pipe_fields
 from tradeloom.functions.names import name_part
 from tradeloom.functions.numbers import numeral
 from tradeloom.functions.periods import local_day, quarter_label
-from tradeloom.functions.text import contains_any, or_else, replace_each, trim
+from tradeloom.functions.text import contains_any, join_lines, or_else, replace_each, trim
 from tradeloom.operators.hierarchy import subtotals, unnest_outline
-from tradeloom.operators.shaping import stack
+from tradeloom.operators.shaping import keep_where, stack
 from tradeloom.parameters import DEFAULT_AS_OF, read_quarters
 from tradeloom.plans.erp.scope import read_erp_lines
 from tradeloom.sinks.formats import TEXT
@@ -55,7 +55,7 @@ def erp_pivot_export(
     wanted = quarter_slices(read_quarters(quarters, as_of))
     table = Table(folder, "erp_pivot_totals", sliced_by=by_quarter)
     totals = table.read(rows.schema, table.replace_slices(rows, also_empty=wanted))
-    outlines = Table(folder, "erp_pivot", TEXT, by_quarter, [F.asc_nulls_last("header_no"), *PIVOT_LEVELS])
+    outlines = Table(folder, "erp_pivot", TEXT, by_quarter, [F.asc_nulls_last("header_no"), "path"])
     outlines.stage(outline_lines(totals)).publish_slices(retire=wanted)
     return totals
 
@@ -88,22 +88,22 @@ def pivot_totals(erp_lines: DataFrame) -> DataFrame:
 def outline_lines(totals: DataFrame) -> DataFrame:
     """The ``line_text`` of every quarter's outline, teams side by side and 0 where one has nothing.
 
-    Sorted by the levels, nulls first, each parent stands before its children.
+    A line's ``path`` is its labels, each followed by a line feed. A parent's path starts its
+    children's, so in that order it stands right before them.
     """
     teams = _teams(totals)
     columns = [F.lit(True), *(F.col("team") == team for team in teams)]
     sums = F.array(*(F.sum(F.when(in_column, F.col(name))) for in_column in columns for name in ERP_MEASURES))
-    label = _as_cell(or_else(F.coalesce(*reversed(PIVOT_LEVELS)), TOTAL_LABEL))
+    sortable_day = parse_date("order_day", WORDY_DATE).cast("string")
+    path = F.concat_ws("\n", F.lit(TOTAL_LABEL), sortable_day, *map(join_lines, PIVOT_LEVELS), F.lit(""))
+    nodes = totals.groupBy("local_quarter", "depth", path.alias("path")).agg(sums.alias("sums"))
+
+    label = _as_cell(F.substring_index(F.substring_index("path", "\n", -2), "\n", 1))
     cells = F.array_join(F.transform("sums", _quantity_cell), "|", null_replacement="0")
-    nodes = totals.groupBy("local_quarter", "depth", *PIVOT_LEVELS).agg(sums.alias("sums"))
-    body = nodes.select(
-        "local_quarter",
-        parse_date("order_day", WORDY_DATE).alias("order_day"),
-        *ERP_LABELS,
-        F.concat(F.repeat(F.lit(" " * INDENT), "depth"), label, F.lit("|"), cells).alias("line_text"),
-    )
+    line = F.concat(F.repeat(F.lit(" " * INDENT), "depth"), label, F.lit("|"), cells)
     quarters = totals.where("depth = 0").select("local_quarter").distinct()
-    return stack(body, quarters.select("*", F.posexplode(_header_lines(teams)).alias("header_no", "line_text")))
+    headers = quarters.select("*", F.posexplode(_header_lines(teams)).alias("header_no", "line_text"))
+    return stack(nodes.select("local_quarter", "path", line.alias("line_text")), headers)
 
 
 def product_lines(export_lines: DataFrame, quarters: list[str] | None = None) -> DataFrame:
@@ -112,12 +112,14 @@ def product_lines(export_lines: DataFrame, quarters: list[str] | None = None) ->
     lines = feed_lines(export_lines, "pivot")
     if quarters is not None:
         lines = lines.where(file_quarter().isin(quarters))
-    indent = F.length("line_text") - F.length(F.ltrim("line_text"))
-    outline = (
+    indent = F.octet_length("line_text") - F.octet_length(F.ltrim("line_text"))
+    labelled = (
         after_header(lines, banners(lines, HEADER_LINES).drop("banner"))
-        .withColumns({"depth": F.floor(indent / INDENT), "label": trim(F.substring_index("line_text", "|", 1))})
-        .where(F.col("depth").between(1, len(levels)) & ~F.col("label").isin("", TOTAL_LABEL))
+        .withColumns({"depth": F.floor(indent / INDENT), "line_text": F.ltrim("line_text")})
+        .withColumn("label", F.substring_index("line_text", "|", 1))
+        .withColumn("label", trim("label"))
     )
+    outline = keep_where(labelled, F.col("depth").between(1, len(levels)) & ~F.col("label").isin("", TOTAL_LABEL))
     goods = unnest_outline(outline, FILE, "line_id", levels).where(
         (F.col("depth") == len(levels)) & F.col("label").contains(GOODS_MARK)
     )

@@ -45,7 +45,9 @@ def newest_files(files: DataFrame, now: datetime) -> DataFrame:
             F.min_by("file_name", F.struct(moment(now) - F.col("modified_at"), "file_name")).alias("newest_file"),
         )
         .withColumn("age_hours", hours_between("newest_at", moment(now)))
-        .withColumn("light", first_match([(age > RED_ABOVE_HOURS, "red"), (age > YELLOW_ABOVE_HOURS, "yellow")], "green"))
+        .withColumn(
+            "light", first_match([(age > RED_ABOVE_HOURS, "red"), (age > YELLOW_ABOVE_HOURS, "yellow")], "green")
+        )
     )
 
 
@@ -57,7 +59,9 @@ def gate_verdicts(upstream: DataFrame, now: datetime) -> DataFrame:
         F.when(or_else(written_at(table) < moment(now - timedelta(hours=hours)), True), table)
         for table, hours in MAX_INPUT_AGE_HOURS.items()
     )
-    verdict = first_match([(F.expr("stale_inputs != ''"), "wait"), (F.expr("built_at >= newest_input_at"), "done")], "run")
+    verdict = first_match(
+        [(F.expr("stale_inputs != ''"), "wait"), (F.expr("built_at >= newest_input_at"), "done")], "run"
+    )
     return (
         upstream.groupBy("folder")
         .agg(

@@ -112,7 +112,9 @@ def folder_budgets(chunks: DataFrame) -> DataFrame:
         or_else(F.sum(filled_lines), 0).alias("lines"),
     )
     bad = chunks.where("error IS NOT NULL").select("folder", "file_name")
-    names = examples(bad, ["folder"], "file_name", order="file_name", count=BAD_NAME_EXAMPLES, separator="|", name="names")
+    names = examples(
+        bad, ["folder"], "file_name", order="file_name", count=BAD_NAME_EXAMPLES, separator="|", name="names"
+    )
     aborted = F.col("bad_files") > MAX_BAD_FILES
     return lookup(totals, names, ["folder"]).select(
         "folder",
@@ -145,7 +147,9 @@ def window_verdicts(windows: DataFrame) -> DataFrame:
         "file_id", "starts_content", F.posexplode_outer(F.array_remove(chunk_lines(), "")).alias("offset", "line_text")
     )
     data = F.when(~F.expr("starts_content AND offset = 0"), F.col("line_text"))
-    days = lines.select("file_id", data.alias("data"), parse_date(F.substring_index(data, "|", 1), ISO_DATE).alias("day"))
+    days = lines.select(
+        "file_id", data.alias("data"), parse_date(F.substring_index(data, "|", 1), ISO_DATE).alias("day")
+    )
     contents = days.groupBy("file_id").agg(
         F.count("data").alias("row_count"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
     )

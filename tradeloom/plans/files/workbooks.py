@@ -37,7 +37,9 @@ def stray_file_check(spark: SparkSession, inputs: str) -> DataFrame:
 
 def readable_conversions(books: DataFrame) -> DataFrame:
     conversions = books.where(F.col("file_name").endswith(".csv"))
-    copies = flag_listed(conversions, books, {"folder": "folder", "file_name": conflict_original("file_name")}, "is_copy")
+    copies = flag_listed(
+        conversions, books, {"folder": "folder", "file_name": conflict_original("file_name")}, "is_copy"
+    )
     workbook = {"folder": "folder", "file_name": with_extension("file_name", ".xlsx")}
     verdict = first_match(
         [(is_lock_file("file_name"), "lock"), (F.col("is_copy"), "conflict_copy"), (~F.col("has_workbook"), "orphan")],

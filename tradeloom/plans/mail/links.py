@@ -85,9 +85,9 @@ def mail_links(mails: DataFrame, routes: Routes = ROUTE_MARKERS, also: Sequence[
     web_urls = F.filter(F.transform(link_candidates("body_html"), tidy_url), is_web_url)
     targets = F.transform(web_urls, lambda url: unwrap_redirect(url))
     kept = F.array_distinct(F.filter(targets, lambda url: ~is_noise_url(url)))
-    links = spread(mails, "mail_id").select("mail_id", *also, F.posexplode_outer(kept).alias("offset", "url")).distinct()
+    links = spread(mails, "mail_id").select("mail_id", *also, F.posexplode_outer(kept).alias("offset", "url"))
     route = F.when(F.isnotnull("url"), classify("url", routes, UNSORTED))
-    return links.select("mail_id", F.expr("offset + 1 AS link_no"), "url", route.alias("route"), *also)
+    return links.distinct().select("mail_id", F.expr("offset + 1 AS link_no"), "url", route.alias("route"), *also)
 
 
 def download_verdicts(links: DataFrame, stored_files: DataFrame, now: datetime) -> DataFrame:

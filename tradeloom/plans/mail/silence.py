@@ -15,7 +15,9 @@ from tradeloom.sources.inputs import read_input
 
 
 @job
-def silence_watchdog(spark: SparkSession, inputs: str, *, now: datetime = DEFAULT_NOW, max_idle_days: int = 3) -> DataFrame:
+def silence_watchdog(
+    spark: SparkSession, inputs: str, *, now: datetime = DEFAULT_NOW, max_idle_days: int = 3
+) -> DataFrame:
     """Find the stretches in which a sender delivered no mail for more than three days, ongoing ones too."""
     return silences(read_input(spark, inputs, "report_mails"), now, max_idle_days)
 

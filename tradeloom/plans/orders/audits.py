@@ -27,11 +27,12 @@ def lookup_fanout_audit(spark: SparkSession, inputs: str) -> DataFrame:
     """Show which repeated master keys would multiply fact rows in a lookup, and by how many."""
     reports = read_input(spark, inputs, "order_reports")
     postcodes = sheet(read_input(spark, inputs, "master_sheets"), "postcode")
+    erp_lines, erp_orders = read_input(spark, inputs, "erp_lines"), read_input(spark, inputs, "erp_orders")
     item, order = F.upper("item_name"), F.col("order_ref")
     return fan_out(
         lookup_keys("product", reports, item, read_input(spark, inputs, "product_master"), item),
         lookup_keys("postcode", reports, trim("shipping_postcode"), postcodes, trim("postcode")),
-        lookup_keys("order", read_input(spark, inputs, "erp_lines"), order, read_input(spark, inputs, "erp_orders"), order),
+        lookup_keys("order", erp_lines, order, erp_orders, order),
     )
 
 

@@ -35,7 +35,9 @@ def marketplace_month_orders(
     orders are derived from the reports.
     """
     orders = orders_of_months(spark, inputs, output, read_months(months, as_of))
-    return shipped_orders(orders, read_input(spark, inputs, "product_master"), read_input(spark, inputs, "master_sheets"))
+    return shipped_orders(
+        orders, read_input(spark, inputs, "product_master"), read_input(spark, inputs, "master_sheets")
+    )
 
 
 def orders_of_months(spark: SparkSession, inputs: str, output: str | None, months: list[date] | None) -> DataFrame:
@@ -62,7 +64,9 @@ def shipped_orders(orders: DataFrame, product_master: DataFrame, master_sheets:
         "unit_price",
         "shipping_postcode",
     )
-    postcodes = sheet(master_sheets, "postcode").select("row_id", trim("postcode").alias("postcode"), "province", "city")
+    postcodes = sheet(master_sheets, "postcode").select(
+        "row_id", trim("postcode").alias("postcode"), "province", "city"
+    )
     places = keep_first(postcodes.where("postcode != ''"), ["postcode"]).drop("row_id")
     channels = sheet(master_sheets, "channel").select(trim("sales_type").alias("sales_type"), *CHANNEL_COLUMNS)
     products = product_master.select(

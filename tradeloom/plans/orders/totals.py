@@ -14,7 +14,7 @@ from tradeloom.functions.numbers import truncated
 from tradeloom.functions.periods import month_start, ten_day_end
 from tradeloom.functions.text import or_else
 from tradeloom.operators.joins import lookup
-from tradeloom.operators.shaping import argument_table, stack
+from tradeloom.operators.shaping import argument_table, keep_where, stack
 from tradeloom.parameters import DATA_LAG_DAYS, DEFAULT_AS_OF, shift_month, shift_quarter
 from tradeloom.plans.masters import UNKNOWN
 from tradeloom.plans.orders.cells import is_shipped, marketplace_name, order_day, report_time
@@ -106,7 +106,7 @@ def sales_by_place(orders: DataFrame, geography: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("standard_province", "standard_city")).alias("place"))
         .select("order_number", "place.*")
     )
-    shipped = orders.where(is_shipped() & F.isnotnull("sent_on"))
+    shipped = keep_where(orders.where(is_shipped()), F.isnotnull("sent_on"))
     labels = ("standard_province", "standard_city", "brand")
     return (
         lookup(shipped, places, ["order_number"])

@@ -78,7 +78,9 @@ def held_days(lines: DataFrame) -> DataFrame:
     days = (
         lines.groupBy(*_FILE, line_date().alias("sale_date"))
         .agg(F.min("line_id").alias("first_id"), F.max("line_id").alias("last_id"))
-        .withColumns({"header_id": F.min("first_id").over(Window.partitionBy(*_FILE)), "month": month, "end": window_end()})
+        .withColumns(
+            {"header_id": F.min("first_id").over(Window.partitionBy(*_FILE)), "month": month, "end": window_end()}
+        )
     )
     described = days.selectExpr(
         *_FILE,
@@ -141,8 +143,9 @@ def best_sources(days: DataFrame) -> DataFrame:
 
 
 def chosen_lines(lines: DataFrame, sources: DataFrame) -> DataFrame:
-    dated = match(lines.withColumn("sale_date", line_date()), sources, [*_FILE, "sale_date"])
-    return dated.where("line_id > header_id").select("line_id", "account", "sale_date", "file_name", "closed", "line_text")
+    dated = keep_where(lines.withColumn("sale_date", line_date()), F.isnotnull("sale_date"))
+    chosen = match(dated, sources, [*_FILE, "sale_date"]).where("line_id > header_id")
+    return chosen.select("line_id", "account", "sale_date", "file_name", "closed", "line_text")
 
 
 def coverage_warnings(days: DataFrame, sources: DataFrame) -> DataFrame:
@@ -151,10 +154,14 @@ def coverage_warnings(days: DataFrame, sources: DataFrame) -> DataFrame:
         F.col("file_name").alias("subject"),
         F.format_string("left out: %d day(s) missing, %d foreign", "missing_days", "foreign_days").alias("warning"),
     )
-    missing = F.array_except(F.sequence(month_start(F.min("sale_date")), F.max("sale_date")), F.collect_set("sale_date"))
+    missing = F.array_except(
+        F.sequence(month_start(F.min("sale_date")), F.max("sale_date")), F.collect_set("sale_date")
+    )
     open_months = sources.where("NOT closed").groupBy("account", month_label("sale_date").alias("subject"))
     gaps = open_months.agg(_listed(missing).alias("days")).where("days != ''")
-    return stack(incomplete, gaps.select("account", "subject", F.concat(F.lit("published without "), "days").alias("warning")))
+    return stack(
+        incomplete, gaps.select("account", "subject", F.concat(F.lit("published without "), "days").alias("warning"))
+    )
 
 
 def _publish_changed_months(folder: OutputFolder, merged: DataFrame) -> None:

@@ -51,7 +51,9 @@ def market_share_extract(spark: SparkSession, inputs: str, output: str | None =
 
 
 @job
-def market_share_merge(spark: SparkSession, inputs: str, output: str | None = None, *, strict: bool = False) -> DataFrame:
+def market_share_merge(
+    spark: SparkSession, inputs: str, output: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Rebuild the freshly delivered months as fractions and merge them into the table ``market_share``.
 
     The history is that table, or on the first run the history files. Only the fresh account-months

@@ -52,7 +52,7 @@ def sell_out_file_read(spark: SparkSession, inputs: str, output: str | None = No
     """
     lines = sell_out_lines(read_input(spark, inputs, "export_lines"))
     layouts = measured(file_layouts(lines))
-    rejected = layouts.where("reason IS NOT NULL").select(*FILE, "reason")
+    rejected = keep_where(layouts, F.isnotnull("reason")).select(*FILE, "reason")
     write_listing(OutputFolder(spark, output), "rejected_sell_out_files", rejected)
     return text_rows(lines, layouts)
 
@@ -122,9 +122,10 @@ def file_layouts(lines: DataFrame) -> DataFrame:
         .when(has_header, F.array(*(named.get(name, F.lit(0)) for name in PIPE_FIELDS)))
         .otherwise(F.lit([unnamed.get(name, 0) for name in PIPE_FIELDS]))
     )
+    lacks_a_name = F.least(*named.values()) == 0
     reason = first_match(
         [
-            (has_header & (F.least(*named.values()) == 0), f"the header lacks one of {', '.join(COMMA_FIELDS.values())}"),
+            (has_header & lacks_a_name, f"the header lacks one of {', '.join(COMMA_FIELDS.values())}"),
             (F.size("cells") < F.array_max("positions"), "the first line has too few fields"),
         ]
     )
@@ -139,8 +140,11 @@ def text_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     is_pipe = F.col("feed") == PIPE_FEED
     data = lines.where(~(is_pipe & (F.substring_index("line_text", "|", 1) == "MONTH")))
     cells = F.when(is_pipe, pipe_fields("line_text")).otherwise(csv_cells("line_text"))
-    fields = (empty_to_null(cell_at("cells", F.get("positions", index))).alias(name) for index, name in enumerate(PIPE_FIELDS))
-    return after_header(data, layouts.where("reason IS NULL")).withColumn("cells", cells).select("line_id", *FILE, *fields)
+    fields = (
+        empty_to_null(cell_at("cells", F.get("positions", index))).alias(name) for index, name in enumerate(PIPE_FIELDS)
+    )
+    accepted = after_header(data, keep_where(layouts, F.isnull("reason")))
+    return accepted.withColumn("cells", cells).select("line_id", *FILE, *fields)
 
 
 def typed_rows(texts: DataFrame) -> DataFrame:
@@ -166,7 +170,9 @@ def outcome() -> Column:
 def control_totals(typed: DataFrame) -> DataFrame:
     sums = (F.sum(F.col(name).cast(EXACT_AMOUNT)).cast("double").alias(name) for name in ("value_idr", "value_qty"))
     days = (F.min("sale_date").alias("first_day"), F.max("sale_date").alias("last_day"))
-    grouped = typed.withColumn("outcome", outcome()).groupingSets([["account", "outcome"], ["outcome"]], "account", "outcome")
+    grouped = typed.withColumn("outcome", outcome()).groupingSets(
+        [["account", "outcome"], ["outcome"]], "account", "outcome"
+    )
     return grouped.agg(F.count("*").alias("row_count"), *days, *sums)
 
 
@@ -185,4 +191,6 @@ def require_files(lines: DataFrame, expected: DataFrame) -> None:
 
 def lost_months(sales: DataFrame, published: DataFrame) -> list[str]:
     month = month_label("sale_date")
-    return coverage_problems(sales.withColumn("month", month), published.withColumn("month", month), ["account", "month"])
+    return coverage_problems(
+        sales.withColumn("month", month), published.withColumn("month", month), ["account", "month"]
+    )

@@ -26,7 +26,17 @@ from tradeloom.plans.sell_in.primary import (
     primary_table,
 )
 from tradeloom.sinks.guards import column_problems, passes
-from tradeloom.sinks.outputs import BACKUPS, NO_LABEL, SUPERSEDED, Draft, OutputFolder, Table, month_slices, new_stamp, run_name
+from tradeloom.sinks.outputs import (
+    BACKUPS,
+    NO_LABEL,
+    SUPERSEDED,
+    Draft,
+    OutputFolder,
+    Table,
+    month_slices,
+    new_stamp,
+    run_name,
+)
 from tradeloom.sources.schemas import DATE, LONG, schema_of
 
 # The chain runs several times a day; production is backed up at most this often.
@@ -121,12 +131,8 @@ def promote(draft: Draft, now: datetime, months: list[date] | None = None) -> No
 def control_totals(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows and quantity per table and month sent. In every month, combined is orders plus primary."""
     counted = schema_of("sent_on", "quantity", sent_on=DATE, quantity=LONG)
-    rows = stack(
-        *(
-            conform(table.withColumnRenamed("ordered_quantity", "quantity"), counted).withColumn("table_name", F.lit(name))
-            for name, table in tables.items()
-        )
-    )
+    renamed = {name: table.withColumnRenamed("ordered_quantity", "quantity") for name, table in tables.items()}
+    rows = stack(*(conform(table, counted).withColumn("table_name", F.lit(name)) for name, table in renamed.items()))
     return rows.groupBy("table_name", or_else(month_label("sent_on"), NO_LABEL).alias("sales_month")).agg(
         F.count("*").alias("row_count"), or_else(F.sum("quantity"), 0).alias("quantity")
     )

@@ -77,7 +77,9 @@ def offline_sales_of(spark: SparkSession, inputs: str, months: list[date] | None
     return materialize(sold_in(sell_in_base(spark, inputs), months), "offline-sales")
 
 
-def monthly_rows(offline: DataFrame, marketplace: DataFrame, split_days: Sequence[int] = DEFAULT_SPLIT_DAYS) -> DataFrame:
+def monthly_rows(
+    offline: DataFrame, marketplace: DataFrame, split_days: Sequence[int] = DEFAULT_SPLIT_DAYS
+) -> DataFrame:
     """All sent offline sales and the online marketplace orders, each in exactly one month and slice.
 
     A sale without a channel group counts as offline.

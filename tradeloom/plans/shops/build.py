@@ -34,7 +34,9 @@ VIDEO_SHOP_CELLS = (
 
 
 @job
-def shop_orders_build(spark: SparkSession, inputs: str, output: str | None = None, *, strict: bool = False) -> DataFrame:
+def shop_orders_build(
+    spark: SparkSession, inputs: str, output: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Clean the marketplace shops' wide order exports into the typed table ``shop_orders``.
 
     Lock files and sync-conflict copies would double-count and are listed in ``skipped_shop_files``.

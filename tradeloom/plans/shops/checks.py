@@ -75,7 +75,9 @@ def export_verdicts(exports: DataFrame) -> DataFrame:
 def export_requests(exports: DataFrame, first: date, last: date) -> DataFrame:
     """A shop's seen days are a set no larger than the expected range, however many rows it has."""
     days = exports.select("shop", F.when(~is_lock_file("file_name"), typed_cell("created_at")).alias("day"))
-    seen = days.groupBy("shop").agg(F.collect_set(F.when(F.col("day").between(first, last), F.col("day"))).alias("days"))
+    seen = days.groupBy("shop").agg(
+        F.collect_set(F.when(F.col("day").between(first, last), F.col("day"))).alias("days")
+    )
     gaps = seen.select("shop", F.inline(day_gaps("days", F.lit(first), F.lit(last))).alias("gap_start", "gap_end"))
     pieces = split_range(F.col("gap_start"), F.col("gap_end"), MAX_REQUEST_DAYS)
     return gaps.select("*", F.inline(pieces).alias("request_start", "request_end")).selectExpr(

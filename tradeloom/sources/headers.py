@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.delimited import position_of
 from tradeloom.functions.text import trim
-from tradeloom.operators.joins import match
+from tradeloom.operators.joins import keep_listed, match
 
 # For a column, the words by which to recognise its header when no header has its very name.
 HeaderKeywords = Mapping[str, Sequence[str]]
@@ -30,8 +30,15 @@ def cells_by_header(
     names = F.transform("header", lambda cell: F.regexp_replace(F.lower(trim(cell)), "[^a-z0-9]+", "_"))
     positions = F.array(*(_position(name, (keywords or {}).get(name)) for name in columns))
     layouts = headers.withColumn("names", names).select("file_path", positions.alias("positions"))
+    distinct_layouts = layouts.select("positions").distinct().take(2)
+    if len(distinct_layouts) == 1:
+        # Usually all files agree. Constant positions let Spark take the cells straight from the scan.
+        constant = F.lit(distinct_layouts[0].positions)
+        placed = keep_listed(records, layouts, ["file_path"]).withColumn("positions", constant)
+    else:
+        placed = match(records, layouts, ["file_path"])
     cells = {name: F.expr(f"get(cells, positions[{index}] - 1)") for index, name in enumerate(columns)}
-    return match(records, layouts, ["file_path"]).withColumns(cells).drop("cells", "positions")
+    return placed.withColumns(cells).drop("cells", "positions")
 
 
 def _position(column: str, words: Sequence[str] | None) -> Column:

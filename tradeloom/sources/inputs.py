@@ -14,14 +14,6 @@ from tradeloom.paths import ClusterPath
 from tradeloom.sources import raw_files
 from tradeloom.sources.schemas import INPUT_SCHEMAS, schema_of
 
-# These inputs hold several kinds of rows. Landed with a folder per kind, a job scans only its own.
-KIND_COLUMNS = {
-    "export_lines": "feed",
-    "ledger_rows": "sheet",
-    "distributor_rows": "edition",
-    "stored_files": "dataset",
-}
-
 
 def read_input(
     spark: SparkSession, inputs: str, name: str, *, optional: bool = False, needs: tuple[str, ...] = ()
@@ -38,24 +30,12 @@ def read_input(
             require_columns(spark.read.parquet(str(landed)).columns, needs, name)
         return spark.read.schema(schema).parquet(str(landed)).selectExpr(*schema.names)
     if (folder / name).exists():
-        return raw_files.land(folder / name)
+        return raw_files.land(folder / name).drop("file_path")
     if optional:
         return empty_table(spark, schema)
     raise InputError(f"{inputs} has neither {name}.parquet nor a folder {name}")
 
 
-def land_inputs(spark: SparkSession, inputs: str, output: str) -> list[str]:
-    """Land every raw input as a Parquet table in a new folder, so that many jobs parse it only once."""
-    folder = ClusterPath(spark, inputs)
-    names = [name for name in raw_files.PATH_LEVELS if (folder / name).exists()]
-    if not names:
-        raise InputError(f"{inputs} has no folder of raw files")
-    for name in names:
-        rows = raw_files.land(folder / name)
-        rows.write.parquet(f"{output}/{name}.parquet", partitionBy=KIND_COLUMNS.get(name), compression="zstd")
-    return names
-
-
 def unreadable_files(spark: SparkSession, inputs: str, name: str) -> DataFrame:
     """The raw files that ``read_input`` leaves out, each with the ``reason``. A landed table has none."""
     folder = ClusterPath(spark, inputs)
@@ -73,4 +53,5 @@ def stream_input(spark: SparkSession, inputs: str, name: str, files_per_batch: i
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a pattern, so a table that is a single file is named by a pattern.
-    return reader.parquet(str(landed) if landed.is_folder() else f"{inputs}/{{{landed.name}}}")
+    rows = reader.parquet(str(landed) if landed.is_folder() else f"{inputs}/{{{landed.name}}}")
+    return rows.selectExpr(*INPUT_SCHEMAS[name].names)

@@ -1,0 +1,68 @@
+"""Storing raw inputs as Parquet tables: all at once for the batch jobs, or as they arrive for the streams."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from tradeloom.errors import InputError
+from tradeloom.paths import ClusterPath
+from tradeloom.sinks.outputs import OutputFolder, Table, journal
+from tradeloom.sources.raw_files import PATH_LEVELS, land, unlanded_paths
+from tradeloom.sources.schemas import INPUT_SCHEMAS, LONG, schema_of
+
+# These inputs hold several kinds of rows. Landed with a folder per kind, a job scans only its own.
+KIND_COLUMNS = {
+    "export_lines": ["feed"],
+    "ledger_rows": ["sheet"],
+    "distributor_rows": ["edition"],
+    "stored_files": ["dataset"],
+}
+
+# The inputs that grow by whole files.
+ARRIVING_INPUTS = ("order_reports", "shop_orders", "erp_lines", "export_lines", "report_mails")
+
+
+def land_inputs(spark: SparkSession, inputs: str, output: str) -> list[str]:
+    """Land every raw input as a Parquet table in a new folder, so that many jobs parse it only once."""
+    folder = ClusterPath(spark, inputs)
+    names = _raw_inputs(folder, PATH_LEVELS)
+    for name in names:
+        rows = land(folder / name).drop("file_path")
+        rows.write.parquet(f"{output}/{name}.parquet", partitionBy=KIND_COLUMNS.get(name), compression="zstd")
+    return names
+
+
+def land_arrivals(spark: SparkSession, inputs: str, output: str) -> list[str]:
+    """Add the raw files that are new since the last call to the tables that the streams follow.
+
+    A file is known by its path and lands once, whole, with ids above all earlier ones; so it must be
+    complete when it gets its name. Inputs that do not grow by files, such as the masters, are left out.
+    """
+    raw, landed = ClusterPath(spark, inputs), OutputFolder(spark, output)
+    names = _raw_inputs(raw, ARRIVING_INPUTS)
+    for name in names:
+        kinds = {column: column for column in KIND_COLUMNS.get(name, [])}
+        _append_new_files(raw / name, journal(landed, f"{name}.parquet", **kinds))
+    return names
+
+
+def _append_new_files(folder: ClusterPath, table: Table) -> None:
+    if table.exists() and not table.slices():
+        raise InputError(f"{table.path} was landed whole; arrivals need a folder of their own")
+    id_column = INPUT_SCHEMAS[folder.name].names[0]
+    landed = table.read(schema_of(id_column, "file_path", **{id_column: LONG}))
+    (last_id,) = landed.agg(F.max(id_column)).first()
+    if last_id is None:
+        table.replace_slices(land(folder))
+    elif paths := unlanded_paths(folder, landed):
+        table.replace_slices(land(folder, paths).withColumn(id_column, F.col(id_column) + last_id))
+
+
+def _raw_inputs(folder: ClusterPath, wanted: Iterable[str]) -> list[str]:
+    names = [name for name in wanted if (folder / name).exists()]
+    if not names:
+        raise InputError(f"{folder} has no folder of raw files")
+    return names

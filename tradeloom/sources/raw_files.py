@@ -19,20 +19,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradeloom.execution import materialize
 from tradeloom.functions.dates import utc_wall_clock
 from tradeloom.functions.links import percent_decode
-from tradeloom.functions.names import with_extension
-from tradeloom.operators.joins import match
+from tradeloom.functions.names import is_workbook, with_extension
+from tradeloom.operators.joins import drop_listed, match
 from tradeloom.operators.ordering import number_rows
 from tradeloom.operators.shaping import conform, stack
 from tradeloom.paths import ClusterPath
 from tradeloom.sources.mails import decode_mails
 from tradeloom.sources.payloads import read_files
-from tradeloom.sources.schemas import INPUT_SCHEMAS, ORDER_REPORT_CELLS
+from tradeloom.sources.schemas import INPUT_SCHEMAS, ORDER_REPORT_CELLS, schema_of
 from tradeloom.sources.text_files import csv_headers, read_csv_by_header, read_csv_by_position, read_lines
 from tradeloom.sources.workbooks import read_sheets_by_header, stored_rows, unconverted_workbooks
 
@@ -68,22 +69,35 @@ _FILE_TIME_COLUMNS = ("landed_at", "exported_ts", "modified_at")
 _ROWS_PER_SPLIT_BITS = 32
 
 
-def land(folder: ClusterPath) -> DataFrame:
-    """The raw files of the input that the folder is named after, under that input's schema."""
-    spark, name, paths = folder.spark, folder.name, [str(folder)]
+def land(folder: ClusterPath, only: Sequence[str] = ()) -> DataFrame:
+    """The raw files of the input that the folder is named after, or ``only`` these paths among them.
+
+    The rows have that input's schema, followed by their ``file_path``.
+    """
+    spark, name, paths = folder.spark, folder.name, list(only) or [str(folder)]
     schema, origin = INPUT_SCHEMAS[name], _origin(PATH_LEVELS[name])
     id_column, *columns = schema.names
     if name == "stored_files":
-        rows = _numbered_files(folder)
+        rows = _numbered_files(spark, paths)
     elif name == "report_mails":
-        rows = decode_mails(_numbered_files(folder))
+        rows = decode_mails(_numbered_files(spark, paths))
     elif name == "export_lines":
         rows = _with_row_ids(read_lines(spark, paths))
     elif name == "order_reports":
         rows = _with_row_ids(read_csv_by_position(spark, paths, ORDER_REPORT_CELLS))
     else:
-        rows = _with_row_ids(_tables_by_header(folder, [column for column in columns if column not in origin]))
-    return conform(rows.withColumnRenamed("row_id", id_column).withColumns(origin), schema)
+        rows = _with_row_ids(_tables_by_header(spark, name, paths, [cell for cell in columns if cell not in origin]))
+    with_file_path = StructType([*schema, *schema_of("file_path")])
+    return conform(rows.withColumnRenamed("row_id", id_column).withColumns(origin), with_file_path)
+
+
+def unlanded_paths(folder: ClusterPath, landed: DataFrame) -> list[str]:
+    """The files from which no row of ``landed`` came, as Spark's readers take them."""
+    landed_as = F.when(is_workbook("file_path"), with_extension("file_path", ".csv")).otherwise(F.col("file_path"))
+    files = read_files(folder.spark, [str(folder)])
+    new = drop_listed(files, landed.select("file_path").distinct(), {"file_path": landed_as})
+    literal_path = F.regexp_replace(percent_decode("file_path"), r"[\\*?{}\[\]]", r"\\$0")
+    return [path for (path,) in new.select(literal_path).collect()]
 
 
 def unreadable(folder: ClusterPath) -> DataFrame:
@@ -99,18 +113,18 @@ def unreadable(folder: ClusterPath) -> DataFrame:
     return materialize(listed, "unreadable")
 
 
-def _tables_by_header(folder: ClusterPath, columns: Sequence[str]) -> DataFrame:
-    keywords = _HEADER_KEYWORDS.get(folder.name)
-    records = read_csv_by_header(folder.spark, [str(folder)], columns, keywords)
-    books = unconverted_workbooks(read_files(folder.spark, [str(folder)]))
+def _tables_by_header(spark: SparkSession, name: str, paths: list[str], columns: Sequence[str]) -> DataFrame:
+    keywords = _HEADER_KEYWORDS.get(name)
+    records = read_csv_by_header(spark, paths, columns, keywords)
+    books = unconverted_workbooks(read_files(spark, paths))
     if books.isEmpty():
         return records
-    all_sheets = any(level in _SHEET_LEVELS for level in PATH_LEVELS[folder.name])
+    all_sheets = any(level in _SHEET_LEVELS for level in PATH_LEVELS[name])
     return stack(records, read_sheets_by_header(books, columns, keywords, all_sheets))
 
 
-def _numbered_files(folder: ClusterPath) -> DataFrame:
-    files = read_files(folder.spark, [str(folder)])
+def _numbered_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    files = read_files(spark, paths)
     return match(files, number_rows(files.select("file_path"), [], ["file_path"], "row_id"), ["file_path"])
 
 

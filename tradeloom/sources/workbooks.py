@@ -13,6 +13,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from string import ascii_uppercase
 from urllib.parse import quote
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -36,6 +37,7 @@ log = logging.getLogger(__name__)
 # The file format's cell types, and its built-in number formats that show a date or a time.
 _CELL_KINDS = {"s": "text", "str": "text", "inlineStr": "text", "n": "number", "d": "iso_time", "b": "boolean"}
 _DATE_FORMAT_IDS = {str(number) for number in (*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59))}
+_ESCAPED_CHARACTER = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
 _DAMAGE = (
     zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError,
@@ -123,22 +125,30 @@ def _date_styles(book: zipfile.ZipFile) -> set[str]:
 
 def _row_cells(row: Element, texts: list[str], date_styles: set[str]) -> list[dict | None]:
     """The cells up to the last filled one. The file leaves empty cells out and names the others' columns."""
-    cells, column = {}, 0
-    for cell in row.iterfind("{*}c"):
-        letters = cell.get("r", "").rstrip("0123456789")[:3]
-        column = sum((ord(letter) - 64) * 26**power for power, letter in enumerate(reversed(letters))) or column + 1
-        stored_as, inline = cell.get("t", "n"), cell.find("{*}is")
-        value = cell.findtext("{*}v") if inline is None else _rich_text(inline)
+    cells, column, namespace = {}, 0, row.tag.removesuffix("row")
+    for cell in row.findall(f"{namespace}c"):
+        column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
+        stored_as, inline = cell.get("t", "n"), cell.find(f"{namespace}is")
+        value = cell.findtext(f"{namespace}v") if inline is None else _rich_text(inline)
         if value:
             kind = "day_number" if stored_as == "n" and cell.get("s") in date_styles else _CELL_KINDS.get(stored_as)
             cells[column] = {"kind": kind, "value": texts[int(value)] if stored_as == "s" else value}
     return [cells.get(number) for number in range(1, max(cells, default=0) + 1)]
 
 
+def _column_number(letters: str) -> int:
+    """``A`` is 1 and ``AA`` is 27. No sheet has more than three letters."""
+    number = 0
+    for letter in letters[:3]:
+        number = 26 * number + ascii_uppercase.index(letter) + 1
+    return number
+
+
 def _rich_text(item: Element) -> str:
     """The text of all its runs. Control characters are stored like ``_x000D_``."""
-    text = "".join(run.text or "" for run in (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")))
-    return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text)
+    namespace = item.tag[: item.tag.find("}") + 1]
+    text = "".join([run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r"))])
+    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
 def _elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:

@@ -57,21 +57,29 @@ def read_appended(folder: OutputFolder, name: str, schema: StructType) -> DataFr
     return folder.spark.read.schema(schema).parquet(str(path)) if path.exists() else empty_table(folder.spark, schema)
 
 
-def merging(rows: DataFrame, table: Table, merge: Merge) -> DataStreamWriter:
-    """Merge each batch, or each batch's changed totals, into the slices of a table that it touches."""
-    return (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", _progress(table.folder, table.name))
-        .foreachBatch(lambda batch, _: merge_batch(table, batch, merge))
-    )
+def merging(
+    rows: DataFrame, table: Table, merge: Merge, then: Callable[[list[str]], object] | None = None
+) -> DataStreamWriter:
+    """Merge each batch, or each batch's changed totals, into the slices of a table that it touches.
+
+    ``then`` is given the names of those slices, to refresh what is derived from them.
+    """
+
+    def write_batch(batch: DataFrame, _batch_id: int) -> None:
+        touched = merge_batch(table, batch, merge)
+        if then and touched:
+            then(touched)
+
+    progress = _progress(table.folder, table.name)
+    return rows.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(write_batch)
 
 
-def merge_batch(table: Table, batch: DataFrame, merge: Merge) -> None:
+def merge_batch(table: Table, batch: DataFrame, merge: Merge) -> list[str]:
     """After a stop Spark hands over the last batch again, so merging twice must equal merging once."""
     with scratch_scope():
         batch = materialize(batch, "batch", read_with=table.folder.spark)
         stored = table.read(batch.schema, table.slices_of(batch) if table.exists() else [])
-        table.replace_slices(merge(stored, batch))
+        return table.replace_slices(merge(stored, batch))
 
 
 def replace_keys(keys: Sequence[str]) -> Merge:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
+from tradeloom.errors import InputError
 from tradeloom.functions.numbers import truncated
 from tradeloom.functions.periods import local_day, month_label, ten_day_end, ten_day_number, ten_day_start
 from tradeloom.functions.text import first_match, or_else
@@ -20,6 +22,7 @@ from tradeloom.sources.inputs import stream_input
 from tradeloom.streaming.runner import appending, merging, replace_keys, run_streams
 
 ROLLING_WINDOW_DAYS = (3, 7, 14)
+SHORTEST_MONTH_DAYS = 28
 
 
 @job
@@ -51,14 +54,28 @@ def stream_rolling_windows(
 ) -> DataFrame:
     """Keep overlapping 3, 7 and 14-day totals per item, one window ending on every day.
 
-    The stream keeps ``daily_item_totals`` and the windows are summed from that table. Sliding
-    windows in the stream itself would repeat every order line, and every state row, 24 times.
+    The stream's state is ``daily_item_totals``, and after each batch the months of
+    ``rolling_item_totals`` that its days reach are summed from that table. Sliding windows in the
+    stream itself would repeat every order line, and every state row, 24 times.
     """
+    if min(window_days, default=0) < 1:
+        raise InputError("every window must cover at least one day")
+    folder = OutputFolder(spark, output)
     totals = daily_item_totals(stream_input(spark, inputs, "order_reports", files_per_batch))
-    table = _monthly_table(OutputFolder(spark, output), "daily_item_totals")
-    writer = merging(totals, table, replace_keys(["order_day", "item_upc"]))
+    daily = _monthly_table(folder, "daily_item_totals")
+    windows = _monthly_table(folder, "rolling_item_totals", "window_end")
+    reach = math.ceil((max(window_days) - 1) / SHORTEST_MONTH_DAYS)
+
+    def refresh_windows(touched: list[str]) -> None:
+        end_months = {_month_number(name) + ahead for name in touched for ahead in range(reach + 1)}
+        covered = {_month_slice(number - back) for number in end_months for back in range(reach + 1)}
+        is_affected = (12 * F.year("window_end") + F.month("window_end") - 1).isin(end_months)
+        sums = rolling_windows(daily.read(totals.schema, sorted(covered)), window_days)
+        windows.replace_slices(keep_where(sums, is_affected))
+
+    writer = merging(totals, daily, replace_keys(["order_day", "item_upc"]), then=refresh_windows)
     run_streams(spark, writer, every_seconds=every_seconds, small_state=True)
-    return rolling_windows(table.read(totals.schema), window_days)
+    return windows.read(rolling_windows(totals, window_days).schema)
 
 
 @job
@@ -148,7 +165,10 @@ def arrival_totals(rows: DataFrame) -> DataFrame:
     figures = [
         F.expr(figure)
         for kind in ("on_time", "late")
-        for figure in (f"count_if(arrival = '{kind}') AS {kind}_rows", f"sum(if(arrival = '{kind}', units, 0)) AS {kind}_quantity")
+        for figure in (
+            f"count_if(arrival = '{kind}') AS {kind}_rows",
+            f"sum(if(arrival = '{kind}', units, 0)) AS {kind}_quantity",
+        )
     ]
     dated = keep_where(rows, F.isnotnull("order_day")).withColumn("units", truncated("ordered_quantity"))
     period = (ten_day_start("order_day").alias("period_start"), ten_day_end("order_day").alias("period_end"))
@@ -164,8 +184,17 @@ def _rows_and_quantity() -> list[Column]:
     return [F.count("*").alias("row_count"), F.sum("units").alias("quantity")]
 
 
-def _monthly_table(folder: OutputFolder, name: str) -> Table:
-    return Table(folder, name, sliced_by={"month": month_label("order_day")}, replaced_to=SUPERSEDED)
+def _monthly_table(folder: OutputFolder, name: str, day: str = "order_day") -> Table:
+    return Table(folder, name, sliced_by={"month": month_label(day)}, replaced_to=SUPERSEDED)
+
+
+def _month_number(slice_name: str) -> int:
+    year, month = slice_name.removeprefix("month=").split("-")
+    return 12 * int(year) + int(month) - 1
+
+
+def _month_slice(number: int) -> str:
+    return f"month={number // 12:04d}-{number % 12 + 1:02d}"
 
 
 def _period_table(folder: OutputFolder, name: str) -> Table:

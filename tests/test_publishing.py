@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tests.support import folders_in, part_files, published_column, published_csv, values
 from tradeloom.errors import CheckFailed
 from tradeloom.execution import materialize, scratch_scope, shared_folder
+from tradeloom.formats import CSV
 from tradeloom.functions.names import folder_label
 from tradeloom.paths import ClusterPath
-from tradeloom.sinks.formats import CSV
 from tradeloom.sinks.guards import column_problems, passes, share_problems
 from tradeloom.sinks.named_files import save_files
 from tradeloom.sinks.outputs import OutputFolder, Table
@@ -117,7 +117,8 @@ def test_csv_reads_back_exactly(spark, output):
 
 def test_a_large_sorted_slice_is_written_in_ordered_parts(spark, output, many_partitions):
     rows = spark.range(5000).selectExpr("if(id % 50 = 0, 'cold', 'hot') AS m", "hash(id) AS n")
-    Table(OutputFolder(spark, str(output)), "sorted", CSV, {"month": "m"}, ["n"]).replace_slices(rows)
+    table = Table(OutputFolder(spark, str(output)), "sorted", CSV, sliced_by={"month": "m"}, sorted_by=["n"])
+    table.replace_slices(rows)
     written = [int(row["n"]) for row in published_csv(output / "sorted/month=hot")]
     assert len(part_files(output / "sorted/month=hot")) > 3
     assert written == sorted(written) and len(written) == 4900

@@ -9,10 +9,10 @@ from pyspark.sql.types import DateType
 
 from tests.support import part_files, physical_plan, stored_rows, values, write, write_part
 from tradeloom.errors import InputError
+from tradeloom.plans.landing import land_arrivals, land_inputs
 from tradeloom.plans.orders.ingest import order_report_ingest, orders_from_inputs
 from tradeloom.sources.drifted import read_drifted
 from tradeloom.sources.inputs import read_input, unreadable_files
-from tradeloom.sources.landing import land_arrivals, land_inputs
 from tradeloom.sources.lines import feed_lines
 from tradeloom.sources.schemas import INPUT_SCHEMAS, ORDER_REPORT_CELLS
 from tradeloom.streaming.upserts import stream_newest_window_upsert

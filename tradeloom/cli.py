@@ -13,8 +13,8 @@ from pyspark.sql import SparkSession
 
 from tradeloom.catalog import all_jobs
 from tradeloom.errors import CheckFailed, InputError
+from tradeloom.plans.landing import land_arrivals, land_inputs
 from tradeloom.session import build_session
-from tradeloom.sources.landing import land_arrivals, land_inputs
 
 log = logging.getLogger(__name__)
 

@@ -1,4 +1,4 @@
-"""JSON records as an ERP's API sends them: ``false`` for empty, ``[id, label]`` for a reference."""
+"""JSON records as an ERP's API sends them: ``false`` for empty, ``[id, label]`` for a linked record."""
 
 from __future__ import annotations
 

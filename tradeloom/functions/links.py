@@ -46,9 +46,9 @@ def _attribute(anchor: Column, name: str) -> Column:
 
 
 def decode_entities(text: ColumnOrName) -> Column:
-    """Decode HTML's numeric and named character references once.
+    """Decode HTML's numeric and named entities once.
 
-    A reference needs its semicolon, so a query parameter such as ``&copy=1`` is left alone.
+    An entity needs its semicolon, so a query parameter such as ``&copy=1`` is left alone.
     """
     pieces = F.split(text, _BEFORE_OR_AFTER_ENTITY)
     return F.array_join(F.transform(pieces, lambda piece: F.coalesce(_entity_text(piece), piece)), "")

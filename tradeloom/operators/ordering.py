@@ -7,6 +7,7 @@ what came before it. No task sees more than one block, or one row per block, of
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -81,14 +82,21 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrN
     """
     places = {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = materialize(rows.orderBy(*group, *order).withColumns(places), "sorted")
-    earlier = (
-        Window.partitionBy(*(group or [F.lit(True)])).orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offset = or_else(F.sum("_rows").over(earlier), 0) - F.col("_first_place") + 1
-    offsets = (
-        placed.groupBy(*group, "_partition")
-        .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first_place"))
-        .select(*group, "_partition", offset.alias("_offset"))
-    )
-    numbered = match(placed, offsets, [*group, "_partition"], null_matches=True)
-    return numbered.select(*rows.columns, (F.col("_place") + F.col("_offset")).alias(name))
+    stretch = [*group, "_partition"]
+    stretches = placed.groupBy(*stretch).agg(F.count("*").alias("_rows"), F.min("_place").alias("_first_place"))
+    if group:
+        earlier = Window.partitionBy(*group).orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
+        offset = or_else(F.sum("_rows").over(earlier), 0) - F.col("_first_place")
+        numbered = match(placed, stretches.select(*stretch, offset.alias("_offset")), stretch, null_matches=True)
+    else:
+        numbered = placed.withColumn("_offset", F.get(_partition_offsets(stretches), "_partition"))
+    return numbered.select(*rows.columns, F.expr("_place + _offset + 1").alias(name))
+
+
+def _partition_offsets(partitions: DataFrame) -> Column:
+    """A constant array with one offset per partition, however many rows those hold."""
+    offsets, rows_before = [], 0
+    for partition, row_count, first_place in sorted(partitions.collect()):
+        offsets += [rows_before - first_place] * (partition + 1 - len(offsets))
+        rows_before += row_count
+    return F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")

@@ -1,4 +1,4 @@
-"""The batch jobs, by subject.
+"""Landing, and the batch jobs by subject.
 
 A job is a function ``(spark, inputs, ...) -> DataFrame``. One that publishes also takes an
 ``output`` folder, and one that can refuse to publish takes ``strict``. Beside each job stand its

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.execution import concurrently, spread
+from tradeloom.formats import CSV
 from tradeloom.functions.api_records import json_objects, member_number, member_text
 from tradeloom.functions.dates import ISO_TIME, parse_time
 from tradeloom.functions.delimited import csv_record
@@ -17,7 +18,6 @@ from tradeloom.functions.periods import local_day, quarter_label
 from tradeloom.functions.text import empty_to_null, map_codes
 from tradeloom.operators.ordering import block_of
 from tradeloom.parameters import DEFAULT_AS_OF, read_quarters
-from tradeloom.sinks.formats import CSV
 from tradeloom.sinks.outputs import SUPERSEDED, OutputFolder, Table, quarter_slices
 from tradeloom.sources.inputs import read_input
 from tradeloom.sources.lines import feed_lines

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.execution import concurrently, spread
+from tradeloom.formats import CSV
 from tradeloom.functions.dates import ISO_DATE, parse_date
 from tradeloom.functions.periods import local_day, quarter_label
 from tradeloom.functions.text import concat_filled, contains_any, empty_to_null, or_else, squeeze, trim, upper_trim
@@ -19,7 +20,6 @@ from tradeloom.plans.erp.pivot import GOODS_MARK
 from tradeloom.plans.erp.quarter_report import DONE
 from tradeloom.plans.erp.scope import read_erp_lines
 from tradeloom.plans.masters import sheet
-from tradeloom.sinks.formats import CSV
 from tradeloom.sinks.listings import write_listing
 from tradeloom.sinks.outputs import OutputFolder, Table, quarter_slices
 from tradeloom.sources.inputs import read_input
@@ -67,7 +67,7 @@ def erp_staging_clean(
     ``erp_staging`` has one CSV slice per local quarter; only the quarters of the run are replaced.
     """
     staged = staged_lines(read_erp_lines(spark, inputs, quarters, as_of))
-    table = Table(OutputFolder(spark, output), "erp_staging", CSV, {"quarter": "local_quarter"})
+    table = Table(OutputFolder(spark, output), "erp_staging", CSV, sliced_by={"quarter": "local_quarter"})
     table.replace_slices(staged, also_empty=quarter_slices(read_quarters(quarters, as_of)))
     return staged
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.errors import InputError
+from tradeloom.formats import TEXT
 from tradeloom.functions.dates import WORDY_DATE, parse_date
 from tradeloom.functions.delimited import pipe_fields
 from tradeloom.functions.names import name_part
@@ -23,7 +24,6 @@ from tradeloom.operators.hierarchy import subtotals, unnest_outline
 from tradeloom.operators.shaping import keep_where, stack
 from tradeloom.parameters import DEFAULT_AS_OF, read_quarters
 from tradeloom.plans.erp.scope import read_erp_lines
-from tradeloom.sinks.formats import TEXT
 from tradeloom.sinks.outputs import OutputFolder, Table, quarter_slices
 from tradeloom.sources.inputs import read_input
 from tradeloom.sources.lines import FILE, after_header, banners, feed_lines
@@ -55,7 +55,7 @@ def erp_pivot_export(
     wanted = quarter_slices(read_quarters(quarters, as_of))
     table = Table(folder, "erp_pivot_totals", sliced_by=by_quarter)
     totals = table.read(rows.schema, table.replace_slices(rows, also_empty=wanted))
-    outlines = Table(folder, "erp_pivot", TEXT, by_quarter, [F.asc_nulls_last("header_no"), "path"])
+    outlines = Table(folder, "erp_pivot", TEXT, sliced_by=by_quarter, sorted_by=[F.asc_nulls_last("header_no"), "path"])
     outlines.stage(outline_lines(totals)).publish_slices(retire=wanted)
     return totals
 

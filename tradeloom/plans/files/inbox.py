@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.execution import concurrently, materialize, spread
+from tradeloom.formats import TEXT
 from tradeloom.functions.dates import COMPACT_DATE, ISO_DATE, parse_date
 from tradeloom.functions.names import folder_label, name_part, with_extension
 from tradeloom.functions.text import first_match, or_else
@@ -14,7 +15,6 @@ from tradeloom.operators.choosing import examples
 from tradeloom.operators.joins import flag_listed, keep_listed, lookup, match
 from tradeloom.operators.ordering import block_of
 from tradeloom.plans.files.listing import dataset, read_dataset
-from tradeloom.sinks.formats import TEXT
 from tradeloom.sinks.guards import offender_problems, passes
 from tradeloom.sinks.listings import write_listing
 from tradeloom.sinks.named_files import save_files
@@ -51,8 +51,14 @@ def bad_file_budget(spark: SparkSession, inputs: str, output: str | None = None,
     chunks = unpacked_chunks(read_dataset(spark, inputs, "inbox"))
     budgets = materialize(folder_budgets(chunks), "budgets")
     label = folder_label("folder")
-    part = F.struct("file_id", block_of("line_no"))
-    table = Table(OutputFolder(spark, output), "inbox_lines", TEXT, {"unit": label}, part_by=part)
+    table = Table(
+        OutputFolder(spark, output),
+        "inbox_lines",
+        TEXT,
+        sliced_by={"unit": label},
+        sorted_by=["file_id", "line_no"],
+        part_by=F.struct("file_id", block_of("line_no")),
+    )
     loaded = numbered_lines(keep_listed(chunks, budgets.where("NOT aborted"), ["folder"])).where("line_text != ''")
     emptied = budgets.where("NOT aborted AND loaded_lines = 0").select(label)
     draft, retired, aborted = concurrently(

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.execution import concurrently, materialize
+from tradeloom.formats import TEXT
 from tradeloom.functions.dates import COMPACT_DATE, ISO_DATE, parse_date
 from tradeloom.functions.names import folder_label
 from tradeloom.functions.periods import month_label, month_start
 from tradeloom.operators.compare import fingerprints
 from tradeloom.operators.joins import drop_listed, keep_listed, match
 from tradeloom.operators.shaping import keep_where, stack
-from tradeloom.sinks.formats import TEXT
 from tradeloom.sinks.guards import EXAMPLES_IN_MESSAGE
 from tradeloom.sinks.listings import write_listing
 from tradeloom.sinks.outputs import SUPERSEDED, OutputFolder, Table
@@ -166,7 +166,8 @@ def coverage_warnings(days: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _publish_changed_months(folder: OutputFolder, merged: DataFrame) -> None:
     levels = {"chain": folder_label("account"), "month": "sale_month"}
-    table = Table(folder, "daily_sell_out", TEXT, levels, ["sale_date", "line_id"], replaced_to=SUPERSEDED)
+    order = ["sale_date", "line_id"]
+    table = Table(folder, "daily_sell_out", TEXT, sliced_by=levels, sorted_by=order, replaced_to=SUPERSEDED)
     register = Table(folder, "daily_sell_out_months", replaced_to=SUPERSEDED)
     lines = merged.withColumn("sale_month", month_label("sale_date"))
     months = materialize(fingerprints(lines, _MONTH, ["line_text"]), "months")

@@ -12,13 +12,13 @@ from pyspark.sql.types import StructType
 from tradeloom.catalog import job
 from tradeloom.errors import InputError
 from tradeloom.execution import concurrently, materialize
+from tradeloom.formats import CSV
 from tradeloom.functions.periods import month_label, month_part, month_start
 from tradeloom.operators.shaping import stack
 from tradeloom.parameters import DEFAULT_AS_OF, read_months
 from tradeloom.plans.orders.ingest import sold_in
 from tradeloom.plans.orders.marketplace import marketplace_month_orders
 from tradeloom.plans.sell_in.base import SELL_IN_SCHEMA, sell_in_base
-from tradeloom.sinks.formats import CSV
 from tradeloom.sinks.outputs import OutputFolder, Table, log_figures, month_slices
 from tradeloom.sources.schemas import DATE, schema_of
 
@@ -69,7 +69,8 @@ def monthly_sell_in(
 
 
 def monthly_table(folder: OutputFolder) -> Table:
-    return Table(folder, "monthly_sell_in", CSV, {"month": month_label("sales_month"), "slice": "slice_name"})
+    levels = {"month": month_label("sales_month"), "slice": "slice_name"}
+    return Table(folder, "monthly_sell_in", CSV, sliced_by=levels)
 
 
 def offline_sales_of(spark: SparkSession, inputs: str, months: list[date] | None = None) -> DataFrame:

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tradeloom.formats import CSV
 from tradeloom.functions.text import ColumnOrName
-from tradeloom.sinks.formats import CSV
 from tradeloom.sinks.outputs import SUPERSEDED, OutputFolder, Table
 
 

@@ -1,0 +1,71 @@
+"""Moving drafted folders into a table so that a stop midway can always be made good.
+
+All moves are written down before the first is made. Whoever finds that note later makes the moves
+that are left, so a publication happens either not at all or completely.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass
+
+from tradeloom.paths import ClusterPath
+
+# The relative path that stands for the whole table rather than for one of its slices.
+WHOLE_TABLE = ""
+# A move is a round trip to the storage, so this many are under way at once.
+PARALLEL_MOVES = 8
+
+
+@dataclass(frozen=True)
+class Moves:
+    """One publication. ``incoming`` slices come from the ``draft``; ``outgoing`` ones just leave.
+
+    Whatever leaves the ``table`` is kept in ``kept_in``, and at the end the note itself becomes the
+    ``receipt``. These four paths are relative to the output folder.
+    """
+
+    table: str
+    draft: str
+    kept_in: str
+    receipt: str
+    incoming: list[str]
+    outgoing: list[str]
+
+
+class MoveLog:
+    """The note of one table's unfinished publication, if it has one."""
+
+    def __init__(self, output_folder: ClusterPath, note: str):
+        self._root = output_folder
+        self._note = output_folder / note
+
+    def carry_out(self, moves: Moves) -> None:
+        self.finish()
+        unfinished_note = self._root / f"{moves.draft}-moves-{uuid.uuid4().hex}.json"
+        unfinished_note.write_text(json.dumps(asdict(moves)))
+        unfinished_note.move_to(self._note)
+        self.finish()
+
+    def finish(self) -> None:
+        """Make the noted moves that have not been made yet."""
+        if not self._note.exists():
+            return
+        moves = Moves(**json.loads(self._note.read_text()))
+        table, draft, kept = (self._root / path for path in (moves.table, moves.draft, moves.kept_in))
+
+        def set_aside(name: str) -> None:
+            if (published := table / name).exists():
+                published.move_to(kept / name)
+
+        def put_in_place(name: str) -> None:
+            if (drafted := draft / name).exists():
+                set_aside(name)
+                drafted.move_to(table / name)
+
+        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+            list(pool.map(put_in_place, moves.incoming))
+            list(pool.map(set_aside, moves.outgoing))
+        self._note.move_to(self._root / moves.receipt)

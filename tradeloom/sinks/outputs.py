@@ -17,9 +17,8 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import KW_ONLY, dataclass, field
 from datetime import date, datetime, timezone
 from functools import cached_property
 
@@ -29,18 +28,18 @@ from pyspark.sql.types import StructType
 
 from tradeloom.errors import InputError
 from tradeloom.execution import scratch_folder, task_count
+from tradeloom.formats import PARQUET, FileFormat
 from tradeloom.functions.text import ColumnOrName, as_column, or_else
 from tradeloom.operators.shaping import empty_table
 from tradeloom.paths import ClusterPath
-from tradeloom.sinks.formats import PARQUET, FileFormat
+from tradeloom.sinks.moves import WHOLE_TABLE, MoveLog, Moves
 
 log = logging.getLogger(__name__)
 
+DRAFTS = "_drafts"
 BACKUPS = "_backups"
 SUPERSEDED = "_superseded"
 NO_LABEL = "none"
-# A move is a round trip to the storage, so this many are under way at once.
-PARALLEL_MOVES = 8
 
 
 def run_name(now: datetime) -> str:
@@ -101,6 +100,7 @@ class Table:
     folder: OutputFolder
     name: str
     file_format: FileFormat = PARQUET
+    _: KW_ONLY
     sliced_by: Mapping[str, ColumnOrName] = field(default_factory=dict)
     sorted_by: Sequence[ColumnOrName] = ()
     part_by: ColumnOrName | None = None
@@ -111,20 +111,16 @@ class Table:
         return self.folder.path / self.name
 
     @cached_property
-    def _drafts(self) -> ClusterPath:
-        return self.folder.path / "_drafts" / self.name
-
-    @cached_property
-    def _pending_moves(self) -> ClusterPath:
-        return self._drafts / "publishing.json"
+    def _move_log(self) -> MoveLog:
+        return MoveLog(self.folder.path, f"{DRAFTS}/{self.name}/publishing.json")
 
     def exists(self) -> bool:
-        self._finish_moves()
+        self._move_log.finish()
         return self.path.exists()
 
     def slices(self, depth: int | None = None) -> list[str]:
         """The published slices, down to ``depth`` folder levels or to the last."""
-        self._finish_moves()
+        self._move_log.finish()
         return self._slices_in(self.path, depth)
 
     def slices_of(self, rows: DataFrame) -> list[str]:
@@ -186,36 +182,6 @@ class Table:
         reader = folder.spark.read.options(recursiveFileLookup="true", **self.file_format.read_options)
         return reader.load(paths, self.file_format.name, schema)
 
-    def _start_moves(self, run: str, incoming: Collection[str], outgoing: Collection[str], kept_in: str | None) -> None:
-        """Write down all moves before the first, so that whoever comes next can finish them."""
-        self._finish_moves()
-        kept_in = kept_in or f"{self.replaced_to}/{self.name}/{new_stamp()}"
-        moves = {"run": run, "incoming": list(incoming), "outgoing": list(outgoing), "kept_in": kept_in}
-        note = self._drafts / run / f"moves-{new_stamp()}.json"
-        note.write_text(json.dumps(moves))
-        note.move_to(self._pending_moves)
-        self._finish_moves()
-
-    def _finish_moves(self) -> None:
-        if not self._pending_moves.exists():
-            return
-        moves = json.loads(self._pending_moves.read_text())
-        draft, kept = self.draft(moves["run"]), self.folder.path / moves["kept_in"]
-
-        def set_aside(name: str) -> None:
-            if (published := self.path / name).exists():
-                published.move_to(kept / name)
-
-        def put_in_place(name: str) -> None:
-            if (drafted := draft.path / name).exists():
-                set_aside(name)
-                drafted.move_to(self.path / name)
-
-        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
-            list(pool.map(put_in_place, moves["incoming"]))
-            list(pool.map(set_aside, moves["outgoing"]))
-        self._pending_moves.move_to(draft.receipt)
-
 
 def journal(folder: OutputFolder, name: str, **levels: ColumnOrName) -> Table:
     """A table that only grows: whatever is published through this handle becomes a slice of its own."""
@@ -227,22 +193,22 @@ class Draft:
 
     def __init__(self, table: Table, run: str):
         self.table = table
-        self.run = run
-        self._folder = table._drafts / run
+        self._root = table.folder.path
+        self._rows = f"{DRAFTS}/{table.name}/{run}/rows"
+        self._receipt = f"{DRAFTS}/{table.name}/{run}/published.json"
         self._schema: StructType | None = None
-        self.path = self._folder / "rows"
-        self.receipt = self._folder / "published.json"
+        self.path = self._root / self._rows
 
     def is_written(self) -> bool:
         return self.is_published() or self.path.exists()
 
     def is_published(self) -> bool:
-        self.table._finish_moves()
-        return self.receipt.exists()
+        self.table._move_log.finish()
+        return (self._root / self._receipt).exists()
 
     def write(self, rows: DataFrame, also_empty: Iterable[str] = ()) -> Draft:
         """Write the rows. They count as the draft only once all are there."""
-        attempt = self._folder / f"attempt-{new_stamp()}"
+        attempt = self._root / f"{self._rows}-attempt-{new_stamp()}"
         self._schema = rows.schema
         self._save(self.table._laid_out(rows), attempt, list(self.table.sliced_by))
         self._pad(attempt, also_empty)
@@ -264,7 +230,7 @@ class Draft:
     def publish(self, kept_in: str | None = None) -> None:
         """Put the draft in place of the whole table, which moves to ``kept_in`` or to a new backup."""
         if not self.is_published():
-            self.table._start_moves(self.run, [""], [], kept_in)
+            self._move([WHOLE_TABLE], [], kept_in)
 
     def publish_slices(
         self, slices: Iterable[str] | None = None, retire: Iterable[str] = (), kept_in: str | None = None
@@ -277,9 +243,14 @@ class Draft:
         incoming = self.slices() if slices is None else list(slices)
         outgoing = sorted(set(retire) - set(incoming))
         if incoming or outgoing:
-            self.table._start_moves(self.run, [""] if whole else incoming, outgoing, kept_in)
+            self._move([WHOLE_TABLE] if whole else incoming, outgoing, kept_in)
         return incoming
 
+    def _move(self, incoming: list[str], outgoing: list[str], kept_in: str | None) -> None:
+        table = self.table
+        kept_in = kept_in or f"{table.replaced_to}/{table.name}/{new_stamp()}"
+        table._move_log.carry_out(Moves(table.name, self._rows, kept_in, self._receipt, incoming, outgoing))
+
     def _pad(self, folder: ClusterPath, slices: Iterable[str]) -> None:
         missing = [folder / name for name in slices if not (folder / name).exists()]
         if missing:

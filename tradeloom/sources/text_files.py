@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.execution import materialize
+from tradeloom.formats import CSV
 from tradeloom.functions.delimited import csv_cells
 from tradeloom.functions.names import is_workbook
 from tradeloom.functions.text import first_match
 from tradeloom.operators.joins import keep_listed
-from tradeloom.sinks.formats import CSV
 from tradeloom.sources.headers import HeaderKeywords, cells_by_header
 from tradeloom.sources.schemas import schema_of
 

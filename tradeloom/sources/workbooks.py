@@ -26,7 +26,6 @@ from tradeloom.execution import materialize, ship_with_tasks
 from tradeloom.functions.names import is_lock_file, is_workbook, with_extension
 from tradeloom.functions.spreadsheet import cell_text
 from tradeloom.operators.joins import drop_listed
-from tradeloom.sinks.guards import offender_problems
 from tradeloom.sources.headers import HeaderKeywords, cells_by_header
 from tradeloom.sources.payloads import decode_payloads
 from tradeloom.sources.schemas import LONG, schema_of
@@ -42,6 +41,7 @@ _ESCAPED_CHARACTER = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 _DAMAGE = (
     zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError,
 )
+_DAMAGED_EXAMPLES = 10
 _ROW_SCHEMA = schema_of(
     "sheet_no", "sheet_file", "place", "cells", "error",
     sheet_no=LONG, place=LONG, cells=ArrayType(schema_of("kind", "value")),
@@ -55,12 +55,12 @@ def read_sheets_by_header(
 
     Their ``file_path`` is ``a.xlsx/<sheet>.csv``, or ``a.csv`` for a first sheet. Blank rows do not
     count, so the header is the first row with a cell. A workbook that is damaged anywhere gives no
-    row and is logged.
+    row; the first few such are logged.
     """
     rows = materialize(stored_rows(books), "workbook-rows")
     damaged = rows.where("error IS NOT NULL").select("file_path", "error")
-    for problem in offender_problems(damaged, "cannot be read and is left out"):
-        log.warning("%s", problem)
+    for book in damaged.orderBy("file_path").take(_DAMAGED_EXAMPLES):
+        log.warning("a workbook cannot be read and is left out: %s, %s", *book)
     path = F.concat_ws("/", "file_path", "sheet_file") if all_sheets else with_extension("file_path", ".csv")
     sheets = drop_listed(rows if all_sheets else rows.where("sheet_no = 0"), damaged, ["file_path"]).select(
         F.transform("cells", lambda cell: cell_text(cell["kind"], cell["value"])).alias("cells"),

@@ -10,10 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tradeloom.execution import materialize, scratch_scope
+from tradeloom.formats import PARQUET
 from tradeloom.operators.choosing import keep_newest_version
 from tradeloom.operators.joins import drop_listed
 from tradeloom.operators.shaping import empty_table
-from tradeloom.sinks.formats import PARQUET
 from tradeloom.sinks.outputs import OutputFolder, Table
 
 SMALL_STATE_PARTITIONS = 8

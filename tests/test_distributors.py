@@ -103,6 +103,14 @@ def test_each_quarter_is_judged_by_itself_and_older_ones_stay(spark, inputs, out
     assert [(row["item_name"], row["looks_like"]) for row in worklist] == [("SO-AP", "SOAP")]
 
 
+def test_a_strict_run_still_publishes_the_sound_quarters(spark, inputs, output):
+    rows = sales(1, sale_date="2026-05-01", item_name="unknown") + sales(1)
+    folder = inputs(distributor_rows=rows, product_master=PRODUCTS)
+    with pytest.raises(CheckFailed, match="2026Q2 is not published"):
+        distribution_quarters(spark, folder, str(output), strict=True)
+    assert published_column(output / "distribution", "sale_quarter") == ["2026Q3"]
+
+
 def test_reading_back_notices_a_changed_cell(spark):
     rows = spark.createDataFrame([("2026Q3", "a", 1)], "sale_quarter string, city string, quantity long")
     assert read_back_problems(rows, rows, ["2026Q3"]) == []

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 from difflib import SequenceMatcher
 from itertools import accumulate
@@ -60,6 +61,15 @@ def test_a_hot_key_is_split_when_the_side_is_too_large_to_broadcast(hot_facts, c
     assert "skew=true" in physical_plan(totals)
 
 
+def test_a_counted_hot_key_is_salted_even_without_adaptive_execution(hot_facts, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
+    rows = hot_facts.selectExpr("id", "nullif(k, -1) AS k", "id DIV 60000 AS version")
+    kept = keep_newest_version(rows, ["k"], ["version"], "id").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in kept) == list(range(60_000, 120_000))
+    assert max(Counter(row.task for row in kept if row.k is None).values()) < 12_000
+
+
 def test_a_small_summary_of_large_facts_is_broadcast_without_shuffling_them(hot_facts, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "200k"})
     summary = hot_facts.groupBy("k").count()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.text import ColumnOrName
-from tradeloom.operators.joins import keep_listed
+from tradeloom.operators.joins import keep_counted
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: ColumnOrName = "row_id") -> DataFrame:
@@ -37,7 +37,9 @@ def examples(
     return first_rows(rows, keys, [order], count).groupBy(*keys).agg(F.array_join(leading, separator).alias(name))
 
 
-def keep_newest_version(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+def keep_newest_version(
+    rows: DataFrame, keys: Sequence[str], version: Sequence[str], row_id: str = "row_id"
+) -> DataFrame:
     """For each key, all rows that have its greatest ``version``; earlier columns of it weigh more."""
-    newest = rows.groupBy(*keys).agg(F.max(F.struct(*version)).alias("_newest")).select(*keys, "_newest.*")
-    return keep_listed(rows, newest, [*keys, *version], null_matches=True)
+    newest = rows.groupBy(*keys).agg(F.max(F.struct(*version)).alias("_newest"), F.count("*").alias("count"))
+    return keep_counted(rows, newest.select(*keys, "_newest.*", "count"), keys, row_id, also_on=version)

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.execution import MEGABYTE, broadcast_limit, input_bytes, materialize, planned_bytes
+from tradeloom.execution import MEGABYTE, broadcast_limit, input_bytes, materialize, planned_bytes, task_count
 from tradeloom.functions.text import ColumnOrName, as_column
 
 # The side's key columns: names that the facts have too, or each with the facts' expression for it.
@@ -20,6 +20,11 @@ Keys = Sequence[str] | Mapping[str, ColumnOrName]
 
 MEASURE_ABOVE_BYTES = 32 * MEGABYTE
 
+# The hottest keys above this many rows are salted. Any further ones join like ordinary keys.
+HOT_KEY_ROWS = 100_000
+SALTED_KEYS = 100
+_SALTS_PER_TASK = 8
+
 
 def measured(side: DataFrame, *joined_to: DataFrame) -> DataFrame:
     """The smaller side of a join, written out first if much data is involved and it looks large.
@@ -28,10 +33,7 @@ def measured(side: DataFrame, *joined_to: DataFrame) -> DataFrame:
     that the summary fits in memory. It also cannot split a hot key when the side comes straight out
     of an aggregation on that key. A written side has a true size and a shuffle of its own.
     """
-    matters = any((input_bytes(rows) or 0) > MEASURE_ABOVE_BYTES for rows in (side, *joined_to))
-    if matters and planned_bytes(side) > broadcast_limit(side.sparkSession):
-        return materialize(side, "join-side")
-    return side
+    return materialize(side, "join-side") if _would_shuffle_much(side, *joined_to) else side
 
 
 def lookup(facts: DataFrame, side: DataFrame, on: Keys, null_matches: bool = False) -> DataFrame:
@@ -49,6 +51,28 @@ def keep_listed(facts: DataFrame, side: DataFrame, on: Keys, null_matches: bool
     return _join(facts, side.select(*on), on, "left_semi", null_matches)
 
 
+def keep_counted(facts: DataFrame, side: DataFrame, on: Keys, row_id: str, also_on: Sequence[str] = ()) -> DataFrame:
+    """``keep_listed``, null matching null, for a side that has each key's number of facts as ``count``.
+
+    The hot keys are then known without another pass. If the facts must be shuffled, those keys'
+    rows are salted by ``row_id`` over all partitions and their side rows are repeated for each salt.
+    The columns ``also_on`` must match too, but are no part of the counted key.
+    """
+    side = measured(side.select(*on, *also_on, "count"), facts)
+    counted = _key_expressions(on)
+    keys = {**counted, **_key_expressions(also_on)}
+    if _would_shuffle_much(side, facts):
+        hottest = side.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count")).limit(SALTED_KEYS)
+        hot_hashes = [key_hash for (key_hash,) in hottest.select(F.xxhash64(*counted)).collect()]
+
+        def salt_count(*key: ColumnOrName) -> Column:
+            return F.when(F.xxhash64(*key).isin(hot_hashes), _SALTS_PER_TASK * task_count(facts)).otherwise(1)
+
+        side = side.withColumn("salt", F.explode(F.sequence(F.lit(0), salt_count(*counted) - 1)))
+        keys["salt"] = F.pmod(F.hash(row_id), salt_count(*counted.values()))
+    return _join_as_is(facts, side.select(*keys), keys, "left_semi", null_matches=True)
+
+
 def drop_listed(facts: DataFrame, side: DataFrame, on: Keys, null_matches: bool = False) -> DataFrame:
     """The facts whose key the side lacks."""
     return _join(facts, side.select(*on), on, "left_anti", null_matches)
@@ -71,11 +95,25 @@ def update_on_match(facts: DataFrame, side: DataFrame, on: Keys, flag: str) -> D
     return joined.withColumns({**values, flag: matched}).drop("_update")
 
 
+def _would_shuffle_much(side: DataFrame, *joined_to: DataFrame) -> bool:
+    is_much = any((input_bytes(rows) or 0) > MEASURE_ABOVE_BYTES for rows in (side, *joined_to))
+    return is_much and planned_bytes(side) > broadcast_limit(side.sparkSession)
+
+
+def _key_expressions(on: Keys) -> Mapping[str, ColumnOrName]:
+    return on if isinstance(on, Mapping) else {name: name for name in on}
+
+
 def _join(facts: DataFrame, side: DataFrame, on: Keys, how: str, null_matches: bool) -> DataFrame:
-    expressions = on if isinstance(on, Mapping) else {name: name for name in on}
-    ours = {f"_fact_{name}": as_column(expression) for name, expression in expressions.items()}
-    theirs = {name: f"_side_{name}" for name in expressions}
+    return _join_as_is(facts, measured(side, facts), _key_expressions(on), how, null_matches)
+
+
+def _join_as_is(
+    facts: DataFrame, side: DataFrame, keys: Mapping[str, ColumnOrName], how: str, null_matches: bool
+) -> DataFrame:
+    ours = {f"_fact_{name}": as_column(expression) for name, expression in keys.items()}
+    theirs = {name: f"_side_{name}" for name in keys}
     equals = "<=>" if null_matches else "="
-    condition = F.expr(" AND ".join(f"_fact_{name} {equals} _side_{name}" for name in expressions))
-    joined = facts.withColumns(ours).join(measured(side, facts).withColumnsRenamed(theirs), condition, how)
+    condition = F.expr(" AND ".join(f"_fact_{name} {equals} _side_{name}" for name in keys))
+    joined = facts.withColumns(ours).join(side.withColumnsRenamed(theirs), condition, how)
     return joined.drop(*ours, *theirs.values())

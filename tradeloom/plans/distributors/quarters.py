@@ -45,23 +45,15 @@ def distribution_quarters(
     the master lacks are listed in ``missing_items``. The rows of all three quarters are returned.
     """
     folder = OutputFolder(spark, output)
-    table = Table(folder, "distribution", sliced_by={"quarter": "sale_quarter"})
     quarters = open_quarters(as_of)
     product_master = read_input(spark, inputs, "product_master")
     rows = materialize(distribution_rows(read_input(spark, inputs, "distributor_rows"), product_master, quarters))
-
-    def publish() -> None:
-        draft = table.stage(rows, also_empty=quarter_slices(quarters))
-        problems = quarter_problems(rows, table.read(rows.schema, quarter_slices(quarters)))
-        sound = [name for name in quarters if passes(f"{name} is not published", problems.get(name, []), strict)]
-        published = table.read(rows.schema, draft.publish_slices(quarter_slices(sound)))
-        passes("the published quarters differ from their source", read_back_problems(rows, published, sound), strict)
-        expired = [
-            path for name in quarter_slices(quarters) for path in table.expired_backups(BACKUPS_PER_QUARTER, name)
-        ]
-        folder.report("distribution_quarters", published=sound, problems=problems, expired_backups=expired)
-
-    concurrently(spark, publish, lambda: _publish_worklist(folder, rows, product_master))
+    failures, _ = concurrently(
+        spark,
+        lambda: _publish_sound_quarters(folder, rows, quarters),
+        lambda: _publish_worklist(folder, rows, product_master),
+    )
+    passes("distribution", failures, strict)
     return rows
 
 
@@ -150,6 +142,22 @@ def missing_items(rows: DataFrame, product_master: DataFrame) -> DataFrame:
     return number_rows(worklist.fillna(""), [], [F.desc("quantity"), "item_name"], "work_rank")
 
 
+def _publish_sound_quarters(folder: OutputFolder, rows: DataFrame, quarters: list[str]) -> list[str]:
+    """Publish each quarter that passes its checks, and return what failed before or after publishing."""
+    table, slices = Table(folder, "distribution", sliced_by={"quarter": "sale_quarter"}), quarter_slices(quarters)
+    draft, problems = concurrently(
+        folder.spark,
+        lambda: table.stage(rows, also_empty=slices),
+        lambda: quarter_problems(rows, table.read(rows.schema, slices)),
+    )
+    sound = [name for name in quarters if not problems.get(name)]
+    published = table.read(rows.schema, draft.publish_slices(quarter_slices(sound)))
+    expired = [path for name in slices for path in table.expired_backups(BACKUPS_PER_QUARTER, name)]
+    folder.report("distribution_quarters", published=sound, problems=problems, expired_backups=expired)
+    refusals = [f"{name} is not published: {problem}" for name in quarters for problem in problems.get(name, [])]
+    return refusals + read_back_problems(rows, published, sound)
+
+
 def _publish_worklist(folder: OutputFolder, rows: DataFrame, product_master: DataFrame) -> DataFrame:
     worklist = missing_items(rows, product_master)
     write_listing(folder, "missing_items", worklist, ["work_rank"])

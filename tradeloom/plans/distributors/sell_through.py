@@ -42,7 +42,7 @@ def sell_through_compile(
         problems += column_problems(rows.columns, production.columns)
         problems += share_problems(counts.get["rows"], production.count(), MIN_VOLUME_PERCENT, "rows kept")
 
-    if not passes("sell_through is not published", problems, strict):
+    if problems:
         outcome = "refused"
     elif production is not None and same_rows(production.drop("row_id"), draft.read().drop("row_id")):
         outcome = "unchanged"
@@ -51,6 +51,7 @@ def sell_through_compile(
         outcome = "published"
     expired = table.expired_backups(BACKUPS_TO_KEEP)
     folder.report("sell_through_compile", outcome=outcome, problems=problems, expired_backups=expired, **counts.get)
+    passes("sell_through is not published", problems, strict)
     return draft.read()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.functions.text import trim
-from tradeloom.operators.joins import keep_listed
+from tradeloom.operators.joins import keep_counted
 from tradeloom.operators.shaping import stack
 from tradeloom.plans.masters import sheet
 from tradeloom.plans.orders.cells import order_day
@@ -45,7 +45,7 @@ def repeated_lines(reports: DataFrame) -> DataFrame:
     key_hash = F.xxhash64(*ORDER_LINE_KEY)
     suspects = reports.groupBy(key_hash.alias("key_hash")).count().where("count > 1")
     variants = (
-        keep_listed(reports, suspects, {"key_hash": key_hash})
+        keep_counted(reports, suspects, {"key_hash": key_hash}, "row_id")
         .groupBy(*ORDER_LINE_KEY, "file_name", F.struct("ordered_quantity", "unit_price").alias("figures"))
         .agg(
             F.count("*").alias("rows"),

@@ -99,26 +99,34 @@ def period_totals(reports: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def sales_by_place(orders: DataFrame, geography: DataFrame) -> DataFrame:
-    """An order listed in several places counts once, in the first of them by name."""
+    """An order listed in several places counts once, in the first of them by name.
+
+    Lines are summed per order before the join, so no order number is hot there and counting
+    distinct orders becomes a plain sum.
+    """
     places = (
         geography.where(F.col("standard_city") != UNKNOWN)
         .groupBy("order_number")
         .agg(F.min(F.struct("standard_province", "standard_city")).alias("place"))
         .select("order_number", "place.*")
     )
-    shipped = keep_where(orders.where(is_shipped()), F.isnotnull("sent_on"))
-    labels = ("standard_province", "standard_city", "brand")
-    return (
-        lookup(shipped, places, ["order_number"])
-        .fillna(UNKNOWN, labels)
-        .groupBy(month_start(F.to_date("sent_on")).alias("sales_month"), *labels)
+    brand = or_else("brand", UNKNOWN)
+    per_order = (
+        orders.where(is_shipped())
+        .groupBy("order_number", month_start(F.to_date("sent_on")).alias("sales_month"), brand.alias("brand"))
         .agg(
             F.count("*").alias("row_count"),
-            F.count_distinct("order_number").alias("order_count"),
+            F.lit(1).alias("order_count"),
             F.sum("ordered_quantity").alias("quantity"),
             F.sum(F.expr("ordered_quantity * unit_price")).alias("revenue"),
         )
     )
+    return (
+        lookup(keep_where(per_order, F.isnotnull("sales_month")), places, ["order_number"])
+        .fillna(UNKNOWN, ["standard_province", "standard_city"])
+        .groupBy("sales_month", "standard_province", "standard_city", "brand")
+        .agg(*(F.sum(name).alias(name) for name in ("row_count", "order_count", "quantity", "revenue")))
+    )
 
 
 def lead_times(reports: DataFrame) -> DataFrame:

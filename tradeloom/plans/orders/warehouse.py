@@ -36,14 +36,10 @@ def current_order_lines(reports: DataFrame, product_master: DataFrame) -> DataFr
 
     Lines without an order number cannot be recognised in another report, so all of them stay.
     """
-    accepted = accepted_rows(reports)
-    numbered = or_else("order_number") != ""
-    newest = keep_newest_version(
-        accepted.where(numbered).withColumn("channel", trim("marketplace")),
-        ["channel", "order_number"],
-        ["landed_at", "file_name"],
-    )
-    return typed_orders(newest.drop("channel").unionByName(accepted.where(~numbered)), product_master)
+    lone_line = F.when(or_else("order_number") == "", F.col("row_id"))
+    lines = accepted_rows(reports).withColumns({"channel": trim("marketplace"), "lone_line": lone_line})
+    newest = keep_newest_version(lines, ["order_number", "channel", "lone_line"], ["landed_at", "file_name"])
+    return typed_orders(newest, product_master)
 
 
 def daily_order_report(lines: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def monthly_sell_in(
 
     ``monthly_sell_in`` has one CSV slice for a month's offline sales and one for each part of its
     online sales, cut after the ``split_days``. A month is replaced as a whole, once all its slices
-    are written. A ``dry_run`` only logs the row counts.
+    are written. Online orders come from the order table in ``output`` if there is one. A
+    ``dry_run`` only logs the row counts.
     """
     if not all(1 <= day <= 30 for day in split_days):
         raise InputError("split days must lie between 1 and 30")

@@ -65,7 +65,8 @@ def _readable(headers: DataFrame) -> tuple[DataFrame, int]:
     is_readable = F.isnull("reason")
     width, left_out = headers.agg(F.max(F.when(is_readable, F.size("header"))), F.count("reason")).first()
     if left_out:
-        log.warning("%d file(s) cannot be read and are left out", left_out)
+        first = headers.where(~is_readable).orderBy("file_path").first()
+        log.warning("%d file(s) cannot be read and are left out, first %s: %s", left_out, first.file_path, first.reason)
     return headers.where(is_readable), width or 1
 
 

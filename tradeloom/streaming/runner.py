@@ -90,7 +90,7 @@ def replace_keys(keys: Sequence[str]) -> Merge:
 def newest_wins(keys: Sequence[str], version: Sequence[str], row_id: str) -> Merge:
     """Each key keeps all rows of its newest version, in whatever batches and order they arrive."""
     combine = replace_keys([row_id])
-    return lambda stored, batch: keep_newest_version(combine(stored, batch), keys, version)
+    return lambda stored, batch: keep_newest_version(combine(stored, batch), keys, version, row_id)
 
 
 @contextmanager

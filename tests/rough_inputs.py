@@ -1,6 +1,7 @@
 """A deliberately damaged copy of the sample tables. Every change here is made up for the tests."""
 
 import random
+import zlib
 from pathlib import Path
 
 from tests.support import stored_rows, write_part
@@ -21,6 +22,8 @@ _ODD_TEXTS = (
     '"', 'a "b", c', "a\r\nb", "a\rb", "#a", "a\\b", "\N{GRINNING FACE}", "\N{FULLWIDTH DIGIT ONE}",
 )
 _PADDING = (" ", "\t", "\xa0", "\n", "\N{IDEOGRAPHIC SPACE}")
+# Accounts and business units become folder names in the outputs.
+_ODD_NAMES = ("{}", "{}/..", "_{}", "a={}%41", "{} ", "*{}?[", "é{}\n", "{}" + "x" * 300, ".{}")
 
 
 def write_rough_copy(source: Path, target: Path, seed: int) -> None:
@@ -44,6 +47,8 @@ def _variants(table: str, row: dict, id_column: str, chance: random.Random) -> l
 
 def _damaged(table: str, row: dict, id_column: str, chance: random.Random) -> dict:
     row = dict(row)
+    for column in row.keys() & {"account", "folder"}:
+        row[column] = _ODD_NAMES[zlib.crc32(row[column].encode()) % len(_ODD_NAMES)].format(row[column])
     if table == "export_lines":
         if chance.random() < (0.005 if row["feed"] in ("branch", "daily") else 0.04):
             row["line_text"] = _odd_line(row["line_text"], chance)

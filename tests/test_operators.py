@@ -113,6 +113,17 @@ def test_rows_are_numbered_across_partitions(spark, many_partitions):
         assert number == seen[group], row_id
 
 
+def test_numbers_stay_the_same_when_all_executor_data_is_lost(spark, many_partitions):
+    numbered = number_rows(spark.range(3000).selectExpr("id", "id % 3 AS g"), ["g"], [F.desc("id")], "n")
+    expected = [(n, n % 3, (2999 - n) // 3 + 1) for n in range(3000)]
+    assert values(numbered) == expected
+    # What Spark does when an executor goes: forget its shuffle output. Nothing may be cached either.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert values(numbered) == expected
+
+
 def test_baselines_equal_a_replay_in_order(spark, many_partitions):
     chance = random.Random(2)
     runs, expected = [], []

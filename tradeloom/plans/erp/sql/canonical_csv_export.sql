@@ -1,7 +1,7 @@
 -- Holds for totals that print without an exponent, as all amounts of money do.
 WITH cells AS (
     SELECT row_id, [
-        order_ref, customer_name, address, regexp_replace(CAST(total AS VARCHAR), '\.0$', ''),
+        order_ref, customer_name, address, regexp_replace(CAST(if(total = 0, 0, total) AS VARCHAR), '\.0$', ''),
         strftime(effective_at, '%Y-%m-%d'), upper(CAST(payment_terms = 'CBD' AS VARCHAR))
     ] AS texts
     FROM erp_orders

@@ -47,6 +47,7 @@ def order_report_ingest(
 ) -> DataFrame:
     """Turn the warehouses' order reports into one validated, typed order table.
 
+    The reports are the landed table or, failing that, the raw CSV files with their sixteen text cells.
     One unknown marketplace means a file is not the report it claims to be, so all its rows go to
     ``order_quarantine`` with the reason. The rest replace the table ``orders``, or only its slices
     for the named ``months``, unless no row remains.

@@ -45,8 +45,7 @@ def market_share_extract(spark: SparkSession, inputs: str, output: str | None =
     """
     export_lines = read_input(spark, inputs, "export_lines")
     files = materialize(share_files(export_lines), "files")
-    skipped = files.where("reason IS NOT NULL").select(*FILE, "reason")
-    write_listing(OutputFolder(spark, output), "skipped_share_files", skipped)
+    _list_skipped(OutputFolder(spark, output), files)
     return share_rows(export_lines, files)
 
 
@@ -58,13 +57,18 @@ def market_share_merge(
 
     The history is that table, or on the first run the history files. Only the fresh account-months
     are replaced, and none if a key would repeat, a row lacks its date or a month would be lost. The
-    merged rows are returned in any case.
+    merged rows are returned in any case, and unusable files are listed in ``skipped_share_files``.
     """
     export_lines = read_input(spark, inputs, "export_lines")
     month = month_label("share_month")
     levels = {"chain": folder_label("account"), "month": month}
     table = Table(OutputFolder(spark, output), "market_share", sliced_by=levels, part_by=block_of("line_id"))
-    extracted = materialize(share_rows(export_lines, share_files(export_lines)), "extracted")
+    files = share_files(export_lines)
+    extracted, _ = concurrently(
+        spark,
+        lambda: materialize(share_rows(export_lines, files), "extracted"),
+        lambda: _list_skipped(table.folder, files),
+    )
     is_first_run = not table.exists()
     history = history_rows(export_lines) if is_first_run else table.read(extracted.schema)
     merged = materialize(merge_shares(as_fractions(extracted), history), "merged")
@@ -168,3 +172,7 @@ def merge_shares(fresh: DataFrame, history: DataFrame) -> DataFrame:
     fresh_months = fresh.select("account", "share_month").distinct()
     kept = drop_listed(history, fresh_months, {"account": "account", "share_month": month_start("share_month")})
     return stack(fresh.withColumn("origin", F.lit("fresh")), kept.withColumn("origin", F.lit("history")))
+
+
+def _list_skipped(folder: OutputFolder, files: DataFrame) -> None:
+    write_listing(folder, "skipped_share_files", files.where("reason IS NOT NULL").select(*FILE, "reason"))

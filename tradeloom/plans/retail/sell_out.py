@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.errors import InputError
+from tradeloom.execution import concurrently
 from tradeloom.functions.dates import ISO_DATE_OR_TIME, parse_date
 from tradeloom.functions.delimited import cell_at, csv_cells, pipe_fields, position_of
 from tradeloom.functions.numbers import EXACT_AMOUNT, loose_amount
@@ -52,8 +53,7 @@ def sell_out_file_read(spark: SparkSession, inputs: str, output: str | None = No
     """
     lines = sell_out_lines(read_input(spark, inputs, "export_lines"))
     layouts = measured(file_layouts(lines))
-    rejected = keep_where(layouts, F.isnotnull("reason")).select(*FILE, "reason")
-    write_listing(OutputFolder(spark, output), "rejected_sell_out_files", rejected)
+    _list_rejected(OutputFolder(spark, output), layouts)
     return text_rows(lines, layouts)
 
 
@@ -71,12 +71,14 @@ def store_sell_out_combine(
 
     The table is rebuilt whole, so missing files would erase history. The job does not run if one of
     ``chains``, by default those already published, has no file, and it does not publish if an
-    account would lose a month. ``store_sell_out_accounts`` lists each account's rows and dates.
+    account would lose a month. ``store_sell_out_accounts`` lists each account's rows and dates,
+    and ``rejected_sell_out_files`` the files that fit no layout.
     """
     folder = OutputFolder(spark, output)
     table = Table(folder, "store_sell_out")
     lines = sell_out_lines(read_input(spark, inputs, "export_lines"))
-    sales = keep_where(typed_rows(text_rows(lines, file_layouts(lines))), outcome() == REPORTED)
+    layouts = measured(file_layouts(lines))
+    sales = keep_where(typed_rows(text_rows(lines, layouts)), outcome() == REPORTED)
     published = table.read(sales.schema)
     if lines.isEmpty():
         raise InputError("there is no sell-out file")
@@ -88,7 +90,7 @@ def store_sell_out_combine(
         for account in account_summary(sales).toLocalIterator():
             log_figures("store_sell_out_combine (dry run)", account.asDict())
         return sales
-    draft = table.stage(sales)
+    draft, _ = concurrently(spark, lambda: table.stage(sales), lambda: _list_rejected(folder, layouts))
     if passes("store_sell_out is not published", lost_months(draft.read(), published), strict):
         draft.publish()
         write_listing(folder, "store_sell_out_accounts", account_summary(draft.read()))
@@ -194,3 +196,7 @@ def lost_months(sales: DataFrame, published: DataFrame) -> list[str]:
     return coverage_problems(
         sales.withColumn("month", month), published.withColumn("month", month), ["account", "month"]
     )
+
+
+def _list_rejected(folder: OutputFolder, layouts: DataFrame) -> None:
+    write_listing(folder, "rejected_sell_out_files", keep_where(layouts, F.isnotnull("reason")).select(*FILE, "reason"))

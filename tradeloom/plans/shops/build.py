@@ -39,6 +39,7 @@ def shop_orders_build(
 ) -> DataFrame:
     """Clean the marketplace shops' wide order exports into the typed table ``shop_orders``.
 
+    The exports are the landed table or, failing that, the raw files, each read by its own header.
     Lock files and sync-conflict copies would double-count and are listed in ``skipped_shop_files``.
     A few unreadable files are tolerated; with more, the published table is kept as it is.
     """

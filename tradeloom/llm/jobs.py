@@ -48,7 +48,7 @@ def benchmark_contamination(spark: SparkSession, inputs: str) -> DataFrame:
     found = find_contamination(read_table(spark, inputs, "documents"), read_table(spark, inputs, "benchmark"))
     n_items = F.size("item_ids").cast("long").alias("n_items")
     items_sha256 = F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
-    return found.select("doc_id", "n_words", "n_hit", n_items, items_sha256, "contaminated", "longest_match")
+    return found.select("doc_id", "n_words", "n_hit", n_items, items_sha256, "contaminated")
 
 
 def repeated_passage_removal(spark: SparkSession, inputs: str) -> DataFrame:

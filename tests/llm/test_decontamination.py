@@ -7,7 +7,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_TEXTS, ascii_lower, assert_matches_sql, documents, prose, text_of, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    ascii_lower,
+    assert_matches_sql,
+    documents,
+    prose,
+    text_of,
+    with_clashing_columns,
+)
 from tests.support import physical_plan, values
 from tradeloom.llm.decontamination import decontaminate, find_contamination
 from tradeloom.llm.jobs import benchmark_contamination
@@ -34,7 +42,9 @@ def benchmark(spark, rows):
 def test_the_automaton_finds_every_window(sequences, words, window):
     items = list(enumerate(sequences))
     found = SuffixAutomaton(items, window).windows_in(words)
-    assert {(stop, size, item) for stop, size, _, own in found for item in own} == set(occurrences(items, words, window))
+    assert {
+        (stop, size, item) for stop, size, _, own in found for item in own
+    } == set(occurrences(items, words, window))
 
 
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 150])

@@ -36,7 +36,9 @@ def test_recall_on_the_sample_embeddings(spark, samples):
 def test_recall_over_shards_and_blocks_with_unequal_lengths(spark):
     chance = np.random.default_rng(1)
     centres = chance.standard_normal((12, 16))
-    vectors = (centres[np.arange(1_200) % 12] + 0.4 * chance.standard_normal((1_200, 16))) * chance.lognormal(size=(1_200, 1))
+    vectors = (
+        centres[np.arange(1_200) % 12] + 0.4 * chance.standard_normal((1_200, 16))
+    ) * chance.lognormal(size=(1_200, 1))
     rows = table(spark, list(enumerate(vectors.tolist())))
     found = search_forest(build_forest(rows, shard_rows=400), rows.where("vec_id % 11 = 0"), 5, block_rows=40)
     assert recall(found, vectors, 5) >= 0.9
@@ -58,4 +60,6 @@ def test_among_many_copies_the_smallest_ids_win(spark):
 
 def test_empty_sides(spark):
     none, one = table(spark, []), table(spark, [(1, [1.0])])
-    assert search_forest(build_forest(none), one, 3).collect() == search_forest(build_forest(one), none, 3).collect() == []
+    assert search_forest(build_forest(none), one, 3).collect() == search_forest(
+        build_forest(one), none, 3
+    ).collect() == []

@@ -21,7 +21,9 @@ def removed_words(texts, window):
 
 
 def test_a_seed_grows_into_a_factor_and_leaves_the_windows_over_its_end():
-    factors, crossing = factorize(b"x a b c d y".split(), b"a b c d e".split(), [(0, 4, 1, 0), (1, 5, 2, 1), (2, 6, 3, 2)], 3)
+    factors, crossing = factorize(
+        b"x a b c d y".split(), b"a b c d e".split(), [(0, 4, 1, 0), (1, 5, 2, 1), (2, 6, 3, 2)], 3
+    )
     assert set(factors) == {(1, 5, 0)} and crossing == [0, 3]
 
 

@@ -43,7 +43,9 @@ def test_trees_learn_an_interaction_with_calibrated_chances():
     rows = chance.random((6_000, 3))
     truth = np.where((rows[:, 0] > 0.4) & (rows[:, 1] < 0.7), 0.8, 0.1)
     labels = (chance.random(6_000) < truth).astype(float)
-    trees, curve = fit_calibrated(rows[:4_000], labels[:4_000], np.arange(4_000) % 3, trees=20, depth=2, learning_rate=0.3)
+    trees, curve = fit_calibrated(
+        rows[:4_000], labels[:4_000], np.arange(4_000) % 3, trees=20, depth=2, learning_rate=0.3
+    )
     assert np.abs(curve(trees.margins(rows[4_000:])) - truth[4_000:]).mean() < 0.04
 
 

@@ -99,7 +99,8 @@ def format_conversations(
 
 def loss_texts(template: Template = Template()) -> Column:
     """The texts under a window's loss mask, unescaped."""
-    return F.transform("loss_spans", lambda span: template.unescape(F.substring("text", span.start + 1, span["length"])))
+    masked = F.transform("loss_spans", lambda span: F.substring("text", span["start"] + 1, span["length"]))
+    return F.transform(masked, template.unescape)
 
 
 def _windows(placed: DataFrame, budget: int, history_tokens: int) -> DataFrame:

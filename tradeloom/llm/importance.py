@@ -32,7 +32,9 @@ class ImportanceModel:
         )
 
 
-def fit_importance(target: DataFrame, raw: DataFrame, buckets: int = 1 << 14, smoothing: float = 8.0) -> ImportanceModel:
+def fit_importance(
+    target: DataFrame, raw: DataFrame, buckets: int = 1 << 14, smoothing: float = 8.0
+) -> ImportanceModel:
     """Count hashed unigrams and bigrams over every text of both tables.
 
     The target model is drawn toward the raw one by ``smoothing`` n-grams per bucket, so a small

@@ -167,14 +167,16 @@ def _host_evidence(scored: DataFrame, languages: list[str], parent_weight: float
         prior = F.when(F.col("suffix").isin(COUNTRY_SUFFIXES[language].split()), at_home).otherwise(prior)
     for level, below in (("suffix", "site"), ("site", "host")):
         prior = _smoothed(F.col(f"{level}_votes"), F.col(f"{below}_votes"), prior, parent_weight)
-    return hosts.join(sites, ["suffix", "site"]).join(suffixes, "suffix").select("host", "host_votes", prior.alias("prior"))
+    levels = hosts.join(sites, ["suffix", "site"]).join(suffixes, "suffix")
+    return levels.select("host", "host_votes", prior.alias("prior"))
 
 
 def _smoothed(votes: Column, own: Column, parent: Column, parent_weight: float) -> Column:
     """The shares of a level's votes, less those of the part that is being judged, drawn toward the parent's."""
     others = F.zip_with(votes, own, lambda everyone, one: F.greatest(everyone - one, F.lit(0.0)))
     total = F.array_repeat(_sum(others) + parent_weight, F.size(votes))
-    return F.zip_with(F.zip_with(others, parent, lambda n, share: n + parent_weight * share), total, lambda n, of: n / of)
+    counts = F.zip_with(others, parent, lambda count, share: count + parent_weight * share)
+    return F.zip_with(counts, total, lambda count, of_all: count / of_all)
 
 
 def _declaration_log_odds(scored: DataFrame, n_languages: int) -> float:

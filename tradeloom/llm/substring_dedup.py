@@ -26,7 +26,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tradeloom.llm.tables import end_phase, one_row_per_id, with_fields
-from tradeloom.llm.texts import Texts, changes, gram_hashes, merged, per_text, slices, struct_of, text_bytes, tuple_lists
+from tradeloom.llm.texts import (
+    Texts,
+    changes,
+    gram_hashes,
+    merged,
+    per_text,
+    slices,
+    struct_of,
+    text_bytes,
+    tuple_lists,
+)
 
 # The words from ``start`` to ``stop`` are the windows of the anchor at ``at``, first seen at ``source_at``.
 Seed = tuple[int, int, int, int]

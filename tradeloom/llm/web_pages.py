@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 _UNREAD = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<[^<>]*+>|&#?\w{1,31};"
 _ROOT_LANGUAGE = r"""(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])"""
 _META_LANGUAGE = r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])"""
+_HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
 # A site is the last two labels of a host, or three under names such as co.uk and com.mx.
 _SITE = r"(?:^|\.)([^.]++\.(?:(?:ac|co|com|edu|gob|gov|net|org)\.[a-z]{2}|[^.]++))$"
 
@@ -25,7 +26,7 @@ def declared_language(html: Column | str) -> Column:
 
 def host_of(url: Column | str) -> Column:
     """The host in lower case, without user, port and closing dot; empty if the address has none."""
-    return F.lower(F.rtrim(F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)", 1), F.lit(".")))
+    return F.lower(F.rtrim(F.regexp_extract(url, _HOST, 1), F.lit(".")))
 
 
 def site_of(host: Column | str) -> Column:

@@ -15,6 +15,7 @@ from tradeloom.catalog import all_jobs
 from tradeloom.errors import CheckFailed, InputError
 from tradeloom.plans.landing import land_arrivals, land_inputs
 from tradeloom.session import build_session
+from tradeloom.sinks.outputs import unused_folders
 
 log = logging.getLogger(__name__)
 
@@ -50,8 +51,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tradeloom", description="Sales reporting jobs on Spark.")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    _add_command(commands, land_inputs)
-    _add_command(commands, land_arrivals)
+    for function in (land_inputs, land_arrivals, unused_folders):
+        _add_command(commands, function)
     for function in all_jobs().values():
         command = _add_command(commands, function)
         publishes = "output" in inspect.signature(function).parameters

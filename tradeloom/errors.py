@@ -9,6 +9,10 @@ class InputError(JobError):
     """An input is missing, lacks a column, or an argument cannot be read."""
 
 
+class MissingColumns(InputError):
+    """An input, or one of its files, lacks columns that would otherwise be read as null."""
+
+
 class CheckFailed(JobError):
     """A data check failed. Whatever the check protects was left as it was."""
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,7 +11,6 @@ from tradeloom.functions.text import ColumnOrName, or_else, replace_each
 
 # Possessive quantifiers keep the regular expression engine off the stack on very long cells.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CELL_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT}"?)?[^,]*)'
 _QUOTED_CELL = rf'(?s)^"({_QUOTED_TEXT})"?(.*)'
 
 
@@ -18,14 +19,16 @@ def pipe_fields(line: ColumnOrName) -> Column:
     return F.split(line, r"\|")
 
 
-def csv_cells(record: ColumnOrName) -> Column:
+def csv_cells(record: ColumnOrName, delimiter: str = ",") -> Column:
     """The cells of a CSV record.
 
     Quotes count only at the start of a cell, doubled quotes inside them stand for one, and the end
     of the record closes an open quote.
     """
-    raw_cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL_AFTER_COMMA))
-    return F.when(F.contains(record, F.lit('"')), F.transform(raw_cells, _unquote)).otherwise(F.split(record, ","))
+    mark = re.escape(delimiter)
+    cell_after_mark = rf'{mark}((?:"{_QUOTED_TEXT}"?)?[^{mark}]*)'
+    raw_cells = F.regexp_extract_all(F.concat(F.lit(delimiter), record), F.lit(cell_after_mark))
+    return F.when(F.contains(record, F.lit('"')), F.transform(raw_cells, _unquote)).otherwise(F.split(record, mark))
 
 
 def _unquote(cell: Column) -> Column:
@@ -43,11 +46,11 @@ def position_of(header: ColumnOrName, name: Column | str) -> Column:
     return F.array_position(header, name).cast("int")
 
 
-def csv_record(*cells: ColumnOrName) -> Column:
+def csv_record(*cells: ColumnOrName, delimiter: str = ",") -> Column:
     """Join texts as one CSV record. Null is an empty cell, and only cells that need quotes get them."""
-    return F.concat_ws(",", *(_quote(or_else(cell)) for cell in cells))
+    return F.concat_ws(delimiter, *(_quote(or_else(cell), delimiter) for cell in cells))
 
 
-def _quote(cell: Column) -> Column:
+def _quote(cell: Column, delimiter: str) -> Column:
     quoted = F.concat(F.lit('"'), replace_each(cell, [('"', '""')]), F.lit('"'))
-    return F.when(cell.rlike('[,"\r\n]'), quoted).otherwise(cell)
+    return F.when(cell.rlike(f'[{re.escape(delimiter)}"\r\n]'), quoted).otherwise(cell)

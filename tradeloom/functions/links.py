@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from html.entities import name2codepoint
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ _TAG_REST = rf"(?:[^>=]++|=\s*+{_QUOTED}?)*+>"
 _MARKUP = rf"(?s)<!--.*?-->|<[A-Za-z/!?]{_TAG_REST}"
 _OTHER_ATTRIBUTE = rf"[\s/]*+[^\s=>]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+"
 _BARE_URL = r"""(?U)https?://[^\s<>"']++"""
-_BEFORE_OR_AFTER_ENTITY = r"(?=&#?\w{1,8};)|(?<=;)(?<=&#?\w{1,8};)"
-_ENTITY_CODES = ",".join(f"&{name};:{code}" for name, code in {**name2codepoint, "apos": 39, "AMP": 38}.items())
+_BEFORE_OR_AFTER_ENTITY = r"(?=&#?\w{1,31};)|(?<=;)(?<=&#?\w{1,31};)"
+_ENTITY_TEXTS = json.dumps({f"&{name}": text for name, text in html5.items() if name.endswith(";")})
 
 
 def link_candidates(html: ColumnOrName) -> Column:
@@ -56,12 +57,13 @@ def decode_entities(text: ColumnOrName) -> Column:
 
 def _entity_text(piece: Column) -> Column:
     code = F.coalesce(
-        F.try_element_at(F.str_to_map(F.lit(_ENTITY_CODES)), piece),
         F.regexp_substr(piece, F.lit(r"(?<=^&#)\d{1,7}(?=;)")),
         F.conv(F.regexp_substr(piece, F.lit(r"(?<=^&#[xX])\p{XDigit}{1,6}(?=;)")), 16, 10),
     ).cast("int")
     is_character = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
-    return F.when(piece.startswith("&") & is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+    numbered = F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+    named = F.try_element_at(F.from_json(F.lit(_ENTITY_TEXTS), "map<string, string>"), piece)
+    return F.when(piece.startswith("&"), F.coalesce(numbered, named))
 
 
 def tidy_url(candidate: ColumnOrName) -> Column:

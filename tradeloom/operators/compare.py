@@ -125,3 +125,13 @@ def same_rows(old: DataFrame, new: DataFrame) -> bool:
 def lost_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys that the old version has and the new one lacks."""
     return drop_listed(old.select(*keys).distinct(), new.select(*keys).distinct(), keys, null_matches=True)
+
+
+def ordered_fingerprints(rows: DataFrame, group: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
+    """Per group, its ``row_count`` and a ``fingerprint`` of its rows' ``columns`` that depends on their ``order``.
+
+    Only a digest of each row is sorted, and a group of any size is spread over many tasks.
+    """
+    cells = F.to_json(F.struct(*columns))
+    numbered = number_rows(rows.select(*group, order, F.sha2(cells, 256).alias("cells")), group, [order], "place")
+    return fingerprints(numbered, group, ["place", "cells"])

@@ -2,38 +2,27 @@
 
 Nothing here forces a broadcast. The planner broadcasts a side only when its size is under
 ``spark.sql.autoBroadcastJoinThreshold``; beyond that both sides are shuffled and adaptive execution
-splits the partitions of hot keys. ``measured`` sees to it that both can happen.
+splits the partitions of hot keys. The planner takes a summary of a huge table for huge, so
+``materialize`` such a side first: a written side has a true size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.execution import MEGABYTE, broadcast_limit, input_bytes, materialize, planned_bytes, task_count
+from tradeloom.execution import materialize
 from tradeloom.functions.text import ColumnOrName, as_column
 
 # The side's key columns: names that the facts have too, or each with the facts' expression for it.
 Keys = Sequence[str] | Mapping[str, ColumnOrName]
 
-MEASURE_ABOVE_BYTES = 32 * MEGABYTE
-
-# The hottest keys above this many rows are salted. Any further ones join like ordinary keys.
+# A counted key gets one salt for so many of its facts.
 HOT_KEY_ROWS = 100_000
-SALTED_KEYS = 100
-_SALTS_PER_TASK = 8
-
-
-def measured(side: DataFrame, *joined_to: DataFrame) -> DataFrame:
-    """The smaller side of a join, written out first if much data is involved and it looks large.
-
-    The planner takes a summary of a huge table for huge, and would shuffle all facts only to learn
-    that the summary fits in memory. It also cannot split a hot key when the side comes straight out
-    of an aggregation on that key. A written side has a true size and a shuffle of its own.
-    """
-    return materialize(side, "join-side") if _would_shuffle_much(side, *joined_to) else side
+# In a many-to-many join, a key's side rows are split into parts of about this many.
+SIDE_PART_ROWS = 100
 
 
 def lookup(facts: DataFrame, side: DataFrame, on: Keys, null_matches: bool = False) -> DataFrame:
@@ -51,26 +40,27 @@ def keep_listed(facts: DataFrame, side: DataFrame, on: Keys, null_matches: bool
     return _join(facts, side.select(*on), on, "left_semi", null_matches)
 
 
-def keep_counted(facts: DataFrame, side: DataFrame, on: Keys, row_id: str, also_on: Sequence[str] = ()) -> DataFrame:
-    """``keep_listed``, null matching null, for a side that has each key's number of facts as ``count``.
+def match_many(facts: DataFrame, side: DataFrame, on: Sequence[str], null_matches: bool = False) -> DataFrame:
+    """``match`` for keys that may have many rows on both sides.
 
-    The hot keys are then known without another pass. If the facts must be shuffled, those keys'
-    rows are salted by ``row_id`` over all partitions and their side rows are repeated for each salt.
-    The columns ``also_on`` must match too, but are no part of the counted key.
+    Adaptive execution looks only at a join's input, so it misses a key whose output is what is
+    large. Here a key's side rows are dealt into parts, and its facts are repeated for each part.
     """
-    side = measured(side.select(*on, *also_on, "count"), facts)
-    counted = _key_expressions(on)
-    keys = {**counted, **_key_expressions(also_on)}
-    if _would_shuffle_much(side, facts):
-        hottest = side.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count")).limit(SALTED_KEYS)
-        hot_hashes = [key_hash for (key_hash,) in hottest.select(F.xxhash64(*counted)).collect()]
+    counts = side.groupBy(*on).count()
+    side, facts = _salted(side, facts, counts, _key_expressions(on), SIDE_PART_ROWS, side.columns)
+    return _join(facts, side, [*on, "_salt"], "inner", null_matches)
 
-        def salt_count(*key: ColumnOrName) -> Column:
-            return F.when(F.xxhash64(*key).isin(hot_hashes), _SALTS_PER_TASK * task_count(facts)).otherwise(1)
 
-        side = side.withColumn("salt", F.explode(F.sequence(F.lit(0), salt_count(*counted) - 1)))
-        keys["salt"] = F.pmod(F.hash(row_id), salt_count(*counted.values()))
-    return _join_as_is(facts, side.select(*keys), keys, "left_semi", null_matches=True)
+def keep_counted(facts: DataFrame, side: DataFrame, on: Keys, row_id: str, also_on: Sequence[str] = ()) -> DataFrame:
+    """``keep_listed``, null matching null, for a side that has each key's number of facts as ``count``.
+
+    The hot keys are then known without another pass. Their facts are salted by ``row_id``, in
+    proportion to their count, and their side rows are repeated for each salt. The columns
+    ``also_on`` must match too, but are no part of the counted key.
+    """
+    side, counted = materialize(side.select(*on, *also_on, "count"), "counted-keys"), _key_expressions(on)
+    facts, side = _salted(facts, side, side, counted, HOT_KEY_ROWS, [row_id])
+    return keep_listed(facts, side, {**counted, **_key_expressions([*also_on, "_salt"])}, True).drop("_salt")
 
 
 def drop_listed(facts: DataFrame, side: DataFrame, on: Keys, null_matches: bool = False) -> DataFrame:
@@ -95,25 +85,37 @@ def update_on_match(facts: DataFrame, side: DataFrame, on: Keys, flag: str) -> D
     return joined.withColumns({**values, flag: matched}).drop("_update")
 
 
-def _would_shuffle_much(side: DataFrame, *joined_to: DataFrame) -> bool:
-    is_much = any((input_bytes(rows) or 0) > MEASURE_ABOVE_BYTES for rows in (side, *joined_to))
-    return is_much and planned_bytes(side) > broadcast_limit(side.sparkSession)
-
-
 def _key_expressions(on: Keys) -> Mapping[str, ColumnOrName]:
     return on if isinstance(on, Mapping) else {name: name for name in on}
 
 
-def _join(facts: DataFrame, side: DataFrame, on: Keys, how: str, null_matches: bool) -> DataFrame:
-    return _join_as_is(facts, measured(side, facts), _key_expressions(on), how, null_matches)
+def _salted(
+    dealt: DataFrame,
+    repeated: DataFrame,
+    counts: DataFrame,
+    keys: Mapping[str, ColumnOrName],
+    part_rows: int,
+    deal_by: Sequence[str],
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``_salt``. A key has one for each ``part_rows`` of its ``count``."""
+    hot = counts.where(F.col("count") > part_rows).select(*keys, F.ceil(F.col("count") / part_rows).alias("_salt"))
+    hot, salts = materialize(hot, "hot-keys"), F.coalesce("_salt", F.lit(1))
+    return (
+        lookup(dealt, hot, keys, null_matches=True).withColumn("_salt", F.pmod(F.xxhash64(*deal_by), salts)),
+        lookup(repeated, hot, list(keys), True).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
+
 
+def _join(facts: DataFrame, side: DataFrame, on: Keys, how: str, null_matches: bool) -> DataFrame:
+    """The comparison is always the null-safe one, under which the side gets a shuffle of its own.
 
-def _join_as_is(
-    facts: DataFrame, side: DataFrame, keys: Mapping[str, ColumnOrName], how: str, null_matches: bool
-) -> DataFrame:
+    Without that, Spark cannot split a hot key when the side comes straight from an aggregation on it.
+    """
+    keys = _key_expressions(on)
     ours = {f"_fact_{name}": as_column(expression) for name, expression in keys.items()}
     theirs = {name: f"_side_{name}" for name in keys}
-    equals = "<=>" if null_matches else "="
-    condition = F.expr(" AND ".join(f"_fact_{name} {equals} _side_{name}" for name in keys))
+    if not null_matches:
+        side = side.where(" AND ".join(f"{name} IS NOT NULL" for name in keys))
+    condition = F.expr(" AND ".join(f"_fact_{name} <=> _side_{name}" for name in keys))
     joined = facts.withColumns(ours).join(side.withColumnsRenamed(theirs), condition, how)
     return joined.drop(*ours, *theirs.values())

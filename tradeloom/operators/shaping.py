@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
-from tradeloom.errors import InputError
+from tradeloom.errors import MissingColumns
 from tradeloom.functions.text import quoted
 
 
@@ -53,7 +53,7 @@ def require_columns(present: Sequence[str], needed: Sequence[str], subject: str)
     """Stop with a clear message, rather than read a missing column as nulls."""
     missing = [name for name in needed if name not in present]
     if missing:
-        raise InputError(f"{subject} lacks the column(s) {', '.join(missing)}")
+        raise MissingColumns(f"{subject} lacks the column(s) {', '.join(missing)}")
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

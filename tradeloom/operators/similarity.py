@@ -1,86 +1,83 @@
-"""The most similar candidate for each name, by the Ratcliff-Obershelp ratio."""
+"""The most similar candidate for each name, by the Ratcliff-Obershelp ratio.
+
+Two texts cannot match in more characters than they share, which bounds their ratio from above. With
+each text's characters in rare-first order, a pair that can reach a given ratio shares one of its
+leading characters. A join on those finds all such pairs, and only they are aligned, in Python.
+"""
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterator
 from difflib import SequenceMatcher
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.execution import concurrently, ship_with_tasks
+from tradeloom.execution import materialize, ship_with_tasks
+from tradeloom.operators.joins import lookup, match, match_many
 
 ship_with_tasks(__name__)
 
-MIN_NAMES_PER_BUCKET = 200
-NAMES_PER_BUCKET = 20_000
-CANDIDATES_PER_SHARD = 20_000
-
-_MATCH_SCHEMA = pa.schema([("name", pa.string()), ("candidate", pa.string()), ("similarity", pa.float64())])
+# The first, cheap round looks only for a candidate that may be at least this similar.
+CLOSE = 0.8
+_ROUNDING = 1e-9
 
 
 def closest_candidates(names: DataFrame, candidates: DataFrame, cutoff: float) -> DataFrame:
     """For each distinct ``name``, the best ``candidate`` and its ``similarity``, if that reaches ``cutoff``.
 
-    Ties go to the greatest candidate. The search is exact without listing pairs: each task indexes
-    one shard of candidates by their letters and looks up one bucket of names in it. Shared letters
-    bound the ratio from above, so only the few candidates that could still win are aligned.
+    Ties go to the greatest candidate. Each name is first aligned with its most promising close
+    candidate. That ratio is the floor for the second round, which therefore leaves few pairs.
     """
-    name_count, candidate_count = concurrently(names.sparkSession, names.count, candidates.count)
-    # Every bucket gets a copy of the candidates, so buckets are small only where those are few.
-    bucket_size = min(max(candidate_count, MIN_NAMES_PER_BUCKET), NAMES_PER_BUCKET)
-    buckets = max(1, math.ceil(name_count / bucket_size))
-    shards = max(1, math.ceil(candidate_count / CANDIDATES_PER_SHARD))
-
-    def search(bucket: pa.Table, shard: pa.Table) -> pa.Table:
-        found = _best_matches(bucket["name"].to_pylist(), shard["candidate"].to_pylist(), cutoff)
-        return pa.Table.from_pylist(list(found), schema=_MATCH_SCHEMA)
-
-    def cells(rows: DataFrame, column: str, bucket: Column, shard: Column):
-        placed = rows.select(column, bucket.alias("bucket"), shard.alias("shard"))
-        return placed.repartition(buckets * shards, "bucket", "shard").groupBy("bucket", "shard")
-
-    asked = cells(names, "name", _one_of("name", buckets), _each_of(shards))
-    offered = cells(candidates, "candidate", _each_of(buckets), _one_of("candidate", shards))
-    per_shard = asked.cogroup(offered).applyInArrow(search, "name string, candidate string, similarity double")
-    best = per_shard.groupBy("name").agg(F.max(F.struct("similarity", "candidate")).alias("best"))
-    return best.select("name", "best.candidate", "best.similarity")
-
-
-def _one_of(column: str, count: int) -> Column:
-    return F.pmod(F.hash(column), F.lit(count))
-
-
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-
-def _best_matches(names: list[str], candidates: list[str], cutoff: float) -> Iterator[dict]:
-    lengths = np.array([len(candidate) for candidate in candidates])
-    postings: dict[str, list[tuple[int, int]]] = {}
-    for index, candidate in enumerate(candidates):
-        for letter, count in Counter(candidate).items():
-            postings.setdefault(letter, []).append((index, count))
-    holders = {letter: np.array(entries).T for letter, entries in postings.items()}
-
-    for name in names:
-        shared = np.zeros(len(candidates))
-        for letter, count in Counter(name).items():
-            if letter in holders:
-                indexes, counts = holders[letter]
-                shared[indexes] += np.minimum(counts, count)
-        ceilings = 2.0 * shared / np.maximum(lengths + len(name), 1)
-        hopeful = np.flatnonzero(ceilings >= cutoff)
-        matcher = SequenceMatcher(b=name, autojunk=False)
-        best = (-1.0, "")
-        for index in hopeful[np.argsort(-ceilings[hopeful])]:
-            if ceilings[index] < best[0]:
-                break
-            matcher.set_seq1(candidates[index])
-            best = max(best, (matcher.ratio(), candidates[index]))
-        if best[0] >= cutoff:
-            yield {"name": name, "candidate": best[1], "similarity": best[0]}
+    texts = names.selectExpr("name AS text", "true AS is_name").union(candidates.selectExpr("candidate", "false"))
+    texts = materialize(_with_letters(texts), "letters")
+    asked = texts.where("is_name").selectExpr("text AS name", "letters AS name_letters")
+    offered = texts.where("NOT is_name").selectExpr("text AS candidate", "letters AS candidate_letters")
+
+    close = _hopeful_pairs(asked.withColumn("floor", F.lit(CLOSE)), offered, CLOSE)
+    guesses = close.groupBy("name").agg(F.max(F.struct("ceiling", "candidate"))["candidate"].alias("candidate"))
+    floors = materialize(guesses.select("name", _ratio().alias("floor")), "floors")
+    asked = lookup(asked, floors, ["name"]).withColumn("floor", F.greatest("floor", F.lit(cutoff)))
+    aligned = _hopeful_pairs(asked, offered, cutoff).withColumn("similarity", _ratio())
+    best = aligned.groupBy("name").agg(F.max(F.struct("similarity", "candidate")).alias("best"))
+    return best.select("name", "best.candidate", "best.similarity").where(F.col("similarity") >= cutoff)
+
+
+def _with_letters(texts: DataFrame) -> DataFrame:
+    """Add ``letters``: a number for each character and its repetition within the text, the rarest first."""
+    characters = texts.select("*", F.explode(F.regexp_extract_all("text", F.lit("(?s)."), 0)).alias("character"))
+    counted = characters.groupBy(*characters.columns).count()
+    repeats = counted.withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
+    letters = repeats.select(*texts.columns, (F.shiftleft("repeat", 21) + F.ascii("character")).alias("letter"))
+    ranked = match(letters, materialize(letters.groupBy("letter").count(), "letter-counts"), ["letter"])
+    in_order = F.sort_array(F.collect_list(F.struct("count", "letter")))["letter"]
+    return ranked.groupBy(*texts.columns).agg(in_order.alias("letters"))
+
+
+def _hopeful_pairs(asked: DataFrame, offered: DataFrame, lowest_floor: float) -> DataFrame:
+    """Once each, the pairs whose shared letters allow a ratio, the ``ceiling``, of the name's ``floor`` or more."""
+
+    def leading(texts: DataFrame, side: str, floor: Column) -> DataFrame:
+        size = F.size(f"{side}_letters")
+        letters = texts.select("*", F.posexplode(f"{side}_letters").alias("position", "letter"))
+        letters = letters.withColumn(f"{side}_rest", size - F.col("position")).drop("position")
+        return letters.where(F.col(f"{side}_rest") >= size * floor / (2 - floor) - _ROUNDING)
+
+    def ceiling(shared: Column) -> Column:
+        return 2 * shared / (F.size("name_letters") + F.size("candidate_letters"))
+
+    names, candidates = leading(asked, "name", F.col("floor")), leading(offered, "candidate", F.lit(lowest_floor))
+    pairs = match_many(names, candidates, ["letter"])
+    shared, floor = F.array_intersect("name_letters", "candidate_letters"), F.col("floor") - _ROUNDING
+    pairs = pairs.where(ceiling(F.least("name_rest", "candidate_rest")) >= floor)
+    pairs = pairs.where((F.get(shared, 0) == F.col("letter")) & (ceiling(F.size(shared)) >= floor))
+    return pairs.select("name", "candidate", ceiling(F.size(shared)).alias("ceiling"))
+
+
+def _ratio() -> Column:
+    return F.arrow_udf(_ratios, "double")("candidate", "name")
+
+
+def _ratios(candidates: pa.Array, names: pa.Array) -> pa.Array:
+    pairs = zip(candidates.to_pylist(), names.to_pylist())
+    return pa.array([SequenceMatcher(None, candidate, name, False).ratio() for candidate, name in pairs], pa.float64())

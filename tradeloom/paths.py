@@ -16,7 +16,7 @@ def _hadoop_class(spark: SparkSession, name: str):
 class ClusterPath:
     """A file or folder, reached with the session's own Hadoop configuration and credentials.
 
-    It lists, moves and keeps small notes. It cannot delete: jobs set old data aside instead.
+    It lists, moves and keeps small notes. It cannot delete: what a job replaces stays where it is.
     """
 
     def __init__(self, spark: SparkSession, location: str, file_system=None):
@@ -57,6 +57,11 @@ class ClusterPath:
         found = self._fs.globStatus((self / pattern)._path) or []
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
+    def last(self, pattern: str) -> ClusterPath | None:
+        """The child that fits a glob and sorts last, if there is one."""
+        found = self._fs.globStatus((self / pattern)._path)
+        return self / found[len(found) - 1].getPath().getName() if found else None
+
     def move_to(self, target: ClusterPath) -> None:
         """Rename this path. An existing target is never replaced."""
         if target.exists():

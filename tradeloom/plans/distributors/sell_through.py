@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
-from tradeloom.execution import concurrently, materialize, spread
+from tradeloom.execution import concurrently, materialize
 from tradeloom.functions.names import folder_label
 from tradeloom.functions.numbers import numeral
 from tradeloom.functions.text import first_match, one_line, or_else
 from tradeloom.operators.compare import both_versions, occurrences, same_rows
+from tradeloom.operators.joins import keep_listed
 from tradeloom.operators.ordering import block_of
 from tradeloom.plans.distributors.sheets import MIN_DATED_PERCENT, MIN_VOLUME_PERCENT, SHEET, edition, sale_day
 from tradeloom.sinks.guards import column_problems, passes, share_problems
 from tradeloom.sinks.outputs import OutputFolder, Table
-from tradeloom.sources.inputs import read_input
+from tradeloom.sources.inputs import read_upload
 from tradeloom.sources.schemas import DISTRIBUTOR_CELLS
 
 BACKUPS_TO_KEEP = 30
@@ -27,16 +28,17 @@ def sell_through_compile(
 ) -> DataFrame:
     """Compile all distributors' current sheets into the clean, typed table ``sell_through``.
 
-    The draft is returned in any case. It is published unless its columns changed, it shrank by more
-    than a tenth, too many rows lack a date, or production already holds the same rows, in any order.
+    The draft is returned in any case. It is published unless the upload's columns changed, it shrank
+    by more than a tenth, too many rows lack a date, or production holds the same rows, in any order.
     """
     folder = OutputFolder(spark, output)
     table = Table(folder, "sell_through")
     counts = Observation()
-    rows = compiled_rows(edition(read_input(spark, inputs, "distributor_rows"), "current"))
+    uploads, problems = read_upload(spark, inputs, "distributor_rows")
+    rows = compiled_rows(edition(uploads, "current"))
     draft = table.stage(rows.observe(counts, F.count("*").alias("rows"), F.count("sale_date").alias("dated_rows")))
 
-    problems = share_problems(counts.get["dated_rows"], counts.get["rows"], MIN_DATED_PERCENT, "rows with a date")
+    problems += share_problems(counts.get["dated_rows"], counts.get["rows"], MIN_DATED_PERCENT, "rows with a date")
     production = table.read() if table.exists() else None
     if production is not None:
         problems += column_problems(rows.columns, production.columns)
@@ -63,9 +65,9 @@ def guarded_promotion(
 
     Production is the table ``distributor_sheets``, one slice per sheet; the first run fills it from
     the previous edition. Only the slices of promoted sheets are replaced, each as a whole. If the
-    columns differ from production's, every sheet that would have been promoted is ``blocked``.
+    upload's columns differ from production's, every sheet that would have been promoted is ``blocked``.
     """
-    uploads = read_input(spark, inputs, "distributor_rows")
+    uploads, changes = read_upload(spark, inputs, "distributor_rows")
     previous, current = edition(uploads, "previous"), edition(uploads, "current")
     label = folder_label(*SHEET)
     table = Table(
@@ -73,24 +75,23 @@ def guarded_promotion(
     )
     is_first_run = not table.exists()
     production = previous if is_first_run else table.read(current.schema)
-    changes = [] if is_first_run else column_problems(current.columns, table.read().columns)
+    if not is_first_run:
+        changes += column_problems(current.columns, table.read().columns)
     blocked = not passes("no sheet is promoted", changes, strict)
 
-    _, draft, verdicts = concurrently(
+    _, verdicts = concurrently(
         spark,
-        lambda: table.stage(previous).publish() if is_first_run else None,
-        lambda: table.stage(current),
+        lambda: table.stage(previous).publish() if is_first_run and not blocked else None,
         lambda: materialize(sheet_verdicts(production, current, blocked), "verdicts"),
     )
-    promoted = verdicts.where("verdict = 'promoted'").select(label)
-    draft.publish_slices(f"sheet={name}" for (name,) in promoted.toLocalIterator())
+    table.replace_slices(keep_listed(current, verdicts.where("verdict = 'promoted'"), SHEET))
     return verdicts
 
 
 def compiled_rows(sheets: DataFrame) -> DataFrame:
     """Text on one line and trimmed, the date typed, and the total a number or else 0."""
     texts = (one_line(name).alias(name) for name in (*SHEET, *DISTRIBUTOR_CELLS))
-    cleaned = spread(sheets, "row_id").select("row_id", *texts)
+    cleaned = sheets.select("row_id", *texts)
     return cleaned.withColumns({"sale_date": sale_day(), "total": or_else(numeral("total"), 0.0)})
 
 

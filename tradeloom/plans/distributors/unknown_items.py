@@ -10,10 +10,11 @@ from tradeloom.execution import materialize
 from tradeloom.functions.text import letters_and_digits, or_else, upper_trim
 from tradeloom.operators.digests import ordered_digests
 from tradeloom.operators.joins import drop_listed, lookup
+from tradeloom.operators.ordering import block_of, number_rows
 from tradeloom.operators.similarity import closest_candidates
 from tradeloom.plans.distributors.sheets import SHEET, both_editions, edition
 from tradeloom.sinks.listings import write_listing
-from tradeloom.sinks.outputs import SUPERSEDED, OutputFolder, Table
+from tradeloom.sinks.outputs import OutputFolder, Table
 from tradeloom.sources.inputs import read_input
 
 MIN_SIMILARITY = 0.55
@@ -37,7 +38,7 @@ def worklist_change_digest(spark: SparkSession, inputs: str, output: str | None
     uploads, product_master = read_input(spark, inputs, "distributor_rows"), read_input(spark, inputs, "product_master")
     digests = materialize(missing_item_digests(uploads, product_master), "digests")
     current = digests.select(*SHEET, "current_digest")
-    state = Table(folder, "worklist_state", replaced_to=SUPERSEDED)
+    state = Table(folder, "worklist_state", keeps_backups=False)
     unreported = drop_listed(digests.where("alert"), state.read(current.schema), current.columns)
     write_listing(folder, "worklist_alerts", unreported)
     state.stage(current).publish()
@@ -62,8 +63,10 @@ def missing_item_digests(uploads: DataFrame, product_master: DataFrame) -> DataF
     editions = both_editions(uploads)
     names = editions.select(*version, upper_trim("item_name").alias("name")).where("name != ''")
     missing = drop_listed(names, product_master.select(upper_trim("item_name").alias("name")), ["name"]).distinct()
-    pieces = missing.selectExpr(*version, "name AS text", "1 AS count")
-    digests = ordered_digests(pieces, version, order="text", algorithm="sha256", separator="\n")
+    in_order = F.array_join(F.sort_array(F.collect_list("name")), "\n")
+    blocks = number_rows(missing, version, ["name"], "place").groupBy(*version, block_of("place").alias("block"))
+    pieces = blocks.agg(in_order.alias("text"), F.count("*").alias("count"))
+    digests = ordered_digests(pieces, version, order="block", algorithm="sha256", separator="\n")
     every_sheet = editions.select(*SHEET).distinct().unionByName(digests, allowMissingColumns=True)
     sides = {"previous": ~F.col("is_new"), "current": F.col("is_new")}
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
-from tradeloom.execution import concurrently, spread
+from tradeloom.execution import concurrently
 from tradeloom.formats import CSV
 from tradeloom.functions.api_records import json_objects, member_number, member_text
 from tradeloom.functions.dates import ISO_TIME, parse_time
@@ -16,9 +16,8 @@ from tradeloom.functions.delimited import csv_record
 from tradeloom.functions.numbers import plain_decimal
 from tradeloom.functions.periods import local_day, quarter_label
 from tradeloom.functions.text import empty_to_null, map_codes
-from tradeloom.operators.ordering import block_of
 from tradeloom.parameters import DEFAULT_AS_OF, read_quarters
-from tradeloom.sinks.outputs import SUPERSEDED, OutputFolder, Table, quarter_slices
+from tradeloom.sinks.outputs import OutputFolder, Table, quarter_slices
 from tradeloom.sources.inputs import read_input
 from tradeloom.sources.lines import feed_lines
 
@@ -47,7 +46,7 @@ def erp_api_export(
     object, such as the end of a cut-off download, go to ``erp_api_quarantine``.
     """
     folder = OutputFolder(spark, output)
-    lines = spread(feed_lines(read_input(spark, inputs, "export_lines"), "erp_api"), block_of("line_id"))
+    lines = feed_lines(read_input(spark, inputs, "export_lines"), "erp_api")
     wanted = read_quarters(quarters, as_of)
     orders = api_orders(lines) if wanted is None else api_orders(lines).where(F.col("local_quarter").isin(wanted))
     broken = lines.where(F.get(json_objects("line_text", API_MEMBERS), 0).isNull())
@@ -55,7 +54,7 @@ def erp_api_export(
     published, _ = concurrently(
         spark,
         lambda: table.replace_slices(orders, also_empty=quarter_slices(wanted)),
-        lambda: Table(folder, "erp_api_quarantine", replaced_to=SUPERSEDED).replace(broken),
+        lambda: Table(folder, "erp_api_quarantine", keeps_backups=False).replace(broken),
     )
     return table.read(orders.schema, published)
 
@@ -88,7 +87,7 @@ def api_orders(lines: DataFrame) -> DataFrame:
 
 def canonical_cells(erp_orders: DataFrame) -> DataFrame:
     """The exported cells as text, null where a cell is to be empty."""
-    return spread(erp_orders, "row_id").select(
+    return erp_orders.select(
         "row_id",
         *(empty_to_null(name).alias(name) for name in ("order_ref", "customer_name", "address")),
         plain_decimal("total").alias("total"),

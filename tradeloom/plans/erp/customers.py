@@ -15,7 +15,7 @@ from tradeloom.operators.ordering import number_rows
 from tradeloom.parameters import DEFAULT_AS_OF
 from tradeloom.plans.erp.quarter_report import report_from_inputs
 from tradeloom.sinks.listings import write_listing
-from tradeloom.sinks.outputs import SUPERSEDED, OutputFolder, Table
+from tradeloom.sinks.outputs import OutputFolder, Table
 from tradeloom.sources.schemas import DATE, schema_of
 
 ADDRESS = ("customer_name", "address")
@@ -42,7 +42,7 @@ def unmatched_customers_alerts(
     the last one sent, ``reminder`` once a day while it stays the same, ``cleared`` once when it has
     become empty, and otherwise ``quiet``. What was last sent is kept in ``customer_alert_state``.
     """
-    state = Table(OutputFolder(spark, output), "customer_alert_state", replaced_to=SUPERSEDED)
+    state = Table(OutputFolder(spark, output), "customer_alert_state", keeps_backups=False)
     addresses = unmatched_addresses(report_from_inputs(spark, inputs))
     decisions = materialize(alert_decisions(addresses, state.read(ALERT_STATE_SCHEMA), as_of), "alerts")
     unresolved = decisions.where("addresses > 0").selectExpr("report_quarter", "fingerprint AS alerted_list")

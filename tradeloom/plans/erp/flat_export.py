@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
-from tradeloom.execution import concurrently, spread
+from tradeloom.execution import concurrently
 from tradeloom.formats import CSV
 from tradeloom.functions.dates import ISO_DATE, parse_date
 from tradeloom.functions.periods import local_day, quarter_label
@@ -97,7 +97,7 @@ def flat_report_rows(
     customers = customer_master.select("row_id", key.alias("customer_key"), "customer_state", "customer_city")
 
     first_headers = keep_first(headers, ["order_ref"], "order_row_id")
-    detailed = lookup(spread(sales, "row_id"), first_headers, ["order_ref"], null_matches=True)
+    detailed = lookup(sales, first_headers, ["order_ref"], null_matches=True)
     invoiced = lookup(detailed, invoices, {"order_key": upper_trim("order_ref")}).withColumn("customer_key", key)
     placed = update_on_match(
         invoiced, keep_first(customers, ["customer_key"]).drop("row_id"), ["customer_key"], "matched"
@@ -111,7 +111,7 @@ def flat_report_rows(
 
 def staged_lines(erp_lines: DataFrame) -> DataFrame:
     """Text is squeezed and upper-cased, so staging the result again changes nothing."""
-    return spread(erp_lines, "row_id").select(
+    return erp_lines.select(
         "row_id",
         "ordered_at",
         quarter_label(local_day("ordered_at")).alias("local_quarter"),

@@ -53,11 +53,12 @@ def erp_pivot_export(
     folder, by_quarter = OutputFolder(spark, output), {"quarter": "local_quarter"}
     rows = pivot_totals(read_erp_lines(spark, inputs, quarters, as_of))
     wanted = quarter_slices(read_quarters(quarters, as_of))
-    table = Table(folder, "erp_pivot_totals", sliced_by=by_quarter)
-    totals = table.read(rows.schema, table.replace_slices(rows, also_empty=wanted))
+    totals = Table(folder, "erp_pivot_totals", sliced_by=by_quarter).stage(rows, also_empty=wanted)
     outlines = Table(folder, "erp_pivot", TEXT, sliced_by=by_quarter, sorted_by=[F.asc_nulls_last("header_no"), "path"])
-    outlines.stage(outline_lines(totals)).publish_slices(retire=wanted)
-    return totals
+    outline = outlines.stage(outline_lines(totals.read()))
+    totals.publish_slices()
+    outline.publish_slices(retire=wanted)
+    return totals.read()
 
 
 @job

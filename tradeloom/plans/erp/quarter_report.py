@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,16 +10,17 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.functions.dates import ISO_DATE, parse_date
-from tradeloom.functions.periods import quarter_label
+from tradeloom.functions.periods import month_label, quarter_label
 from tradeloom.functions.text import concat_filled, drop_controls, empty_to_null, is_none_of, squeeze, trim
 from tradeloom.operators.choosing import keep_first
-from tradeloom.operators.joins import lookup, match
+from tradeloom.operators.joins import lookup, match_many
 from tradeloom.parameters import DEFAULT_AS_OF, DEFAULT_NOW, quarter_name, read_quarters
 from tradeloom.plans.erp.api import CASH_BEFORE_DELIVERY
 from tradeloom.plans.erp.pivot import exported_quarters, product_lines
+from tradeloom.plans.histories import FROZEN, REBUILT, origin_label, with_history
 from tradeloom.plans.masters import sheet
 from tradeloom.sinks.outputs import OutputFolder, Table, quarter_slices, run_name
-from tradeloom.sources.inputs import read_input
+from tradeloom.sources.inputs import input_fingerprint, read_input
 from tradeloom.sources.schemas import DATE, DOUBLE, ERP_LABELS, ERP_MEASURES, LONG, TIME, schema_of
 
 # Sales to the group's own companies, and to this catch-all segment, are no trade sales.
@@ -26,6 +28,8 @@ GROUP_COMPANIES = ("PT Arvelu Ritel", "PT Belvaru", "CV Tirsanu")
 GENERAL_SEGMENT = "GENERAL"
 DONE = "Sales Done"
 
+ERP_INPUTS = ("export_lines", "erp_orders", "customer_master", "ledger_rows")
+
 REPORT_SCHEMA = schema_of(
     "line_id", "order_row_id", "report_quarter", "created_on", *ERP_LABELS, *ERP_MEASURES,
     "invoice_status", "sent_at", "payment_terms", "address", "quantity", "customer_key", "invoice_on",
@@ -61,25 +65,35 @@ def erp_master_backfill(
     *,
     now: datetime = DEFAULT_NOW,
     quarters_per_step: int = 4,
+    frozen: Sequence[str] = (),
 ) -> DataFrame:
     """Rebuild every quarter's report, to catch back-dated entries, and stack them into ``erp_master``.
 
-    Each step reads the inputs once for several quarters. ``now`` names the run: started again with
-    the same value, it skips the steps that it has finished.
+    Each step reads the inputs once for several quarters. Started again with the same ``now`` and
+    unchanged input files, the run skips the steps that it has finished. The ``frozen`` Parquet reports
+    bring in years that have no pivot file, and stay until a run names others.
     """
     folder = OutputFolder(spark, output)
     reports = _report_table(folder)
     exported = exported_quarters(read_input(spark, inputs, "export_lines"))
     first = min([*exported, quarter_name(now)])
     names = sorted({*exported, *read_quarters(f"{first}..current", now.date())})
+    run = f"{run_name(now)}-{input_fingerprint(spark, inputs, *ERP_INPUTS)}"
     for start in range(0, len(names), quarters_per_step):
         step = names[start : start + quarters_per_step]
-        draft = reports.draft(f"{run_name(now)}-{step[0]}-{step[-1]}")
+        draft = reports.draft(f"{run}-{step[0]}-{step[-1]}")
         if not draft.is_written():
             draft.write(report_from_inputs(spark, inputs, step), also_empty=quarter_slices(step))
         if not draft.is_published():
             draft.publish_slices()
-    return Table(folder, "erp_master").replace(master_rows(reports.read(REPORT_SCHEMA)))
+    master = master_table(folder)
+    draft = master.stage(master_rows(with_history(reports.read(REPORT_SCHEMA), frozen)))
+    draft.publish_slices([REBUILT, FROZEN] if frozen else [REBUILT])
+    return master.read(REPORT_SCHEMA)
+
+
+def master_table(folder: OutputFolder) -> Table:
+    return Table(folder, "erp_master", sliced_by={"origin": origin_label(), "month": month_label("sent_at")})
 
 
 def report_from_inputs(spark: SparkSession, inputs: str, quarters: list[str] | None = None) -> DataFrame:
@@ -118,7 +132,9 @@ def report_rows(lines: DataFrame, erp_orders: DataFrame, customer_master: DataFr
     )
     prepaid = F.col("payment_terms") == CASH_BEFORE_DELIVERY
 
-    sent = match(sales.drop("customer_state", "customer_city"), headers, ["order_ref"], null_matches=True).withColumns(
+    # Lines without a reference match all headers without one.
+    sent = match_many(sales.drop("customer_state", "customer_city"), headers, ["order_ref"], null_matches=True)
+    sent = sent.withColumns(
         {"quantity": F.when(prepaid, F.col("qty_ordered")).otherwise(F.col("qty_delivered")), "customer_key": key}
     )
     placed = lookup(sent, keep_first(customers, ["customer_key"]), ["customer_key"])

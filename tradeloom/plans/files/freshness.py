@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
+from tradeloom.execution import materialize
 from tradeloom.functions.dates import hours_between, moment
 from tradeloom.functions.text import first_match, or_else
-from tradeloom.parameters import DEFAULT_NOW
+from tradeloom.parameters import DEFAULT_AS_OF, DEFAULT_NOW
 from tradeloom.plans.files.listing import read_dataset
+from tradeloom.sinks.guards import offender_problems, passes
 from tradeloom.sources.inputs import read_input
+from tradeloom.sources.schemas import TIME
 
 RED_ABOVE_HOURS = 36
 YELLOW_ABOVE_HOURS = 20
@@ -20,6 +24,7 @@ YELLOW_ABOVE_HOURS = 20
 # The inputs of the sell-in build, each with the age in hours that it may have, and their product.
 MAX_INPUT_AGE_HOURS = {"erp": 3, "orders": 8, "ledger": 30}
 BUILT_TABLE = "primary"
+SLOT_HOURS = (9, 10, 11, 12)
 
 
 @job
@@ -29,9 +34,52 @@ def dataset_freshness(spark: SparkSession, inputs: str, *, now: datetime = DEFAU
 
 
 @job
-def build_gate(spark: SparkSession, inputs: str, *, now: datetime = DEFAULT_NOW) -> DataFrame:
-    """Decide per business unit whether the sell-in build should run, wait for fresh inputs, or is done."""
-    return gate_verdicts(read_dataset(spark, inputs, "upstream"), now)
+def build_gate(
+    spark: SparkSession,
+    inputs: str,
+    *,
+    now: datetime = DEFAULT_NOW,
+    force: bool = False,
+    final: bool = False,
+    strict: bool = False,
+) -> DataFrame:
+    """Decide per business unit whether the sell-in build should run, wait for fresh inputs, or is done.
+
+    With ``force`` it runs whatever the inputs. In the day's ``final`` slot there is no later one to
+    wait for, so a unit with stale inputs fails; that is logged, or raised if ``strict``.
+    """
+    units = read_dataset(spark, inputs, "upstream").groupBy("folder").agg(_gate_state(now).alias("state"))
+    verdicts = units.select("folder", "state.*", _gate_verdict(F.col("state"), force, final).alias("verdict"))
+    return _with_failures_reported(verdicts, strict) if final else verdicts
+
+
+@job
+def build_gate_schedule(
+    spark: SparkSession,
+    inputs: str,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    slot_hours: Sequence[int] = SLOT_HOURS,
+    strict: bool = False,
+) -> DataFrame:
+    """Replay a day's build slots per business unit; the first slot is forced and the last is final.
+
+    A slot sees only the files that were there by then, and a slot that runs counts as a build for
+    those after it. The units that fail are logged, or raised if ``strict``.
+    """
+    slots = [datetime.combine(as_of, time(hour)) for hour in sorted(set(slot_hours))]
+    states = {f"slot_{slot.hour}": _gate_state(slot, F.col("modified_at") <= moment(slot)) for slot in slots}
+    units = read_dataset(spark, inputs, "upstream").groupBy("folder")
+    units = units.agg(*(state.alias(name) for name, state in states.items()), F.lit(None).cast(TIME).alias("ran_at"))
+    for name, slot in zip(states, slots):
+        state = F.col(name).withField("built_at", F.greatest(f"{name}.built_at", "ran_at"))
+        verdict = _gate_verdict(state, force=slot == slots[0], final=slot == slots[-1])
+        judged = state.withField("verdict", verdict).withField("slot_at", moment(slot))
+        ran_at = F.when(verdict == "run", moment(slot)).otherwise(F.col("ran_at"))
+        units = units.withColumns({name: judged, "ran_at": ran_at})
+    verdicts = units.select("folder", F.inline(F.array(*states)))
+    columns = ("folder", "slot_at", "stale_inputs", "newest_input_at", "built_at", "verdict")
+    return _with_failures_reported(verdicts.select(*columns), strict)
 
 
 def newest_files(files: DataFrame, now: datetime) -> DataFrame:
@@ -51,23 +99,32 @@ def newest_files(files: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def gate_verdicts(upstream: DataFrame, now: datetime) -> DataFrame:
+def _gate_state(now: datetime, is_seen: Column | bool = True) -> Column:
+    """An aggregate over a unit's files: its ``stale_inputs``, ``newest_input_at`` and ``built_at``."""
+
     def written_at(table: str) -> Column:
-        return F.max(F.when(F.col("file_name") == f"{table}.parquet", F.col("modified_at")))
+        return F.max(F.when((F.col("file_name") == f"{table}.parquet") & is_seen, F.col("modified_at")))
 
     stale = (
         F.when(or_else(written_at(table) < moment(now - timedelta(hours=hours)), True), table)
         for table, hours in MAX_INPUT_AGE_HOURS.items()
     )
-    verdict = first_match(
-        [(F.expr("stale_inputs != ''"), "wait"), (F.expr("built_at >= newest_input_at"), "done")], "run"
-    )
-    return (
-        upstream.groupBy("folder")
-        .agg(
-            F.concat_ws(",", *stale).alias("stale_inputs"),
-            F.greatest(*map(written_at, MAX_INPUT_AGE_HOURS)).alias("newest_input_at"),
-            written_at(BUILT_TABLE).alias("built_at"),
-        )
-        .withColumn("verdict", verdict)
+    return F.struct(
+        F.concat_ws(",", *stale).alias("stale_inputs"),
+        F.greatest(*map(written_at, MAX_INPUT_AGE_HOURS)).alias("newest_input_at"),
+        written_at(BUILT_TABLE).alias("built_at"),
     )
+
+
+def _gate_verdict(state: Column, force: bool, final: bool) -> Column:
+    if force:
+        return F.lit("run")
+    is_built = state["built_at"] >= state["newest_input_at"]
+    return first_match([(state["stale_inputs"] != "", "fail" if final else "wait"), (is_built, "done")], "run")
+
+
+def _with_failures_reported(verdicts: DataFrame, strict: bool) -> DataFrame:
+    verdicts = materialize(verdicts, "verdicts")
+    failed = verdicts.where("verdict = 'fail'").select("folder", "stale_inputs")
+    passes("the build cannot run today", offender_problems(failed, "is still stale"), strict)
+    return verdicts

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
-from tradeloom.execution import concurrently, materialize, spread
+from tradeloom.execution import concurrently, materialize
 from tradeloom.formats import TEXT
 from tradeloom.functions.dates import COMPACT_DATE, ISO_DATE, parse_date
 from tradeloom.functions.names import folder_label, name_part, with_extension
@@ -102,7 +102,7 @@ def file_content_manifest(spark: SparkSession, inputs: str, output: str | None =
 
 def unpacked_chunks(inbox: DataFrame) -> DataFrame:
     """The files' text in chunks, unpacked once for all who read it."""
-    return materialize(unpack(spread(inbox.select("file_id", "folder", "file_name", "payload"), "file_id")), "chunks")
+    return materialize(unpack(inbox.select("file_id", "folder", "file_name", "payload")), "chunks")
 
 
 def numbered_lines(chunks: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def named_windows(stored_files: DataFrame) -> DataFrame:
 
 def window_verdicts(windows: DataFrame) -> DataFrame:
     """Published windows are not unpacked again. A window's first non-empty line is its header."""
-    chunks = unpack(spread(windows.where("NOT is_published").select("file_id", "payload"), "file_id"))
+    chunks = unpack(windows.where("NOT is_published").select("file_id", "payload"))
     lines = chunks.where("error IS NULL").select(
         "file_id", "starts_content", F.posexplode_outer(F.array_remove(chunk_lines(), "")).alias("offset", "line_text")
     )

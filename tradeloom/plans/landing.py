@@ -6,12 +6,20 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
 from tradeloom.errors import InputError
+from tradeloom.execution import materialize
+from tradeloom.operators.compare import ordered_fingerprints
+from tradeloom.operators.joins import drop_listed, keep_listed
+from tradeloom.operators.shaping import stack
 from tradeloom.paths import ClusterPath
-from tradeloom.sinks.outputs import OutputFolder, Table, journal
-from tradeloom.sources.raw_files import PATH_LEVELS, land, unlanded_paths
-from tradeloom.sources.schemas import INPUT_SCHEMAS, LONG, schema_of
+from tradeloom.sinks.journals import Journal
+from tradeloom.sinks.listings import write_listing
+from tradeloom.sinks.outputs import OutputFolder
+from tradeloom.sources.inputs import last_arrivals
+from tradeloom.sources.raw_files import FILE_TIME_COLUMNS, PATH_LEVELS, land, unlanded_paths, unreadable
+from tradeloom.sources.schemas import INPUT_SCHEMAS, schema_of
 
 # These inputs hold several kinds of rows. Landed with a folder per kind, a job scans only its own.
 KIND_COLUMNS = {
@@ -26,39 +34,58 @@ ARRIVING_INPUTS = ("order_reports", "shop_orders", "erp_lines", "export_lines",
 
 
 def land_inputs(spark: SparkSession, inputs: str, output: str) -> list[str]:
-    """Land every raw input as a Parquet table in a new folder, so that many jobs parse it only once."""
+    """Land every raw input as a Parquet table in a new folder, so that many jobs parse it only once.
+
+    ``left_out_files`` lists every file that could not be read, with the reason.
+    """
     folder = ClusterPath(spark, inputs)
     names = _raw_inputs(folder, PATH_LEVELS)
     for name in names:
-        rows = land(folder / name).drop("file_path")
+        rows = land(folder / name).drop("file_path", "file_time")
         rows.write.parquet(f"{output}/{name}.parquet", partitionBy=KIND_COLUMNS.get(name), compression="zstd")
+    _list_left_out(folder, names, OutputFolder(spark, output))
     return names
 
 
 def land_arrivals(spark: SparkSession, inputs: str, output: str) -> list[str]:
     """Add the raw files that are new since the last call to the tables that the streams follow.
 
-    A file is known by its path and lands once, whole, with ids above all earlier ones; so it must be
-    complete when it gets its name. Inputs that do not grow by files, such as the masters, are left out.
+    A file lands whole, with ids above all earlier ones. One that is written again under its name
+    lands again only if its content differs; batch jobs then read the correction in place of the
+    earlier rows, while a stream sees it as a further delivery. Inputs that do not grow by files,
+    such as the masters, are left out, and ``left_out_files`` lists the files that cannot be read.
     """
     raw, landed = ClusterPath(spark, inputs), OutputFolder(spark, output)
     names = _raw_inputs(raw, ARRIVING_INPUTS)
     for name in names:
         kinds = {column: column for column in KIND_COLUMNS.get(name, [])}
-        _append_new_files(raw / name, journal(landed, f"{name}.parquet", **kinds))
+        _append_new_files(raw / name, Journal(landed, f"{name}.parquet", **kinds))
+    _list_left_out(raw, names, landed)
     return names
 
 
-def _append_new_files(folder: ClusterPath, table: Table) -> None:
-    if table.exists() and not table.slices():
+def _append_new_files(folder: ClusterPath, table: Journal) -> None:
+    if table.path.exists() and not table.path.last("run=*"):
         raise InputError(f"{table.path} was landed whole; arrivals need a folder of their own")
-    id_column = INPUT_SCHEMAS[folder.name].names[0]
-    landed = table.read(schema_of(id_column, "file_path", **{id_column: LONG}))
+    schema = INPUT_SCHEMAS[folder.name]
+    id_column, *columns = schema.names
+    landed = table.read(StructType([*schema, *schema_of("file_path", "file_time", "run", file_time=TimestampType())]))
     (last_id,) = landed.agg(F.max(id_column)).first()
     if last_id is None:
-        table.replace_slices(land(folder))
+        table.append(land(folder))
     elif paths := unlanded_paths(folder, landed):
-        table.replace_slices(land(folder, paths).withColumn(id_column, F.col(id_column) + last_id))
+        arrived = materialize(land(folder, paths), "arrived")
+        cells = [name for name in columns if name not in FILE_TIME_COLUMNS]
+        contents = materialize(ordered_fingerprints(arrived, ["file_path"], id_column, cells), "contents")
+        earlier = last_arrivals(keep_listed(landed, contents, ["file_path"]))
+        earlier = ordered_fingerprints(earlier, ["file_path"], id_column, cells)
+        changed = drop_listed(contents, earlier, contents.columns)
+        table.append(keep_listed(arrived, changed, ["file_path"]).withColumn(id_column, F.col(id_column) + last_id))
+
+
+def _list_left_out(raw: ClusterPath, names: Iterable[str], landed: OutputFolder) -> None:
+    files = stack(*(unreadable(raw / name).select("file_path", "reason") for name in names))
+    write_listing(landed, "left_out_files", files)
 
 
 def _raw_inputs(folder: ClusterPath, wanted: Iterable[str]) -> list[str]:

@@ -17,8 +17,9 @@ from tradeloom.functions.text import first_match, or_else
 from tradeloom.operators.joins import drop_listed, match
 from tradeloom.paths import ClusterPath
 from tradeloom.plans.mail.links import UNSORTED
+from tradeloom.sinks.journals import Journal
 from tradeloom.sinks.named_files import save_files
-from tradeloom.sinks.outputs import OutputFolder, journal
+from tradeloom.sinks.outputs import OutputFolder
 from tradeloom.sources.inputs import read_input
 
 # File systems allow 255 bytes in a name, of which a character takes up to four.
@@ -63,12 +64,12 @@ def mail_attachment_filing(
     attachments = all_attachments(read_input(spark, inputs, "report_mails"))
     plan = materialize(filing_plan(attachments, rules), "plan")
 
-    filed = journal(folder, "filed_attachments")
+    filed = Journal(folder, "filed_attachments")
     new = drop_listed(plan, filed.read(plan.schema), ["sha256"]).withColumn("path", _stored_path())
     places = new.select("mail_id", "attachment_no", "path")
     # Payloads are saved by the tasks that read them; a repeated mail row finds its file already there.
     save_files(match(attachments, places, ["mail_id", "attachment_no"]), folder.path / "attachments")
-    filed.replace_slices(new)
+    filed.append(new)
     return plan
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.errors import InputError
-from tradeloom.execution import spread
 from tradeloom.functions.dates import moment
 from tradeloom.functions.links import is_noise_url, is_web_url, link_candidates, tidy_url, unwrap_redirect
 from tradeloom.functions.names import folder_label
@@ -19,7 +18,8 @@ from tradeloom.functions.text import classify, first_match
 from tradeloom.operators.joins import drop_listed, flag_listed
 from tradeloom.parameters import DEFAULT_NOW
 from tradeloom.paths import ClusterPath
-from tradeloom.sinks.outputs import OutputFolder, journal
+from tradeloom.sinks.journals import Journal
+from tradeloom.sinks.outputs import OutputFolder
 from tradeloom.sources.inputs import read_input
 from tradeloom.sources.schemas import LONG, schema_of
 
@@ -46,10 +46,10 @@ def report_link_collection(
     JSON object that gives each route its list of markers, the most specific route first.
     """
     routes = ROUTE_MARKERS if routes_file is None else read_routes(ClusterPath(spark, routes_file).read_text())
-    table = journal(OutputFolder(spark, output), "report_links", to=F.when(F.isnotnull("route"), folder_label("route")))
+    table = Journal(OutputFolder(spark, output), "report_links", to=F.when(F.isnotnull("route"), folder_label("route")))
     handled = table.read(schema_of("mail_id", mail_id=LONG))
     links = mail_links(drop_listed(read_input(spark, inputs, "report_mails"), handled, ["mail_id"]), routes)
-    table.replace_slices(links)
+    table.append(links)
     return table.read(links.schema).where("url IS NOT NULL")
 
 
@@ -85,7 +85,7 @@ def mail_links(mails: DataFrame, routes: Routes = ROUTE_MARKERS, also: Sequence[
     web_urls = F.filter(F.transform(link_candidates("body_html"), tidy_url), is_web_url)
     targets = F.transform(web_urls, lambda url: unwrap_redirect(url))
     kept = F.array_distinct(F.filter(targets, lambda url: ~is_noise_url(url)))
-    links = spread(mails, "mail_id").select("mail_id", *also, F.posexplode_outer(kept).alias("offset", "url"))
+    links = mails.select("mail_id", *also, F.posexplode_outer(kept).alias("offset", "url"))
     route = F.when(F.isnotnull("url"), classify("url", routes, UNSORTED))
     return links.distinct().select("mail_id", F.expr("offset + 1 AS link_no"), "url", route.alias("route"), *also)
 

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.functions.text import upper_trim
+from tradeloom.errors import InputError
+from tradeloom.functions.text import empty_to_null, upper_trim
 from tradeloom.operators.choosing import keep_first
 from tradeloom.operators.joins import lookup
+from tradeloom.sources.dialects import Dialect
+from tradeloom.sources.raw_files import PRODUCT_HEADER_KEYWORDS
 from tradeloom.sources.schemas import PRODUCT_COLUMNS
+from tradeloom.sources.text_files import csv_headers, read_csv_by_header
 
 # What reports show where a master has no answer.
 UNKNOWN = "-"
 
+PRODUCT_MASTER_DIALECT = Dialect(";", "windows-1252")
+
 
 def sheet(workbook: DataFrame, name: str) -> DataFrame:
     return workbook.where(F.col("sheet") == name)
@@ -31,3 +37,22 @@ def products_by_item(product_master: DataFrame, *columns: str) -> DataFrame:
 def with_product(rows: DataFrame, product_master: DataFrame, *columns: str) -> DataFrame:
     """Add product columns by ``item_name``, ignoring case and padding. Null names match nothing."""
     return lookup(rows, products_by_item(product_master, *columns), {"item_key": upper_trim("item_name")})
+
+
+def load_product_master(spark: SparkSession, path: str, dialect: Dialect = PRODUCT_MASTER_DIALECT) -> DataFrame:
+    """Read the product master's own export into a lookup table with one row per ``item_name``.
+
+    Columns are found by keywords in the header, and ``row_id`` is the file's ``No``. Names are trimmed
+    and upper-cased, and the first row of a name counts whole. Empty cells are null. A file without
+    a name column, as under a wrong delimiter, or one that cannot be read, raises an ``InputError``.
+    """
+    if unreadable := csv_headers(spark, [path], dialect=dialect).where("reason IS NOT NULL").first():
+        raise InputError(f"{unreadable.file_path} cannot be read: {unreadable.reason}")
+    columns = ["no", "item_name", *PRODUCT_COLUMNS]
+    rows = read_csv_by_header(spark, [path], columns, PRODUCT_HEADER_KEYWORDS, ["item_name"], dialect).select(
+        upper_trim("item_name").alias("item_name"),
+        F.col("no").try_cast("bigint").alias("row_id"),
+        *(empty_to_null(name).alias(name) for name in PRODUCT_COLUMNS),
+        F.struct("file_path", "split_start", "place").alias("place"),
+    )
+    return keep_first(rows.where("item_name != ''"), ["item_name"], "place").drop("place")

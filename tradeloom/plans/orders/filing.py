@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
-from tradeloom.execution import materialize, spread
+from tradeloom.execution import materialize
 from tradeloom.functions.periods import month_start, ten_day_start, ten_day_tag
 from tradeloom.functions.text import or_else, trim
 from tradeloom.operators.joins import drop_listed, match
-from tradeloom.operators.ordering import block_of, number_rows
+from tradeloom.operators.ordering import number_rows
 from tradeloom.operators.shaping import keep_where
 from tradeloom.parameters import DEFAULT_AS_OF, month_abbreviation, read_quarter, shift_month
 from tradeloom.plans.orders.cells import is_known_marketplace, is_shipped, order_day
 from tradeloom.plans.orders.ingest import rejected_files, sale_day, typed_orders
-from tradeloom.sinks.outputs import SUPERSEDED, OutputFolder, Table
+from tradeloom.sinks.outputs import OutputFolder, Table
 from tradeloom.sources.inputs import read_input
 from tradeloom.sources.schemas import LONG, schema_of
 
@@ -56,12 +56,12 @@ def quarter_scope_scan(
     """
     tags = [tag.lower() for tag in quarter_tags(read_quarter(quarter, as_of))]
     filed = Table(
-        OutputFolder(spark, output), "filed_reports", sliced_by={"name": "standard_name"}, replaced_to=SUPERSEDED
+        OutputFolder(spark, output), "filed_reports", sliced_by={"name": "standard_name"}, keeps_backups=False
     )
     if refile or not filed.exists():
         reports = read_input(spark, inputs, "order_reports")
         names = materialize(standard_names(reports).where("standard_name IS NOT NULL").drop("first_order_on"), "names")
-        filed.stage(match(spread(reports, "file_name", block_of("row_id")), names, ["file_name"])).publish()
+        filed.stage(match(reports, names, ["file_name"])).publish()
     return filed.read(SCOPE_SCHEMA, [name for name in filed.slices() if _is_in_scope(name.lower(), tags)])
 
 

@@ -23,7 +23,6 @@ from tradeloom.sources.lines import FILE, after_header, feed_lines, filled, firs
 EXPECTED_HEADERS = {"order_number": "Order Number", "province": "Province", "city": "City"}
 KNOWN_HEADERS = {**EXPECTED_HEADERS, "dispatch_date": "Dispatch Date"}
 
-CITY_MASTER_COLUMNS = ("row_id", "sheet", "city", "standard_city", "province")
 
 
 @job
@@ -62,7 +61,7 @@ def geography_from_inputs(spark: SparkSession, inputs: str) -> DataFrame:
     export_lines = read_input(spark, inputs, "export_lines")
     if _order_number_lines(export_lines).isEmpty():
         raise InputError("no order_city file has order_number in its name")
-    master_sheets = read_input(spark, inputs, "master_sheets", needs=CITY_MASTER_COLUMNS)
+    master_sheets = read_input(spark, inputs, "master_sheets")
     return with_standard_city(order_places(export_lines).distinct(), master_sheets)
 
 

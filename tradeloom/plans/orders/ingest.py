@@ -10,18 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
-from tradeloom.execution import concurrently, spread
+from tradeloom.execution import concurrently, materialize
 from tradeloom.functions.numbers import truncated
 from tradeloom.functions.periods import month_label, month_start
 from tradeloom.functions.text import join_lines, or_else, trim
 from tradeloom.operators.choosing import examples
-from tradeloom.operators.joins import drop_listed, lookup, match, measured
-from tradeloom.operators.ordering import block_of
+from tradeloom.operators.joins import drop_listed, lookup, match
+from tradeloom.operators.shaping import stack
 from tradeloom.parameters import DEFAULT_AS_OF, read_months
 from tradeloom.plans.masters import products_by_item
 from tradeloom.plans.orders.cells import is_known_marketplace, marketplace_class, report_time
-from tradeloom.sinks.outputs import SUPERSEDED, OutputFolder, Table, month_slices
-from tradeloom.sources.inputs import read_input
+from tradeloom.sinks.outputs import OutputFolder, Table, month_slices
+from tradeloom.sources.inputs import read_input, unreadable_files
 from tradeloom.sources.schemas import LONG, PRODUCT_COLUMNS, TIME, schema_of
 
 log = logging.getLogger(__name__)
@@ -49,18 +49,19 @@ def order_report_ingest(
 
     The reports are the landed table or, failing that, the raw CSV files with their sixteen text cells.
     One unknown marketplace means a file is not the report it claims to be, so all its rows go to
-    ``order_quarantine`` with the reason. The rest replace the table ``orders``, or only its slices
-    for the named ``months``, unless no row remains.
+    ``order_quarantine`` with the reason; a raw file that cannot be read gets one row there. The rest
+    replace the table ``orders``, or only its slices for the named ``months``, unless no row remains.
     """
     folder, wanted = OutputFolder(spark, output), read_months(months, as_of)
     reports = read_input(spark, inputs, "order_reports")
-    rejected = measured(rejected_files(reports))
+    rejected = materialize(rejected_files(reports), "rejected")
     orders = typed_orders(accepted_rows(reports, rejected), read_input(spark, inputs, "product_master"))
-    table, quarantine = order_table(folder), Table(folder, "order_quarantine", replaced_to=SUPERSEDED)
+    table, quarantine = order_table(folder), Table(folder, "order_quarantine", keeps_backups=False)
+    quarantined = stack(match(reports, rejected, ["file_name"]), unreadable_files(spark, inputs, "order_reports"))
     draft, _ = concurrently(
         spark,
         lambda: table.stage(sold_in(orders, wanted)),
-        lambda: quarantine.stage(match(reports, rejected, ["file_name"])).publish(),
+        lambda: quarantine.stage(quarantined).publish(),
     )
     if not draft.slices():
         log.warning("no order row remains; %s is left as it was", table.path)
@@ -99,7 +100,7 @@ def orders_from_inputs(spark: SparkSession, inputs: str) -> DataFrame:
 
 def accepted_rows(reports: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """The sales in the files that are not rejected. Passing ``rejected`` saves finding those files again."""
-    rejected = rejected_files(reports) if rejected is None else rejected
+    rejected = materialize(rejected_files(reports), "rejected") if rejected is None else rejected
     return drop_listed(reports.where(is_known_marketplace()), rejected, ["file_name"])
 
 
@@ -109,7 +110,7 @@ def typed_orders(accepted: DataFrame, product_master: DataFrame, also: Sequence[
     An order was sent on its delivery date, else its dispatch date, else its planned dispatch. The
     first filled cell decides even if it is unreadable.
     """
-    typed = spread(accepted, "file_name", block_of("row_id")).select(
+    typed = accepted.select(
         "row_id",
         *also,
         *(F.upper(join_lines(or_else(name))).alias(name) for name in _UPPER_CASED),

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tradeloom.catalog import job
 from tradeloom.execution import materialize
 from tradeloom.functions.delimited import csv_cells
-from tradeloom.plans.orders.ingest import accepted_rows, typed_orders
+from tradeloom.operators.shaping import stack
+from tradeloom.plans.orders.ingest import accepted_rows, rejected_files, typed_orders
 from tradeloom.sinks.listings import write_listing
 from tradeloom.sinks.outputs import OutputFolder, Table
-from tradeloom.sources.inputs import read_input
+from tradeloom.sources.inputs import read_input, unreadable_files
 from tradeloom.sources.lines import FILE, after_header, feed_lines, filled, first_lines, quoted_records
 from tradeloom.sources.schemas import ORDER_REPORT_CELLS
 
@@ -38,12 +39,19 @@ def order_csv_ingest(spark: SparkSession, inputs: str, output: str | None = None
     """Take order reports all the way from physical lines to the typed table ``csv_orders``.
 
     The rules are those of the order table. Warehouses name their reports alike, so a file is
-    known here as ``<warehouse>/<file name>``.
+    known here as ``<warehouse>/<file name>``. ``rejected_order_files`` lists those left out.
     """
-    records, _ = order_records(read_input(spark, inputs, "export_lines"))
-    reports = records.withColumns({"row_id": F.col("line_id"), "file_name": F.concat_ws("/", "account", "file_name")})
-    orders = typed_orders(accepted_rows(reports), read_input(spark, inputs, "product_master"))
-    return Table(OutputFolder(spark, output), "csv_orders").replace(orders)
+    folder, file_name = OutputFolder(spark, output), F.concat_ws("/", "account", "file_name").alias("file_name")
+    records, narrow = order_records(read_input(spark, inputs, "export_lines"))
+    reports = records.withColumns({"row_id": F.col("line_id"), "file_name": file_name})
+    rejected = materialize(rejected_files(reports), "rejected")
+    left_out = stack(
+        narrow.select(file_name, F.lit(f"header has under {REPORT_WIDTH} cells").alias("reason")),
+        feed_lines(unreadable_files(spark, inputs, "export_lines"), "order_csv").select(file_name, "reason"),
+    )
+    write_listing(folder, "rejected_order_files", stack(rejected, left_out))
+    orders = typed_orders(accepted_rows(reports, rejected), read_input(spark, inputs, "product_master"))
+    return Table(folder, "csv_orders").replace(orders)
 
 
 def order_records(export_lines: DataFrame) -> tuple[DataFrame, DataFrame]:

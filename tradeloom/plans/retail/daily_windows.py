@@ -18,7 +18,7 @@ from tradeloom.operators.joins import drop_listed, keep_listed, match
 from tradeloom.operators.shaping import keep_where, stack
 from tradeloom.sinks.guards import EXAMPLES_IN_MESSAGE
 from tradeloom.sinks.listings import write_listing
-from tradeloom.sinks.outputs import SUPERSEDED, OutputFolder, Table
+from tradeloom.sinks.outputs import OutputFolder, Table
 from tradeloom.sources.inputs import read_input
 from tradeloom.sources.lines import feed_lines
 
@@ -48,7 +48,7 @@ def month_to_date_merge(spark: SparkSession, inputs: str, output: str | None = N
     concurrently(
         spark,
         lambda: _publish_changed_months(folder, merged),
-        lambda: _publish_warnings(folder, coverage_warnings(days, sources)),
+        lambda: publish_warnings(folder, coverage_warnings(days, sources)),
     )
     return merged
 
@@ -167,8 +167,8 @@ def coverage_warnings(days: DataFrame, sources: DataFrame) -> DataFrame:
 def _publish_changed_months(folder: OutputFolder, merged: DataFrame) -> None:
     levels = {"chain": folder_label("account"), "month": "sale_month"}
     order = ["sale_date", "line_id"]
-    table = Table(folder, "daily_sell_out", TEXT, sliced_by=levels, sorted_by=order, replaced_to=SUPERSEDED)
-    register = Table(folder, "daily_sell_out_months", replaced_to=SUPERSEDED)
+    table = Table(folder, "daily_sell_out", TEXT, sliced_by=levels, sorted_by=order, keeps_backups=False)
+    register = Table(folder, "daily_sell_out_months", keeps_backups=False)
     lines = merged.withColumn("sale_month", month_label("sale_date"))
     months = materialize(fingerprints(lines, _MONTH, ["line_text"]), "months")
     published = register.read(months.schema)
@@ -180,7 +180,7 @@ def _publish_changed_months(folder: OutputFolder, merged: DataFrame) -> None:
     register.stage(stack(months, drop_listed(published, months, _MONTH))).publish()
 
 
-def _publish_warnings(folder: OutputFolder, warnings: DataFrame) -> None:
+def publish_warnings(folder: OutputFolder, warnings: DataFrame) -> None:
     warnings = materialize(warnings, "warnings")
     write_listing(folder, "daily_sell_out_warnings", warnings)
     for warning in warnings.take(EXAMPLES_IN_MESSAGE):

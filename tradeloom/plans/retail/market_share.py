@@ -15,11 +15,11 @@ from tradeloom.functions.periods import month_label, month_start
 from tradeloom.functions.text import empty_to_null, first_match, map_codes, trim, upper_trim
 from tradeloom.operators.joins import drop_listed, flag_listed
 from tradeloom.operators.ordering import block_of
-from tradeloom.operators.shaping import stack
+from tradeloom.operators.shaping import keep_where, stack
 from tradeloom.sinks.guards import coverage_problems, offender_problems, passes, uniqueness_problems
 from tradeloom.sinks.listings import write_listing
 from tradeloom.sinks.outputs import OutputFolder, Table
-from tradeloom.sources.inputs import read_input
+from tradeloom.sources.inputs import read_input, unreadable_files
 from tradeloom.sources.lines import FILE, after_header, banners, feed_lines, filled
 
 NAMED_FEED, BANNER_FEED, HISTORY_FEED = "share_named", "share_banner", "share_history"
@@ -45,7 +45,7 @@ def market_share_extract(spark: SparkSession, inputs: str, output: str | None =
     """
     export_lines = read_input(spark, inputs, "export_lines")
     files = materialize(share_files(export_lines), "files")
-    _list_skipped(OutputFolder(spark, output), files)
+    _list_skipped(OutputFolder(spark, output), inputs, files)
     return share_rows(export_lines, files)
 
 
@@ -63,11 +63,11 @@ def market_share_merge(
     month = month_label("share_month")
     levels = {"chain": folder_label("account"), "month": month}
     table = Table(OutputFolder(spark, output), "market_share", sliced_by=levels, part_by=block_of("line_id"))
-    files = share_files(export_lines)
+    files = materialize(share_files(export_lines), "files")
     extracted, _ = concurrently(
         spark,
         lambda: materialize(share_rows(export_lines, files), "extracted"),
-        lambda: _list_skipped(table.folder, files),
+        lambda: _list_skipped(table.folder, inputs, files),
     )
     is_first_run = not table.exists()
     history = history_rows(export_lines) if is_first_run else table.read(extracted.schema)
@@ -174,5 +174,7 @@ def merge_shares(fresh: DataFrame, history: DataFrame) -> DataFrame:
     return stack(fresh.withColumn("origin", F.lit("fresh")), kept.withColumn("origin", F.lit("history")))
 
 
-def _list_skipped(folder: OutputFolder, files: DataFrame) -> None:
-    write_listing(folder, "skipped_share_files", files.where("reason IS NOT NULL").select(*FILE, "reason"))
+def _list_skipped(folder: OutputFolder, inputs: str, files: DataFrame) -> None:
+    unread = feed_lines(unreadable_files(folder.spark, inputs, "export_lines"), NAMED_FEED, BANNER_FEED)
+    skipped = keep_where(files, F.isnotnull("reason")).select(*FILE, "reason")
+    write_listing(folder, "skipped_share_files", stack(skipped, unread))

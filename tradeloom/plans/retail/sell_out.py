@@ -9,22 +9,22 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.errors import InputError
-from tradeloom.execution import concurrently
+from tradeloom.execution import concurrently, materialize
 from tradeloom.functions.dates import ISO_DATE_OR_TIME, parse_date
 from tradeloom.functions.delimited import cell_at, csv_cells, pipe_fields, position_of
 from tradeloom.functions.numbers import EXACT_AMOUNT, loose_amount
 from tradeloom.functions.periods import month_label
 from tradeloom.functions.text import classify, contains_any, empty_to_null, first_match, upper_trim
-from tradeloom.operators.joins import drop_listed, measured
-from tradeloom.operators.shaping import argument_table, keep_where
+from tradeloom.operators.joins import drop_listed
+from tradeloom.operators.shaping import argument_table, keep_where, stack
 from tradeloom.sinks.guards import coverage_problems, offender_problems, passes
 from tradeloom.sinks.listings import write_listing
 from tradeloom.sinks.outputs import OutputFolder, Table, log_figures
-from tradeloom.sources.inputs import read_input
+from tradeloom.sources.inputs import read_input, unreadable_files
 from tradeloom.sources.lines import FILE, after_header, feed_lines, filled, first_lines
 
 PIPE_FEED, COMMA_FEED = "sell_out_pipe", "sell_out_comma"
-REPORTED = "reported"
+REPORTED, REJECTED_FILE = "reported", "rejected_file"
 
 # The fields of a pipe file, in order.
 PIPE_FIELDS = ("date_text", "branch", "category", "brand", "product", "value_text", "qty_text")
@@ -52,8 +52,8 @@ def sell_out_file_read(spark: SparkSession, inputs: str, output: str | None = No
     A file whose first line fits no layout gives no rows and is listed in ``rejected_sell_out_files``.
     """
     lines = sell_out_lines(read_input(spark, inputs, "export_lines"))
-    layouts = measured(file_layouts(lines))
-    _list_rejected(OutputFolder(spark, output), layouts)
+    layouts = materialize(file_layouts(lines), "layouts")
+    _list_rejected(OutputFolder(spark, output), inputs, layouts)
     return text_rows(lines, layouts)
 
 
@@ -77,7 +77,7 @@ def store_sell_out_combine(
     folder = OutputFolder(spark, output)
     table = Table(folder, "store_sell_out")
     lines = sell_out_lines(read_input(spark, inputs, "export_lines"))
-    layouts = measured(file_layouts(lines))
+    layouts = materialize(file_layouts(lines), "layouts")
     sales = keep_where(typed_rows(text_rows(lines, layouts)), outcome() == REPORTED)
     published = table.read(sales.schema)
     if lines.isEmpty():
@@ -90,7 +90,7 @@ def store_sell_out_combine(
         for account in account_summary(sales).toLocalIterator():
             log_figures("store_sell_out_combine (dry run)", account.asDict())
         return sales
-    draft, _ = concurrently(spark, lambda: table.stage(sales), lambda: _list_rejected(folder, layouts))
+    draft, _ = concurrently(spark, lambda: table.stage(sales), lambda: _list_rejected(folder, inputs, layouts))
     if passes("store_sell_out is not published", lost_months(draft.read(), published), strict):
         draft.publish()
         write_listing(folder, "store_sell_out_accounts", account_summary(draft.read()))
@@ -102,10 +102,14 @@ def sell_out_control_totals(spark: SparkSession, inputs: str) -> DataFrame:
     """Account for every sell-out line and every rupiah: what is reported, and what is dropped and why.
 
     There is one row per account and outcome, and one per outcome over all accounts, whose account
-    is null. The reported value is the figure to hold against the chains' own totals.
+    is null. The reported value is the figure to hold against the chains' own totals. The lines of a
+    rejected file are counted, but have no value, since their cells cannot be told apart.
     """
     lines = sell_out_lines(read_input(spark, inputs, "export_lines"))
-    return control_totals(typed_rows(text_rows(lines, file_layouts(lines))))
+    layouts = materialize(file_layouts(lines), "layouts")
+    read = typed_rows(text_rows(lines, layouts)).withColumn("outcome", outcome())
+    rejected = _data_lines(lines, layouts.where("reason IS NOT NULL"))
+    return control_totals(stack(read, rejected.select("account", F.lit(REJECTED_FILE).alias("outcome"))))
 
 
 def sell_out_lines(export_lines: DataFrame) -> DataFrame:
@@ -117,13 +121,9 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     is_pipe = F.col("feed") == PIPE_FEED
     has_header = ~is_pipe & contains_any("header_text", ["date"], ignore_case=True)
     cells = F.when(is_pipe, pipe_fields("header_text")).otherwise(csv_cells(F.lower("header_text")))
-    unnamed = {name: position for position, name in enumerate(COMMA_FIELDS, 1)}
     named = {name: position_of("cells", header.lower()) for name, header in COMMA_FIELDS.items()}
-    positions = (
-        F.when(is_pipe, F.sequence(F.lit(1), F.lit(len(PIPE_FIELDS))))
-        .when(has_header, F.array(*(named.get(name, F.lit(0)) for name in PIPE_FIELDS)))
-        .otherwise(F.lit([unnamed.get(name, 0) for name in PIPE_FIELDS]))
-    )
+    by_name = F.array(*(named.get(name, F.lit(0)) for name in PIPE_FIELDS))
+    positions = F.when(has_header, by_name).otherwise(usual_positions())
     lacks_a_name = F.least(*named.values()) == 0
     reason = first_match(
         [
@@ -137,23 +137,32 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     return files.select(*FILE, header_id.alias("header_id"), "positions", reason.alias("reason"))
 
 
+def usual_positions() -> Column:
+    """Where a file of the row's ``feed`` has each field, unless a header says otherwise; 0 for nowhere."""
+    numbers = {name: position for position, name in enumerate(COMMA_FIELDS, 1)}
+    in_comma_file = F.lit([numbers.get(name, 0) for name in PIPE_FIELDS])
+    in_pipe_file = F.sequence(F.lit(1), F.lit(len(PIPE_FIELDS)))
+    return F.when(F.col("feed") == PIPE_FEED, in_pipe_file).otherwise(in_comma_file)
+
+
 def text_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The data lines of the accepted files. Pipe files may repeat their header anywhere."""
-    is_pipe = F.col("feed") == PIPE_FEED
-    data = lines.where(~(is_pipe & (F.substring_index("line_text", "|", 1) == "MONTH")))
-    cells = F.when(is_pipe, pipe_fields("line_text")).otherwise(csv_cells("line_text"))
+    """The data lines of the accepted files, cut into fields."""
+    return text_fields(_data_lines(lines, keep_where(layouts, F.isnull("reason"))), ["line_id", *FILE])
+
+
+def text_fields(lines: DataFrame, origin: Sequence[str]) -> DataFrame:
+    """The ``origin`` columns of lines that know their ``positions``, followed by their fields."""
+    cells = F.when(F.col("feed") == PIPE_FEED, pipe_fields("line_text")).otherwise(csv_cells("line_text"))
     fields = (
         empty_to_null(cell_at("cells", F.get("positions", index))).alias(name) for index, name in enumerate(PIPE_FIELDS)
     )
-    accepted = after_header(data, keep_where(layouts, F.isnull("reason")))
-    return accepted.withColumn("cells", cells).select("line_id", *FILE, *fields)
+    return lines.withColumn("cells", cells).select(*origin, *fields)
 
 
-def typed_rows(texts: DataFrame) -> DataFrame:
+def typed_rows(texts: DataFrame, origin: Sequence[str] = ("line_id", "account")) -> DataFrame:
     is_pipe = F.col("feed") == PIPE_FEED
     return texts.withColumn("product", upper_trim("product")).select(
-        "line_id",
-        "account",
+        *origin,
         parse_date("date_text", ISO_DATE_OR_TIME).alias("sale_date"),
         upper_trim("branch").alias("branch"),
         F.when(is_pipe, upper_trim("brand")).otherwise(classify("product", BRAND_KEYWORDS)).alias("brand"),
@@ -172,9 +181,7 @@ def outcome() -> Column:
 def control_totals(typed: DataFrame) -> DataFrame:
     sums = (F.sum(F.col(name).cast(EXACT_AMOUNT)).cast("double").alias(name) for name in ("value_idr", "value_qty"))
     days = (F.min("sale_date").alias("first_day"), F.max("sale_date").alias("last_day"))
-    grouped = typed.withColumn("outcome", outcome()).groupingSets(
-        [["account", "outcome"], ["outcome"]], "account", "outcome"
-    )
+    grouped = typed.groupingSets([["account", "outcome"], ["outcome"]], "account", "outcome")
     return grouped.agg(F.count("*").alias("row_count"), *days, *sums)
 
 
@@ -198,5 +205,13 @@ def lost_months(sales: DataFrame, published: DataFrame) -> list[str]:
     )
 
 
-def _list_rejected(folder: OutputFolder, layouts: DataFrame) -> None:
-    write_listing(folder, "rejected_sell_out_files", keep_where(layouts, F.isnotnull("reason")).select(*FILE, "reason"))
+def _data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The lines of these files that are no headers. Pipe files may repeat theirs anywhere."""
+    is_header = (F.col("feed") == PIPE_FEED) & (F.substring_index("line_text", "|", 1) == "MONTH")
+    return after_header(lines.where(~is_header), layouts)
+
+
+def _list_rejected(folder: OutputFolder, inputs: str, layouts: DataFrame) -> None:
+    unread = feed_lines(unreadable_files(folder.spark, inputs, "export_lines"), PIPE_FEED, COMMA_FEED)
+    rejected = layouts.where("reason IS NOT NULL").select(*FILE, "reason")
+    write_listing(folder, "rejected_sell_out_files", stack(rejected, unread))

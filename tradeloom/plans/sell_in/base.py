@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradeloom.catalog import job
 from tradeloom.execution import concurrently
 from tradeloom.functions.dates import DAY_FIRST, ISO_DATE_OR_TIME, parse_date
 from tradeloom.functions.numbers import half_even
-from tradeloom.functions.text import is_none_of, replace_each
+from tradeloom.functions.periods import month_start
+from tradeloom.functions.text import is_none_of, or_else, replace_each
 from tradeloom.operators.choosing import keep_first
 from tradeloom.operators.joins import lookup
 from tradeloom.operators.shaping import stack
-from tradeloom.plans.erp.quarter_report import master_rows, report_from_inputs
+from tradeloom.plans.erp.quarter_report import REPORT_SCHEMA, master_rows, master_table, report_from_inputs
+from tradeloom.plans.histories import with_frozen_flag, with_history
 from tradeloom.plans.masters import sheet
-from tradeloom.plans.sell_in.deliveries import net_deliveries
+from tradeloom.plans.sell_in.deliveries import DELIVERY_SCHEMA, delivery_table, net_deliveries
+from tradeloom.sinks.outputs import OutputFolder, Table
 from tradeloom.sources.inputs import read_input
 from tradeloom.sources.schemas import CHANNEL_COLUMNS, DATE, LONG, PRODUCT_COLUMNS, schema_of
 
@@ -48,11 +53,33 @@ def sell_in_base(spark: SparkSession, inputs: str) -> DataFrame:
     Repeated keys in the product or channel master multiply rows. That is kept, so that totals match
     what the business has always reported, and a warning says how many such keys there are.
     """
-    product_master, master_sheets = (read_input(spark, inputs, name) for name in ("product_master", "master_sheets"))
+    return described_sales(spark, inputs).drop("frozen")
+
+
+def described_sales(
+    spark: SparkSession, inputs: str, output: str | None = None, months: list[date] | None = None
+) -> DataFrame:
+    """The rows of ``sell_in_base`` that were sent in some ``months``, or all, and whether they are ``frozen``.
+
+    The delivery report and the ERP master come from ``output`` if they are published there, and
+    then only those months' slices are opened. Otherwise they are derived from the inputs.
+    """
+    folder = None if output is None else OutputFolder(spark, output)
+    ledger, product_master, master_sheets = (
+        read_input(spark, inputs, name) for name in ("ledger_rows", "product_master", "master_sheets")
+    )
+
+    def report(table_in: Callable[[OutputFolder], Table], schema: StructType, derive: Callable[[], DataFrame]):
+        if folder and (table := table_in(folder)).exists():
+            return table.read_months(with_frozen_flag(schema), months)
+        return with_history(derive(), frozen=())
 
     def plan() -> DataFrame:
-        sales = offline_sales(read_input(spark, inputs, "ledger_rows"), master_rows(report_from_inputs(spark, inputs)))
-        return with_attributes(sales, product_master, master_sheets)
+        deliveries = report(delivery_table, DELIVERY_SCHEMA, lambda: net_deliveries(ledger))
+        erp_master = report(master_table, REPORT_SCHEMA, lambda: master_rows(report_from_inputs(spark, inputs)))
+        sales = offline_sales(ledger, deliveries, erp_master)
+        sent = sales if months is None else sales.where(month_start("sent_on").isin(months))
+        return with_attributes(sent, product_master, master_sheets)
 
     rows, repeats = concurrently(spark, plan, lambda: repeated_master_keys(product_master, master_sheets))
     for master, count in repeats.items():
@@ -60,7 +87,15 @@ def sell_in_base(spark: SparkSession, inputs: str) -> DataFrame:
     return rows
 
 
-def offline_sales(ledger: DataFrame, erp_master: DataFrame) -> DataFrame:
+def source_totals(sales: DataFrame) -> DataFrame:
+    """Rows and quantity per source, origin, month sent, channel group and brand."""
+    month = month_start("sent_on").alias("sales_month")
+    return sales.groupBy("report_source", "frozen", month, "channel_group", "brand").agg(
+        F.count("*").alias("row_count"), or_else(F.sum("quantity"), 0).alias("quantity")
+    )
+
+
+def offline_sales(ledger: DataFrame, deliveries: DataFrame, erp_master: DataFrame) -> DataFrame:
     """All offline sales, each with its ``report_source``. Columns that a source lacks are null."""
     stock = sheet(ledger, "stock_issue").select(
         *(parse_date(name, ISO_DATE_OR_TIME, DAY_FIRST).alias(name) for name in ("created_on", "sent_on")),
@@ -70,8 +105,9 @@ def offline_sales(ledger: DataFrame, erp_master: DataFrame) -> DataFrame:
         "customer_name",
         "item_name",
         half_even("quantity").alias("quantity"),
+        F.lit(False).alias("frozen"),
     )
-    deliveries = net_deliveries(ledger).where(~F.col("customer_name").contains(STAFF_MARK))
+    deliveries = deliveries.where(~F.col("customer_name").contains(STAFF_MARK))
     erp = erp_master.select(
         "created_on",
         F.to_date("sent_at").alias("sent_on"),
@@ -86,6 +122,7 @@ def offline_sales(ledger: DataFrame, erp_master: DataFrame) -> DataFrame:
         "invoice_on",
         "item_name",
         F.rint("quantity").try_cast("bigint").alias("quantity"),
+        "frozen",
     )
     sources = {
         "STOCK": stock,
@@ -102,7 +139,8 @@ def with_attributes(sales: DataFrame, product_master: DataFrame, master_sheets:
     regions = keep_first(areas.select("row_id", "province", "region_name"), ["province"]).drop("row_id")
     described = lookup(sales, _products(product_master), ["item_name"], null_matches=True)
     placed = lookup(described, regions, ["province"], null_matches=True)
-    return lookup(placed, _channels(master_sheets), _CHANNEL_KEY, null_matches=True).select(*SELL_IN_SCHEMA.names)
+    channelled = lookup(placed, _channels(master_sheets), _CHANNEL_KEY, null_matches=True)
+    return channelled.select(*SELL_IN_SCHEMA.names, "frozen")
 
 
 def repeated_master_keys(product_master: DataFrame, master_sheets: DataFrame) -> dict[str, int]:

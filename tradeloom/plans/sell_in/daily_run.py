@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
+from tradeloom.errors import MissingColumns
 from tradeloom.execution import concurrently
 from tradeloom.functions.periods import month_label
 from tradeloom.functions.text import or_else
 from tradeloom.operators.shaping import conform, stack
 from tradeloom.parameters import DEFAULT_NOW, read_months
+from tradeloom.plans.erp.quarter_report import master_table
 from tradeloom.plans.orders.geography import geography_from_inputs, geography_table
-from tradeloom.plans.orders.ingest import ORDER_SCHEMA, order_table, orders_from_inputs, sold_in
+from tradeloom.plans.orders.ingest import ORDER_SCHEMA, order_table
+from tradeloom.plans.orders.recent import orders_sold_in
+from tradeloom.plans.sell_in.deliveries import delivery_table
 from tradeloom.plans.sell_in.monthly import offline_sales_of
 from tradeloom.plans.sell_in.primary import (
     COMBINED_SCHEMA,
@@ -26,17 +32,8 @@ from tradeloom.plans.sell_in.primary import (
     primary_table,
 )
 from tradeloom.sinks.guards import column_problems, passes
-from tradeloom.sinks.outputs import (
-    BACKUPS,
-    NO_LABEL,
-    SUPERSEDED,
-    Draft,
-    OutputFolder,
-    Table,
-    month_slices,
-    new_stamp,
-    run_name,
-)
+from tradeloom.sinks.outputs import NO_LABEL, Draft, OutputFolder, Table, month_slices, run_name
+from tradeloom.sources.inputs import input_fingerprint, landed_column_problems
 from tradeloom.sources.schemas import DATE, LONG, schema_of
 
 # The chain runs several times a day; production is backed up at most this often.
@@ -45,6 +42,10 @@ BACKUP_INTERVAL = timedelta(hours=20)
 # Columns that readers have been told about, which a draft may therefore add to production.
 ANNOUNCED_COLUMNS = ("dispatched_on", "delivered_on")
 
+_GROWING_INPUTS = ("order_reports", "export_lines", "erp_orders", "ledger_rows")
+_GEOGRAPHY_INPUTS = ("export_lines", "master_sheets")
+_MASTERS = ("customer_master", "product_master", "master_sheets")
+
 _COUNTED_SCHEMAS = {
     "orders": ORDER_SCHEMA,
     "geography": schema_of("order_number"),
@@ -67,16 +68,24 @@ def daily_sell_in_run(
 ) -> DataFrame:
     """Build and promote ``orders``, ``geography``, ``primary`` and ``combined``; return control totals.
 
-    Every table is drafted first, and one bad draft blocks all four. With ``months``, such as
-    ``prev,current``, only those months of the three sales tables are rebuilt and replaced. ``now``
-    names the run: started again with the same value, it skips the drafts and promotions that it has
-    finished. The totals describe production, or after a ``dry_run`` the drafts it would have promoted.
+    Every table is drafted first. One bad draft blocks all four, and so do an input whose columns
+    changed and an order table without rows. With ``months``, such as ``prev,current``, only those
+    months of the three sales tables are read, rebuilt and replaced. The geography is rebuilt only
+    when its inputs change. Started again with the same ``now`` and unchanged inputs, the run skips
+    what it has finished. The totals describe production, or after a ``dry_run`` the drafts.
     """
-    wanted = read_months(months, now.date())
-    run = "-".join([run_name(now), *(f"{month:%y%m}" for month in wanted or ())])
-    drafts = [table.draft(run) for table in production_tables(OutputFolder(spark, output))]
-    build_drafts(spark, inputs, drafts, wanted)
-    may_promote = passes("nothing is promoted", promotion_problems(drafts, new_columns), strict)
+    folder, wanted = OutputFolder(spark, output), read_months(months, now.date())
+    drafts = named_drafts(folder, inputs, now, wanted)
+    try:
+        _, *changes = concurrently(
+            spark,
+            lambda: build_drafts(spark, inputs, drafts, wanted),
+            *(partial(landed_column_problems, spark, inputs, name) for name in _GROWING_INPUTS),
+        )
+    except MissingColumns as error:
+        changes, dry_run = [[str(error)]], False
+    problems = [*chain(*changes), *promotion_problems(drafts, new_columns)]
+    may_promote = passes("nothing is promoted", problems, strict)
     if may_promote and not dry_run:
         for draft in drafts:
             promote(draft, now, wanted)
@@ -88,18 +97,30 @@ def production_tables(folder: OutputFolder) -> list[Table]:
     return [order_table(folder), geography_table(folder), primary_table(folder), combined_table(folder)]
 
 
+def named_drafts(folder: OutputFolder, inputs: str, now: datetime, months: list[date] | None) -> list[Draft]:
+    """A draft is named after all that it is made from, so that a stale one is never taken up again."""
+    of_sales, of_geography = concurrently(
+        folder.spark,
+        lambda: input_fingerprint(folder.spark, inputs, *_GROWING_INPUTS, *_MASTERS),
+        lambda: input_fingerprint(folder.spark, inputs, *_GEOGRAPHY_INPUTS),
+    )
+    upstream = (str(table.state().number) for table in (delivery_table(folder), master_table(folder)))
+    run = "-".join([run_name(now), of_sales, *upstream, *(f"{month:%y%m}" for month in months or ())])
+    return [table.draft(run if table.sliced_by else of_geography) for table in production_tables(folder)]
+
+
 def build_drafts(spark: SparkSession, inputs: str, drafts: Sequence[Draft], months: list[date] | None) -> None:
     """Write the drafts that are not written yet, each after those it reads."""
     orders, geography, primary, combined = drafts
+    folder = orders.table.folder
     _, _, offline = concurrently(
         spark,
-        lambda: _write_once(orders, lambda: sold_in(orders_from_inputs(spark, inputs), months), months),
+        lambda: _write_once(orders, lambda: orders_sold_in(spark, inputs, folder, months)),
         lambda: _write_once(geography, lambda: geography_from_inputs(spark, inputs)),
-        lambda: None if primary.is_written() else offline_sales_of(spark, inputs, months),
+        lambda: None if primary.is_written() else offline_sales_of(spark, inputs, str(folder), months),
     )
-    drafted_orders = orders.read(ORDER_SCHEMA)
-    _write_once(primary, lambda: primary_rows(spark, inputs, offline, drafted_orders), months)
-    _write_once(combined, lambda: combined_rows(primary.read(PRIMARY_SCHEMA), drafted_orders), months)
+    _write_once(primary, lambda: primary_rows(spark, inputs, offline, orders.read()))
+    _write_once(combined, lambda: combined_rows(primary.read(), orders.read()))
 
 
 def promotion_problems(drafts: Sequence[Draft], new_columns: Sequence[str]) -> list[str]:
@@ -108,6 +129,8 @@ def promotion_problems(drafts: Sequence[Draft], new_columns: Sequence[str]) -> l
         table = draft.table
         if not draft.is_written():
             problems.append(f"{table.name}: there is no draft")
+        elif table.name == "orders" and not draft.slices():
+            problems.append("orders: no row remains")
         elif table.exists() and not draft.is_published():
             changes = column_problems(draft.read().columns, table.read().columns, new_columns)
             problems += [f"{table.name}: {change}" for change in changes]
@@ -118,14 +141,13 @@ def promote(draft: Draft, now: datetime, months: list[date] | None = None) -> No
     """Publish a draft. What it replaces becomes a backup only if no recent run has made one."""
     if draft.is_published():
         return
-    table = draft.table
-    backup_times = (backup.name[: len(run_name(now))] for backup in table.backups())
+    backup_times = (stamp[: len(run_name(now))] for stamp in draft.table.state().backups)
     recent = any(run_name(now - BACKUP_INTERVAL) < time <= run_name(now) for time in backup_times)
-    kept_in = f"{SUPERSEDED if recent else BACKUPS}/{table.name}/{new_stamp(now)}"
-    if months is not None and table.sliced_by:
-        draft.publish_slices(month_slices(months), kept_in=kept_in)
+    backup_at = False if recent else now
+    if months is not None and draft.table.sliced_by:
+        draft.publish_slices(month_slices(months), backup_at=backup_at)
     else:
-        draft.publish(kept_in)
+        draft.publish(backup_at)
 
 
 def control_totals(tables: dict[str, DataFrame]) -> DataFrame:
@@ -138,8 +160,6 @@ def control_totals(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _write_once(draft: Draft, build: Callable[[], DataFrame], months: list[date] | None = None) -> None:
+def _write_once(draft: Draft, build: Callable[[], DataFrame]) -> None:
     if not draft.is_written():
-        draft.write(build(), also_empty=month_slices(months))
-        if draft.table.sliced_by and not draft.slices():
-            draft.add_empty([f"month={NO_LABEL}"])
+        draft.write(build())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,13 +11,17 @@ from pyspark.sql import functions as F
 from tradeloom.catalog import job
 from tradeloom.functions.dates import DAY_FIRST, ISO_DATE, WORDY_DATE, parse_date
 from tradeloom.functions.numbers import half_even
+from tradeloom.functions.periods import month_label
 from tradeloom.functions.text import contains_any, is_none_of, or_else, replace_each, trim
 from tradeloom.operators.choosing import keep_first
 from tradeloom.operators.joins import lookup
 from tradeloom.parameters import DEFAULT_AS_OF
+from tradeloom.plans.histories import FROZEN, REBUILT, origin_label, with_history
 from tradeloom.plans.masters import sheet
+from tradeloom.sinks.commits import within
 from tradeloom.sinks.outputs import OutputFolder, Table
 from tradeloom.sources.inputs import read_input
+from tradeloom.sources.schemas import DATE, LONG, schema_of
 
 # Accounting numbers its sales types and prefixes the online ones. Applied in this order.
 SALES_TYPE_EDITS = (
@@ -29,26 +34,44 @@ SALES_TYPE_EDITS = (
 OWN_TRADING_COMPANY = "PT ARVELU NIAGA"
 OWN_RETAIL_COMPANIES = "ARVELU RITEL"
 
+DELIVERY_SCHEMA = schema_of(
+    "row_id", "created_on", "sent_on", "so_number", "do_number", "sales_type", "customer_name", "city", "item_name",
+    "qty_sales", "revenue", "qty_return", "quantity",
+    created_on=DATE, sent_on=DATE, **dict.fromkeys(("row_id", "qty_sales", "revenue", "qty_return", "quantity"), LONG),
+)
+
 _RETURN_KEY = ("do_number", "customer_name", "item_name")
 
 
 @job
 def deliveries_net_returns(
-    spark: SparkSession, inputs: str, output: str | None = None, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    inputs: str,
+    output: str | None = None,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    frozen: Sequence[str] = (),
 ) -> DataFrame:
     """Build the delivery report: deliveries less returns, without repeats or in-house customers.
 
-    ``deliveries`` has one slice per year. A run replaces them all, except that a year before that
-    of ``as_of`` is frozen once it has been published: its books are closed.
+    A run replaces all years of ``deliveries``, except that a year before that of ``as_of`` stays once
+    it has been published: its books are closed. The ``frozen`` Parquet reports bring in years that
+    have no raw rows, and stay until a run names others.
     """
-    year = F.date_format("created_on", "yyyy")
-    table = Table(OutputFolder(spark, output), "deliveries", sliced_by={"year": year})
-    published = table.slices()
-    frozen = [name for name in published if name < f"year={as_of.year:04d}"]
+    table = delivery_table(OutputFolder(spark, output))
+    published = within(table.slices(depth=2), [REBUILT])
+    closed = [name for name in published if name < f"{REBUILT}/year={as_of.year:04d}"]
     rows = net_deliveries(read_input(spark, inputs, "ledger_rows"))
-    open_rows = rows.where(is_none_of(year, [name.removeprefix("year=") for name in frozen]))
-    table.stage(open_rows).publish_slices(retire=set(published) - set(frozen))
-    return table.read(rows.schema)
+    open_rows = rows.where(is_none_of(_year(), [name.rpartition("=")[2] for name in closed]))
+    replaced = {*published, *([FROZEN] if frozen else [])}.difference(closed)
+    table.stage(with_history(open_rows, frozen)).publish_slices(retire=replaced)
+    return table.read(DELIVERY_SCHEMA)
+
+
+def delivery_table(folder: OutputFolder) -> Table:
+    """Sliced by the year of the booking and then by the month sent."""
+    levels = {"origin": origin_label(), "year": _year(), "month": month_label("sent_on")}
+    return Table(folder, "deliveries", sliced_by=levels)
 
 
 def net_deliveries(ledger: DataFrame) -> DataFrame:
@@ -91,3 +114,7 @@ def net_deliveries(ledger: DataFrame) -> DataFrame:
 def _whole_number(name: str) -> Column:
     """Accounting separates thousands with commas."""
     return half_even(replace_each(name, [(",", "")]))
+
+
+def _year() -> Column:
+    return F.date_format("created_on", "yyyy")

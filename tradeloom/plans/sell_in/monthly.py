@@ -16,9 +16,8 @@ from tradeloom.formats import CSV
 from tradeloom.functions.periods import month_label, month_part, month_start
 from tradeloom.operators.shaping import stack
 from tradeloom.parameters import DEFAULT_AS_OF, read_months
-from tradeloom.plans.orders.ingest import sold_in
 from tradeloom.plans.orders.marketplace import marketplace_month_orders
-from tradeloom.plans.sell_in.base import SELL_IN_SCHEMA, sell_in_base
+from tradeloom.plans.sell_in.base import SELL_IN_SCHEMA, described_sales
 from tradeloom.sinks.outputs import OutputFolder, Table, log_figures, month_slices
 from tradeloom.sources.schemas import DATE, schema_of
 
@@ -44,15 +43,15 @@ def monthly_sell_in(
 
     ``monthly_sell_in`` has one CSV slice for a month's offline sales and one for each part of its
     online sales, cut after the ``split_days``. A month is replaced as a whole, once all its slices
-    are written. Online orders come from the order table in ``output`` if there is one. A
-    ``dry_run`` only logs the row counts.
+    are written. The order table, the delivery report and the ERP master come from ``output`` if they
+    are published there, and only the wanted months of them are read. A ``dry_run`` only logs the row counts.
     """
     if not all(1 <= day <= 30 for day in split_days):
         raise InputError("split days must lie between 1 and 30")
     split_days, wanted = sorted(set(split_days)), read_months(months, as_of)
     offline, marketplace = concurrently(
         spark,
-        lambda: offline_sales_of(spark, inputs, wanted),
+        lambda: offline_sales_of(spark, inputs, output, wanted),
         lambda: marketplace_month_orders(spark, inputs, output, months=months, as_of=as_of),
     )
     rows = monthly_rows(offline, marketplace, split_days)
@@ -74,9 +73,9 @@ def monthly_table(folder: OutputFolder) -> Table:
     return Table(folder, "monthly_sell_in", CSV, sliced_by=levels)
 
 
-def offline_sales_of(spark: SparkSession, inputs: str, months: list[date] | None = None) -> DataFrame:
+def offline_sales_of(spark: SparkSession, inputs: str, output: str | None, months: list[date] | None) -> DataFrame:
     """The offline sales of some months or all, written out so that their long plan is not planned again."""
-    return materialize(sold_in(sell_in_base(spark, inputs), months), "offline-sales")
+    return materialize(described_sales(spark, inputs, output, months), "offline-sales")
 
 
 def monthly_rows(

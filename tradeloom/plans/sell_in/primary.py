@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tradeloom.catalog import job
 from tradeloom.execution import concurrently
 from tradeloom.functions.periods import month_label, month_start
-from tradeloom.operators.shaping import conform, fill_defaults
+from tradeloom.operators.shaping import conform, fill_defaults, stack
 from tradeloom.parameters import DEFAULT_AS_OF, read_months
 from tradeloom.plans.orders.ingest import ORDER_SCHEMA, order_report_ingest, order_table, sale_day
 from tradeloom.plans.orders.marketplace import shipped_orders
@@ -23,7 +23,7 @@ from tradeloom.plans.sell_in.monthly import (
     monthly_table,
     offline_sales_of,
 )
-from tradeloom.sinks.outputs import OutputFolder, Table
+from tradeloom.sinks.outputs import OutputFolder, Table, month_slices
 from tradeloom.sources.inputs import read_input
 from tradeloom.sources.schemas import DATE, LONG, schema_of
 from tradeloom.sources.text_files import read_csv_by_header
@@ -48,7 +48,7 @@ def primary_sales_stack(
 ) -> DataFrame:
     """Keep the all-time table ``primary``: the monthly report's text slices, typed and stacked.
 
-    Months that the table lacks are loaded, and the named ``months`` are then rebuilt; no other
+    Months that the table lacks are loaded, and the named ``months`` are rebuilt; no other
     month's files are touched. If ``output`` has no monthly report yet, it is built first.
     """
     folder = OutputFolder(spark, output)
@@ -57,8 +57,8 @@ def primary_sales_stack(
     if not monthly.exists():
         monthly_sell_in(spark, inputs, str(folder), as_of=as_of)
     reported = set(monthly.slices(depth=1))
-    load_months(monthly, primary, reported - set(primary.slices()))
-    load_months(monthly, primary, reported if wanted is None else reported & {f"month={day:%Y-%m}" for day in wanted})
+    untouched = set() if wanted is None else set(primary.slices()).difference(month_slices(wanted))
+    load_months(monthly, primary, reported - untouched)
     return primary.read(PRIMARY_SCHEMA)
 
 
@@ -73,7 +73,7 @@ def combined_channel_sales(spark: SparkSession, inputs: str, output: str | None
     _, offline = concurrently(
         spark,
         lambda: None if orders.exists() else order_report_ingest(spark, inputs, str(folder)),
-        lambda: None if primary.exists() else offline_sales_of(spark, inputs),
+        lambda: None if primary.exists() else offline_sales_of(spark, inputs, output, None),
     )
     stored_orders = orders.read(ORDER_SCHEMA)
     if offline is not None:
@@ -97,13 +97,16 @@ def combined_table(folder: OutputFolder) -> Table:
 def load_months(monthly: Table, primary: Table, months: set[str]) -> None:
     """Replace these slices of the primary table from the monthly report's.
 
-    Each file is read by its own header, since columns came and went over the years. A file with
-    only a header, or with nothing, adds no row.
+    Columns came and went over the years. Those of a published slice are on record, so its text is
+    scanned once; an adopted file is read by its own header. A file without records adds no row.
     """
     if not months:
         return
-    paths = [str(monthly.path / month) for month in sorted(months)]
-    primary.replace_slices(typed_sales(read_csv_by_header(monthly.folder.spark, paths, PRIMARY_SCHEMA.names)), months)
+    published, adopted = monthly.read_by_layout(months)
+    parts = [fill_defaults(conform(rows, PRIMARY_SCHEMA)) for rows in published]
+    if adopted:
+        parts.append(typed_sales(read_csv_by_header(monthly.folder.spark, adopted, PRIMARY_SCHEMA.names)))
+    primary.replace_slices(stack(*parts), months)
 
 
 def typed_sales(texts: DataFrame) -> DataFrame:

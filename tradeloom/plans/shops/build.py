@@ -2,31 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
-from tradeloom.execution import concurrently, spread
+from tradeloom.execution import concurrently, materialize
 from tradeloom.functions.names import conflict_original, is_lock_file
 from tradeloom.functions.periods import month_label
-from tradeloom.functions.text import first_match, is_none_of, or_else
+from tradeloom.functions.text import first_match, is_none_of
 from tradeloom.operators.choosing import keep_newest_version
-from tradeloom.operators.joins import drop_listed, flag_listed, measured
-from tradeloom.parameters import DEFAULT_AS_OF, shift_month
+from tradeloom.operators.compare import fingerprints
+from tradeloom.operators.joins import drop_listed, flag_listed, keep_listed
 from tradeloom.plans.shops.exports import EXPORT_VERSION, SHOP_FILE, SHOP_ORDER, order_lines, typed_cell
 from tradeloom.sinks.guards import passes
 from tradeloom.sinks.listings import write_listing
+from tradeloom.sinks.merges import merge_batch, replace_keys
 from tradeloom.sinks.outputs import OutputFolder, Table
 from tradeloom.sources.inputs import read_input, unreadable_files
 from tradeloom.sources.schemas import SHOP_ORDER_CELLS
 
 MAX_UNREADABLE_FILES = 5
 
-# The video marketplace is asked again for this many past days, since their orders still change.
-REFETCH_DAYS = 45
-
 VIDEO_SHOP_CELLS = (
     "order_number", "order_status", "created_at", "paid_at", "completed_at", "sku", "product_name", "ordered_qty",
     "returned_qty", "deal_price_amt", "discount_amt", "buyer_paid_amt", "city", "province",
@@ -44,8 +40,8 @@ def shop_orders_build(
     A few unreadable files are tolerated; with more, the published table is kept as it is.
     """
     folder = OutputFolder(spark, output)
-    exports = read_input(spark, inputs, "shop_orders")
-    skipped = measured(skipped_files(exports))
+    exports = read_input(spark, inputs, "shop_orders", lenient=True)
+    skipped = materialize(skipped_files(exports), "skipped")
     unreadable = unreadable_files(spark, inputs, "shop_orders")
     draft, unreadable_count, _ = concurrently(
         spark,
@@ -60,26 +56,23 @@ def shop_orders_build(
 
 
 @job
-def video_shop_orders_build(
-    spark: SparkSession, inputs: str, output: str | None = None, *, as_of: date = DEFAULT_AS_OF
-) -> DataFrame:
-    """Convert order exports that are fetched again over a rolling 45 days into one order table.
+def video_shop_orders_build(spark: SparkSession, inputs: str, output: str | None = None) -> DataFrame:
+    """Convert order exports that are fetched again and again into one order table.
 
-    Each order appears once, with the lines of its newest export. The first run loads all months of
-    ``video_shop_orders``. Later runs rebuild only the months that the window reaches into, and the
-    undated orders, because nothing older is fetched again.
+    Each order appears once in ``video_shop_orders``, with the lines of its newest export. A run
+    rewrites only the months that hold or receive an order that changed, however old that is.
     """
     table = Table(OutputFolder(spark, output), "video_shop_orders", sliced_by={"month": month_label("created_at")})
     exports = read_input(spark, inputs, "shop_orders")
-    lines = drop_listed(order_lines(exports), skipped_files(exports), SHOP_FILE)
-    if not table.exists():
-        return table.replace(current_orders(lines))
-
-    first_open_day = shift_month(as_of - timedelta(days=REFETCH_DAYS))
-    orders = current_orders(lines.where(or_else(typed_cell("created_at") >= first_open_day, True)))
-    # The undated slice's label sorts after every month.
-    open_slices = [name for name in table.slices() if name >= f"month={first_open_day:%Y-%m}"]
-    table.stage(orders).publish_slices(retire=open_slices)
+    lines = drop_listed(order_lines(exports), materialize(skipped_files(exports), "skipped"), SHOP_FILE)
+    orders, export = materialize(current_orders(lines), "orders"), [*SHOP_ORDER, *EXPORT_VERSION]
+    delivered, stored = (fingerprints(rows, export, VIDEO_SHOP_CELLS) for rows in (orders, table.read(orders.schema)))
+    changed = keep_listed(orders, drop_listed(delivered, stored, delivered.columns), SHOP_ORDER)
+
+    def merge(earlier: DataFrame, batch: DataFrame) -> DataFrame:
+        return keep_newest_version(replace_keys(export)(earlier, batch), SHOP_ORDER, EXPORT_VERSION)
+
+    merge_batch(table, changed, merge, moving_keys=SHOP_ORDER)
     return table.read(orders.schema)
 
 
@@ -100,11 +93,11 @@ def skipped_files(exports: DataFrame) -> DataFrame:
 def typed_shop_orders(exports: DataFrame, skipped: DataFrame) -> DataFrame:
     """Every row of the files not skipped, but for repeated headers. Later exports of an order stay."""
     rows = drop_listed(exports.where(is_none_of("order_number", ["order_number"])), skipped, SHOP_FILE)
-    return spread(rows, "row_id").select("row_id", "shop", *map(typed_cell, SHOP_ORDER_CELLS))
+    return rows.select("row_id", "shop", *map(typed_cell, SHOP_ORDER_CELLS))
 
 
 def current_orders(lines: DataFrame) -> DataFrame:
     """The typed lines of each order's newest export, without the buyer's personal details."""
     newest = keep_newest_version(lines, SHOP_ORDER, EXPORT_VERSION)
-    typed = spread(newest, "row_id").select("row_id", "shop", *EXPORT_VERSION, *map(typed_cell, VIDEO_SHOP_CELLS))
+    typed = newest.select("row_id", "shop", *EXPORT_VERSION, *map(typed_cell, VIDEO_SHOP_CELLS))
     return typed.withColumn("net_qty", F.expr("ordered_qty - returned_qty"))

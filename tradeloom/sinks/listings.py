@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from tradeloom.formats import CSV
 from tradeloom.functions.text import ColumnOrName
-from tradeloom.sinks.outputs import SUPERSEDED, OutputFolder, Table
+from tradeloom.sinks.outputs import OutputFolder, Table
 
 
 def write_listing(folder: OutputFolder, name: str, rows: DataFrame, order: Sequence[ColumnOrName] = ()) -> None:
     """Publish a list as CSV in place of the last run's. An empty list still has its header."""
-    Table(folder, name, CSV, sorted_by=order, replaced_to=SUPERSEDED).stage(rows).publish()
+    Table(folder, name, CSV, sorted_by=order, keeps_backups=False).stage(rows).publish()

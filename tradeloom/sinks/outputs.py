@@ -1,27 +1,29 @@
-"""Published tables: plain folders of files that any tool can read.
+"""Published tables: immutable version folders of plain files, switched by one commit.
 
 Below an output folder::
 
-    orders/month=2026-09/...     a published table, here cut into one slice per month
-    _drafts/orders/<run>/        what a run wrote, until it is published
-    _backups/orders/<time>/      what a publication replaced
-    _superseded/orders/<time>/   the same, where it is not meant as a backup
-    _reports/<job>/<time>.json   the figures that a run reported
+    orders/_versions/<time>/month=2026-09/...   what one run wrote, here cut into a slice per month
+    orders/_commits/0000000007.json             the highest number says which version holds each slice
+    orders/_drafts/<run>.json                   the version that a named run has finished writing
+    _reports/<job>/<time>.json                  the figures that a run reported
 
-Spark writes only into new draft folders. Publishing renames whole tables or whole slices, so nobody
-reads a half-written one, and nothing is ever deleted. One job at a time may use a table.
+Spark writes only into new version folders, and nothing is ever moved or deleted. A reader who takes
+the newest commit therefore sees the whole old table or the whole new one, and can go on reading it.
+Files that lie in a table's folder before its first commit are adopted where they are.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import posixpath
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import KW_ONLY, dataclass, field
+from dataclasses import KW_ONLY, dataclass, field, replace
 from datetime import date, datetime, timezone
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,15 +32,14 @@ from tradeloom.errors import InputError
 from tradeloom.execution import scratch_folder, task_count
 from tradeloom.formats import PARQUET, FileFormat
 from tradeloom.functions.text import ColumnOrName, as_column, or_else
+from tradeloom.operators.joins import flag_listed
 from tradeloom.operators.shaping import empty_table
 from tradeloom.paths import ClusterPath
-from tradeloom.sinks.moves import WHOLE_TABLE, MoveLog, Moves
+from tradeloom.sinks.commits import ADOPTED, WHOLE_TABLE, Commit, latest_commit, within, write_commit, write_whole
 
 log = logging.getLogger(__name__)
 
-DRAFTS = "_drafts"
-BACKUPS = "_backups"
-SUPERSEDED = "_superseded"
+VERSIONS = "_versions"
 NO_LABEL = "none"
 
 
@@ -61,6 +62,10 @@ def quarter_slices(quarters: Iterable[str] | None) -> list[str]:
     return [f"quarter={name}" for name in quarters or ()]
 
 
+def slice_labels(levels: Mapping[str, ColumnOrName]) -> dict[str, Column]:
+    return {level: or_else(as_column(label).cast("string"), NO_LABEL) for level, label in levels.items()}
+
+
 def log_figures(job: str, figures: Mapping[str, object]) -> str:
     """Log a run's figures as JSON and return that text."""
     text = json.dumps(figures, default=str)
@@ -104,39 +109,65 @@ class Table:
     sliced_by: Mapping[str, ColumnOrName] = field(default_factory=dict)
     sorted_by: Sequence[ColumnOrName] = ()
     part_by: ColumnOrName | None = None
-    replaced_to: str = BACKUPS
+    keeps_backups: bool = True
 
     @cached_property
     def path(self) -> ClusterPath:
         return self.folder.path / self.name
 
-    @cached_property
-    def _move_log(self) -> MoveLog:
-        return MoveLog(self.folder.path, f"{DRAFTS}/{self.name}/publishing.json")
-
     def exists(self) -> bool:
-        self._move_log.finish()
-        return self.path.exists()
+        return self.state() != Commit()
+
+    def state(self) -> Commit:
+        """The newest commit. Before the first, what other tools have put into the table's folder."""
+        if commit := latest_commit(self.path):
+            return commit
+        found = self._slices_in(self.path) if self.sliced_by or self.path.last("[!_.]*") else []
+        return Commit(slices=dict.fromkeys(found, ADOPTED))
 
     def slices(self, depth: int | None = None) -> list[str]:
         """The published slices, down to ``depth`` folder levels or to the last."""
-        self._move_log.finish()
-        return self._slices_in(self.path, depth)
+        return _cut_to(self.state().slices, depth)
+
+    def folders(self, slices: Iterable[str] | None = None) -> list[str]:
+        """Where the files of these slices, or of all, are now."""
+        return self._folders(self.state().slices, slices)
 
     def slices_of(self, rows: DataFrame) -> list[str]:
         """The slices that these rows fall into, whether published or not."""
-        names = F.concat_ws("/", *(F.concat(F.lit(f"{level}="), label) for level, label in self._labels().items()))
-        return sorted(name for (name,) in rows.select(names).distinct().collect())
+        return sorted(name for (name,) in rows.select(self._slice_name()).distinct().collect())
+
+    def flag_published(self, rows: DataFrame, flag: str) -> DataFrame:
+        """The rows with a column that tells whether the slice they fall into is published."""
+        names = self.folder.spark.createDataFrame(pa.table({"slice": pa.array(self.slices(), pa.string())}))
+        return flag_listed(rows, names, {"slice": self._slice_name()}, flag)
 
     def read(self, schema: StructType | None = None, slices: Iterable[str] | None = None) -> DataFrame:
         """The published rows. With ``slices``, no other folder is listed or opened."""
-        if not self.exists() and schema is None:
+        state = self.state()
+        if state == Commit() and schema is None:
             raise InputError(f"there is no table {self.path}")
-        return self._read(self.path, schema, slices)
+        folders = self._folders(state.slices, slices)
+        if not folders and schema is None:
+            schema = _schema_of(state.columns[max(state.columns)]) if state.columns else self.read().schema
+        return self._read(folders, schema)
+
+    def read_months(self, schema: StructType, months: Iterable[date] | None) -> DataFrame:
+        """The slices of these months, at whichever level the month is; all for None."""
+        wanted = set(month_slices(months))
+        return self.read(schema, None if months is None else (s for s in self.slices() if wanted & {*s.split("/")}))
+
+    def read_by_layout(self, slices: Iterable[str]) -> tuple[list[DataFrame], list[str]]:
+        """Some slices as one table for each set of columns that they were written with, and the adopted folders."""
+        state, layouts = self.state(), {}
+        for name in within(state.slices, slices):
+            layouts.setdefault(state.columns.get(state.slices[name]), {})[name] = state.slices[name]
+        adopted = self._folders(layouts.pop(None, {}))
+        return [self._read(self._folders(own), _schema_of(columns)) for columns, own in layouts.items()], adopted
 
     def draft(self, run: str | None = None) -> Draft:
         """The draft of a named run, which may have been written before, or a new one."""
-        return Draft(self, run or new_stamp())
+        return Draft(self, run)
 
     def stage(self, rows: DataFrame, also_empty: Iterable[str] = ()) -> Draft:
         """Write a new draft. The slices in ``also_empty`` get a file with all columns even without rows."""
@@ -144,122 +175,152 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` in place of the whole table and return them as stored."""
-        self.stage(rows).publish()
-        return self.read(rows.schema)
+        draft = self.stage(rows)
+        draft.publish()
+        return draft.read()
 
     def replace_slices(self, rows: DataFrame, also_empty: Iterable[str] = ()) -> list[str]:
         """Publish the slices that ``rows`` fall into, and return their names. Others are not touched."""
         return self.stage(rows, also_empty).publish_slices()
 
-    def backups(self, slice_name: str = "") -> list[ClusterPath]:
-        """The replaced versions of the table, or of one slice, oldest first."""
-        folder = self.folder.path / self.replaced_to / self.name
-        return [folder / name for name in folder.find(f"*/{slice_name}".rstrip("/"))]
+    def take_over(self, other: Table, slices: Iterable[str]) -> None:
+        """Publish slices of another table in the same output folder as this one's too, without copying them."""
+        own, theirs = self.state(), other.state().slices
+        if taken := {name: f"../{other.name}/{theirs[name]}" for name in within(theirs, slices)}:
+            write_commit(self.path, replace(own, number=own.number + 1, slices=own.slices | taken))
 
-    def expired_backups(self, keep: int, slice_name: str = "") -> list[str]:
-        """The backups beyond the newest ``keep``. Removing them is left to whoever owns the storage."""
-        return [str(path) for path in self.backups(slice_name)[: -keep or None]]
+    def expired_backups(self, keep: int, slice_name: str = WHOLE_TABLE) -> list[str]:
+        """The folders of the backups beyond the newest ``keep``. Removing them is left to the storage's owner."""
+        backups = [self._folders(replaced, [slice_name]) for _, replaced in sorted(self.state().backups.items())]
+        return [folder for backup in list(filter(None, backups))[: -keep or None] for folder in backup]
 
-    def _labels(self) -> dict[str, Column]:
-        return {level: or_else(as_column(label).cast("string"), NO_LABEL) for level, label in self.sliced_by.items()}
+    def unused_versions(self) -> list[str]:
+        """The version folders that neither the table nor a backup needs, unpublished drafts among them."""
+        state = self.state()
+        in_use = {version for slices in (state.slices, *state.backups.values()) for version in slices.values()}
+        return [f"{self.path}/{version}" for version in self.path.find(f"{VERSIONS}/*") if version not in in_use]
+
+    def _slice_name(self) -> Column:
+        labels = slice_labels(self.sliced_by)
+        return F.concat_ws("/", *(F.concat(F.lit(f"{level}="), label) for level, label in labels.items()))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        labels = self._labels()
+        labels = slice_labels(self.sliced_by)
         labelled = rows.withColumns(labels)
         if self.part_by is None:
             return labelled.orderBy(*labels, *self.sorted_by) if self.sorted_by else labelled
         ranges = labelled.repartitionByRange(task_count(rows), *labels, self.part_by)
         return ranges.sortWithinPartitions(*labels, *self.sorted_by)
 
-    def _slices_in(self, folder: ClusterPath, depth: int | None) -> list[str]:
-        return folder.find("/".join(f"{level}=*" for level in list(self.sliced_by)[:depth]))
-
-    def _read(self, folder: ClusterPath, schema: StructType | None, slices: Iterable[str] | None) -> DataFrame:
-        wanted = [folder] if slices is None else [folder / name for name in slices]
-        paths = [str(path) for path in wanted if path.exists()]
-        if not paths:
-            return empty_table(folder.spark, schema or self._read(folder, None, None).schema)
-        reader = folder.spark.read.options(recursiveFileLookup="true", **self.file_format.read_options)
-        return reader.load(paths, self.file_format.name, schema)
+    def _slices_in(self, folder: ClusterPath) -> list[str]:
+        return folder.find("/".join(f"{level}=*" for level in self.sliced_by)) if self.sliced_by else [WHOLE_TABLE]
 
+    def _folders(self, versions: Mapping[str, str], slices: Iterable[str] | None = None) -> list[str]:
+        names = versions if slices is None else within(versions, slices)
+        return [f"{self.folder.path}/{posixpath.normpath(f'{self.name}/{versions[name]}/{name}')}" for name in names]
 
-def journal(folder: OutputFolder, name: str, **levels: ColumnOrName) -> Table:
-    """A table that only grows: whatever is published through this handle becomes a slice of its own."""
-    return Table(folder, name, sliced_by={"run": F.lit(new_stamp()), **levels})
+    def _read(self, folders: list[str], schema: StructType | None) -> DataFrame:
+        if not folders:
+            return empty_table(self.folder.spark, schema)
+        reader = self.folder.spark.read.options(recursiveFileLookup="true", **self.file_format.read_options)
+        return reader.load(folders, self.file_format.name, schema)
 
 
 class Draft:
-    """Rows that are written but not yet published. A draft is published at most once."""
+    """A version of a table that is written first and then, perhaps only in part, published."""
 
-    def __init__(self, table: Table, run: str):
+    def __init__(self, table: Table, run: str | None):
         self.table = table
-        self._root = table.folder.path
-        self._rows = f"{DRAFTS}/{table.name}/{run}/rows"
-        self._receipt = f"{DRAFTS}/{table.name}/{run}/published.json"
-        self._schema: StructType | None = None
-        self.path = self._root / self._rows
+        self._run = run
+        self._version = self._columns = None
+        if run and (note := table.path / "_drafts" / f"{run}.json").exists():
+            self._version, self._columns = json.loads(note.read_text()).values()
+
+    @property
+    def path(self) -> ClusterPath:
+        return self.table.path / self._version
 
     def is_written(self) -> bool:
-        return self.is_published() or self.path.exists()
+        return self._version is not None
 
     def is_published(self) -> bool:
-        self.table._move_log.finish()
-        return (self._root / self._receipt).exists()
+        return self._version in self.table.state().columns
 
     def write(self, rows: DataFrame, also_empty: Iterable[str] = ()) -> Draft:
         """Write the rows. They count as the draft only once all are there."""
-        attempt = self._root / f"{self._rows}-attempt-{new_stamp()}"
-        self._schema = rows.schema
-        self._save(self.table._laid_out(rows), attempt, list(self.table.sliced_by))
-        self._pad(attempt, also_empty)
-        attempt.move_to(self.path)
+        version = f"{VERSIONS}/{new_stamp()}"
+        self._save(self.table._laid_out(rows), self.table.path / version, list(self.table.sliced_by))
+        self._version, self._columns = version, rows.schema.json()
+        self.add_empty(also_empty)
+        if self._run:
+            note = {"version": version, "columns": self._columns}
+            write_whole(self.table.path / "_drafts", f"{self._run}.json", note)
         return self
 
     def add_empty(self, slices: Iterable[str]) -> None:
         """Give each of these slices that has no rows a file that still has every column."""
-        self._pad(self.path, slices)
+        wanted = set(slices)
+        missing = [self.path / name for name in sorted(wanted.difference(self.slices()))] if wanted else []
+        if missing:
+            self._save(empty_table(self.path.spark, _schema_of(self._columns)), missing[0], [])
+        for path in missing[1:]:
+            missing[0].copy_to(path)
 
     def slices(self, depth: int | None = None) -> list[str]:
-        return self.table._slices_in(self.path, depth)
+        return _cut_to(self.table._slices_in(self.path), depth)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        """The drafted rows. Publishing moves their files, so read them anew afterwards."""
-        folder = self.table.path if self.is_published() else self.path
-        return self.table._read(folder, schema or self._schema, None)
+        return self.table._read([str(self.path)], schema or _schema_of(self._columns))
 
-    def publish(self, kept_in: str | None = None) -> None:
-        """Put the draft in place of the whole table, which moves to ``kept_in`` or to a new backup."""
-        if not self.is_published():
-            self._move([WHOLE_TABLE], [], kept_in)
+    def publish(self, backup_at: datetime | bool | None = None) -> None:
+        """Put the draft in place of the whole table.
+
+        What it replaces is noted as a backup if the table keeps them. ``backup_at`` overrules that:
+        it is the backup's time, or False for none.
+        """
+        self._commit(self.slices(), [WHOLE_TABLE], backup_at)
 
     def publish_slices(
-        self, slices: Iterable[str] | None = None, retire: Iterable[str] = (), kept_in: str | None = None
+        self, slices: Iterable[str] | None = None, retire: Iterable[str] = (), backup_at: datetime | bool | None = None
     ) -> list[str]:
         """Put the drafted ``slices``, or all, in place and return their names.
 
-        Published slices named in ``retire`` are set aside too, even if nothing replaces them.
+        Published slices named in ``retire`` leave in the same commit, even if nothing replaces them.
         """
-        whole = slices is None and not self.table.exists()
-        incoming = self.slices() if slices is None else list(slices)
-        outgoing = sorted(set(retire) - set(incoming))
-        if incoming or outgoing:
-            self._move([WHOLE_TABLE] if whole else incoming, outgoing, kept_in)
-        return incoming
-
-    def _move(self, incoming: list[str], outgoing: list[str], kept_in: str | None) -> None:
-        table = self.table
-        kept_in = kept_in or f"{table.replaced_to}/{table.name}/{new_stamp()}"
-        table._move_log.carry_out(Moves(table.name, self._rows, kept_in, self._receipt, incoming, outgoing))
-
-    def _pad(self, folder: ClusterPath, slices: Iterable[str]) -> None:
-        missing = [folder / name for name in slices if not (folder / name).exists()]
-        if missing:
-            self._save(empty_table(folder.spark, self._schema), missing[0], [])
-        for path in missing[1:]:
-            missing[0].copy_to(path)
+        drafted = self.slices()
+        named = drafted if slices is None else list(slices)
+        if outgoing := [*named, *retire]:
+            self._commit(within(drafted, named), outgoing, backup_at)
+        return named
+
+    def _commit(self, incoming: list[str], outgoing: list[str], backup_at: datetime | bool | None) -> None:
+        is_kept = self.table.keeps_backups if backup_at is None else backup_at
+        stamp = new_stamp(backup_at) if is_kept else None
+        following = self.table.state().followed_by(self._version, self._columns, incoming, outgoing, stamp)
+        write_commit(self.table.path, following)
 
     def _save(self, rows: DataFrame, folder: ClusterPath, levels: list[str]) -> None:
         file_format = self.table.file_format
         if file_format.only_column:
             rows = rows.select(*levels, file_format.only_column)
         rows.write.options(**file_format.write_options).save(str(folder), file_format.name, partitionBy=levels)
+
+
+def unused_folders(spark: SparkSession, output: str) -> list[str]:
+    """Print the version folders that no table in an output folder, and no backup, still needs.
+
+    The library deletes nothing. Remove these when no job is running and no stopped run is to be resumed.
+    """
+    folder = OutputFolder(spark, output)
+    tables = (Table(folder, name.split("/")[0]) for name in folder.path.find(f"*/{VERSIONS}"))
+    unused = [version for table in tables for version in table.unused_versions()]
+    print(*unused, sep="\n")
+    return unused
+
+
+def _cut_to(slices: Iterable[str], depth: int | None) -> list[str]:
+    return sorted({"/".join(name.split("/")[:depth]) for name in slices})
+
+
+def _schema_of(columns: str) -> StructType:
+    return StructType.fromJson(json.loads(columns))

@@ -11,36 +11,46 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.errors import MissingColumns
 from tradeloom.functions.delimited import position_of
 from tradeloom.functions.text import trim
-from tradeloom.operators.joins import keep_listed, match
+from tradeloom.operators.joins import match
 
 # For a column, the words by which to recognise its header when no header has its very name.
 HeaderKeywords = Mapping[str, Sequence[str]]
 
 
 def cells_by_header(
-    records: DataFrame, headers: DataFrame, columns: Sequence[str], keywords: HeaderKeywords | None = None
+    records: DataFrame,
+    headers: DataFrame,
+    columns: Sequence[str],
+    keywords: HeaderKeywords | None = None,
+    required: Sequence[str] = (),
 ) -> DataFrame:
     """Turn the records' ``cells`` into ``columns`` by the ``header`` of their ``file_path``.
 
-    ``Order Number`` and `` order-number `` both mean ``order_number``, the leftmost match counts,
-    and a column that a file lacks is null. Files that are not in ``headers`` are left out.
+    ``Order Number`` and `` order-number `` both mean ``order_number``, and the leftmost match counts.
+    A file that lacks a ``required`` column raises ``MissingColumns``; any other that it lacks is null.
+    Files that are not in ``headers`` are left out.
     """
-    names = F.transform("header", lambda cell: F.regexp_replace(F.lower(trim(cell)), "[^a-z0-9]+", "_"))
-    positions = F.array(*(_position(name, (keywords or {}).get(name)) for name in columns))
-    layouts = headers.withColumn("names", names).select("file_path", positions.alias("positions"))
-    distinct_layouts = layouts.select("positions").distinct().take(2)
-    if len(distinct_layouts) == 1:
-        # Usually all files agree. Constant positions let Spark take the cells straight from the scan.
-        constant = F.lit(distinct_layouts[0].positions)
-        placed = keep_listed(records, layouts, ["file_path"]).withColumn("positions", constant)
-    else:
-        placed = match(records, layouts, ["file_path"])
+    positions = {name: _position(name, (keywords or {}).get(name)) for name in columns}
+    named = headers.withColumn("names", F.transform("header", _column_name))
+    if required:
+        lacking = F.concat_ws(", ", *(F.when(positions[name] == 0, name) for name in required)).alias("lacking")
+        faulty = named.select(F.struct("file_path", lacking).alias("file")).where("file.lacking != ''")
+        count, first = faulty.agg(F.count("*"), F.min("file")).first()
+        if count:
+            raise MissingColumns(f"{first.file_path} lacks the column(s) {first.lacking}; {count} file(s) lack some")
+    placed = match(records, named.select("file_path", F.array(*positions.values()).alias("positions")), ["file_path"])
     cells = {name: F.expr(f"get(cells, positions[{index}] - 1)") for index, name in enumerate(columns)}
     return placed.withColumns(cells).drop("cells", "positions")
 
 
+def _column_name(cell: Column) -> Column:
+    """A cell with a delimiter left in it is a header that was split by the wrong one, and names nothing."""
+    return F.when(trim(cell).rlike("[,;|\t]"), "").otherwise(F.regexp_replace(F.lower(trim(cell)), "[^a-z0-9]+", "_"))
+
+
 def _position(column: str, words: Sequence[str] | None) -> Column:
     exact = position_of("names", column)
     if not words:

@@ -6,42 +6,111 @@ files as they were delivered. ``raw_files`` describes those folders.
 
 from __future__ import annotations
 
+from itertools import compress
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tradeloom.errors import InputError
+from tradeloom.errors import InputError, MissingColumns
+from tradeloom.execution import materialize
+from tradeloom.operators.joins import keep_listed
 from tradeloom.operators.shaping import empty_table, require_columns
 from tradeloom.paths import ClusterPath
 from tradeloom.sources import raw_files
+from tradeloom.sources.payloads import read_files
 from tradeloom.sources.schemas import INPUT_SCHEMAS, schema_of
 
+# The columns by which a table of arrivals knows the raw file of a row, and the run that landed it.
+_ARRIVAL = ("file_path", "run")
+_ABSENT = "\U0010ffff absent"
+
 
 def read_input(
-    spark: SparkSession, inputs: str, name: str, *, optional: bool = False, needs: tuple[str, ...] = ()
+    spark: SparkSession, inputs: str, name: str, *, optional: bool = False, lenient: bool = False
 ) -> DataFrame:
     """An input under its declared schema.
 
-    A missing ``optional`` input is an empty table. A declared column that a landed table lacks
-    reads as null, unless the caller ``needs`` it.
+    A missing ``optional`` input is an empty table. One that lacks a declared column raises
+    ``MissingColumns``; only for a ``lenient`` caller does the column read as null.
     """
     folder, schema = ClusterPath(spark, inputs), INPUT_SCHEMAS[name]
-    landed = folder / f"{name}.parquet"
-    if landed.exists():
-        if needs:
-            require_columns(spark.read.parquet(str(landed)).columns, needs, name)
-        return spark.read.schema(schema).parquet(str(landed)).selectExpr(*schema.names)
+    if (folder / f"{name}.parquet").exists():
+        return read_landed(spark, inputs, name, lenient).selectExpr(*schema.names)
     if (folder / name).exists():
-        return raw_files.land(folder / name).drop("file_path")
+        return raw_files.land(folder / name, lenient=lenient).selectExpr(*schema.names)
     if optional:
         return empty_table(spark, schema)
     raise InputError(f"{inputs} has neither {name}.parquet nor a folder {name}")
 
 
+def read_landed(spark: SparkSession, inputs: str, name: str, lenient: bool = False) -> DataFrame:
+    """A landed input, with the ``part_path`` and ``part_time`` of the Parquet file that holds each row.
+
+    Where a raw file has arrived several times, only the rows of its last arrival count.
+    """
+    location, schema = f"{inputs}/{name}.parquet", INPUT_SCHEMAS[name]
+    present = spark.read.parquet(location).columns
+    if not lenient:
+        require_columns(present, schema.names, name)
+    part = ("_metadata.file_path AS part_path", "_metadata.file_modification_time AS part_time")
+    if not set(_ARRIVAL) <= set(present):
+        return spark.read.schema(schema).parquet(location).selectExpr("*", *part)
+    arrivals = spark.read.schema(StructType([*schema, *schema_of(*_ARRIVAL)])).parquet(location)
+    return last_arrivals(arrivals.selectExpr("*", *part))
+
+
+def last_arrivals(arrivals: DataFrame) -> DataFrame:
+    """For each ``file_path``, the rows of the last ``run`` that landed it."""
+    last_runs = materialize(arrivals.groupBy("file_path").agg(F.max("run").alias("run")), "arrivals")
+    return keep_listed(arrivals, last_runs, _ARRIVAL)
+
+
+def read_upload(spark: SparkSession, inputs: str, name: str) -> tuple[DataFrame, list[str]]:
+    """An input that a guard is to judge, and how the columns of its files differ from the declared ones."""
+    try:
+        return read_input(spark, inputs, name), landed_column_problems(spark, inputs, name)
+    except MissingColumns as error:
+        return read_input(spark, inputs, name, lenient=True), [str(error)]
+
+
+def landed_column_problems(spark: SparkSession, inputs: str, name: str) -> list[str]:
+    """The columns that a landed input has gained or lost, and the text columns that any one file of it lacks.
+
+    Such a file reads as a marker that sorts after all text, so the statistics of the sound files
+    rule them out and only their footers are read.
+    """
+    landed, schema = ClusterPath(spark, inputs) / f"{name}.parquet", INPUT_SCHEMAS[name]
+    if not landed.exists():
+        return []
+    present = spark.read.parquet(str(landed)).columns
+    texts = [field.name for field in schema if field.dataType == StringType()]
+    if_absent = {"EXISTS_DEFAULT": f"'{_ABSENT}'"}
+    marked = StructType([StructField(text, StringType(), metadata=if_absent) for text in texts])
+    absences = [f"{text} = '{_ABSENT}'" for text in texts]
+    faulty = spark.read.schema(marked).parquet(str(landed)).where(" OR ".join(absences))
+    in_some_file = compress(texts, faulty.selectExpr(*(f"bool_or({absence})" for absence in absences)).first())
+    changes = {
+        "lacks": set(schema.names).difference(present).union(in_some_file),
+        "has gained": set(present).difference(schema.names, _ARRIVAL, ["file_time"]),
+    }
+    return [f"{name} {change} the column(s) {', '.join(sorted(names))}" for change, names in changes.items() if names]
+
+
+def input_fingerprint(spark: SparkSession, inputs: str, *names: str) -> str:
+    """A short text that changes whenever a file of these inputs comes, goes or is written again."""
+    candidates = (ClusterPath(spark, inputs) / f"{name}{suffix}" for name in names for suffix in (".parquet", ""))
+    files = read_files(spark, [str(path) for path in candidates if path.exists()])
+    (combined,) = files.agg(F.bit_xor(F.xxhash64("file_path", "size_bytes", "file_time"))).first()
+    return f"{(combined or 0) % (1 << 64):016x}"
+
+
 def unreadable_files(spark: SparkSession, inputs: str, name: str) -> DataFrame:
     """The raw files that ``read_input`` leaves out, each with the ``reason``. A landed table has none."""
     folder = ClusterPath(spark, inputs)
     if (folder / f"{name}.parquet").exists():
         return empty_table(spark, schema_of(*raw_files.PATH_LEVELS[name], "reason"))
-    return raw_files.unreadable(folder / name)
+    return raw_files.unreadable(folder / name).drop("file_path")
 
 
 def stream_input(spark: SparkSession, inputs: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ The folder of each input, and what its path levels mean::
 
     order_reports/<file_name>                                  CSV, sixteen cells by position
     shop_orders/<shop>/<file_name>                             CSV or workbooks, cells by header
+    video_orders/<shop>/<file_name>                            CSV or workbooks, cells by header
     distributor_rows/<edition>/<source_file>/<sheet_name>.csv  CSV or workbooks, cells by header
     ledger_rows/<sheet>.csv, master_sheets/<sheet>.csv         CSV or workbooks, cells by header
     erp_lines/, erp_orders/, product_master/, customer_master/ CSV or workbooks, cells by header
@@ -13,6 +14,7 @@ The folder of each input, and what its path levels mean::
 
 A workbook stands for a folder of its sheets. Where the path has no level for the sheet, only a
 workbook's first sheet is read. One that has a CSV file of its name beside it is not read at all.
+A ``_dialect.json`` in an input's folder gives the delimiter and encoding of its text files.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from tradeloom.execution import materialize
 from tradeloom.functions.dates import utc_wall_clock
@@ -29,17 +31,19 @@ from tradeloom.functions.links import percent_decode
 from tradeloom.functions.names import is_workbook, with_extension
 from tradeloom.operators.joins import drop_listed, match
 from tradeloom.operators.ordering import number_rows
-from tradeloom.operators.shaping import conform, stack
+from tradeloom.operators.shaping import conform, empty_table, stack
 from tradeloom.paths import ClusterPath
+from tradeloom.sources.dialects import Dialect
 from tradeloom.sources.mails import decode_mails
 from tradeloom.sources.payloads import read_files
 from tradeloom.sources.schemas import INPUT_SCHEMAS, ORDER_REPORT_CELLS, schema_of
-from tradeloom.sources.text_files import csv_headers, read_csv_by_header, read_csv_by_position, read_lines
+from tradeloom.sources.text_files import csv_headers, log_left_out, read_csv_by_header, read_csv_by_position, read_lines
 from tradeloom.sources.workbooks import read_sheets_by_header, stored_rows, unconverted_workbooks
 
 PATH_LEVELS = {
     "order_reports": ("file_name",),
     "shop_orders": ("shop", "file_name"),
+    "video_orders": ("shop", "file_name"),
     "distributor_rows": ("edition", "source_file", "sheet_name"),
     "ledger_rows": ("sheet",),
     "master_sheets": ("sheet",),
@@ -53,28 +57,29 @@ PATH_LEVELS = {
 }
 
 # The product master's keepers word its headers freely: "ItemName", "Variant", "Type of Item".
-_HEADER_KEYWORDS = {
-    "product_master": {
-        "item_name": ("item", "name"),
-        "brand": ("brand",),
-        "category": ("category",),
-        "sub_category": ("sub", "category"),
-        "variant_name": ("variant",),
-        "product_name": ("product", "name"),
-        "item_type": ("type",),
-    },
+PRODUCT_HEADER_KEYWORDS = {
+    "item_name": ("item", "name"),
+    "brand": ("brand",),
+    "category": ("category",),
+    "sub_category": ("sub", "category"),
+    "variant_name": ("variant",),
+    "product_name": ("product", "name"),
+    "item_type": ("type",),
 }
+# A file must have every column of its input, except in these inputs, whose files differ by design.
+_REQUIRED_ONLY = {"shop_orders": (), "ledger_rows": (), "master_sheets": (), "product_master": ("item_name",)}
 _SHEET_LEVELS = ("sheet", "sheet_name")
-_FILE_TIME_COLUMNS = ("landed_at", "exported_ts", "modified_at")
+FILE_TIME_COLUMNS = ("landed_at", "exported_ts", "fetched_at", "modified_at")
 _ROWS_PER_SPLIT_BITS = 32
 
 
-def land(folder: ClusterPath, only: Sequence[str] = ()) -> DataFrame:
+def land(folder: ClusterPath, only: Sequence[str] = (), lenient: bool = False) -> DataFrame:
     """The raw files of the input that the folder is named after, or ``only`` these paths among them.
 
-    The rows have that input's schema, followed by their ``file_path``.
+    The rows have that input's schema, followed by their ``file_path`` and ``file_time``. A header
+    that lacks a required column raises ``MissingColumns``, unless the caller is ``lenient``.
     """
-    spark, name, paths = folder.spark, folder.name, list(only) or [str(folder)]
+    spark, name, paths, dialect = folder.spark, folder.name, list(only) or [str(folder)], Dialect.of(folder)
     schema, origin = INPUT_SCHEMAS[name], _origin(PATH_LEVELS[name])
     id_column, *columns = schema.names
     if name == "stored_files":
@@ -82,45 +87,60 @@ def land(folder: ClusterPath, only: Sequence[str] = ()) -> DataFrame:
     elif name == "report_mails":
         rows = decode_mails(_numbered_files(spark, paths))
     elif name == "export_lines":
-        rows = _with_row_ids(read_lines(spark, paths))
+        log_left_out(_misplaced_workbooks(spark, paths))
+        rows = _with_row_ids(read_lines(spark, paths, dialect))
     elif name == "order_reports":
-        rows = _with_row_ids(read_csv_by_position(spark, paths, ORDER_REPORT_CELLS))
+        log_left_out(_misplaced_workbooks(spark, paths))
+        rows = _with_row_ids(read_csv_by_position(spark, paths, ORDER_REPORT_CELLS, dialect))
     else:
-        rows = _with_row_ids(_tables_by_header(spark, name, paths, [cell for cell in columns if cell not in origin]))
-    with_file_path = StructType([*schema, *schema_of("file_path")])
-    return conform(rows.withColumnRenamed("row_id", id_column).withColumns(origin), with_file_path)
+        cells = [cell for cell in columns if cell not in origin]
+        required = () if lenient else _REQUIRED_ONLY.get(name, cells)
+        rows = _with_row_ids(_tables_by_header(spark, name, paths, cells, required, dialect))
+    with_file = StructType([*schema, *schema_of("file_path", "file_time", file_time=TimestampType())])
+    return conform(rows.withColumnRenamed("row_id", id_column).withColumns(origin), with_file)
 
 
 def unlanded_paths(folder: ClusterPath, landed: DataFrame) -> list[str]:
-    """The files from which no row of ``landed`` came, as Spark's readers take them."""
+    """The files that are new, or were written again since rows of them ``landed``, as Spark's readers take them."""
     landed_as = F.when(is_workbook("file_path"), with_extension("file_path", ".csv")).otherwise(F.col("file_path"))
-    files = read_files(folder.spark, [str(folder)])
-    new = drop_listed(files, landed.select("file_path").distinct(), {"file_path": landed_as})
+    files, known = read_files(folder.spark, [str(folder)]), landed.select("file_path", "file_time").distinct()
+    new = drop_listed(files, known, {"file_path": landed_as, "file_time": "file_time"})
     literal_path = F.regexp_replace(percent_decode("file_path"), r"[\\*?{}\[\]]", r"\\$0")
     return [path for (path,) in new.select(literal_path).collect()]
 
 
 def unreadable(folder: ClusterPath) -> DataFrame:
-    """The order reports or shop exports that ``land`` leaves out: their path levels and the ``reason``."""
-    spark, levels, paths = folder.spark, PATH_LEVELS[folder.name], [str(folder)]
-    if folder.name == "order_reports":
-        files = csv_headers(spark, paths, len(ORDER_REPORT_CELLS))
+    """Every file that ``land`` leaves out: its ``file_path``, its path levels and the ``reason``."""
+    spark, name, paths, dialect = folder.spark, folder.name, [str(folder)], Dialect.of(folder)
+    if name in ("stored_files", "report_mails"):
+        files = empty_table(spark, schema_of("file_path", "reason"))
+    elif name == "export_lines":
+        files = _misplaced_workbooks(spark, paths)
+    elif name == "order_reports":
+        files = stack(csv_headers(spark, paths, len(ORDER_REPORT_CELLS), dialect), _misplaced_workbooks(spark, paths))
     else:
         books = stored_rows(unconverted_workbooks(read_files(spark, paths)))
-        files = stack(csv_headers(spark, paths), books.selectExpr("file_path", "error AS reason"))
-    origin = _origin(levels)
-    listed = files.where("reason IS NOT NULL").select(*(origin[level].alias(level) for level in levels), "reason")
-    return materialize(listed, "unreadable")
+        files = stack(csv_headers(spark, paths, dialect=dialect), books.selectExpr("file_path", "error AS reason"))
+    origin = _origin(PATH_LEVELS[name])
+    levels = (origin[level].alias(level) for level in PATH_LEVELS[name])
+    return materialize(files.where("reason IS NOT NULL").select("file_path", *levels, "reason"), "unreadable")
+
+
+def _misplaced_workbooks(spark: SparkSession, paths: list[str]) -> DataFrame:
+    books = unconverted_workbooks(read_files(spark, paths))
+    return books.select("file_path", F.lit("a workbook, where text is expected").alias("reason"))
 
 
-def _tables_by_header(spark: SparkSession, name: str, paths: list[str], columns: Sequence[str]) -> DataFrame:
-    keywords = _HEADER_KEYWORDS.get(name)
-    records = read_csv_by_header(spark, paths, columns, keywords)
+def _tables_by_header(
+    spark: SparkSession, name: str, paths: list[str], columns: Sequence[str], required: Sequence[str], dialect: Dialect
+) -> DataFrame:
+    keywords = PRODUCT_HEADER_KEYWORDS if name == "product_master" else None
+    records = read_csv_by_header(spark, paths, columns, keywords, required, dialect)
     books = unconverted_workbooks(read_files(spark, paths))
     if books.isEmpty():
         return records
     all_sheets = any(level in _SHEET_LEVELS for level in PATH_LEVELS[name])
-    return stack(records, read_sheets_by_header(books, columns, keywords, all_sheets))
+    return stack(records, read_sheets_by_header(books, columns, keywords, all_sheets, required))
 
 
 def _numbered_files(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -135,7 +155,7 @@ def _origin(levels: Sequence[str]) -> dict[str, Column]:
         for index, level in enumerate(levels)
     }
     sheets = {level: with_extension(parts[level], "") for level in _SHEET_LEVELS if level in parts}
-    return {**parts, **sheets, **dict.fromkeys(_FILE_TIME_COLUMNS, utc_wall_clock("file_time"))}
+    return {**parts, **sheets, **dict.fromkeys(FILE_TIME_COLUMNS, utc_wall_clock("file_time"))}
 
 
 def _with_row_ids(placed: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -19,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 LONG, DOUBLE, DATE, TIME, BINARY = LongType(), DoubleType(), DateType(), TimestampNTZType(), BinaryType()
+BOOLEAN = BooleanType()
 
 
 def schema_of(*names: str, **types: DataType) -> StructType:
@@ -58,6 +60,13 @@ DISTRIBUTOR_CELLS = (
     "distributor", "sale_date", "customer_name", "store_type", "item_name", "salesman", "supervisor", "city", "total",
 )
 
+# The cells of the video marketplace's daily order export.
+VIDEO_ORDER_CELLS = (
+    "order_number", "order_status", "sku", "product_name", "city", "province", "buyer_note", "quantity",
+    "returned_quantity", "unit_price", "discount_value", "created_time", "shipped_time", "delivered_time",
+    "cancelled_time",
+)
+
 PRODUCT_COLUMNS = ("brand", "category", "sub_category", "variant_name", "product_name", "item_type")
 CHANNEL_COLUMNS = ("channel_group", "channel", "sub_channel")
 
@@ -66,6 +75,9 @@ INPUT_SCHEMAS = {
     "shop_orders": schema_of(
         "row_id", "shop", "file_name", "exported_ts", *SHOP_ORDER_CELLS, row_id=LONG, exported_ts=TIME
     ),
+    "video_orders": schema_of(
+        "row_id", "shop", "file_name", "fetched_at", *VIDEO_ORDER_CELLS, row_id=LONG, fetched_at=TIME
+    ),
     "erp_lines": schema_of(
         "row_id", "ordered_at", *ERP_LABELS, "team", *ERP_MEASURES,
         row_id=LONG, ordered_at=TIME, **dict.fromkeys(ERP_MEASURES, DOUBLE),

@@ -18,37 +18,46 @@ from tradeloom.functions.delimited import csv_cells
 from tradeloom.functions.names import is_workbook
 from tradeloom.functions.text import first_match
 from tradeloom.operators.joins import keep_listed
+from tradeloom.sources.dialects import Dialect
 from tradeloom.sources.headers import HeaderKeywords, cells_by_header
 from tradeloom.sources.schemas import schema_of
 
 log = logging.getLogger(__name__)
 
 
-def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+def read_lines(spark: SparkSession, paths: list[str], dialect: Dialect = Dialect()) -> DataFrame:
     """Every physical line as ``line_text``. A large file is read by many tasks."""
-    return _placed(spark.read.text(paths, recursiveFileLookup=True), F.col("value").alias("line_text"))
+    return _placed(spark.read.text(paths, recursiveFileLookup=True), dialect.line(F.col("value")).alias("line_text"))
 
 
-def read_csv_by_position(spark: SparkSession, paths: list[str], columns: Sequence[str]) -> DataFrame:
+def read_csv_by_position(
+    spark: SparkSession, paths: list[str], columns: Sequence[str], dialect: Dialect = Dialect()
+) -> DataFrame:
     """The records after each file's header, cells named by position. Narrower files are left out."""
-    readable, _ = _readable(csv_headers(spark, paths, len(columns)))
-    records = keep_listed(_scan_records(spark, paths, len(columns)), readable, ["file_path"])
+    readable, _ = _readable(csv_headers(spark, paths, len(columns), dialect))
+    records = keep_listed(_scan_records(spark, paths, len(columns), dialect), readable, ["file_path"])
     return records.withColumns({name: F.get("cells", index) for index, name in enumerate(columns)}).drop("cells")
 
 
 def read_csv_by_header(
-    spark: SparkSession, paths: list[str], columns: Sequence[str], keywords: HeaderKeywords | None = None
+    spark: SparkSession,
+    paths: list[str],
+    columns: Sequence[str],
+    keywords: HeaderKeywords | None = None,
+    required: Sequence[str] = (),
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """The records after each file's header, cells found by that file's own header."""
-    readable, width = _readable(csv_headers(spark, paths))
-    return cells_by_header(_scan_records(spark, paths, width), readable, columns, keywords)
+    readable, width = _readable(csv_headers(spark, paths, dialect=dialect))
+    return cells_by_header(_scan_records(spark, paths, width, dialect), readable, columns, keywords, required)
 
 
-def csv_headers(spark: SparkSession, paths: list[str], min_cells: int = 1) -> DataFrame:
+def csv_headers(spark: SparkSession, paths: list[str], min_cells: int = 1, dialect: Dialect = Dialect()) -> DataFrame:
     """Each file's ``header`` cells, and the ``reason`` why it cannot be read, if there is one."""
     first_line = F.min_by("line_text", F.when(F.col("line_text") != "", F.struct("split_start", "place")))
     is_text = F.bool_and(F.is_valid_utf8("line_text"))
-    files = read_lines(spark, paths).groupBy("file_path").agg(first_line.alias("first_line"), is_text.alias("is_text"))
+    lines = read_lines(spark, paths, dialect)
+    files = lines.groupBy("file_path").agg(first_line.alias("first_line"), is_text.alias("is_text"))
     reason = first_match(
         [
             (~F.col("is_text"), "not UTF-8 text"),
@@ -56,8 +65,14 @@ def csv_headers(spark: SparkSession, paths: list[str], min_cells: int = 1) -> Da
             (F.size("header") < min_cells, f"header has under {min_cells} cells"),
         ]
     )
-    headers = files.withColumn("header", csv_cells("first_line")).select("file_path", "header", reason.alias("reason"))
-    return materialize(headers, "headers")
+    headers = files.withColumn("header", csv_cells("first_line", dialect.delimiter))
+    return materialize(headers.select("file_path", "header", reason.alias("reason")), "headers")
+
+
+def log_left_out(files: DataFrame) -> None:
+    """Name every ``file_path`` with its ``reason``. They are fetched a partition at a time."""
+    for file in files.select("file_path", "reason").toLocalIterator():
+        log.warning("a file cannot be read and is left out: %s, %s", *file)
 
 
 def _readable(headers: DataFrame) -> tuple[DataFrame, int]:
@@ -65,15 +80,14 @@ def _readable(headers: DataFrame) -> tuple[DataFrame, int]:
     is_readable = F.isnull("reason")
     width, left_out = headers.agg(F.max(F.when(is_readable, F.size("header"))), F.count("reason")).first()
     if left_out:
-        first = headers.where(~is_readable).orderBy("file_path").first()
-        log.warning("%d file(s) cannot be read and are left out, first %s: %s", left_out, first.file_path, first.reason)
+        log_left_out(headers.where(~is_readable))
     return headers.where(is_readable), width or 1
 
 
-def _scan_records(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
+def _scan_records(spark: SparkSession, paths: list[str], width: int, dialect: Dialect) -> DataFrame:
     schema = schema_of(*(f"cell_{index}" for index in range(width)))
-    scan = spark.read.csv(paths, schema, recursiveFileLookup=True, **CSV.read_options)
-    return _placed(scan, F.array(*schema.names).alias("cells"))
+    scan = spark.read.csv(paths, schema, recursiveFileLookup=True, **CSV.read_options, **dialect.csv_options)
+    return _placed(scan, F.array(*map(dialect.cell, schema.names)).alias("cells"))
 
 
 def _placed(scan: DataFrame, content: Column) -> DataFrame:

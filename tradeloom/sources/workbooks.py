@@ -7,7 +7,6 @@ task streams the stored cells out of it; turning them into text and columns is l
 from __future__ import annotations
 
 import io
-import logging
 import posixpath
 import re
 import zipfile
@@ -29,9 +28,9 @@ from tradeloom.operators.joins import drop_listed
 from tradeloom.sources.headers import HeaderKeywords, cells_by_header
 from tradeloom.sources.payloads import decode_payloads
 from tradeloom.sources.schemas import LONG, schema_of
+from tradeloom.sources.text_files import log_left_out
 
 ship_with_tasks(__name__)
-log = logging.getLogger(__name__)
 
 # The file format's cell types, and its built-in number formats that show a date or a time.
 _CELL_KINDS = {"s": "text", "str": "text", "inlineStr": "text", "n": "number", "d": "iso_time", "b": "boolean"}
@@ -41,7 +40,6 @@ _ESCAPED_CHARACTER = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 _DAMAGE = (
     zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError,
 )
-_DAMAGED_EXAMPLES = 10
 _ROW_SCHEMA = schema_of(
     "sheet_no", "sheet_file", "place", "cells", "error",
     sheet_no=LONG, place=LONG, cells=ArrayType(schema_of("kind", "value")),
@@ -49,18 +47,21 @@ _ROW_SCHEMA = schema_of(
 
 
 def read_sheets_by_header(
-    books: DataFrame, columns: Sequence[str], keywords: HeaderKeywords | None = None, all_sheets: bool = True
+    books: DataFrame,
+    columns: Sequence[str],
+    keywords: HeaderKeywords | None = None,
+    all_sheets: bool = True,
+    required: Sequence[str] = (),
 ) -> DataFrame:
     """The rows under the header of every sheet, or of each workbook's first, shaped like CSV records.
 
     Their ``file_path`` is ``a.xlsx/<sheet>.csv``, or ``a.csv`` for a first sheet. Blank rows do not
     count, so the header is the first row with a cell. A workbook that is damaged anywhere gives no
-    row; the first few such are logged.
+    row, and is logged.
     """
     rows = materialize(stored_rows(books), "workbook-rows")
-    damaged = rows.where("error IS NOT NULL").select("file_path", "error")
-    for book in damaged.orderBy("file_path").take(_DAMAGED_EXAMPLES):
-        log.warning("a workbook cannot be read and is left out: %s, %s", *book)
+    damaged = rows.where("error IS NOT NULL").selectExpr("file_path", "error AS reason")
+    log_left_out(damaged)
     path = F.concat_ws("/", "file_path", "sheet_file") if all_sheets else with_extension("file_path", ".csv")
     sheets = drop_listed(rows if all_sheets else rows.where("sheet_no = 0"), damaged, ["file_path"]).select(
         F.transform("cells", lambda cell: cell_text(cell["kind"], cell["value"])).alias("cells"),
@@ -70,7 +71,7 @@ def read_sheets_by_header(
         "place",
     )
     headers = sheets.where("place = 0").selectExpr("file_path", "cells AS header")
-    return cells_by_header(sheets.where("place > 0"), headers, columns, keywords)
+    return cells_by_header(sheets.where("place > 0"), headers, columns, keywords, required)
 
 
 def unconverted_workbooks(files: DataFrame) -> DataFrame:

@@ -72,9 +72,13 @@ def _spec_files() -> dict[str, Path]:
 @cache
 def spec(job: str) -> str:
     """The job's statement as one self-contained query over views named like the input tables."""
-    text = _spec_files()[job].read_text(encoding="utf-8")
+    return written_out(_spec_files()[job].read_text(encoding="utf-8"))
+
+
+def written_out(text: str) -> str:
+    """A statement with every mention of a job or a rule replaced by what it stands for."""
     while _INNERMOST.search(text):
-        text = _INNERMOST.sub(_written_out, text)
+        text = _INNERMOST.sub(_meaning, text)
     return text
 
 
@@ -82,6 +86,6 @@ def all_specs() -> dict[str, str]:
     return {job: spec(job) for job in _spec_files()}
 
 
-def _written_out(mention: re.Match) -> str:
+def _meaning(mention: re.Match) -> str:
     name, argument = mention.groups()
     return f"({spec(name) if argument is None else READING_RULES[name].replace('$x', argument.strip())})"

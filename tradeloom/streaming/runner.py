@@ -2,40 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tradeloom.execution import materialize, scratch_scope
 from tradeloom.formats import PARQUET
-from tradeloom.operators.choosing import keep_newest_version
-from tradeloom.operators.joins import drop_listed
 from tradeloom.operators.shaping import empty_table
+from tradeloom.sinks.merges import Merge, merge_batch
 from tradeloom.sinks.outputs import OutputFolder, Table
 
-SMALL_STATE_PARTITIONS = 8
 
-# Takes the stored rows of the slices that a batch touches, and the batch; gives those slices anew.
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
-
-
-def run_streams(
-    spark: SparkSession, *writers: DataStreamWriter, every_seconds: int | None = None, small_state: bool = False
-) -> None:
+def run_streams(*writers: DataStreamWriter, every_seconds: int | None = None) -> None:
     """Run the streams side by side until all have ended. If one fails, the others are stopped.
 
-    Every batch commits each partition of a stream's state, and there is one per shuffle partition.
-    A ``small_state``, which grows with the calendar and not with the rows, gets only a few.
+    A stream's state has one partition for each shuffle partition of the session that first starts it.
     """
     trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
     queries = []
     try:
-        with _few_partitions(spark) if small_state else nullcontext():
-            for writer in writers:
-                queries.append(writer.trigger(**trigger).start())
+        for writer in writers:
+            queries.append(writer.trigger(**trigger).start())
         while not all([query.awaitTermination(1) for query in queries]):
             continue
     finally:
@@ -58,15 +46,20 @@ def read_appended(folder: OutputFolder, name: str, schema: StructType) -> DataFr
 
 
 def merging(
-    rows: DataFrame, table: Table, merge: Merge, then: Callable[[list[str]], object] | None = None
+    rows: DataFrame,
+    table: Table,
+    merge: Merge,
+    then: Callable[[list[str]], object] | None = None,
+    moving_keys: Sequence[str] = (),
 ) -> DataStreamWriter:
     """Merge each batch, or each batch's changed totals, into the slices of a table that it touches.
 
-    ``then`` is given the names of those slices, to refresh what is derived from them.
+    ``then`` is given the names of those slices, to refresh what is derived from them. After a stop
+    Spark hands over the last batch again, which ``merge_batch`` makes harmless.
     """
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        touched = merge_batch(table, batch, merge)
+        touched = merge_batch(table, batch, merge, moving_keys)
         if then and touched:
             then(touched)
 
@@ -74,36 +67,5 @@ def merging(
     return rows.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(write_batch)
 
 
-def merge_batch(table: Table, batch: DataFrame, merge: Merge) -> list[str]:
-    """After a stop Spark hands over the last batch again, so merging twice must equal merging once."""
-    with scratch_scope():
-        batch = materialize(batch, "batch", read_with=table.folder.spark)
-        stored = table.read(batch.schema, table.slices_of(batch) if table.exists() else [])
-        return table.replace_slices(merge(stored, batch))
-
-
-def replace_keys(keys: Sequence[str]) -> Merge:
-    """A batch's rows take the place of the stored rows with the same keys."""
-    return lambda stored, batch: batch.unionByName(drop_listed(stored, batch, keys, null_matches=True))
-
-
-def newest_wins(keys: Sequence[str], version: Sequence[str], row_id: str) -> Merge:
-    """Each key keeps all rows of its newest version, in whatever batches and order they arrive."""
-    combine = replace_keys([row_id])
-    return lambda stored, batch: keep_newest_version(combine(stored, batch), keys, version, row_id)
-
-
-@contextmanager
-def _few_partitions(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so the change need last no longer."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(before), SMALL_STATE_PARTITIONS))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def _progress(folder: OutputFolder, name: str) -> str:
     return str(folder.path / "_progress" / name)

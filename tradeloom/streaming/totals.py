@@ -17,9 +17,10 @@ from tradeloom.operators.shaping import keep_where, records
 from tradeloom.parameters import DATA_LAG_DAYS
 from tradeloom.plans.erp.pivot import EMPTY_LABEL
 from tradeloom.plans.orders.cells import marketplace_name, order_day
-from tradeloom.sinks.outputs import SUPERSEDED, OutputFolder, Table
+from tradeloom.sinks.merges import replace_keys
+from tradeloom.sinks.outputs import OutputFolder, Table
 from tradeloom.sources.inputs import stream_input
-from tradeloom.streaming.runner import appending, merging, replace_keys, run_streams
+from tradeloom.streaming.runner import appending, merging, run_streams
 
 ROLLING_WINDOW_DAYS = (3, 7, 14)
 SHORTEST_MONTH_DAYS = 28
@@ -38,7 +39,7 @@ def stream_daily_totals(
     totals = daily_totals(stream_input(spark, inputs, "order_reports", files_per_batch))
     table = _monthly_table(OutputFolder(spark, output), "daily_order_totals")
     writer = merging(totals, table, replace_keys(["order_day", "marketplace"]))
-    run_streams(spark, writer, every_seconds=every_seconds, small_state=True)
+    run_streams(writer, every_seconds=every_seconds)
     return table.read(totals.schema)
 
 
@@ -74,7 +75,7 @@ def stream_rolling_windows(
         windows.replace_slices(keep_where(sums, is_affected))
 
     writer = merging(totals, daily, replace_keys(["order_day", "item_upc"]), then=refresh_windows)
-    run_streams(spark, writer, every_seconds=every_seconds, small_state=True)
+    run_streams(writer, every_seconds=every_seconds)
     return windows.read(rolling_windows(totals, window_days).schema)
 
 
@@ -91,7 +92,7 @@ def stream_ten_day_totals(
     totals = ten_day_totals(stream_input(spark, inputs, "erp_lines", files_per_batch))
     table = _period_table(OutputFolder(spark, output), "ten_day_trade_totals")
     writer = merging(totals, table, replace_keys(["period_start", "team"]))
-    run_streams(spark, writer, every_seconds=every_seconds, small_state=True)
+    run_streams(writer, every_seconds=every_seconds)
     return table.read(totals.schema)
 
 
@@ -113,11 +114,9 @@ def stream_late_horizon(
     rows = with_arrival(stream_input(spark, inputs, "order_reports", files_per_batch))
     totals, table = arrival_totals(rows), _period_table(folder, "period_order_totals")
     run_streams(
-        spark,
         merging(totals, table, replace_keys(["period_start"])),
         appending(keep_where(rows, F.col("arrival") != "on_time"), folder, "diverted_orders", ["arrival"]),
         every_seconds=every_seconds,
-        small_state=True,
     )
     return table.read(totals.schema)
 
@@ -185,7 +184,7 @@ def _rows_and_quantity() -> list[Column]:
 
 
 def _monthly_table(folder: OutputFolder, name: str, day: str = "order_day") -> Table:
-    return Table(folder, name, sliced_by={"month": month_label(day)}, replaced_to=SUPERSEDED)
+    return Table(folder, name, sliced_by={"month": month_label(day)}, keeps_backups=False)
 
 
 def _month_number(slice_name: str) -> int:
@@ -198,4 +197,4 @@ def _month_slice(number: int) -> str:
 
 
 def _period_table(folder: OutputFolder, name: str) -> Table:
-    return Table(folder, name, sliced_by={"period": "period_start"}, part_by="period_start", replaced_to=SUPERSEDED)
+    return Table(folder, name, sliced_by={"period": "period_start"}, part_by="period_start", keeps_backups=False)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
@@ -11,14 +11,11 @@ from tradeloom.operators.ordering import block_of
 from tradeloom.operators.shaping import keep_where
 from tradeloom.plans.retail.daily_windows import line_date, window_end
 from tradeloom.plans.shops.exports import EXPORT_VERSION, SHOP_ORDER, order_lines
-from tradeloom.sinks.outputs import SUPERSEDED, OutputFolder, Table
+from tradeloom.sinks.merges import newest_wins
+from tradeloom.sinks.outputs import OutputFolder, Table
 from tradeloom.sources.inputs import stream_input
 from tradeloom.sources.lines import feed_lines
-from tradeloom.streaming.runner import merging, newest_wins, run_streams
-
-# These two fix the layout of the stored order lines; changing either needs a new output folder.
-ORDER_BUCKETS = 1024
-ORDER_SERIES_LENGTH = 8
+from tradeloom.streaming.runner import merging, run_streams
 
 
 @job
@@ -40,10 +37,10 @@ def stream_newest_window_upsert(
         "newest_window_lines",
         sliced_by={"day": "sale_date"},
         part_by=block_of("line_id"),
-        replaced_to=SUPERSEDED,
+        keeps_backups=False,
     )
     merge = newest_wins(["account", "sale_date"], ["window_end", "file_name"], "line_id")
-    run_streams(spark, merging(lines, table, merge), every_seconds=every_seconds)
+    run_streams(merging(lines, table, merge), every_seconds=every_seconds)
     return table.read(lines.schema)
 
 
@@ -56,17 +53,21 @@ def stream_shop_order_upsert(
     files_per_batch: int | None = None,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep in ``current_shop_orders`` the lines of each marketplace order's newest export."""
+    """Keep in ``current_shop_orders`` the lines of each marketplace order's newest export.
+
+    The table has one slice per export day. A batch rewrites the days that it brings and those that
+    held its orders so far, however the orders are numbered.
+    """
     lines = exported_lines(stream_input(spark, inputs, "shop_orders", files_per_batch))
     table = Table(
         OutputFolder(spark, output),
         "current_shop_orders",
-        sliced_by={"bucket": order_bucket()},
+        sliced_by={"exported": F.to_date("exported_ts")},
         part_by=block_of("row_id"),
-        replaced_to=SUPERSEDED,
+        keeps_backups=False,
     )
     merge = newest_wins(SHOP_ORDER, EXPORT_VERSION, "row_id")
-    run_streams(spark, merging(lines, table, merge), every_seconds=every_seconds)
+    run_streams(merging(lines, table, merge, moving_keys=SHOP_ORDER), every_seconds=every_seconds)
     return table.read(lines.schema)
 
 
@@ -81,12 +82,3 @@ def exported_lines(shop_orders: DataFrame) -> DataFrame:
     return order_lines(shop_orders).select(
         "row_id", *SHOP_ORDER, *EXPORT_VERSION, "order_status", "sku", dotted_thousands("ordered_qty").alias("units")
     )
-
-
-def order_bucket() -> Column:
-    """The slice of an order. It follows from the number alone, as every other cell may change.
-
-    Shops issue numbers in sequence, so recent orders share their leading characters and a batch of
-    them rewrites a few slices. A hash of the whole number would rewrite the table every time.
-    """
-    return F.pmod(F.hash(F.substring("order_number", 1, ORDER_SERIES_LENGTH)), F.lit(ORDER_BUCKETS))

@@ -19,6 +19,7 @@ SOME_TIME = datetime(2026, 9, 25, 8)
 _NEVER_NULL = {
     "order_reports": {"file_name": "report.csv", "landed_at": SOME_TIME},
     "shop_orders": {"shop": "KedaiMall", "file_name": "export.csv", "exported_ts": SOME_TIME},
+    "video_orders": {"shop": "Klip", "file_name": "2026-09-01.csv", "fetched_at": SOME_TIME},
     "erp_orders": {"created_at": SOME_TIME},
     "distributor_rows": {"edition": "current", "source_file": "1. North Sell Through.xlsx", "sheet_name": "A"},
     "stored_files": {"folder": "unit1", "size_bytes": 1, "modified_at": SOME_TIME},
@@ -102,12 +103,42 @@ def assert_equals_sql(frame, folder, statement: str) -> None:
     assert (list(got - wanted)[:3], list(wanted - got)[:3]) == ([], [])
 
 
-def part_files(folder: Path) -> list[Path]:
-    return sorted(folder.rglob("part-*"))
+def newest_commit(table: Path) -> dict | None:
+    """What a reader without the library finds. It repairs nothing."""
+    commits = sorted(table.glob("_commits/[0-9]*.json"))
+    return json.loads(commits[-1].read_text()) if commits else None
+
+
+def published_slices(folder: Path) -> dict[Path, Path] | None:
+    """Where the files are of each slice below a table's folder, or below a path such as ``orders/month=2026-09``."""
+    for table in (folder, *folder.parents):
+        if commit := newest_commit(table):
+            places = {table / name: table / version / name for name, version in commit["slices"].items()}
+            return {name.relative_to(folder): place for name, place in places.items() if name.is_relative_to(folder)}
+    return None
+
+
+def backups_of(table: Path) -> list[Path]:
+    backups = sorted(newest_commit(table)["backups"].items())
+    return [table / version / name for _, slices in backups for name, version in slices.items()]
+
+
+def published_tables(output: Path) -> list[str]:
+    return sorted(table.name for table in output.glob("*") if newest_commit(table))
+
+
+def part_files(folders: Path | list[Path]) -> list[Path]:
+    if isinstance(folders, Path):
+        slices = published_slices(folders)
+        folders = [folders] if slices is None else slices.values()
+    return [path for folder in folders for path in sorted(folder.rglob("part-*"))]
 
 
 def folders_in(folder: Path) -> list[str]:
-    return sorted(path.name for path in folder.iterdir() if path.is_dir())
+    slices = published_slices(folder)
+    if slices is None:
+        return sorted(path.name for path in folder.glob("[!_]*") if path.is_dir())
+    return sorted({name.parts[0] for name in slices})
 
 
 def published_text(folder: Path) -> str:
@@ -134,3 +165,10 @@ def last_report(output: Path, job: str) -> dict:
 
 def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def without_column(folder: str, name: str, column: str) -> str:
+    """Takes a column out of the last file of a table, as a faulty upload would."""
+    last = max((Path(folder) / f"{name}.parquet").iterdir())
+    pq.write_table(pq.read_table(last).drop_columns(column), last)
+    return folder

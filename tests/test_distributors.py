@@ -9,7 +9,18 @@ from difflib import SequenceMatcher
 
 import pytest
 
-from tests.support import folders_in, last_report, part_files, published_column, published_csv, stored_rows, values
+from tests.support import (
+    backups_of,
+    folders_in,
+    last_report,
+    part_files,
+    published_column,
+    published_csv,
+    stored_rows,
+    values,
+    without_column,
+    write,
+)
 from tradeloom.errors import CheckFailed
 from tradeloom.plans.distributors.categories import learned_item_category
 from tradeloom.plans.distributors.editions import draft_vs_production_metrics
@@ -17,6 +28,7 @@ from tradeloom.plans.distributors.quarters import distribution_quarters, read_ba
 from tradeloom.plans.distributors.reach import approx_outlet_reach
 from tradeloom.plans.distributors.sell_through import guarded_promotion, sell_through_compile
 from tradeloom.plans.distributors.unknown_items import closest_product_hint, worklist_change_digest
+from tradeloom.sources.schemas import DISTRIBUTOR_CELLS
 
 PRODUCTS = [{"item_name": "Soap", "brand": "ZELVANI"}]
 
@@ -42,7 +54,7 @@ def test_sell_through_is_published_only_when_sound_and_different(spark, inputs,
     assert outcome(sales(17)) == ("refused", 20)
     assert outcome(sales(18) + sales(2, sale_date="soon")) == ("refused", 20)
     assert outcome(sales(18)) == ("published", 18)
-    assert len(published_column(output / "_backups", "total")) == 20
+    assert len(published_column(backups_of(output / "sell_through"), "total")) == 20
 
 
 def test_sell_through_with_other_columns_is_refused(spark, inputs, output):
@@ -69,7 +81,7 @@ def test_only_promoted_sheets_are_rewritten(spark, inputs, output):
     sheets = published_column(output / "distributor_sheets", "sheet_name")
     assert "".join(sheets) == "A" * 9 + "B" * 10 + "C" * 10 + "D" * 10 + "É/"
     assert len(before & set(part_files(output / "distributor_sheets"))) == 3
-    assert published_column(output / "_backups", "sheet_name") == ["A"] * 10
+    assert published_column(backups_of(output / "distributor_sheets"), "sheet_name") == ["A"] * 10
     assert "promoted" not in values(guarded_promotion(spark, folder, str(output)), "verdict")
 
 
@@ -198,3 +210,22 @@ def test_categories_are_right_for_held_out_names_and_do_not_depend_on_them(spark
     ]
     again = learned_item_category(spark, inputs(product_master=relabelled))
     assert set(values(again, "item_name", "predicted_category", "confidence")) <= {(row[0], *row[3:]) for row in scored}
+
+
+@pytest.mark.parametrize("form", ["landed", "one landed file", "raw"])
+def test_an_upload_that_lost_a_column_changes_nothing(spark, inputs, output, tmp_path, form):
+    sound = inputs(distributor_rows=sales(3))
+    upload = inputs(distributor_rows=sales(4))
+    if form == "one landed file":
+        inputs.add(upload, distributor_rows=sales(1))
+    without_column(upload, "distributor_rows", "total")
+    if form == "raw":
+        header, upload = ",".join(DISTRIBUTOR_CELLS[:-1]), str(tmp_path / "raw")
+        write(tmp_path, "raw/distributor_rows/current/North.xlsx/A.csv", header + "\n,2026-08-01" * 4)
+
+    for job, table in [(sell_through_compile, "sell_through"), (guarded_promotion, "distributor_sheets")]:
+        job(spark, sound, str(output), strict=True)
+        published = part_files(output / table)
+        with pytest.raises(CheckFailed, match=r"lacks the column\(s\) total"):
+            job(spark, upload, str(output), strict=True)
+        assert part_files(output / table) == published

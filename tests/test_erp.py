@@ -6,19 +6,22 @@ from datetime import datetime
 import pytest
 
 from tests.support import (
+    backups_of,
     folders_in,
     last_report,
     part_files,
     physical_plan,
     published_column,
     published_csv,
+    published_tables,
     published_text,
     text_file,
     values,
 )
+from tradeloom.errors import InputError
 from tradeloom.plans.erp import quarter_report
 from tradeloom.plans.erp.api import canonical_csv_export, erp_api_export
-from tradeloom.plans.erp.customers import unmatched_customers_alerts
+from tradeloom.plans.erp.customers import unmatched_customers_alerts, unmatched_customers_worklist
 from tradeloom.plans.erp.flat_export import erp_flat_report, erp_staging_clean
 from tradeloom.plans.erp.pivot import erp_pivot_export, erp_pivot_unnest
 from tradeloom.plans.erp.quarter_report import REPORT_SCHEMA, erp_master_backfill, erp_quarter_report
@@ -93,8 +96,8 @@ def test_a_quarter_report_is_backed_up_and_may_be_empty(spark, inputs, output):
     assert values(report, "customer_key") == ["TOKO A-JL. A 1"]
     assert erp_quarter_report(spark, inputs(), str(output), quarters="2026Q2").count() == 0
     assert folders_in(output / "erp_quarter_reports") == ["quarter=2026Q2"]
-    assert spark.read.parquet(str(output / "erp_quarter_reports/quarter=2026Q2")).columns == REPORT_SCHEMA.names
-    assert published_column(output / "_backups", "quantity") == [4.0]
+    assert spark.read.parquet(str(*part_files(output / "erp_quarter_reports"))).columns == REPORT_SCHEMA.names
+    assert published_column(backups_of(output / "erp_quarter_reports"), "quantity") == [4.0]
 
 
 def test_a_stopped_backfill_resumes_with_the_unfinished_quarters(spark, inputs, output, monkeypatch):
@@ -116,7 +119,7 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_quarters(spark, inputs,
         master = erp_master_backfill(spark, folder, str(output), quarters_per_step=2)
         assert values(master, "report_quarter", "customer_name") == [("2026Q1", "TOKO A"), ("2026Q3", "TOKO A")]
     assert steps == [["2026Q1", "2026Q2"], ["2026Q3"], ["2026Q3"]]
-    assert published_column(output / "_backups/erp_master", "report_quarter") == ["2026Q1", "2026Q3"]
+    assert published_column(backups_of(output / "erp_master"), "report_quarter") == ["2026Q1", "2026Q3"]
 
 
 def test_a_customer_list_is_sent_when_new_then_daily_then_once_as_cleared(spark, inputs, output):
@@ -162,3 +165,31 @@ def test_a_local_quarter_is_cut_out_by_the_scan(spark, inputs, output):
     assert values(totals.where("depth = 0"), "local_quarter", "qty_ordered") == [("2026Q3", 2.0)]
     assert erp_pivot_export(spark, folder, str(output), quarters="2026Q1").isEmpty()
     assert folders_in(output / "erp_pivot_totals") == ["quarter=2026Q1", "quarter=2026Q3"]
+
+
+def test_a_backfill_sees_changed_inputs_and_keeps_its_frozen_year(spark, inputs, output, tmp_path):
+    folder, frozen = inputs(export_lines=pivot_file("2026Q3", "01 Jul 2026")), str(tmp_path / "2024")
+    with pytest.raises(InputError, match="frozen report"):
+        erp_master_backfill(spark, folder, str(output), frozen=[frozen])
+    assert "erp_master" not in published_tables(output)
+
+    spark.sql("SELECT 7 AS quantity, '2024Q4' AS report_quarter, 'x' AS retired_column").write.parquet(frozen)
+    assert values(erp_master_backfill(spark, folder, str(output), frozen=[frozen]), "quantity") == [7.0]
+    inputs.add(folder, erp_orders=SENT_ORDER)
+    master = erp_master_backfill(spark, folder, str(output))
+    assert values(master, "report_quarter", "quantity") == [("2024Q4", 7.0), ("2026Q3", 4.0)]
+
+
+def test_too_many_teams_stop_the_pivot_before_anything_is_published(spark, inputs, output, configure):
+    configure({"spark.sql.pivotMaxValues": "1"})
+    with pytest.raises(InputError, match="teams"):
+        erp_pivot_export(spark, inputs(erp_lines=[line(team="A"), line(team="B")]), str(output))
+    assert published_tables(output) == []
+
+
+def test_unplaced_customers_are_ranked_by_quantity_with_null_addresses_last(spark, inputs):
+    headers = [{**SENT_ORDER[0], "address": address} for address in (None, "B", "Known", "C", "C")]
+    known = [{"customer_name": "toko a", "address": "known", "customer_state": "S", "customer_city": "C"}]
+    folder = inputs(export_lines=pivot_file("2026Q3", "01 Jul 2026"), erp_orders=headers, customer_master=known)
+    worklist = unmatched_customers_worklist(spark, folder)
+    assert values(worklist, "work_rank", "address", "quantity") == [(1, "C", 8.0), (2, "B", 4.0), (3, None, 4.0)]

@@ -155,3 +155,9 @@ def test_routes_can_be_configured(spark, inputs, output, tmp_path):
     assert folders_in(run) == ["to=any_stock", "to=promotions"]
     with pytest.raises(InputError, match="list of markers"):
         report_link_collection(spark, folder, routes_file=str(write(tmp_path, "bad.json", '{"stock": "Stok"}')))
+
+
+def test_every_named_entity_is_decoded_once(spark, inputs):
+    link = "https&colon;&sol;&sol;a.example/by&lowbar;branch&lowbar;Stok?a&equals;&amp;sol;"
+    (found,) = report_link_collection(spark, inputs(report_mails=[mail(body_html=f'<a href="{link}">x</a>')])).collect()
+    assert found.url == "https://a.example/by_branch_Stok?a=&sol;" and found.route != "Unsorted"

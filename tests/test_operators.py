@@ -36,9 +36,8 @@ def test_a_match_overwrites_even_with_null(spark):
 
 
 @pytest.fixture
-def hot_facts(spark, monkeypatch):
-    """Facts with one key on a third of the rows, which the joins are made to regard as large."""
-    monkeypatch.setattr(joins, "MEASURE_ABOVE_BYTES", 0)
+def hot_facts(spark):
+    """Facts with one key on a third of the rows."""
     return materialize(
         spark.range(120_000, numPartitions=12).selectExpr(
             "id", "if(id % 3 = 0, -1, id % 5000) AS k", "md5(string(id)) AS pad"
@@ -74,7 +73,14 @@ def test_a_small_summary_of_large_facts_is_broadcast_without_shuffling_them(hot_
     configure({"spark.sql.autoBroadcastJoinThreshold": "200k"})
     summary = hot_facts.groupBy("k").count()
     assert "hashpartitioning" in physical_plan(hot_facts.join(summary, "k", "left"))
-    assert "hashpartitioning" not in physical_plan(joins.lookup(hot_facts, summary, ["k"]))
+    assert "hashpartitioning" not in physical_plan(joins.lookup(hot_facts, materialize(summary), ["k"]))
+
+
+def test_many_null_keys_on_both_sides_are_joined_in_many_tasks(spark, many_partitions):
+    facts = spark.range(50).selectExpr("id", "if(id > 0, NULL, 'a') AS k")
+    side = spark.range(2_000).selectExpr("id AS v", "if(id > 1, NULL, 'a') AS k")
+    tasks = joins.match_many(facts, side, ["k"], null_matches=True).groupBy(F.spark_partition_id()).count()
+    assert sum(values(tasks, "count")) == 2 + 49 * 1_998 and max(values(tasks, "count")) < 40_000
 
 
 def test_choosing_rows(spark):
@@ -149,12 +155,11 @@ def test_digests_follow_the_order_over_many_batches(spark, configure):
     assert values(ordered_digests(pieces, ["g"], "place", "md5", "|")) == expected
 
 
-def test_the_sharded_search_finds_what_trying_every_candidate_finds(spark, monkeypatch):
-    monkeypatch.setattr(similarity, "NAMES_PER_BUCKET", 60)
-    monkeypatch.setattr(similarity, "CANDIDATES_PER_SHARD", 40)
+def test_the_pruned_search_finds_what_trying_every_candidate_finds(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SIDE_PART_ROWS", 10)
     chance = random.Random(4)
     names, candidates = (
-        {"".join(chance.choices("ABCÉ XY", k=chance.randint(1, 9))) for _ in range(n)} for n in (150, 100)
+        {"".join(chance.choices("ABCÉ X😀", k=chance.randint(1, 9))) for _ in range(n)} for n in (150, 100)
     )
     best = {name: max((SequenceMatcher(None, c, name, False).ratio(), c) for c in candidates) for name in names}
     found = similarity.closest_candidates(

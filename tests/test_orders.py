@@ -7,7 +7,16 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.support import folders_in, part_files, published_column, published_csv, published_text, text_file, values
+from tests.support import (
+    folders_in,
+    part_files,
+    published_column,
+    published_csv,
+    published_text,
+    text_file,
+    values,
+    write,
+)
 from tradeloom.errors import CheckFailed, InputError
 from tradeloom.plans.orders.filing import order_report_naming, quarter_scope_scan
 from tradeloom.plans.orders.geography import order_geography, unmatched_cities_worklist
@@ -228,3 +237,36 @@ def test_orders_can_be_rebuilt_for_some_months_only(spark, inputs, output):
     order_report_ingest(spark, corrected, str(output), months="prev,current")
     assert published_column(output / "orders", "ordered_quantity") == [2, 9]
     assert part_files(output / "orders/month=2026-07") == july
+
+
+def test_an_order_stays_single_when_its_exports_disagree_on_its_month(spark, inputs, output):
+    def export(day, created):
+        return {"order_number": "A", "created_at": created, "exported_ts": datetime(2026, 9, day)}
+
+    folder = inputs(shop_orders=[export(1, "-"), export(2, "2026-02-01 10:00")])
+    video_shop_orders_build(spark, folder, str(output))
+    written = part_files(output / "video_shop_orders")
+    assert values(video_shop_orders_build(spark, folder, str(output)), "created_at") == [date(2026, 2, 1)]
+    assert part_files(output / "video_shop_orders") == written
+    inputs.add(folder, shop_orders=[export(3, "2026-01-31 10:00")])
+    assert values(video_shop_orders_build(spark, folder, str(output)), "created_at") == [date(2026, 1, 31)]
+
+
+def test_raw_reports_that_cannot_be_read_are_quarantined(spark, output, tmp_path):
+    report = ",".join(ORDER_REPORT_CELLS) + "\nMPL_Pasarix,05/08/2026,A1,1,Crème; 50€\n"
+    write(tmp_path, "order_reports/sound.csv", report)
+    write(tmp_path, "order_reports/western.csv", report.encode("cp1252"))
+    write(tmp_path, "order_reports/narrow.csv", "a,b\n1,2\n")
+    write(tmp_path, "order_reports/book.xlsx", "any content")
+    write(tmp_path, "product_master/_dialect.json", '{"delimiter": ";", "encoding": "windows-1252"}')
+    write(tmp_path, "product_master/a.csv", 'No;Item Name;Brand\r\n1;"crème; 50€";Œil, Inc\r\n'.encode("cp1252"))
+    assert values(order_report_ingest(spark, str(tmp_path), str(output)), "brand") == ["Œil, Inc"]
+    assert published_column(output / "order_quarantine", "file_name") == ["book.xlsx", "narrow.csv", "western.csv"]
+
+
+def test_csv_ingest_lists_the_files_that_it_leaves_out(spark, inputs, output):
+    lines = text_file("order_csv", "narrow.csv", "a,b", "1,2")
+    lines += text_file("order_csv", "other.csv", ",".join(ORDER_REPORT_CELLS), "Elsewhere")
+    assert order_csv_ingest(spark, inputs(export_lines=lines), str(output)).isEmpty()
+    listed = published_csv(output / "rejected_order_files")
+    assert sorted(row["file_name"] for row in listed) == ["RA1/narrow.csv", "RA1/other.csv"]

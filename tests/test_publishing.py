@@ -6,15 +6,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import folders_in, part_files, published_column, published_csv, values
+from tests.support import backups_of, part_files, published_column, published_csv, values
 from tradeloom.errors import CheckFailed
 from tradeloom.execution import materialize, scratch_scope, shared_folder
 from tradeloom.formats import CSV
 from tradeloom.functions.names import folder_label
 from tradeloom.paths import ClusterPath
+from tradeloom.sinks.commits import write_commit
 from tradeloom.sinks.guards import column_problems, passes, share_problems
 from tradeloom.sinks.named_files import save_files
-from tradeloom.sinks.outputs import OutputFolder, Table
+from tradeloom.sinks.outputs import OutputFolder, Table, unused_folders
 
 
 class Stopped(Exception):
@@ -36,8 +37,8 @@ def test_only_the_slices_with_new_rows_are_replaced(spark, table, output):
     assert table.replace_slices(sales(spark, feb=20), also_empty=["month=mar"]) == ["month=feb", "month=mar"]
     assert values(table.read()) == [("feb", 20), ("jan", 1)]
     assert part_files(output / "sales/month=jan") == january
-    assert spark.read.parquet(str(output / "sales/month=mar")).columns == ["m", "units"]
-    assert published_column(output / "_backups", "units") == [2]
+    assert spark.read.parquet(*table.folders(["month=mar"])).columns == ["m", "units"]
+    assert published_column(backups_of(output / "sales"), "units") == [2]
 
 
 def test_reading_a_slice_opens_no_other(spark, table):
@@ -50,8 +51,8 @@ def test_old_backups_are_named_but_never_removed(spark, table, output):
     for units in range(4):
         table.replace_slices(sales(spark, jan=units))
     (expired,) = table.expired_backups(2, "month=jan")
-    assert published_column(Path(expired), "units") == [0]
-    assert published_column(output / "_backups", "units") == [0, 1, 2]
+    assert published_column([Path(expired)], "units") == [0]
+    assert published_column(backups_of(output / "sales"), "units") == [0, 1, 2]
 
 
 def test_a_failed_write_leaves_the_table_and_can_be_repeated(spark, table):
@@ -63,32 +64,54 @@ def test_a_failed_write_leaves_the_table_and_can_be_repeated(spark, table):
     assert values(table.read()) == [("jan", 3)]
 
 
-@pytest.mark.parametrize("moves_before_stop", range(7))
-def test_a_publication_that_stops_is_all_or_nothing(spark, table, output, monkeypatch, moves_before_stop):
-    table.replace(sales(spark, jan=1, feb=2, mar=3, apr=4))
-    draft = table.stage(sales(spark, jan=10, feb=20))
-    move, allowed = ClusterPath.move_to, iter(range(moves_before_stop))
+@pytest.mark.parametrize("step", ["write_text", "move_to"])
+@pytest.mark.parametrize("is_done", [False, True])
+def test_a_publication_that_stops_is_all_or_nothing(spark, table, output, monkeypatch, step, is_done):
+    before = table.replace(sales(spark, jan=1, feb=2, mar=3, apr=4))
+    draft, act = table.stage(sales(spark, jan=10, feb=20)), getattr(ClusterPath, step)
 
-    def move_or_stop(source, target):
-        if next(allowed, None) is None:
-            raise Stopped
-        move(source, target)
+    def stop(path, argument):
+        if is_done:
+            act(path, argument)
+        raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(ClusterPath, "move_to", move_or_stop)
+        patch.setattr(ClusterPath, step, stop)
         draft.publish_slices(retire=["month=mar"])
 
-    assert values(table.read(), "units") == ([4, 10, 20] if moves_before_stop else [1, 2, 3, 4])
+    is_switched = is_done and step == "move_to"
+    assert published_column(output / "sales", "units") == ([4, 10, 20] if is_switched else [1, 2, 3, 4])
+    assert values(before, "units") == [1, 2, 3, 4]
     assert published_column(output, "units") == [1, 2, 3, 4, 10, 20]
 
 
+def test_of_two_writers_from_one_commit_the_second_fails(spark, table):
+    table.replace(sales(spark, jan=1))
+    stale = table.state()
+    table.replace(sales(spark, jan=2))
+    with pytest.raises(FileExistsError):
+        write_commit(table.path, stale.followed_by("other", "", [], ["month=jan"], None))
+    assert values(table.read(), "units") == [2]
+
+
+def test_plain_folders_are_adopted_and_unused_versions_are_named(spark, output):
+    for month in ("jan", "feb"):
+        sales(spark, **{month: 1}).write.parquet(str(output / f"sales/month={month}"))
+    table = Table(OutputFolder(spark, str(output)), "sales", sliced_by={"month": "m"}, keeps_backups=False)
+    for units in (2, 3):
+        table.replace_slices(sales(spark, feb=units))
+    assert values(table.read()) == [("feb", 3), ("jan", 1)]
+    assert published_column([Path(folder) for folder in unused_folders(spark, str(output))], "units") == [2]
+
+
 def test_data_cannot_choose_where_a_slice_goes(spark, output):
     table = Table(OutputFolder(spark, str(output)), "sales", sliced_by={"chain": folder_label("m")})
     rows = sales(spark, **{"../../x": 1, "": 2, "é*": 3, "a b": 4})
     for _ in range(2):
         assert table.replace_slices(rows) == table.slices_of(rows)
     assert values(table.read(slices=table.slices())) == values(rows)
-    assert folders_in(output) == ["_backups", "_drafts", "sales"]
+    assert [path.name for path in output.parent.iterdir()] == ["output"]
+    assert {len(path.relative_to(output / "sales/_versions").parts) for path in output.rglob("part-*")} == {3}
 
 
 def test_csv_reads_back_exactly(spark, output):

@@ -3,13 +3,27 @@
 from datetime import date
 
 import pytest
-
-from tests.support import folders_in, part_files, published_column, published_csv, published_text, text_file, values
+from pyspark.sql import functions as F
+
+from tests.support import (
+    backups_of,
+    folders_in,
+    part_files,
+    published_column,
+    published_csv,
+    published_text,
+    text_file,
+    values,
+    write,
+)
 from tradeloom.errors import CheckFailed, InputError
+from tradeloom.plans.files.snapshots import store_snapshot_publish
 from tradeloom.plans.retail.branches import branch_export_requests, branch_sell_out_summary, branch_stock_publish
+from tradeloom.plans.retail.daily_run import daily_sell_out_run
 from tradeloom.plans.retail.daily_windows import HEADER, month_to_date_merge
 from tradeloom.plans.retail.market_share import market_share_extract, market_share_merge
-from tradeloom.plans.retail.sell_out import sell_out_file_read, store_sell_out_combine
+from tradeloom.plans.retail.publishing import retail_publish, retail_publish_run
+from tradeloom.plans.retail.sell_out import sell_out_control_totals, sell_out_file_read, store_sell_out_combine
 
 
 def sell_out(*days, account="RA1"):
@@ -122,7 +136,8 @@ def test_production_keeps_one_stock_pair_per_month(spark, inputs, output):
         f"file=by_branch_Stok_{kind}_2026-08-01_sd_2026-08-20.csv" for kind in ("Qty", "Value")
     ]
     assert run("08-10") == newest
-    assert len(part_files(output / "_superseded/branch_stock")) == 4
+    assert len(part_files(backups_of(output / "branch_stock"))) == 4
+    assert published_text(output / "branch_stock_superseded").count("corrected") == 2
 
 
 def test_share_files_that_do_not_say_their_month_are_listed(spark, inputs, output):
@@ -168,9 +183,92 @@ def test_a_month_grows_from_windows_until_a_full_month_closes_it(spark, inputs,
     assert warnings == ["left out: 1 day(s) missing, 0 foreign", "published without 2026-02-02"]
     assert "published without 2026-02-02" in caplog.text
 
-    unchanged = part_files(january)
+    unchanged, (replaced,) = part_files(january), part_files(february)
     inputs.add(folder, export_lines=daily("FULL_MONTH_202602_again", *all_days))
     month_to_date_merge(spark, folder, str(output))
     assert published_text(february).splitlines() == [HEADER, *all_days]
-    assert published_text(output / "_superseded/daily_sell_out").endswith("2026-02-03|51\n")
+    assert replaced.read_text().endswith("2026-02-03|51\n")
     assert part_files(january) == unchanged
+
+
+def pair(report, end, value="9", product="ZELVANI EDP"):
+    line = f"1|A|02-{('jul', 'aug', 'sep')[int(end[:2]) - 7]}-26|1|{product}|"
+    start = f"{end[:2]}-01"
+    return branch_file(report, "Value", start, end, line + value) + branch_file(report, "Qty", start, end, line + "1")
+
+
+def test_a_month_whose_corrected_pair_gives_no_rows_keeps_only_its_header(spark, inputs, output):
+    for value, rows in [("9", 1), ("1", 0)]:
+        branch_sell_out_summary(spark, inputs(export_lines=pair("Selling_Out", "08-20", value)), str(output))
+        assert len(published_text(output / "branch_sell_out").splitlines()) == 1 + rows
+
+
+def test_the_outcomes_add_up_to_all_data_lines(spark, inputs):
+    lines = sell_out("2026-01-01", "2026-01-02", "soon", "MONTH")
+    lines += text_file("sell_out_comma", "b.csv", "Date,Branch", "2026-01-01,DC", "", "2026-01-02,DC")
+    lines += text_file("sell_out_pipe", "c.csv", "a|b")
+    totals = sell_out_control_totals(spark, inputs(export_lines=lines)).where("account IS NULL")
+    assert values(totals, "outcome", "row_count", "value_idr") == [
+        ("no_sale_date", 1, 900.0),
+        ("rejected_file", 3, None),
+        ("reported", 2, 1800.0),
+    ]
+
+
+def test_a_workbook_among_the_share_files_is_listed(spark, output, tmp_path):
+    write(tmp_path, "export_lines/share_named/RA1/shares.xlsx", "any content")
+    assert market_share_extract(spark, str(tmp_path), str(output)).isEmpty()
+    assert [row["file_name"] for row in published_csv(output / "skipped_share_files")] == ["shares.xlsx"]
+
+
+def test_three_passes_write_skip_and_retire(spark, inputs, output):
+    lines = pair("Selling_Out", "07-31") + pair("Selling_Out", "08-31") + pair("Selling_Out", "09-20")
+    lines += pair("Stok", "08-31") + pair("Stok", "09-15") + pair("Stok", "09-25") + pair("Stok", "09-26")
+    periods = ["08-11_sd_2026-08-20", "09-01_sd_2026-09-10", "09-11_sd_2026-09-12", "09-11_sd_2026-09-20"]
+    cuts = [{"dataset": "store_cuts", "file_name": f"Selling_Out_Qty_A_All_Store_2026-{days}.csv"} for days in periods]
+    folder = inputs(export_lines=lines, stored_files=cuts)
+    for job in (branch_sell_out_summary, branch_stock_publish, store_snapshot_publish, retail_publish):
+        assert not job(spark, folder, str(output), dry_run=True).isEmpty() and not output.exists()
+
+    passes = retail_publish_run(spark, folder, str(output)).where("target NOT LIKE '%Value%'")
+    targets = passes.withColumn("target", F.expr("if(dataset = 'summary', target, substring(target, -9, 5))"))
+    assert values(targets, "pass_no", "dataset", "target", "action", "row_count", "in_production") == [
+        (1, "stock", "08-31", "write", 3, True),
+        (1, "stock", "09-15", "write", 3, True),
+        (1, "store", "09-10", "write", None, True),
+        (1, "store", "09-12", "write", None, True),
+        (1, "summary", "202608", "write", 1, True),
+        *(
+            row
+            for number, is_real in [(2, False), (3, True)]
+            for row in [
+                (number, "stock", "08-31", "skip", 3, True),
+                (number, "stock", "09-15", "retire", None, not is_real),
+                (number, "stock", "09-25", "write", 3, is_real),
+                (number, "store", "09-10", "skip", None, True),
+                (number, "store", "09-20", "write", None, is_real),
+                (number, "summary", "202608", "write", 1, True),
+                (number, "summary", "202609", "write", 1, is_real),
+            ]
+        ),
+    ]
+
+
+def test_the_sell_out_chain_keeps_earlier_months_and_refuses_to_lose_one(spark, inputs, output):
+    def run(lines, **options):
+        totals = daily_sell_out_run(spark, inputs(export_lines=lines), str(output), **options)
+        return values(totals, "feed", "first_day", "brand", "row_count", "value_idr")
+
+    august = pair("Selling_Out", "08-31", "20000000", 'ZELVANI "A", EDP')
+    assert run(august) == [("branch", date(2026, 8, 2), "ZELVANI", 1, 2e7)]
+    assert published_text(output / "monthly_sell_out").splitlines() == [
+        "Date,Branch,Product,Value IDR,Value Qty",
+        '2026-08-02,A,"ZELVANI ""A"", EDP",20000000,1',
+    ]
+    files = sorted(output.rglob("*"))
+    window = daily("20260903", *["2026-09-03|DC|Soap||P|1,5|1"] * 2, "2026-09-02||Soap||P|1|1")
+    assert run(window, dry_run=True)[1:] == [("daily", date(2026, 9, 3), None, 2, 3.0)]
+    assert sorted(output.rglob("*")) == files
+    with pytest.raises(CheckFailed, match="RA1, 2026-08"):
+        run(pair("Selling_Out", "08-31", "1"), strict=True)
+    assert published_column(output / "combined_sell_out", "value_idr") == [2e7]

@@ -1,12 +1,27 @@
 """The sell-in chain: what it replaces, what it leaves alone, and how it restarts."""
 
 import logging
+import os
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
-from tests.support import folders_in, last_report, part_files, published_column, published_csv, text_file, values
+from tests.support import (
+    backups_of,
+    folders_in,
+    last_report,
+    part_files,
+    published_column,
+    published_csv,
+    published_tables,
+    stored_rows,
+    text_file,
+    values,
+    without_column,
+)
 from tradeloom.errors import CheckFailed
+from tradeloom.plans.orders.recent import orders_sold_in
 from tradeloom.plans.sell_in import daily_run
 from tradeloom.plans.sell_in.base import sell_in_base
 from tradeloom.plans.sell_in.comparison import sell_in_vs_production
@@ -101,7 +116,7 @@ def test_a_month_is_replaced_whole_and_others_stay(spark, inputs, output, caplog
     assert values(rebuilt, "slice_name", "quantity") == [("Online (1)", 3), ("Online (3)", 4)]
     assert folders_in(september) == ["slice=Offline", "slice=Online (1)", "slice=Online (2)", "slice=Online (3)"]
     assert published_csv(september / "slice=Offline") == [] and part_files(august) == untouched
-    assert [row["quantity"] for row in published_csv(output / "_backups")] == ["2"]
+    assert [row["quantity"] for row in published_csv(backups_of(output / "monthly_sell_in"))] == ["2"]
 
 
 def test_history_with_other_columns_is_stacked_and_only_named_months_are_rebuilt(spark, inputs, output):
@@ -137,19 +152,19 @@ def test_the_daily_run_restarts_where_it_stopped(spark, inputs, day_of_sales, ou
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(daily_run, "combined_rows", stop)
         daily_sell_in_run(spark, day_of_sales, str(output))
-    assert folders_in(output) == ["_drafts"]
+    assert published_tables(output) == []
 
-    # From here on the inputs are empty, so any stage that ran again would change the totals.
-    nothing = inputs()
-    assert values(daily_sell_in_run(spark, nothing, str(output), dry_run=True)) == TOTALS
-    assert folders_in(output) == ["_drafts"]
+    for finished in ("orders_sold_in", "geography_from_inputs", "offline_sales_of", "primary_rows"):
+        monkeypatch.setattr(daily_run, finished, stop)
+    assert values(daily_sell_in_run(spark, day_of_sales, str(output), dry_run=True)) == TOTALS
+    assert published_tables(output) == []
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(daily_run, "promote", promote_until_primary)
-        daily_sell_in_run(spark, nothing, str(output))
+        daily_sell_in_run(spark, day_of_sales, str(output))
     for _ in range(2):
-        assert values(daily_sell_in_run(spark, nothing, str(output), strict=True)) == TOTALS
+        assert values(daily_sell_in_run(spark, day_of_sales, str(output), strict=True)) == TOTALS
 
-    assert combined_channel_sales(spark, nothing, str(output)).count() == 3
+    assert combined_channel_sales(spark, inputs(), str(output)).count() == 3
     assert last_report(output, "combined_channel_sales") == {"rows_written": 3}
 
 
@@ -161,7 +176,7 @@ def test_a_run_for_some_months_leaves_the_others_files_alone(spark, inputs, outp
         return inputs(order_reports=reports, master_sheets=CHANNELS, export_lines=cities)
 
     daily_sell_in_run(spark, sales(1, "01/07/2026", "01/08/2026", "01/09/2026"), str(output))
-    july = sorted(output.glob("*/month=2026-07/part-*"))
+    july = {name: part_files(output / name / "month=2026-07") for name in ("orders", "primary", "combined")}
     corrected = sales(10, "01/07/2026", "01/09/2026")
     for _ in range(2):
         totals = daily_sell_in_run(spark, corrected, str(output), months="prev,current", strict=True)
@@ -169,7 +184,7 @@ def test_a_run_for_some_months_leaves_the_others_files_alone(spark, inputs, outp
         ("2026-07", 2),
         ("2026-09", 20),
     ]
-    assert len(july) >= 3 and sorted(output.glob("*/month=2026-07/part-*")) == july
+    assert all(files and part_files(output / name / "month=2026-07") == files for name, files in july.items())
 
     comparison = sell_in_vs_production(spark, corrected, str(output))
     assert values(comparison, "sales_month", "draft_quantity", "production_quantity", "verdict") == [
@@ -183,7 +198,7 @@ def test_one_dropped_column_blocks_all_promotion(spark, day_of_sales, output):
     spark.sql("SELECT 'A1' AS order_number, 'x' AS courier").write.parquet(str(output / "geography"))
     with pytest.raises(CheckFailed, match="geography: column courier would be dropped"):
         daily_sell_in_run(spark, day_of_sales, str(output), strict=True)
-    assert folders_in(output) == ["_drafts", "geography"]
+    assert published_tables(output) == []
 
 
 def test_missing_drafts_and_unannounced_columns_are_problems(spark, output):
@@ -201,5 +216,62 @@ def test_production_is_backed_up_at_most_once_in_twenty_hours(spark, output):
     table = Table(OutputFolder(spark, str(output)), "orders")
     for hour in (0, 1, 2, 20, 21, 22):
         promote(table.stage(spark.range(hour, hour + 1)), NOW + timedelta(hours=hour))
-    assert published_column(output / "_backups", "id") == [0, 20]
+    assert published_column(backups_of(output / "orders"), "id") == [0, 20]
     assert published_column(output / "orders", "id") == [22]
+
+
+def test_wrecked_orders_leave_production_alone_and_changed_inputs_are_rebuilt(spark, inputs, day_of_sales, output):
+    daily_sell_in_run(spark, day_of_sales, str(output), dry_run=True)
+    inputs.add(day_of_sales, order_reports=[{"marketplace": "WEB_Manual", "ordered_quantity": "4"}])
+    totals = values(daily_sell_in_run(spark, day_of_sales, str(output), strict=True))
+    assert ("orders", "none", 1, 4) in totals
+
+    with pytest.raises(CheckFailed, match="orders: no row remains"):
+        daily_sell_in_run(
+            spark, inputs(export_lines=stored_rows(day_of_sales, "export_lines")), str(output), strict=True
+        )
+    with pytest.raises(CheckFailed, match="ordered_quantity"):
+        daily_sell_in_run(
+            spark, without_column(inputs(), "order_reports", "ordered_quantity"), str(output), strict=True
+        )
+    without_column(day_of_sales, "order_reports", "ordered_quantity")
+    assert values(daily_sell_in_run(spark, day_of_sales, str(output))) == totals
+
+
+def test_recent_orders_are_found_without_opening_older_files(spark, inputs, output):
+    def report(name, day, marketplace="WEB_Manual"):
+        return {"file_name": name, "marketplace": marketplace, "delivery_date": day}
+
+    def september():
+        return values(orders_sold_in(spark, folder, OutputFolder(spark, str(output)), [date(2026, 9, 1)]), "file_name")
+
+    folder = inputs(order_reports=[report("july", "01/07/2026")])
+    inputs.add(folder, order_reports=[report("split", "01/08/2026", "Elsewhere")])
+    inputs.add(folder, order_reports=[report("split", "01/09/2026"), report("sound", "02/09/2026")])
+    july, august, _ = part_files(Path(folder) / "order_reports.parquet")
+    for second, path in enumerate([july, august], 1):
+        os.utime(path, (second, second))
+    assert september() == ["SOUND"]
+
+    # This change is made up for the test: whoever opens the file again finds a September order.
+    july.write_bytes(july.read_bytes().replace(b"01/07/2026", b"01/09/2026"))
+    os.utime(july, (1, 1))
+    inputs.add(folder, order_reports=[report("late", "03/09/2026")])
+    assert september() == ["LATE", "SOUND"]
+
+
+def test_a_month_is_built_from_its_slice_of_the_stored_reports(spark, inputs, output, tmp_path):
+    def delivery(day, quantity):
+        cells = {"sales_type": "x", "customer_name": "a", "item_name": "a", "quantity": quantity}
+        return {"sheet": "delivery", "created_on": day, "sent_on": day, "do_number": day, **cells}
+
+    frozen = str(tmp_path / "2024")
+    spark.sql("SELECT DATE '2024-05-01' AS sent_on, 'A' AS customer_name, 7 AS quantity").write.parquet(frozen)
+    first = inputs(ledger_rows=[delivery("2025-12-31", "1"), delivery("2026-09-01", "2")])
+    deliveries_net_returns(spark, first, str(output), frozen=[frozen])
+    later = inputs(ledger_rows=[delivery("2025-12-31", "100"), delivery("2026-09-01", "200")])
+    deliveries_net_returns(spark, later, str(output))
+    # The damage is made up for the test: whoever opens this month fails.
+    for path in part_files(output / "deliveries/origin=rebuilt/year=2026"):
+        path.write_text("no Parquet")
+    assert values(monthly_sell_in(spark, later, str(output), months="2024-05,2025-12"), "quantity") == [1, 7]

@@ -7,10 +7,12 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.sql.types import DateType
 
-from tests.support import part_files, physical_plan, stored_rows, values, write, write_part
+from tests.support import folders_in, part_files, physical_plan, published_csv, stored_rows, values, write, write_part
 from tradeloom.errors import InputError
 from tradeloom.plans.landing import land_arrivals, land_inputs
+from tradeloom.plans.masters import load_product_master
 from tradeloom.plans.orders.ingest import order_report_ingest, orders_from_inputs
+from tradeloom.sources.dialects import Dialect
 from tradeloom.sources.drifted import read_drifted
 from tradeloom.sources.inputs import read_input, unreadable_files
 from tradeloom.sources.lines import feed_lines
@@ -99,9 +101,9 @@ def test_arriving_files_land_once_and_feed_a_stream(spark, tmp_path, output):
     raw, landed = str(tmp_path / "raw"), str(tmp_path / "landed")
     assert arrive("20260911_a", "2026-09-11|1") == [("RA 1", "2026-09-11|1")]
     assert arrive("20260910_[1] 5%{a,b}*", "2026-09-10|2") == [("RA 1", "2026-09-10|2"), ("RA 1", "2026-09-11|1")]
-    files = part_files(tmp_path / "landed")
+    files = part_files(tmp_path / "landed/export_lines.parquet")
     land_arrivals(spark, raw, landed)
-    assert part_files(tmp_path / "landed") == files
+    assert part_files(tmp_path / "landed/export_lines.parquet") == files
     in_order = values(read_input(spark, landed, "export_lines"), "line_id", "line_text")
     assert [text for _, text in in_order] == ["DATE|QTY", "2026-09-11|1", "DATE|QTY", "2026-09-10|2"]
 
@@ -132,3 +134,35 @@ def test_drifted_sets_are_united_in_any_order(spark, tmp_path):
             (2, date(2026, 2, 1), "x", 1.5, "A", None),
             (3, None, None, None, None, True),
         ]
+
+
+def test_a_corrected_file_replaces_its_rows_and_an_identical_one_is_skipped(spark, tmp_path):
+    def arrive(second, *numbers):
+        path = write(tmp_path, "raw/shop_orders/Mall/a.csv", "\n".join(["order_number", *numbers]))
+        os.utime(path, (second, second))
+        land_arrivals(spark, str(tmp_path / "raw"), str(tmp_path / "landed"))
+        return values(read_input(spark, str(tmp_path / "landed"), "shop_orders"), "order_number")
+
+    write(tmp_path, "raw/shop_orders/Mall/b.csv", "order_number\nother")
+    for name in "cd":
+        # These bytes are made up to be no UTF-8.
+        write(tmp_path, f"raw/shop_orders/Mall/{name}.csv", b"\xff")
+    assert arrive(1, "1", "2") == arrive(2, "1", "2") == ["1", "2", "other"]
+    assert len(folders_in(tmp_path / "landed/shop_orders.parquet")) == 1
+    assert arrive(3, "3") == ["3", "other"]
+    assert sorted(
+        row["file_path"][-5:] for row in published_csv(tmp_path / "landed/left_out_files")
+    ) == ["c.csv", "d.csv"]
+
+
+def test_the_product_master_needs_the_right_delimiter(spark, tmp_path):
+    lines = ["NO;ItemName;type of item;BRAND", '7;" é;a ";;NA', "3;É;GIMMICK;None", '1;"É;A";x;x', "2; ;x;x"]
+    path = str(write(tmp_path, "master.csv", "\r\n".join(lines).encode("cp1252")))
+    loaded = load_product_master(spark, path)
+    assert values(loaded, "item_name", "row_id", "brand", "item_type") == [
+        ("É", 3, "None", "GIMMICK"), ("É;A", 7, "NA", None)
+    ]
+    with pytest.raises(InputError, match="item_name"):
+        load_product_master(spark, path, Dialect(",", "cp1252"))
+    with pytest.raises(InputError, match="not UTF-8"):
+        load_product_master(spark, path, Dialect(";"))

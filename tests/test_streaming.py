@@ -12,7 +12,7 @@ from tradeloom.sql_specs import spec
 from tradeloom.streaming import runner
 from tradeloom.streaming.appends import stream_duplicate_deliveries, stream_order_ingest
 from tradeloom.streaming.totals import stream_late_horizon, stream_rolling_windows, stream_ten_day_totals
-from tradeloom.streaming.upserts import stream_newest_window_upsert
+from tradeloom.streaming.upserts import stream_newest_window_upsert, stream_shop_order_upsert
 
 MERGING_STREAMS = {
     "stream_daily_totals": "order_reports",
@@ -116,11 +116,23 @@ def test_a_batch_rewrites_only_the_dates_it_touches(spark, inputs, output):
     assert part_files(output / "newest_window_lines/day=2026-09-01") == first_day
 
 
-def test_small_state_gets_few_partitions_and_the_session_keeps_its_setting(spark, inputs, output, configure):
-    configure({"spark.sql.shuffle.partitions": "50"})
+def test_state_has_as_many_partitions_as_the_session_asks_for(spark, inputs, output, configure):
+    configure({"spark.sql.shuffle.partitions": "12"})
     stream_ten_day_totals(spark, inputs(erp_lines=[{"ordered_at": datetime(2026, 2, 1)}]), str(output))
-    assert len(list(output.glob("_progress/*/state/0/[0-9]*"))) == runner.SMALL_STATE_PARTITIONS
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    assert len(list(output.glob("_progress/*/state/0/[0-9]*"))) == 12
+
+
+def test_a_small_batch_rewrites_little_although_all_order_numbers_share_a_stem(spark, inputs, output):
+    def export(number, day):
+        return {"order_number": f"INV/SHOP/{number:05}", "exported_ts": datetime(2026, 9, day)}
+
+    folder = inputs(shop_orders=[export(number, 1 + number // 10) for number in range(100)])
+    stream_shop_order_upsert(spark, folder, str(output))
+    before = set(part_files(output / "current_shop_orders"))
+    inputs.add(folder, shop_orders=[export(95, 20)])
+    assert stream_shop_order_upsert(spark, folder, str(output)).count() == 100
+    rewritten = {path.parent.name for path in set(part_files(output / "current_shop_orders")) - before}
+    assert rewritten == {"exported=2026-09-10", "exported=2026-09-20"}
 
 
 def test_a_batch_refreshes_the_windows_that_reach_into_the_next_month(spark, inputs, output):

@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
@@ -22,14 +22,18 @@ log = logging.getLogger(__name__)
 EXIT_CHECK_FAILED = 1
 EXIT_BAD_INPUT = 2
 
-_READERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_READERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 # A scheduled run must say where it publishes and for which moment; the functions' defaults are for trials.
 _REQUIRED = ("inputs", "output", "as_of", "now")
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    parser: argparse.ArgumentParser | None = None,
+) -> int:
     """Run one command and return the exit code."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     command, result_to, show = options.pop("command"), options.pop("result_to", None), options.pop("show", 0)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tradeloom").setLevel(logging.INFO)
@@ -49,11 +53,19 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tradeloom", description="Sales reporting jobs on Spark.")
+    tools = (land_inputs, land_arrivals, unused_folders)
+    return parser_for("tradeloom", "Sales reporting jobs on Spark.", all_jobs().values(), tools)
+
+
+def parser_for(
+    program: str, description: str, jobs: Iterable[Callable], tools: Iterable[Callable] = ()
+) -> argparse.ArgumentParser:
+    """Offer functions as commands. Unlike ``tools``, ``jobs`` return rows that can be shown or saved."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for function in (land_inputs, land_arrivals, unused_folders):
+    for function in tools:
         _add_command(commands, function)
-    for function in all_jobs().values():
+    for function in jobs:
         command = _add_command(commands, function)
         publishes = "output" in inspect.signature(function).parameters
         command.add_argument("--result-to", metavar="FOLDER", help="also write the result rows to this new folder")

@@ -18,8 +18,10 @@ from tradeloom.llm.texts import Texts, per_text, slices, text_bytes
 from tradeloom.llm.toxicity_features import FEATURES, Lexicon, dense_features, stem_uses
 
 FOLDS = 5
-# How strongly a stem must lean toward toxic texts, in nats: chance alone gets there about once in 400.
-MIN_EVIDENCE = 6.0
+# How strongly a stem's uses must lean toward toxic texts, as a log likelihood ratio.
+MIN_EVIDENCE = 10.0
+# A text that repeats a word endlessly weighs like one that uses it this often.
+_SATURATING_USES = 8
 _PRIOR_USES = 4.0
 
 
@@ -44,7 +46,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_rows`` of the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
-    Spark counts in how many toxic and clean texts each word stem occurs; the ``max_stems`` most
+    Spark counts how often toxic and clean texts use each word stem; the ``max_stems`` most
     telling ones form the lexicon, so any language with labels is covered. The trees are trained on
     features for which each text's own fold was left out of the lexicon, and calibrated on margins
     from trees that did not see that fold. Only the text is an input.
@@ -90,8 +92,8 @@ class _StemCounts:
     def __init__(self, sample: DataFrame, max_stems: int):
         sample = sample.select("text", F.expr("2 * fold + toxic").alias("cell"))
         self._sizes = np.zeros(2 * FOLDS)
-        for cell, count in sample.groupBy("cell").count().collect():
-            self._sizes[cell] = count
+        for cell, size in sample.groupBy("cell").agg(F.sum(F.length("text"))).collect():
+            self._sizes[cell] = size
         rate = _toxic_rate(self._sizes.reshape(FOLDS, 2).sum(axis=0))
         uses = sample.mapInArrow(_stem_rows, "stem long, cell int, texts long, uses long")
         sums = {
@@ -99,8 +101,8 @@ class _StemCounts:
             for name in ("texts", "uses")
             for cell in range(2 * FOLDS)
         }
-        toxic, total = F.sum(F.expr("cell % 2 * texts")), F.sum("texts")
-        sums["lean"] = F.when(toxic > 1, (toxic - rate * total) / F.sqrt(total))
+        toxic, total = F.sum(F.expr("cell % 2 * uses")), F.sum("uses")
+        sums["lean"] = F.when(F.sum(F.expr("cell % 2 * texts")) > 1, (toxic - rate * total) / F.sqrt(total))
         stems = uses.groupBy("stem").agg(*(column.alias(name) for name, column in sums.items())).where("lean > 0")
         table = _as_matrix(stems.orderBy(F.desc("lean"), "stem").limit(max_stems).drop("lean"), np.int64)
         self._stems = table[:, 0].astype(np.uint64)
@@ -110,9 +112,9 @@ class _StemCounts:
         folds = np.arange(FOLDS) != leave_out
         rate = _toxic_rate(self._sizes.reshape(FOLDS, 2)[folds].sum(axis=0))
         texts, uses = self._texts[folds].sum(axis=0), self._uses[folds].sum(axis=0)
-        expected = np.outer([1 - rate, rate], np.maximum(texts.sum(axis=0), 1))
-        evidence = (texts * np.log(np.maximum(texts, 1) / expected)).sum(axis=0)
-        telling = (texts[1] > 2 * expected[1] / (1 + rate)) & (evidence >= MIN_EVIDENCE)
+        expected = np.outer([1 - rate, rate], np.maximum(uses.sum(axis=0), 1))
+        evidence = (uses * np.log(np.maximum(uses, 1) / expected)).sum(axis=0)
+        telling = (texts[1] > 1) & (uses[1] > 2 * expected[1] / (1 + rate)) & (evidence >= MIN_EVIDENCE)
         weights = (uses[1] + rate * _PRIOR_USES) / (uses.sum(axis=0) + _PRIOR_USES)
         return Lexicon(self._stems[telling], weights[telling])
 
@@ -128,7 +130,8 @@ def _stem_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, texts in slices(batch["text"].filter(pa.array(cells == cell))):
                 for _, stems, uses in stem_uses(texts):
                     numbers, stems = pd.factorize(stems)
-                    counts = {"texts": np.bincount(numbers), "uses": np.bincount(numbers, uses).astype(np.int64)}
+                    uses = np.bincount(numbers, np.minimum(uses, _SATURATING_USES)).astype(np.int64)
+                    counts = {"texts": np.bincount(numbers), "uses": uses}
                     yield pa.record_batch({"stem": stems.view(np.int64), "cell": np.full(len(stems), cell), **counts})
 
 

@@ -13,13 +13,14 @@ from tradeloom.llm.web_pages import declared_language, host_of, site_of, suffix_
 ENGLISH = "the weather was fine that day and they walked through the town"
 GERMAN = "das wetter war schön und sie gingen zusammen durch die stadt zu"
 EITHER = "taxi"
+EXAMPLES = "doc_id long, lang string, text string"
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     examples = [("en", f"{EITHER} {ENGLISH} {EITHER}"), ("de", f"{EITHER} {GERMAN} {EITHER}")]
     examples += [(None, "nothing"), ("en", None)]
-    return fit_text_model(spark.createDataFrame(examples, "lang string, text string"))
+    return fit_text_model(spark.createDataFrame([(n, *row) for n, row in enumerate(examples)], EXAMPLES))
 
 
 def test_each_kind_of_evidence_settles_an_ambiguous_text_but_not_a_clear_one(spark, model):
@@ -52,7 +53,7 @@ def test_odd_rows(spark, model):
 
 def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
-    untaught = fit_text_model(spark.createDataFrame([], "lang string, text string"))
+    untaught = fit_text_model(spark.createDataFrame([], EXAMPLES))
     assert values(identify_languages(documents(spark, [ENGLISH]), untaught), "language") == ["und"]
 
 

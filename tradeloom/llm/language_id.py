@@ -68,15 +68,18 @@ class TextModel:
 
 
 def fit_text_model(examples: DataFrame, rows_per_language: int = 5_000) -> TextModel:
-    """Count trigrams in about ``rows_per_language`` whole texts of each ``lang``; rows without one teach nothing."""
-    examples = examples.select("lang", "text").where(F.col("lang") != UNDETERMINED)
+    """Count trigrams in about ``rows_per_language`` whole documents of each ``lang``, chosen by a hash of the id.
+
+    Rows without a language teach nothing, and without any example every text is ``und``.
+    """
+    examples = examples.select("doc_id", "lang", "text").where(F.col("lang") != UNDETERMINED)
     sizes = dict(examples.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the examples name more than {MAX_LANGUAGES} languages")
     languages = sorted(sizes)
     number = _place_in(languages, F.col("lang"))
     share = F.get(_numbers(rows_per_language / sizes[language] for language in languages), number)
-    sample = examples.where(uniform("sample", "text") < share).select(number.alias("language"), text_bytes())
+    sample = examples.where(uniform("sample", "doc_id") < share).select(number.alias("language"), text_bytes())
     counted = sample.mapInArrow(_count_trigrams, "language int, bucket long, count long")
     table = counted.groupBy("language", "bucket").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros((len(languages) + 1, 1 << _BUCKET_BITS))

@@ -5,7 +5,9 @@ import random
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import with_clashing_columns
-from tests.support import physical_plan, values
+from tests.support import physical_plan, published_column, stored_rows, values
+from tradeloom.cli import main
+from tradeloom.llm.__main__ import PARSER
 from tradeloom.llm.chat import TURN_OVERHEAD, Template, format_conversations, loss_texts
 
 
@@ -76,3 +78,9 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert format_conversations(table(spark, [])).collect() == []
+
+
+def test_the_command_saves_windows_for_every_conversation(spark, small, output):
+    command = ["chat_windows", "--inputs", small, "--budget", "300", "--result-to", str(output), "--show", "0"]
+    assert main(command, spark, PARSER) == 0
+    assert set(published_column(output, "conv_id")) == {row["conv_id"] for row in stored_rows(small, "conversations")}

@@ -7,9 +7,10 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, text_of, with_clashin
 from tests.support import values
 from tradeloom.llm.boosting import IsotonicCurve, fit_calibrated
 from tradeloom.llm.jobs import toxicity_scores
+from tradeloom.llm.models import load_model, save_model
 from tradeloom.llm.tables import read_table
 from tradeloom.llm.texts import Texts
-from tradeloom.llm.toxicity import fit_toxicity, score_toxicity
+from tradeloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tradeloom.llm.toxicity_features import FEATURES, Lexicon, dense_features
 
 NO_STEMS = Lexicon(np.empty(0, np.uint64), np.empty(0))
@@ -49,10 +50,12 @@ def test_trees_learn_an_interaction_with_calibrated_chances():
     assert np.abs(curve(trees.margins(rows[4_000:])) - truth[4_000:]).mean() < 0.04
 
 
-def test_unknown_insults_are_learned_and_odd_rows_are_scored(spark):
+def test_unknown_insults_are_learned_and_odd_rows_are_scored_by_the_saved_model(spark, output):
     texts = [text_of(prose(n, 30), [f"grobl{n}", "groblish"] * (n % 4 == 0)) for n in range(200)]
     labels = [(n, int(n % 4 == 0)) for n in range(200)] + [(None, 1), (1, None), (4, 0), (999, 1)]
     model = fit_toxicity(with_clashing_columns(documents(spark, texts)), spark.createDataFrame(labels, LABELS))
+    save_model(spark, model, str(output))
+    model = load_model(spark, ToxicityModel, str(output))
     assert model.lexicon.readable()["grobl"] > 0.9
 
     rows = [*enumerate(ODD_TEXTS), *[(None, text_of(prose(500, 100_000), ["GR0BLED"] * 9_000))] * 2]

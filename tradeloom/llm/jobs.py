@@ -1,7 +1,8 @@
 """The corpus operators with production settings, over the Parquet tables of one folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding) and
+``conversations`` (conv_id, turn, role, text). A job reads only the tables that it needs.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.execution import scratch_folder
+from tradeloom.llm.chat import format_conversations
 from tradeloom.llm.decontamination import find_contamination
 from tradeloom.llm.importance import fit_importance, resample
 from tradeloom.llm.jaccard_join import JaccardJoin
@@ -97,6 +99,11 @@ def corpus_languages(spark: SparkSession, inputs: str) -> DataFrame:
     return identified.withColumn("accepted", is_accepted())
 
 
+def chat_windows(spark: SparkSession, inputs: str, budget: int = 1024) -> DataFrame:
+    """Format every conversation as training windows of whole turns, with their loss masks."""
+    return format_conversations(read_table(spark, inputs, "conversations"), budget)
+
+
 def quality_selection(spark: SparkSession, inputs: str, share: float = 0.8, max_target_rows: int = 50_000) -> DataFrame:
     """Rank all documents by their likeness to those labelled good, and select a ``share`` of them.
 

@@ -10,8 +10,16 @@ from pyspark.sql.types import StructType
 
 from tradeloom.execution import materialize
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of a corpus folder. Unless the session says otherwise, its texts reach Python 4 MB at a time.
+
+    Spark's default of 64 MB is held several times over, outside the heap, by every running task.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(4 << 20))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

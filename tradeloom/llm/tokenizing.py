@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str, special_strings_as_text: bool = False):
+        # A task has one core, and each further thread would keep a heap and a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -42,6 +45,7 @@ class Encoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.data)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         ids = self._remembered_ids(pieces) if self._cuts_words else self._library_ids(pieces)
+        pa.default_memory_pool().release_unused()
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)]
 
     def _remembered_ids(self, pieces: pa.Array) -> pa.Array:

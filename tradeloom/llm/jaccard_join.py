@@ -64,7 +64,8 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between representatives: ``left_id``, the greater ``right_id``, and their ``similarity``."""
-        links = self._verified(self._candidates(self._matches(self._postings, self._postings)))
+        matches = self._matches(_in_one_block(self._postings), _in_every_block(self._postings))
+        links = self._verified(self._candidates(matches))
         ends = ("least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id")
         return links.selectExpr(*ends, "overlap / (left_size + right_size - overlap) AS similarity")
 
@@ -82,8 +83,10 @@ class JaccardJoin:
         largest = F.max(F.struct("count", "component"))["component"].alias("largest")
         mixed = tallies.groupBy("token").agg(largest, F.count("*").alias("components")).where("components > 1")
         postings = postings.join(materialize(mixed, "mixed-tokens"), "token")
-        inside, outside = postings.where("component = largest"), postings.where("component != largest")
-        matches = self._matches(outside, postings, apart=True).union(self._matches(inside, outside))
+        # Only the sets outside a token's largest component are repeated for each of its blocks.
+        dealt, outside = _in_one_block(postings), _in_every_block(postings.where("component != largest"))
+        inside = dealt.where("component = largest")
+        matches = self._matches(outside, dealt, apart=True).union(self._matches(inside, outside))
         connected = connect(self._verified(self._candidates(matches).join(tried, _PAIR, "left_anti")), connected)
         return with_component(self.membership(), connected, "representative_id", "component_id")
 
@@ -116,12 +119,11 @@ class JaccardJoin:
         """
         names = (*_POSTING, "component") if apart else _POSTING
 
-        def side(postings: DataFrame, prefix: str, block: Column) -> DataFrame:
-            return postings.select("token", block.alias("block"), *(F.col(n).alias(f"{prefix}_{n}") for n in names))
+        def side(postings: DataFrame, prefix: str) -> DataFrame:
+            return postings.selectExpr("token", "block", *(f"{name} AS {prefix}_{name}" for name in names))
 
-        indexed = smaller.where(F.col("rest") >= self._needed_overlap(2 * F.col("size")))
-        left = side(indexed, "left", F.pmod(F.xxhash64("id"), "blocks"))
-        right = side(larger, "right", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        left = side(smaller.where(F.col("rest") >= self._needed_overlap(2 * F.col("size"))), "left")
+        right = side(larger, "right")
         in_order = F.expr("left_size < right_size OR left_size = right_size AND left_id < right_id")
         matches = left.join(right, ["token", "block"]).where(in_order & self._passes_length_and_position())
         if apart:
@@ -180,6 +182,14 @@ def differing_at_least(left: np.ndarray, right: np.ndarray, depth: int = SUFFIX_
     return below + 1 - found + differing_at_least(left[place + found :], right[middle + 1 :], depth - 1)
 
 
+def _in_one_block(postings: DataFrame) -> DataFrame:
+    return postings.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+
+
+def _in_every_block(postings: DataFrame) -> DataFrame:
+    return postings.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+
 def _suffix_overlaps(lefts: pa.Array, rights: pa.Array, needed: pa.Array) -> pa.Array:
     """The tokens that two suffixes share, or 0 where the suffix filter shows that they are too few."""
     overlaps = np.zeros(len(needed), np.int64)

@@ -188,3 +188,11 @@ def test_a_run_is_sound_only_if_it_rewrote_everything_and_lost_no_rows(spark, in
         ("2026 08 Aug.xlsx", "missing"),
         ("primary", "lost_rows"),
     ]
+
+
+def test_content_without_line_ends_is_refused_before_it_fills_the_memory(monkeypatch):
+    monkeypatch.setattr(archives, "CHUNK_BYTES", 4)
+    monkeypatch.setattr(archives, "MAX_LINE_BYTES", 10)
+    assert b"".join(archives.unpacked_bytes(b"nine byte\n" * 3)) == b"nine byte\n" * 3
+    with pytest.raises(ValueError, match="a line is longer"):
+        list(archives.unpacked_bytes(b"x" * 100))

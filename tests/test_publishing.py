@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import backups_of, part_files, published_column, published_csv, values
 from tradeloom.errors import CheckFailed
-from tradeloom.execution import materialize, scratch_scope, shared_folder
+from tradeloom.execution import concurrently, materialize, scratch_scope, shared_folder
 from tradeloom.formats import CSV
 from tradeloom.functions.names import folder_label
 from tradeloom.paths import ClusterPath
@@ -170,7 +170,7 @@ def test_named_files_are_saved_once_and_stay_in_their_folder(spark, output):
 
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope():
-        (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+        ((file,),) = concurrently(spark, lambda: materialize(spark.range(1, numPartitions=1)).inputFiles())
         assert shared_folder(spark).removeprefix("file:") in file and ClusterPath(spark, file).exists()
     assert not ClusterPath(spark, file).exists()
     assert ClusterPath(spark, shared_folder(spark)).exists()

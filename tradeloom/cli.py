@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from tradeloom.catalog import all_jobs
 from tradeloom.errors import CheckFailed, InputError
+from tradeloom.execution import scratch_scope
 from tradeloom.plans.landing import land_arrivals, land_inputs
 from tradeloom.session import build_session
 from tradeloom.sinks.outputs import unused_folders
@@ -38,17 +39,18 @@ def main(
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tradeloom").setLevel(logging.INFO)
     try:
-        result = command(spark or build_session(f"tradeloom {command.__name__}"), **options)
+        with scratch_scope():
+            result = command(spark or build_session(f"tradeloom {command.__name__}"), **options)
+            if result_to:
+                result.write.parquet(result_to)
+            if show:
+                result.show(show, truncate=40)
     except CheckFailed as failure:
         log.error("%s", failure)
         return EXIT_CHECK_FAILED
     except InputError as error:
         log.error("%s", error)
         return EXIT_BAD_INPUT
-    if result_to:
-        result.write.parquet(result_to)
-    if show:
-        result.show(show, truncate=40)
     return 0
 
 

@@ -26,6 +26,8 @@ from tradeloom.sources.schemas import LONG, schema_of
 ship_with_tasks(__name__)
 
 CHUNK_BYTES = 4 << 20
+# Content that runs this far without a line end is no table, and must not fill a worker's memory.
+MAX_LINE_BYTES = 256 << 20
 
 _CHUNK_SCHEMA = schema_of(
     "first_line_no", "starts_content", "text", "error", first_line_no=LONG, starts_content=BooleanType()
@@ -66,7 +68,10 @@ def unpacked_bytes(payload: bytes) -> Iterator[bytes]:
     if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream, mode="rb")
     while piece := stream.read(CHUNK_BYTES):
-        yield piece + stream.readline()
+        rest_of_line = stream.readline(MAX_LINE_BYTES + 1)
+        if len(rest_of_line) > MAX_LINE_BYTES:
+            raise ValueError(f"a line is longer than {MAX_LINE_BYTES} bytes")
+        yield piece + rest_of_line
 
 
 def _chunk_rows(payload: bytes | None) -> Iterator[dict]:

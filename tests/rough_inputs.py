@@ -14,6 +14,7 @@ ID_STEP = 997
 _ORIGIN_COLUMNS = {
     "file_name", "landed_at", "shop", "exported_ts", "fetched_at", "sheet", "edition", "source_file", "sheet_name",
     "feed", "account", "dataset", "folder", "size_bytes", "modified_at", "received_at", "sender", "body_html",
+    "noted_at",
 }
 _ODD_TEXTS = (
     "", " ", "\xa0", "-", "None", "NA", "null", "0", "-0", "-2.5", "2.50", "1e3", "+1", ".5", "5.", "1,5",

@@ -354,3 +354,23 @@ def test_a_fetch_replaces_its_file_even_when_it_returns_to_older_content(spark,
             ("replaced", 2, 2),
             ("unchanged", 0, 0),
         ]
+
+
+def test_a_workbook_is_held_against_the_last_run_only(run):
+    names = [f"2026 0{month} Abc.xlsx" for month in range(1, 7)]
+    files = rows("file_name row_total", *zip(names, [98, 97, 0, None, 5]), ("copy.xlsx", 0), dataset="monthly")
+    noted = rows("file_name", *names[:4], names[5], folder="unit1", noted_at=NOW, row_total=100)
+    noted += rows("file_name", names[4], folder="unit1", noted_at=NOW - SECOND, row_total=100)
+    found = run("workbook_volume_check", "file_name finding", stored_files=files, run_counts=noted)
+    assert [finding for _, finding in found] == ["kept", "lost_rows", "empty", "unreadable", "new", "gone"]
+
+
+def test_an_order_outlives_a_cut_off_fetch_and_the_file_is_asked_for_again(run):
+    columns, day = "order_number order_status", {"created_time": "01/09/2026 10:00:00\t"}
+    lines = rows(columns, ("A", "To ship"), ("B", "To ship"), (" ", "To ship"), fetched_at=NOW - SECOND, **day)
+    lines += rows(columns, ("A\t", "Shipped"), fetched_at=NOW, **day)
+    for name in ("2026-09-01 (1).csv", "2026-08-31.csv"):
+        lines += rows(columns, ("A", "Copy"), fetched_at=NOW, file_name=name, **day)
+    assert run("video_order_lines", columns, video_orders=lines) == [("A", "Shipped"), ("B", "To ship")]
+    found = run("video_export_check", "file_name verdict", video_orders=lines)
+    assert [verdict for _, verdict in found] == ["wrong_day", "unnamed", "shrunk"]

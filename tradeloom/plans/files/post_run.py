@@ -12,12 +12,13 @@ from tradeloom.execution import materialize
 from tradeloom.functions.dates import moment
 from tradeloom.functions.text import first_match
 from tradeloom.operators.baseline import judge_runs
+from tradeloom.operators.joins import keep_listed
 from tradeloom.operators.shaping import keep_where, records, stack
 from tradeloom.parameters import DEFAULT_NOW, month_abbreviation, shift_month
 from tradeloom.plans.files.backups import ROW_TOLERANCE_PERCENT, SERIES, named_backups
 from tradeloom.plans.files.freshness import BUILT_TABLE
-from tradeloom.plans.files.listing import dataset
-from tradeloom.plans.files.workbooks import workbook_findings
+from tradeloom.plans.files.listing import dataset, read_dataset
+from tradeloom.plans.files.workbooks import MONTHLY_NAME, workbook_findings
 from tradeloom.sinks.guards import offender_problems, passes
 from tradeloom.sources.inputs import read_input
 
@@ -44,6 +45,42 @@ def post_run_check(
     return findings
 
 
+@job
+def workbook_volume_check(
+    spark: SparkSession, inputs: str, *, tolerance_percent: int = ROW_TOLERANCE_PERCENT, strict: bool = False
+) -> DataFrame:
+    """Hold every monthly workbook's rows against those noted after its business unit's last good run.
+
+    A month fails if its workbook is ``gone``, ``unreadable`` or ``empty``, or has ``lost_rows`` by more
+    than the tolerance; otherwise it is ``kept`` or ``new``. Failures are logged, or raised if ``strict``.
+    """
+    workbooks, noted = read_dataset(spark, inputs, "monthly"), read_input(spark, inputs, "run_counts")
+    findings = materialize(workbook_volumes(workbooks, noted, tolerance_percent), "findings")
+    failures = findings.where("NOT passed").select("folder", "file_name", "finding")
+    passes("a month has lost rows", offender_problems(failures, "fails"), strict)
+    return findings
+
+
+def workbook_volumes(workbooks: DataFrame, run_counts: DataFrame, tolerance_percent: int) -> DataFrame:
+    """Both sides meet in one aggregation. If a run noted a workbook twice, the larger count is the baseline."""
+    last_runs = run_counts.groupBy("folder").agg(F.max("noted_at").alias("noted_at"))
+    noted = keep_listed(run_counts, last_runs, ["folder", "noted_at"]).withColumnRenamed("row_total", "baseline")
+    present = workbooks.where(F.col("file_name").rlike(MONTHLY_NAME))
+    measures = (F.max(name).alias(name) for name in ("file_id", "row_total", "baseline"))
+    finding = first_match(
+        [
+            (F.isnull("file_id"), "gone"),
+            (F.isnull("row_total"), "unreadable"),
+            (F.col("row_total") == 0, "empty"),
+            (F.isnull("baseline"), "new"),
+            (100 * F.col("row_total") < (100 - tolerance_percent) * F.col("baseline"), "lost_rows"),
+        ],
+        "kept",
+    )
+    months = stack(present, noted).groupBy("folder", "file_name").agg(*measures).withColumn("finding", finding)
+    return months.withColumn("passed", F.col("finding").isin("new", "kept")).drop("file_id")
+
+
 def output_freshness(files: DataFrame, today: date, run_start: datetime) -> DataFrame:
     """Every run must rewrite the workbooks of this month and the last, and the all-time table."""
     months = (shift_month(today, -1), shift_month(today))

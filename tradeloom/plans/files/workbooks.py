@@ -11,6 +11,8 @@ from tradeloom.functions.text import first_match
 from tradeloom.operators.joins import flag_listed, lookup, match
 from tradeloom.plans.files.listing import read_dataset
 
+MONTHLY_NAME = r"^\d{4} \d\d [A-Z][a-z]{2}\.xlsx\z"
+
 
 @job
 def input_file_selection(spark: SparkSession, inputs: str) -> DataFrame:
@@ -67,7 +69,7 @@ def workbook_findings(files: DataFrame) -> DataFrame:
         [
             (name.startswith("~$"), "lock"),
             (name.rlike(r"^\d{4} Report\.xlsx\z"), "yearly"),
-            (~name.rlike(r"^\d{4} \d\d [A-Z][a-z]{2}\.xlsx\z"), "stray"),
+            (~name.rlike(MONTHLY_NAME), "stray"),
             (F.isnull("row_total"), "unreadable"),
             (F.col("row_total") == 0, "empty"),
         ],

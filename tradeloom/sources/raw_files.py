@@ -8,6 +8,7 @@ The folder of each input, and what its path levels mean::
     distributor_rows/<edition>/<source_file>/<sheet_name>.csv  CSV or workbooks, cells by header
     ledger_rows/<sheet>.csv, master_sheets/<sheet>.csv         CSV or workbooks, cells by header
     erp_lines/, erp_orders/, product_master/, customer_master/ CSV or workbooks, cells by header
+    run_counts/                                                CSV or workbooks, cells by header
     export_lines/<feed>/<account>/<file_name>                  text, one row per line
     stored_files/<dataset>/<folder>/<file_name>                anything, one row per file
     report_mails/                                              saved mails, one row per file
@@ -53,6 +54,7 @@ PATH_LEVELS = {
     "customer_master": (),
     "export_lines": ("feed", "account", "file_name"),
     "stored_files": ("dataset", "folder", "file_name"),
+    "run_counts": (),
     "report_mails": (),
 }
 

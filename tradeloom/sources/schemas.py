@@ -105,6 +105,9 @@ INPUT_SCHEMAS = {
         "file_id", "dataset", "folder", "file_name", "size_bytes", "modified_at", "row_total", "payload",
         file_id=LONG, size_bytes=LONG, modified_at=TIME, row_total=LONG, payload=BINARY,
     ),
+    "run_counts": schema_of(
+        "row_id", "folder", "noted_at", "file_name", "row_total", row_id=LONG, noted_at=TIME, row_total=LONG
+    ),
     "report_mails": schema_of(
         "mail_id", "message_key", "received_at", "sender", "subject", "body_html", "attachments",
         mail_id=LONG, received_at=TIME, attachments=ArrayType(schema_of("file_name", "payload", payload=BINARY)),

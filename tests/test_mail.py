@@ -158,6 +158,6 @@ def test_routes_can_be_configured(spark, inputs, output, tmp_path):
 
 
 def test_every_named_entity_is_decoded_once(spark, inputs):
-    link = "https&colon;&sol;&sol;a.example/by&lowbar;branch&lowbar;Stok?a&equals;&amp;sol;"
+    link = "https&colon;&sol;&sol;a.example/by&lowbar;branch&lowbar;Stok?a&equals;&amp;sol;b"
     (found,) = report_link_collection(spark, inputs(report_mails=[mail(body_html=f'<a href="{link}">x</a>')])).collect()
-    assert found.url == "https://a.example/by_branch_Stok?a=&sol;" and found.route != "Unsorted"
+    assert found.url == "https://a.example/by_branch_Stok?a=&sol;b" and found.route != "Unsorted"

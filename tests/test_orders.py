@@ -101,7 +101,7 @@ def test_geography_stops_without_files_or_master_columns(spark, inputs, tmp_path
     spark.sql("SELECT 1L AS row_id, 'city' AS sheet, 'a' AS city").write.parquet(
         str(tmp_path / "master_sheets.parquet")
     )
-    with pytest.raises(InputError, match="standard_city, province"):
+    with pytest.raises(InputError, match="province, .*standard_city"):
         order_geography(spark, str(tmp_path))
 
 

@@ -245,16 +245,16 @@ def test_recent_orders_are_found_without_opening_older_files(spark, inputs, outp
     def september():
         return values(orders_sold_in(spark, folder, OutputFolder(spark, str(output)), [date(2026, 9, 1)]), "file_name")
 
-    folder = inputs(order_reports=[report("july", "01/07/2026")])
-    inputs.add(folder, order_reports=[report("split", "01/08/2026", "Elsewhere")])
+    folder = inputs(order_reports=[report("split", "01/08/2026", "Elsewhere")])
+    inputs.add(folder, order_reports=[report("july", "01/07/2026")])
     inputs.add(folder, order_reports=[report("split", "01/09/2026"), report("sound", "02/09/2026")])
-    july, august, _ = part_files(Path(folder) / "order_reports.parquet")
+    august, july, _ = part_files(Path(folder) / "order_reports.parquet")
     for second, path in enumerate([july, august], 1):
         os.utime(path, (second, second))
     assert september() == ["SOUND"]
 
-    # This change is made up for the test: whoever opens the file again finds a September order.
-    july.write_bytes(july.read_bytes().replace(b"01/07/2026", b"01/09/2026"))
+    # The damage is made up for the test: whoever opens this file fails.
+    july.write_text("no Parquet")
     os.utime(july, (1, 1))
     inputs.add(folder, order_reports=[report("late", "03/09/2026")])
     assert september() == ["LATE", "SOUND"]

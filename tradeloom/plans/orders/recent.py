@@ -36,7 +36,9 @@ def orders_sold_in(spark: SparkSession, inputs: str, folder: OutputFolder, month
     landed = ClusterPath(spark, inputs) / "order_reports.parquet"
     if months is None or not landed.exists():
         return sold_in(orders_from_inputs(spark, inputs), months)
-    reports, product_master = read_landed(spark, inputs, "order_reports"), read_input(spark, inputs, "product_master")
+    of_scan = ("_metadata.file_path AS part_path", "_metadata.file_modification_time AS part_time")
+    reports = read_landed(spark, inputs, "order_reports", *of_scan)
+    product_master = read_input(spark, inputs, "product_master")
     table = Table(folder, "order_report_index", keeps_backups=False)
     parts = read_files(spark, [str(landed)]).selectExpr("file_path AS part_path", "file_time AS part_time")
     known = keep_listed(table.read(_INDEX_SCHEMA), parts, _PART)

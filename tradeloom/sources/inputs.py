@@ -36,7 +36,7 @@ def read_input(
     """
     folder, schema = ClusterPath(spark, inputs), INPUT_SCHEMAS[name]
     if (folder / f"{name}.parquet").exists():
-        return read_landed(spark, inputs, name, lenient).selectExpr(*schema.names)
+        return read_landed(spark, inputs, name, lenient=lenient).selectExpr(*schema.names)
     if (folder / name).exists():
         return raw_files.land(folder / name, lenient=lenient).selectExpr(*schema.names)
     if optional:
@@ -44,8 +44,8 @@ def read_input(
     raise InputError(f"{inputs} has neither {name}.parquet nor a folder {name}")
 
 
-def read_landed(spark: SparkSession, inputs: str, name: str, lenient: bool = False) -> DataFrame:
-    """A landed input, with the ``part_path`` and ``part_time`` of the Parquet file that holds each row.
+def read_landed(spark: SparkSession, inputs: str, name: str, *of_scan: str, lenient: bool = False) -> DataFrame:
+    """A landed input, followed by the expressions ``of_scan``, which may use the Parquet files' ``_metadata``.
 
     Where a raw file has arrived several times, only the rows of its last arrival count.
     """
@@ -53,11 +53,10 @@ def read_landed(spark: SparkSession, inputs: str, name: str, lenient: bool = Fal
     present = spark.read.parquet(location).columns
     if not lenient:
         require_columns(present, schema.names, name)
-    part = ("_metadata.file_path AS part_path", "_metadata.file_modification_time AS part_time")
     if not set(_ARRIVAL) <= set(present):
-        return spark.read.schema(schema).parquet(location).selectExpr("*", *part)
+        return spark.read.schema(schema).parquet(location).selectExpr("*", *of_scan)
     arrivals = spark.read.schema(StructType([*schema, *schema_of(*_ARRIVAL)])).parquet(location)
-    return last_arrivals(arrivals.selectExpr("*", *part))
+    return last_arrivals(arrivals.selectExpr("*", *of_scan))
 
 
 def last_arrivals(arrivals: DataFrame) -> DataFrame:

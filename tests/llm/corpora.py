@@ -6,6 +6,9 @@ import re
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.support import bag
 
@@ -36,22 +39,29 @@ def ascii_lower(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
+def frame(spark, rows, columns: str):
+    """A table from tuples. It goes through Arrow, so that scanning it needs no Python worker."""
+    schema = StructType.fromDDL(columns)
+    records = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(records if rows else [], schema).coalesce(3)
+
+
 def documents(spark, texts):
     """Documents from (id, text) pairs, or from texts that are then numbered."""
     rows = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(texts)]
-    return spark.createDataFrame(rows, "doc_id long, text string").coalesce(3)
+    return frame(spark, rows, "doc_id long, text string")
 
 
 def with_clashing_columns(rows):
     return rows.selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING))
 
 
-def assert_matches_sql(frame, folder, statement: str) -> None:
+def assert_matches_sql(rows, folder, statement: str) -> None:
     with duckdb.connect() as database:
         for name in ("documents", "benchmark", "conversations"):
             database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         result = database.execute(statement)
         columns, wanted = [column[0] for column in result.description], bag(result.fetchall())
-    got = bag(frame.select(*columns).collect())
-    assert frame.columns[: len(columns)] == columns
+    got = bag(rows.select(*columns).collect())
+    assert rows.columns[: len(columns)] == columns
     assert (list(got - wanted)[:3], list(wanted - got)[:3]) == ([], [])

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import frame, with_clashing_columns
 from tests.support import physical_plan, published_column, stored_rows, values
 from tradeloom.cli import main
 from tradeloom.llm.__main__ import PARSER
@@ -12,7 +12,7 @@ from tradeloom.llm.chat import TURN_OVERHEAD, Template, format_conversations, lo
 
 
 def table(spark, rows):
-    return spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(2)
+    return frame(spark, rows, "conv_id long, turn long, role string, text string")
 
 
 def read_back(windows):

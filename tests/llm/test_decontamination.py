@@ -12,6 +12,7 @@ from tests.llm.corpora import (
     ascii_lower,
     assert_matches_sql,
     documents,
+    frame,
     prose,
     text_of,
     with_clashing_columns,
@@ -34,7 +35,7 @@ def occurrences(items, words, window):
 
 
 def benchmark(spark, rows):
-    return spark.createDataFrame(rows, "item_id long, text string")
+    return frame(spark, rows, "item_id long, text string")
 
 
 @settings(deadline=None, database=None, max_examples=500)

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, with_clashing_columns
+from tests.llm.corpora import documents, frame, with_clashing_columns
 from tests.support import values
 from tradeloom.llm.components import connect
 from tradeloom.llm.tables import one_row_per_id, totals_before
@@ -52,6 +52,6 @@ def test_totals_run_on_across_tasks(spark, many_partitions):
 def test_components_of_a_shuffled_path_and_their_extension(spark):
     path = random.Random(1).sample(range(100, 140), 40)
     schema = "left_id long, right_id long"
-    first = connect(spark.createDataFrame([*zip(path, path[1:]), (7, 5), (5, 5)], schema))
+    first = connect(frame(spark, [*zip(path, path[1:]), (7, 5), (5, 5)], schema))
     assert dict(first.collect()) == {7: 5, **dict.fromkeys(range(101, 140), 100)}
-    assert set(values(connect(spark.createDataFrame([(120, 7)], schema), first), "component")) == {5}
+    assert set(values(connect(frame(spark, [(120, 7)], schema), first), "component")) == {5}

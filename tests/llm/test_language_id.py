@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, with_clashing_columns
+from tests.llm.corpora import documents, frame, with_clashing_columns
 from tests.support import values
 from tradeloom.llm.jobs import corpus_languages
 from tradeloom.llm.language_id import fit_text_model, identify_languages, is_accepted, keep_languages
@@ -20,7 +20,7 @@ EXAMPLES = "doc_id long, lang string, text string"
 def model(spark):
     examples = [("en", f"{EITHER} {ENGLISH} {EITHER}"), ("de", f"{EITHER} {GERMAN} {EITHER}")]
     examples += [(None, "nothing"), ("en", None)]
-    return fit_text_model(spark.createDataFrame([(n, *row) for n, row in enumerate(examples)], EXAMPLES))
+    return fit_text_model(frame(spark, [(n, *row) for n, row in enumerate(examples)], EXAMPLES))
 
 
 def test_each_kind_of_evidence_settles_an_ambiguous_text_but_not_a_clear_one(spark, model):
@@ -37,7 +37,7 @@ def test_each_kind_of_evidence_settles_an_ambiguous_text_but_not_a_clear_one(spa
         (ENGLISH, "a.one.example", "de"): "en",
     }
     rows = [(number, *row) for number, row in enumerate([*cases, *context])]
-    pages = spark.createDataFrame(rows, "doc_id long, text string, host string, declared string")
+    pages = frame(spark, rows, "doc_id long, text string, host string, declared string")
     found = identify_languages(pages, model, host=F.col("host"), declared=F.col("declared"))
     assert [language for _, language in values(found, "doc_id", "language")[: len(cases)]] == list(cases.values())
 
@@ -53,7 +53,7 @@ def test_odd_rows(spark, model):
 
 def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
-    untaught = fit_text_model(spark.createDataFrame([], EXAMPLES))
+    untaught = fit_text_model(frame(spark, [], EXAMPLES))
     assert values(identify_languages(documents(spark, [ENGLISH]), untaught), "language") == ["und"]
 
 

@@ -3,14 +3,14 @@
 import numpy as np
 import pytest
 
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import frame, with_clashing_columns
 from tests.support import stored_rows, values
 from tradeloom.llm.jobs import nearest_embeddings
 from tradeloom.llm.neighbours import build_forest, search_forest
 
 
 def table(spark, rows):
-    return spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(2)
+    return frame(spark, rows, "vec_id long, embedding array<double>")
 
 
 def recall(found, vectors, k):

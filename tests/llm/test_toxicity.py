@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, documents, prose, text_of, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, text_of, with_clashing_columns
 from tests.support import values
 from tradeloom.llm.boosting import IsotonicCurve, fit_calibrated
 from tradeloom.llm.jobs import toxicity_scores
@@ -53,7 +53,7 @@ def test_trees_learn_an_interaction_with_calibrated_chances():
 def test_unknown_insults_are_learned_and_odd_rows_are_scored_by_the_saved_model(spark, output):
     texts = [text_of(prose(n, 30), [f"grobl{n}", "groblish"] * (n % 4 == 0)) for n in range(200)]
     labels = [(n, int(n % 4 == 0)) for n in range(200)] + [(None, 1), (1, None), (4, 0), (999, 1)]
-    model = fit_toxicity(with_clashing_columns(documents(spark, texts)), spark.createDataFrame(labels, LABELS))
+    model = fit_toxicity(with_clashing_columns(documents(spark, texts)), frame(spark, labels, LABELS))
     save_model(spark, model, str(output))
     model = load_model(spark, ToxicityModel, str(output))
     assert model.lexicon.readable()["grobl"] > 0.9
@@ -67,7 +67,7 @@ def test_unknown_insults_are_learned_and_odd_rows_are_scored_by_the_saved_model(
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)]])
 def test_nothing_is_toxic_without_toxic_examples(spark, labels):
     docs = documents(spark, ["you idiot", None])
-    model = fit_toxicity(docs, spark.createDataFrame(labels, LABELS))
+    model = fit_toxicity(docs, frame(spark, labels, LABELS))
     (score,) = set(values(score_toxicity(docs, model), "score"))
     assert 0 <= score < 0.5 and score_toxicity(documents(spark, []), model).collect() == []
 

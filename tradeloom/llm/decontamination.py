@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tradeloom.execution import materialize
 from tradeloom.llm.suffix_automaton import SuffixAutomaton
 from tradeloom.llm.tables import with_fields
-from tradeloom.llm.texts import Texts, byte_classes, merged, per_text, struct_of, text_bytes, tuple_lists
+from tradeloom.llm.texts import Texts, Words, byte_classes, merged, per_text, struct_of, text_bytes, tuple_lists
 
 # After A to Z are lower-cased, a word is a run of digits, a to z and characters beyond ASCII.
 WORD_BYTES = byte_classes(rb"[0-9a-z\x80-\xFF]")
@@ -26,6 +27,11 @@ _FINDINGS = (
     "n_words long, n_hit long, longest_match int, spans array<struct<start:int, stop:int>>, "
     "item_ids array<string>, clean_text binary"
 )
+_NOTHING_FOUND = {
+    "longest_match": "0",
+    "spans": "CAST(NULL AS array<struct<start:int, stop:int>>)",
+    "item_ids": "CAST(NULL AS array<string>)",
+}
 
 
 def find_contamination(
@@ -42,16 +48,14 @@ def find_contamination(
     - ``clean_text``: the text less the spans
 
     No more than about ``shard_bytes`` of items are ever collected and broadcast; a Python worker
-    needs some 70 times that for the automaton. A larger benchmark takes one pass per shard.
+    needs some 120 times that for the automaton. A larger benchmark takes one pass per shard.
 
     Every row is judged on its own, whatever its id, so repeated rows repeat. A null or empty text
     has no words and is clean; texts of any length are read whole. Items without words match
     nothing, repeated items count once, and an item without an id hits words but is not listed.
     An empty benchmark leaves everything clean.
     """
-    nothing = {"longest_match": "0", "spans": "CAST(NULL AS array<struct<start:int, stop:int>>)"}
-    nothing["item_ids"] = "CAST(NULL AS array<string>)"
-    found = docs.withColumns({name: F.expr(value) for name, value in nothing.items()})
+    found = docs.withColumns({name: F.expr(value) for name, value in _NOTHING_FOUND.items()})
     for number, shard in enumerate(_item_shards(benchmark, shard_bytes)):
         if number:
             found = materialize(found.drop("clean_text"), "benchmark-matches")
@@ -93,17 +97,18 @@ class _Matcher:
                 item_sets[row][id(items)] = items
         spans = [merged(own) for own in spans]
         item_ids = [sorted(set(old or ()).union(*new.values()) - {None}) for old, new in zip(item_ids, item_sets)]
-        words.texts = texts
+        as_written = replace(words, texts=texts)
+        clean_texts = [as_written.without(row, own) if own else None for row, own in enumerate(spans)]
         return struct_of(
             n_words=words.counts(),
             n_hit=np.array([sum(stop - start for start, stop in own) for own in spans], np.int64),
             longest_match=longest,
             spans=pa.array(spans, _SPANS),
             item_ids=pa.array(item_ids, pa.list_(pa.string())),
-            clean_text=pa.array([words.without(row, own) if own else None for row, own in enumerate(spans)], "binary"),
+            clean_text=pa.array(clean_texts, pa.binary()),
         )
 
-    def _known_runs(self, words) -> Iterator[tuple[int, int, list[int]]]:
+    def _known_runs(self, words: Words) -> Iterator[tuple[int, int, list[int]]]:
         """A word that no item has resets the automaton, so only long enough runs of the others are streamed."""
         numbers = self._vocabulary.get_indexer(words.hashes())
         unknown = np.flatnonzero(numbers < 0)
@@ -132,4 +137,4 @@ def _findings(shard: Broadcast, window: int) -> Column:
             shard.value["matcher"] = _Matcher(shard.value["items"], window)
         return shard.value["matcher"].add_findings(texts, *so_far)
 
-    return per_text(find, _FINDINGS, "longest_match", "spans", "item_ids")
+    return per_text(find, _FINDINGS, *_NOTHING_FOUND)

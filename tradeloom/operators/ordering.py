@@ -87,7 +87,8 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrN
     if group:
         earlier = Window.partitionBy(*group).orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
         offset = or_else(F.sum("_rows").over(earlier), 0) - F.col("_first_place")
-        numbered = match(placed, stretches.select(*stretch, offset.alias("_offset")), stretch, null_matches=True)
+        offsets = materialize(stretches.select(*stretch, offset.alias("_offset")), "offsets")
+        numbered = match(placed, offsets, stretch, null_matches=True)
     else:
         numbered = placed.withColumn("_offset", F.get(_partition_offsets(stretches), "_partition"))
     return numbered.select(*rows.columns, F.expr("_place + _offset + 1").alias(name))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.errors import InputError
+from tradeloom.execution import materialize
 from tradeloom.formats import TEXT
 from tradeloom.functions.dates import WORDY_DATE, parse_date
 from tradeloom.functions.delimited import pipe_fields
@@ -115,7 +116,7 @@ def product_lines(export_lines: DataFrame, quarters: list[str] | None = None) ->
         lines = lines.where(file_quarter().isin(quarters))
     indent = F.octet_length("line_text") - F.octet_length(F.ltrim("line_text"))
     labelled = (
-        after_header(lines, banners(lines, HEADER_LINES).drop("banner"))
+        after_header(lines, materialize(banners(lines, HEADER_LINES).drop("banner"), "headers"))
         .withColumns({"depth": F.floor(indent / INDENT), "line_text": F.ltrim("line_text")})
         .withColumn("label", F.substring_index("line_text", "|", 1))
         .withColumn("label", trim("label"))

@@ -74,7 +74,7 @@ def quarter_scope_shortfall(spark: SparkSession, inputs: str) -> DataFrame:
     """
     reports = read_input(spark, inputs, "order_reports")
     accepted_files = drop_listed(first_orders(reports), rejected_files(reports), ["file_name"])
-    filed = match(reports.where(is_known_marketplace()), accepted_files, ["file_name"])
+    filed = match(reports.where(is_known_marketplace()), materialize(accepted_files, "files"), ["file_name"])
     return scope_shortfall(typed_orders(filed, read_input(spark, inputs, "product_master"), also=["first_order_on"]))
 
 

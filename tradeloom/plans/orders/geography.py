@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.errors import InputError
+from tradeloom.execution import materialize
 from tradeloom.functions.delimited import cell_at, csv_cells, position_of
 from tradeloom.functions.names import safe_column_name
 from tradeloom.functions.text import contains_any, first_match, tokens_to_null, trim
@@ -74,7 +75,7 @@ def order_places(export_lines: DataFrame) -> DataFrame:
         *(position_of("keys", header.lower()).alias(f"{name}_at") for name, header in KNOWN_HEADERS.items()),
     )
     return (
-        after_header(lines, positions)
+        after_header(lines, materialize(positions, "positions"))
         .withColumn("cells", csv_cells("line_text"))
         .select(*(tokens_to_null(cell_at("cells", F.col(f"{name}_at"))).alias(name) for name in KNOWN_HEADERS))
     )

@@ -58,6 +58,7 @@ def order_records(export_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The data records with all sixteen cells, null where a record is short, and the rejected files."""
     records = materialize(filled(quoted_records(feed_lines(export_lines, "order_csv"))), "records")
     headers = first_lines(records).select(*FILE, "header_id", F.size(csv_cells("header_text")).alias("header_cells"))
+    headers = materialize(headers, "headers")
     is_report = F.col("header_cells") >= REPORT_WIDTH
     data = after_header(records, headers.where(is_report)).withColumn("cells", csv_cells("line_text"))
     cells = (F.get("cells", index).alias(name) for index, name in enumerate(ORDER_REPORT_CELLS))

@@ -148,13 +148,15 @@ def as_fractions(shares: DataFrame) -> DataFrame:
         "brand": F.upper("brand"),
         "category": map_codes(F.upper("category"), CATEGORY_RENAMES),
     }
-    return flag_listed(shares, in_percent, _MARKET, "is_percent").withColumns(converted).drop("is_percent")
+    flagged = flag_listed(shares, materialize(in_percent, "markets"), _MARKET, "is_percent")
+    return flagged.withColumns(converted).drop("is_percent")
 
 
 def history_rows(export_lines: DataFrame) -> DataFrame:
     """The shares that were published before this table existed."""
     lines = feed_lines(export_lines, HISTORY_FEED)
-    data = after_header(filled(lines), lines.groupBy(*FILE).agg(F.min("line_id").alias("header_id")))
+    headers = materialize(lines.groupBy(*FILE).agg(F.min("line_id").alias("header_id")), "headers")
+    data = after_header(filled(lines), headers)
     month, category, brand, share, plu = (F.get("fields", index) for index in range(5))
     return data.withColumn("fields", pipe_fields("line_text")).select(
         "line_id",

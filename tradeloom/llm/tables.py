@@ -26,10 +26,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def end_phase(rows: DataFrame, label: str) -> DataFrame:
     """Write the result of a heavy phase to the shared folder and give its shuffle files back.
 
-    Spark deletes shuffle files only when its coordinating JVM collects garbage, so without this
-    the disks would have to hold all phases of a job at once.
+    Spark deletes shuffle files only when its coordinating JVM collects garbage, and never those of
+    the latest query. Without this the disks would have to hold all phases of a job at once.
     """
     written = materialize(rows, label)
+    rows.sparkSession.range(0).collect()
     rows.sparkSession._jvm.System.gc()
     return written
 

@@ -14,7 +14,7 @@ from tradeloom.llm.decontamination import decontaminate
 from tradeloom.llm.jaccard_join import drop_near_duplicates
 from tradeloom.llm.jobs import SOURCE_WEIGHTS, store_and_digest
 from tradeloom.llm.language_id import fit_text_model, keep_languages
-from tradeloom.llm.mixing import mix_sources, repeating_weights
+from tradeloom.llm.mixing import SourceMix, repeating_weights
 from tradeloom.llm.tables import end_phase, read_table
 
 
@@ -36,7 +36,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as its source's weight asks; copies keep their id."""
-    return mix_sources(docs, repeating_weights(*SOURCE_WEIGHTS))
+    return SourceMix(docs, repeating_weights(*SOURCE_WEIGHTS)).documents()
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,14 +6,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import with_clashing_columns, words_of
+from tests.llm.corpora import frame, with_clashing_columns, words_of
 from tests.support import stored_rows, values
 from tradeloom.llm.jobs import source_mix
-from tradeloom.llm.mixing import mix_sources, named_weights, plan_mix, repeating_weights
+from tradeloom.llm.mixing import SourceMix, named_weights, repeating_weights
 
 
 def table(spark, rows):
-    return spark.createDataFrame(rows, "doc_id long, source string, text string").coalesce(2)
+    return frame(spark, rows, "doc_id long, source string, text string")
 
 
 def assert_follows_the_rules(plan, rows):
@@ -40,14 +40,16 @@ def test_targets_are_capped_and_reshared_and_reruns_agree(spark, many_partitions
     chance = random.Random(7)
     sources = chance.choices(["hot", "b", "C", "é", "￿", "😀", None], [30, 20, 1, 8, 2, 9, 5], k=600)
     rows = [(n, source, "w\t" * chance.randrange(80)) for n, source in enumerate(sources)] + [(600, "blank", None)]
-    plan = plan_mix(table(spark, rows), repeating_weights(3, 1, 2)).collect()
+    plan = SourceMix(table(spark, rows), repeating_weights(3, 1, 2)).plan().collect()
     assert_follows_the_rules(plan, rows)
-    assert set(plan_mix(table(spark, rows[::-1]).repartition(5), repeating_weights(3, 1, 2)).collect()) == set(plan)
+    rerun = SourceMix(table(spark, rows[::-1]).repartition(5), repeating_weights(3, 1, 2))
+    assert set(rerun.plan().collect()) == set(plan)
+    assert values(rerun.documents(), "doc_id") == sorted(row.doc_id for row in plan for _ in range(row.copies))
 
 
 def test_a_sample_of_fixed_size_keeps_unequal_inclusion_probabilities(spark):
     docs = spark.range(6_010).selectExpr("id AS doc_id", "'a' AS source", "if(id < 6000, 1 + id % 3, 999) AS merit")
-    plan = plan_mix(docs, named_weights({"a": 1}), 2_410 / 6_010, size=F.lit(1), priority=F.col("merit"))
+    plan = SourceMix(docs, named_weights({"a": 1}), 2_410 / 6_010, size=F.lit(1), priority=F.col("merit")).plan()
     drawn = dict(plan.groupBy(F.round("inclusion", 9)).sum("copies").collect())
     assert sum(drawn.values()) == 2_410 and drawn.pop(1.0) == 10
     assert drawn == pytest.approx({0.2: 400, 0.4: 800, 0.6: 1_200}, abs=55)
@@ -56,13 +58,13 @@ def test_a_sample_of_fixed_size_keeps_unequal_inclusion_probabilities(spark):
 def test_odd_rows_are_copied_with_all_their_columns(spark):
     rows = [*[(1, "a", "word " * 100_000)] * 2, (2, "a", None), (3, None, "unwanted"), (None, "a", "no id")]
     docs = with_clashing_columns(table(spark, rows))
-    mixed = mix_sources(docs, named_weights({"a": 1}), total_share=5)
+    mixed = SourceMix(docs, named_weights({"a": 1}), total_share=5).documents()
     assert mixed.columns == docs.columns
     assert values(mixed, "doc_id", "copies", "size") == [(n, "extra", "extra") for n in (1, 1, 2, 2)]
 
 
 def test_an_empty_table(spark):
-    assert plan_mix(table(spark, []), repeating_weights(1)).collect() == []
+    assert SourceMix(table(spark, []), repeating_weights(1)).plan().collect() == []
 
 
 def test_the_job_follows_the_rules(spark, small):

@@ -18,7 +18,7 @@ from tradeloom.llm.decontamination import find_contamination
 from tradeloom.llm.importance import fit_importance, resample
 from tradeloom.llm.jaccard_join import JaccardJoin
 from tradeloom.llm.language_id import fit_text_model, identify_languages, is_accepted
-from tradeloom.llm.mixing import plan_mix, repeating_weights
+from tradeloom.llm.mixing import SourceMix, repeating_weights
 from tradeloom.llm.neighbours import build_forest, search_forest
 from tradeloom.llm.substring_dedup import remove_duplicate_spans
 from tradeloom.llm.tables import labelled_sample, read_table
@@ -117,7 +117,7 @@ def quality_selection(spark: SparkSession, inputs: str, share: float = 0.8, max_
 
 def source_mix(spark: SparkSession, inputs: str) -> DataFrame:
     """Plan a mix of one and a half times the corpus, with at most two copies of a document."""
-    plan = plan_mix(read_table(spark, inputs, "documents"), repeating_weights(*SOURCE_WEIGHTS))
+    plan = SourceMix(read_table(spark, inputs, "documents"), repeating_weights(*SOURCE_WEIGHTS)).plan()
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source")
 
 

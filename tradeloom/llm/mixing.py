@@ -16,6 +16,7 @@ Weights = Callable[[DataFrame], DataFrame]
 
 # Sums are taken in decimals, so that they do not depend on how the rows were dealt out.
 _EXACT = "decimal(38, 6)"
+_RANK = ("ranking", "doc_id")
 
 
 def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Weights:
@@ -36,64 +37,89 @@ def repeating_weights(*weights: float) -> Weights:
 
 
 def word_count() -> Column:
-    return F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+    return F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
 
 
-def plan_mix(
-    docs: DataFrame,
-    weights: Weights,
-    total_share: float = 1.5,
-    max_copies: int = 2,
-    size: Column | None = None,
-    priority: Column | None = None,
-    seed: int = 0,
-) -> DataFrame:
-    """Per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and ``inclusion``.
+class SourceMix:
+    """Decides how often each document is taken, so that the sources meet their targets.
 
     The sources share ``total_share`` of all sizes by their ``weights``. No target is above
     ``max_copies`` times its source's size; the excess is shared out again by weight.
 
     Every document first gets the whole copies that its source's target is sure to need. One more
-    copy is drawn with probability ``inclusion``, which is proportional to ``priority`` and at most 1.
-    Documents are ranked by their random odds over their inclusion odds, the certain ones first,
-    and the sample is the top of that ranking that comes nearest the size still wanted. So a source
-    misses its target by half a document at most. ``size`` defaults to the number of words, and
+    copy is drawn with a probability that is proportional to ``priority`` and at most 1. Documents
+    are ranked by their random odds over their inclusion odds, the certain ones first, and the
+    sample is the top of that ranking that comes nearest the size still wanted. So a source misses
+    its target by half a document at most. ``size`` defaults to the number of words, and
     ``priority`` to the size; with a ``size`` of 1 the sample has a fixed number of documents.
 
     The draws depend only on ``seed`` and the id, and ties go to the smaller id. Rows without an id
     take no part, and of rows that share an id one counts (``one_row_per_id``). Null is a source like
     any other. A null or blank text has size 0 and gets only whole copies; a source of such texts
-    has target 0. Other columns are ignored, and an empty table gives an empty plan.
+    has target 0. Long texts count whole, and an empty table gives empty results.
     """
-    size = word_count() if size is None else F.coalesce(size, F.lit(0))
-    priority = F.col("size") if priority is None else priority
-    sized = one_row_per_id(docs).withColumn("size", size.cast("long"))
-    sized = sized.select("doc_id", "source", "size", F.greatest(priority.cast("double"), F.lit(0.0)).alias("priority"))
-    sized = materialize(sized, "sizes")
-    sources = materialize(_targets(sized, weights, total_share, max_copies), "targets")
-
-    claims = lookup(sized.where("priority > 0"), sources.select("source", "wanted"), ["source"], null_matches=True)
-    claims = claims.groupBy("source", "wanted", "priority").agg(F.sum("size").alias("cap"))
-    rates = _fill_level(claims.withColumn("weight", F.expr("priority * cap")), ["source"], F.col("wanted"))
-    sources = materialize(lookup(sources, rates, ["source"], null_matches=True), "targets")
-
-    inclusion = F.least(F.coalesce(F.expr("level * priority"), F.lit(0.0)), F.lit(1.0))
-    draw = uniform(seed, "doc_id")
-    ranking = F.try_divide(draw / (1 - draw) * (1 - F.col("inclusion")), "inclusion")
-    ranked = lookup(sized, sources, ["source"], null_matches=True).withColumn("inclusion", inclusion)
-    order = [F.asc_nulls_last("ranking"), "doc_id"]
-    ranked = totals_before(ranked.withColumn("ranking", ranking), ["source"], order, size_before=F.col("size"))
-    drawn = F.expr("inclusion > 0 AND size_before + size / 2 <= wanted").cast("int")
-    copies = (F.col("whole_copies") + drawn).cast("int").alias("copies")
-    return ranked.select("doc_id", "source", "size", "source_size", "target", copies, "inclusion")
-
-
-def mix_sources(docs: DataFrame, weights: Weights, **settings) -> DataFrame:
-    """The same columns, with each document repeated as often as ``plan_mix`` says, which may be never."""
-    docs = one_row_per_id(docs)
-    plan = materialize(plan_mix(docs, weights, **settings).where("copies > 0").select("doc_id", "copies"), "mix")
-    taken = docs.select("doc_id", F.struct("*").alias("row")).join(plan, "doc_id")
-    return taken.select(F.inline(F.array_repeat("row", "copies")))
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        weights: Weights,
+        total_share: float = 1.5,
+        max_copies: int = 2,
+        size: Column | None = None,
+        priority: Column | None = None,
+        seed: int = 0,
+    ):
+        self._seed, self._has_priority = seed, priority is not None
+        self._sized_rows = one_row_per_id(docs).select(
+            "doc_id",
+            "source",
+            F.coalesce(word_count() if size is None else size, F.lit(0)).cast("long").alias("size"),
+            F.lit(priority).cast("double").alias("priority"),
+            F.struct("*").alias("row"),
+        )
+        self._sizes = materialize(self._sized_rows.drop("row"), "sizes")
+        sources = materialize(_targets(self._sizes, weights, total_share, max_copies), "targets")
+        sources = materialize(_by_source(sources, self._inclusion_levels(sources)), "targets")
+        self._sources = materialize(_by_source(sources, self._last_drawn(sources)), "targets")
+
+    def plan(self) -> DataFrame:
+        """Per document: its ``source``, ``size``, ``source_size``, ``target``, ``copies`` and ``inclusion`` chance."""
+        planned = self._with_copies(self._sizes)
+        return planned.select("doc_id", "source", "size", "source_size", "target", "copies", "inclusion")
+
+    def documents(self) -> DataFrame:
+        """The input's columns, each document as often as planned. It meets its source's rule without a shuffle."""
+        return self._with_copies(self._sized_rows).select(F.inline(F.array_repeat("row", "copies")))
+
+    def _priority(self) -> Column:
+        return F.greatest("priority" if self._has_priority else "size", F.lit(0.0))
+
+    def _inclusion_levels(self, sources: DataFrame) -> DataFrame:
+        """Per source, the ``level`` that turns priorities into probabilities whose expected size is the wanted one."""
+        claims = self._sizes.groupBy("source", self._priority().alias("priority")).agg(F.sum("size").alias("cap"))
+        claims = _by_source(claims, sources).withColumn("weight", F.expr("priority * cap"))
+        return _fill_level(claims, ["source"], F.col("wanted"))
+
+    def _ranked(self, sized: DataFrame, sources: DataFrame) -> DataFrame:
+        inclusion = F.least(F.coalesce(F.col("level") * self._priority(), F.lit(0.0)), F.lit(1.0))
+        draw = uniform(self._seed, "doc_id")
+        ranking = F.try_divide(draw / (1 - draw) * (1 - F.col("inclusion")), "inclusion")
+        return _by_source(sized, sources).withColumn("inclusion", inclusion).withColumn("ranking", ranking)
+
+    def _last_drawn(self, sources: DataFrame) -> DataFrame:
+        ranked = self._ranked(self._sizes, sources).where("inclusion > 0").select("source", "wanted", "size", *_RANK)
+        ranked = totals_before(ranked, ["source"], _RANK, size_before=F.col("size"))
+        drawn = ranked.where("size_before + size / 2 <= wanted")
+        return drawn.groupBy("source").agg(F.max(F.struct(*_RANK)).alias("last_drawn"))
+
+    def _with_copies(self, sized: DataFrame) -> DataFrame:
+        is_drawn = F.coalesce((F.col("inclusion") > 0) & (F.struct(*_RANK) <= F.col("last_drawn")), F.lit(False))
+        copies = (F.col("whole_copies") + is_drawn.cast("int")).cast("int")
+        return self._ranked(sized, self._sources).withColumn("copies", copies)
+
+
+def _by_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    return lookup(rows, sources, ["source"], null_matches=True)
 
 
 def _targets(sized: DataFrame, weights: Weights, total_share: float, max_copies: int) -> DataFrame:

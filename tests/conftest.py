@@ -12,6 +12,8 @@ from tradeloom.session import build_session
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        # Thousands of tiny queries never repay the optimising compiler or a full garbage collection.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+DisableExplicitGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, to show that no result depends on it.

@@ -21,6 +21,9 @@ RECOMMENDED_SETTINGS = {
 _STARTUP_SETTINGS = {
     # The longer jobs generate more classes than the default cache of a hundred holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # No job adds classes to its session, and a class loader per session slows all code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

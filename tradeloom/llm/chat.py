@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.execution import materialize
-from tradeloom.llm.tables import end_phase, totals_before
+from tradeloom.llm.tables import totals_before
+from tradeloom.operators.joins import drop_listed, keep_listed
+from tradeloom.operators.shaping import stack
 
 # Each of a turn's three markers is one token, and so is its role.
 TURN_OVERHEAD = 4
@@ -89,10 +91,8 @@ def format_conversations(
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
         (F.coalesce(tokens, F.lit(0)).cast("long") + TURN_OVERHEAD).alias("tokens"),
     )
-    in_order = turns.orderBy("conv_id", F.asc_nulls_last("turn"), "role", "text")
-    turns = end_phase(in_order.withColumn("row", F.monotonically_increasing_id()), "turns")
-    sizes = turns.select("conv_id", "row", "tokens", F.expr("role = 'system' AS is_system"))
-    placed = materialize(totals_before(sizes, ["conv_id"], ["row"], place=F.lit(1), start=F.col("tokens")), "places")
+    turns = materialize(turns.withColumn("row", F.monotonically_increasing_id()), "turns")
+    placed = materialize(_placed(turns), "places")
     members = _members(_windows(placed, budget, history_tokens), placed, history_turns)
     return _rendered(members.join(turns.drop("conv_id"), "row"), template, learn_closing)
 
@@ -103,6 +103,18 @@ def loss_texts(template: Template = Template()) -> Column:
     return F.transform(masked, template.unescape)
 
 
+def _placed(turns: DataFrame) -> DataFrame:
+    """Per ``row``: the turns (``place``) and tokens (``start``) before it. Only texts that break a tie are sorted."""
+    tie = ("conv_id", "turn", "role")
+    ties = materialize(turns.groupBy(*tie).count().where("count > 1"), "ties")
+    sortable = stack(
+        keep_listed(turns, ties, tie, null_matches=True), drop_listed(turns.drop("text"), ties, tie, null_matches=True)
+    )
+    order = [F.asc_nulls_last("turn"), "role", "text", "row"]
+    placed = totals_before(sortable, ["conv_id"], order, place=F.lit(1), start=F.col("tokens"))
+    return placed.selectExpr("conv_id", "row", "tokens", "place", "start", "role = 'system' AS is_system")
+
+
 def _windows(placed: DataFrame, budget: int, history_tokens: int) -> DataFrame:
     """Per window: its first and last own turn, and the ``earliest`` token that still fits beside the system turn."""
     systems = placed.where("place = 0 AND is_system").selectExpr("conv_id", "tokens AS system_tokens")
@@ -126,14 +138,14 @@ def _windows(placed: DataFrame, budget: int, history_tokens: int) -> DataFrame:
 
 
 def _members(windows: DataFrame, placed: DataFrame, history_turns: int) -> DataFrame:
-    """Per window and turn in it: ``conv_id``, ``first_turn``, the turn's ``row`` and whether it is ``repeated``."""
+    """Per window and turn in it: ``conv_id``, ``first_turn``, ``row``, ``place`` and whether it is ``repeated``."""
     recent = F.sequence(F.greatest(F.col("first_turn") - history_turns, F.lit(0)), "last_turn")
     places = F.when(F.isnull("system_tokens"), recent).otherwise(F.array_union(F.array(F.lit(0).cast("long")), recent))
     return (
         windows.select("conv_id", "first_turn", "earliest", F.explode(places).alias("place"))
         .join(placed, ["conv_id", "place"])
         .where("place >= first_turn OR start >= earliest OR place = 0 AND is_system")
-        .selectExpr("conv_id", "first_turn", "row", "place < first_turn AS repeated")
+        .selectExpr("conv_id", "first_turn", "row", "place", "place < first_turn AS repeated")
     )
 
 
@@ -141,12 +153,12 @@ def _rendered(members: DataFrame, template: Template, learn_closing: bool) -> Da
     head = F.concat(F.lit(template.opening), template.escape(F.col("role")), F.lit(template.separator))
     members = members.withColumns({"head": head, "text": template.escape(F.col("text"))})
     formatted = F.concat("head", "text", F.lit(template.closing))
-    earlier = Window.partitionBy("conv_id", "first_turn").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("conv_id", "first_turn").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(F.length(formatted)).over(earlier), F.lit(0)) + F.length("head")
     length = F.length("text") + len(template.closing) * learn_closing
     span = F.struct(start.cast("int").alias("start"), length.alias("length"))
     loss = F.when(F.expr("role = 'assistant' AND NOT repeated"), span)
-    members = members.withColumn("part", F.struct("row", formatted.alias("formatted"), loss.alias("loss")))
+    members = members.withColumn("part", F.struct("place", formatted.alias("formatted"), loss.alias("loss")))
     windows = members.groupBy("conv_id", "first_turn").agg(
         F.sort_array(F.collect_list("part")).alias("parts"),
         F.sum("tokens").alias("n_tokens"),

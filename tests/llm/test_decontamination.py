@@ -89,6 +89,18 @@ def test_contaminated_rows_go_and_spans_are_cut_from_the_others(spark):
     assert values(clean, "doc_id", "text") == [(None, None), (1, before + after), (3, ""), (3, "")]
 
 
+def test_shards_add_up_for_copies_odd_rows_and_clashing_columns(spark, many_partitions):
+    items = [(number, text_of(prose(number, 20))) for number in range(8)]
+    copied = text_of(*(prose(number, 20) + prose(100 + number, 5) for number in range(8)))
+    rows = [*[(1, copied)] * 2, (None, copied), (2, None), (3, ""), (4, text_of(prose(9, 50)))]
+    docs = with_clashing_columns(documents(spark, rows))
+    whole, sharded = (find_contamination(docs, benchmark(spark, items), shard_bytes=size) for size in (1 << 20, 400))
+    assert sorted(sharded.columns) == sorted(whole.columns)
+    columns = ("doc_id", "digest", "n_hit", "longest_match", "spans", "item_ids", "clean_text")
+    assert values(sharded, *columns) == values(whole, *columns)
+    assert values(sharded, "n_hit") == [0, 0, 0, 160, 160, 160]
+
+
 def test_empty_tables(spark):
     docs = with_clashing_columns(documents(spark, ["some text"]))
     assert values(find_contamination(docs, benchmark(spark, [])), "n_words", "contaminated") == [(2, False)]

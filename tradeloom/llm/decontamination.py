@@ -1,4 +1,4 @@
-"""Finding and removing benchmark passages in training text, without shuffling the corpus."""
+"""Finding and removing benchmark passages in training text, by sending the benchmark to the corpus."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.execution import materialize
+from tradeloom.execution import scratch_folder
 from tradeloom.llm.suffix_automaton import SuffixAutomaton
 from tradeloom.llm.tables import with_fields
 from tradeloom.llm.texts import Texts, Words, byte_classes, merged, per_text, struct_of, text_bytes, tuple_lists
@@ -28,7 +28,7 @@ _FINDINGS = (
     "item_ids array<string>, clean_text binary"
 )
 _NOTHING_FOUND = {
-    "longest_match": "0",
+    "longest_match": "CAST(NULL AS int)",
     "spans": "CAST(NULL AS array<struct<start:int, stop:int>>)",
     "item_ids": "CAST(NULL AS array<string>)",
 }
@@ -48,18 +48,16 @@ def find_contamination(
     - ``clean_text``: the text less the spans
 
     No more than about ``shard_bytes`` of items are ever collected and broadcast; a Python worker
-    needs some 120 times that for the automaton. A larger benchmark takes one pass per shard.
+    needs some 120 times that for the automaton. The corpus is read once per shard and never
+    written: only the findings of the earlier shards are, and the last pass joins them to their texts.
 
     Every row is judged on its own, whatever its id, so repeated rows repeat. A null or empty text
     has no words and is clean; texts of any length are read whole. Items without words match
     nothing, repeated items count once, and an item without an id hits words but is not listed.
     An empty benchmark leaves everything clean.
     """
-    found = docs.withColumns({name: F.expr(value) for name, value in _NOTHING_FOUND.items()})
-    for number, shard in enumerate(_item_shards(benchmark, shard_bytes)):
-        if number:
-            found = materialize(found.drop("clean_text"), "benchmark-matches")
-        found = with_fields(found, _findings(shard, window), _FINDINGS)
+    *earlier, last = _item_shards(benchmark, shard_bytes)
+    found = with_fields(_with_earlier_findings(docs, earlier, window), _findings(_shared(last), window), _FINDINGS)
     return found.withColumns(
         {
             "clean_text": F.coalesce(F.col("clean_text").cast("string"), "text"),
@@ -87,7 +85,7 @@ class _Matcher:
 
     def add_findings(self, texts: Texts, longest: pa.Array, spans: pa.Array, item_ids: pa.Array) -> pa.Array:
         """What earlier shards found, together with this one's matches."""
-        longest, spans, item_ids = longest.to_numpy().copy(), tuple_lists(spans), item_ids.to_pylist()
+        longest, spans, item_ids = longest.fill_null(0).to_numpy().copy(), tuple_lists(spans), item_ids.to_pylist()
         words = texts.lower().words(WORD_BYTES)
         item_sets = [{} for _ in spans]
         for row, offset, run in self._known_runs(words):
@@ -121,13 +119,32 @@ class _Matcher:
             yield row, offset, numbers[start:stop].tolist()
 
 
-def _item_shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[Broadcast]:
+def _item_shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text"))
     size = items.agg(F.sum(F.length("text") + F.length(F.concat_ws("", "item_id")) + 1)).first()[0] or 0
     count = max(1, math.ceil(size / shard_bytes))
-    for shard in range(count):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), count) == shard).distinct().collect()
-        yield benchmark.sparkSession.sparkContext.broadcast({"items": [(item, bytes(text)) for item, text in own]})
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), count) == shard).distinct() for shard in range(count)]
+
+
+def _shared(shard: DataFrame) -> Broadcast:
+    return shard.sparkSession.sparkContext.broadcast({"items": [(item, bytes(text)) for item, text in shard.collect()]})
+
+
+def _with_earlier_findings(docs: DataFrame, shards: list[DataFrame], window: int) -> DataFrame:
+    """Add what these shards find. Findings are kept per distinct text, so any number of copies cost one row a shard."""
+    nothing = {name: F.expr(value) for name, value in _NOTHING_FOUND.items()}
+    if not shards:
+        return docs.withColumns(nothing)
+    location, digest = str(scratch_folder(docs.sparkSession, "benchmark-matches")), F.sha2(text_bytes(), 256)
+    for shard in map(_shared, shards):
+        found = with_fields(docs.select("text").withColumns(nothing), _findings(shard, window), _FINDINGS)
+        hits = found.where("n_hit > 0").select(digest.alias("digest"), *nothing).distinct()
+        hits.write.mode("append").parquet(location)
+        shard.destroy()
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
+    hits = docs.sparkSession.read.schema(hits.schema).parquet(location)
+    hits = hits.groupBy("digest").agg(F.max("longest_match").alias("longest_match"), *lists)
+    return docs.drop(*nothing).join(hits, digest.eqNullSafe(hits["digest"]), "left").drop(hits["digest"])
 
 
 def _findings(shard: Broadcast, window: int) -> Column:

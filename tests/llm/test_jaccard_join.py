@@ -61,6 +61,14 @@ def test_links_and_components_equal_brute_force(spark, length, percent):
     assert values(join.components()) == list(zip(range(len(texts)), map(len, sets), firsts, components))
 
 
+def test_link_counts_include_every_copy_of_a_linked_text(spark):
+    words = prose(1, 16)
+    # With 12, 10 and 8 shingles, the middle text links with both others, but these not with each other.
+    texts = [*[text_of(words)] * 3, *[text_of(words[:14])] * 2, text_of(words[:12]), "other", None, None, ""]
+    counted = JaccardJoin(documents(spark, texts)).link_counts()
+    assert values(counted, "doc_id", "n_links") == list(enumerate([4, 4, 4, 5, 5, 2, 0, 0, 0, 0]))
+
+
 def test_one_document_stays_of_each_group(spark, many_partitions):
     short, long = prose(1, 14), prose(2, 60_000)
     rows = [(1, text_of(short)), (2, text_of(short[:12])), (3, text_of(short[3:])), (4, None), (5, None), (6, "")]

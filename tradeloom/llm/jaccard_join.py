@@ -69,6 +69,19 @@ class JaccardJoin:
         ends = ("least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id")
         return links.selectExpr(*ends, "overlap / (left_size + right_size - overlap) AS similarity")
 
+    def link_counts(self) -> DataFrame:
+        """The ``membership`` with ``n_links``: how many other documents it links with, its copies included.
+
+        Copies are counted, never paired: a link between representatives stands for all their members.
+        """
+        members = materialize(self.membership(), "members")
+        sizes = materialize(members.groupBy(F.col("representative_id").alias("other_id")).count(), "class-sizes")
+        ends = self.pairs().selectExpr("stack(2, left_id, right_id, right_id, left_id)")
+        own = sizes.selectExpr("other_id AS representative_id", "count - 1 AS count")
+        linked = ends.toDF("representative_id", "other_id").join(sizes, "other_id").select(*own.columns).union(own)
+        counts = materialize(linked.groupBy("representative_id").agg(F.sum("count").alias("n_links")), "link-counts")
+        return members.join(counts, "representative_id").select(*members.columns, "n_links")
+
     def components(self) -> DataFrame:
         """The ``membership`` with ``component_id``: the smallest id that links lead to.
 

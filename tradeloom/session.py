@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Typing fifty text cells at once generates a method too long for the JVM to compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A megabyte of a landed report holds some 50,000 rows to type, which is worth a task while cores are idle.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -39,9 +39,9 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return SourceMix(docs, repeating_weights(*SOURCE_WEIGHTS)).documents()
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, store: str | None = None) -> DataFrame:
     """Write every row's token ids to a store, and return each one's place and checksum as read back."""
-    return store_and_digest(docs)
+    return store_and_digest(docs, store)
 
 
 STAGES = [
@@ -58,4 +58,4 @@ def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = end_phase(stage(spark, docs, sf_dir), name)
-    return store_and_digest(docs, store)
+    return write_token_ids(spark, docs, sf_dir, store)

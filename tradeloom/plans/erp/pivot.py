@@ -115,8 +115,9 @@ def product_lines(export_lines: DataFrame, quarters: list[str] | None = None) ->
     if quarters is not None:
         lines = lines.where(file_quarter().isin(quarters))
     indent = F.octet_length("line_text") - F.octet_length(F.ltrim("line_text"))
+    headers = materialize(banners(lines, HEADER_LINES).drop("banner"), "headers")
     labelled = (
-        after_header(lines, materialize(banners(lines, HEADER_LINES).drop("banner"), "headers"))
+        after_header(lines, feed_lines(headers, "pivot"))
         .withColumns({"depth": F.floor(indent / INDENT), "line_text": F.ltrim("line_text")})
         .withColumn("label", F.substring_index("line_text", "|", 1))
         .withColumn("label", trim("label"))

@@ -1,6 +1,7 @@
 """The jobs on the ERP's exports."""
 
 import json
+import re
 from datetime import datetime
 
 import pytest
@@ -100,6 +101,20 @@ def test_a_quarter_report_is_backed_up_and_may_be_empty(spark, inputs, output):
     assert published_column(backups_of(output / "erp_quarter_reports"), "quantity") == [4.0]
 
 
+def test_invoice_dates_are_not_broadcast_when_they_outgrow_the_threshold(spark, inputs, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    items = ["[8] Soap", *(f"[8] Lotion {n}" for n in range(99))]
+    invoices = [
+        {"sheet": "invoice", "so_number": f"SO{n}", "item_name": item, "created_on": "2026-08-03"}
+        for n in range(200)
+        for item in items
+    ]
+    folder = inputs(export_lines=pivot_file("2026Q3", "01 Jul 2026"), erp_orders=SENT_ORDER, ledger_rows=invoices)
+    report = quarter_report.report_from_inputs(spark, folder)
+    assert re.findall(r"(\w+Join) .*line_key", physical_plan(report)) == ["SortMergeJoin"]
+    assert values(report, "invoice_on") == [AUGUST.date()]
+
+
 def test_a_stopped_backfill_resumes_with_the_unfinished_quarters(spark, inputs, output, monkeypatch):
     folder = inputs(
         export_lines=pivot_file("2026Q1", "01 Mar 2026") + pivot_file("2026Q3", "01 Jul 2026"), erp_orders=SENT_ORDER

@@ -3,7 +3,9 @@
 import csv
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import backups_of, part_files, published_column, published_csv, values
@@ -147,6 +149,30 @@ def test_a_large_sorted_slice_is_written_in_ordered_parts(spark, output, many_pa
     assert written == sorted(written) and len(written) == 4900
 
 
+def test_a_task_writes_its_slices_while_their_rows_still_arrive(spark, table, output):
+    def mixed_months(_):
+        for _ in range(50):
+            files_begun = len(list(output.rglob("part-*")))
+            yield pa.record_batch({"m": ["jan", "feb"] * 25_000, "files_begun": [files_begun] * 50_000})
+
+    stored = table.replace(spark.range(1, numPartitions=1).mapInArrow(mixed_months, "m string, files_begun long"))
+    totals = stored.groupBy("m").agg(F.count("*"), F.max("files_begun"))
+    assert values(totals) == [("feb", 1_250_000, 2), ("jan", 1_250_000, 2)]
+
+
+def test_a_task_with_more_slices_than_open_files_writes_them_all(spark, table, output):
+    rows = spark.range(300, numPartitions=1).selectExpr("string(id % 100) AS m", "id AS units")
+    assert values(table.replace(rows)) == values(rows)
+    assert len(table.slices()) == 100 and published_column(output / "sales/month=77", "units") == [77, 177, 277]
+
+
+def test_a_sliced_write_can_be_observed_and_leaves_the_session_as_it_was(spark, table):
+    settings, views, written = spark.conf.getAll, spark.catalog.listTables(), Observation()
+    table.replace(sales(spark, jan=1, feb=2).observe(written, F.sum("units").alias("units")))
+    assert written.get == {"units": 3}
+    assert (spark.conf.getAll, spark.catalog.listTables()) == (settings, views)
+
+
 def test_an_empty_csv_table_has_its_header(spark, output):
     Table(OutputFolder(spark, str(output)), "none", CSV, sorted_by=["m"]).replace(
         sales(spark, jan=1).where("units > 1")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
+from tradeloom.execution import materialize
 from tradeloom.functions.dates import ISO_DATE, parse_date
 from tradeloom.functions.periods import month_label, quarter_label
 from tradeloom.functions.text import concat_filled, drop_controls, empty_to_null, is_none_of, squeeze, trim
@@ -130,6 +131,8 @@ def report_rows(lines: DataFrame, erp_orders: DataFrame, customer_master: DataFr
     invoices = sheet(ledger, "invoice").groupBy(concat_filled("so_number", "item_name").alias("line_key")).agg(
         F.min_by(parse_date("created_on", ISO_DATE), "row_id").alias("invoice_on")
     )
+    # Judged by the ledger's size, these long keys would pass for small enough to broadcast.
+    invoices = materialize(invoices, "invoices")
     prepaid = F.col("payment_terms") == CASH_BEFORE_DELIVERY
 
     # Lines without a reference match all headers without one.

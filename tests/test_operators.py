@@ -15,9 +15,9 @@ from tradeloom.execution import materialize
 from tradeloom.operators import joins, similarity
 from tradeloom.operators.baseline import judge_runs
 from tradeloom.operators.choosing import examples, keep_first, keep_newest_version
-from tradeloom.operators.compare import both_versions, column_differences, reconcile, same_rows
+from tradeloom.operators.compare import both_versions, column_differences, ordered_fingerprints, reconcile, same_rows
 from tradeloom.operators.digests import ordered_digests
-from tradeloom.operators.ordering import fill_down, number_rows, running_total
+from tradeloom.operators.ordering import block_of, fill_down, number_rows, running_total
 
 
 def test_lookups_and_null_keys(spark):
@@ -119,6 +119,15 @@ def test_rows_are_numbered_across_partitions(spark, many_partitions):
         assert number == seen[group], row_id
 
 
+@pytest.mark.parametrize("group", [["g"], []])
+def test_blocks_give_the_same_numbers_and_fingerprints_as_ranges(spark, many_partitions, group):
+    rows = spark.range(3000).selectExpr("nullif(id, 5) * 97 - 100000 AS p", "nullif(least(id % 5, 2), 0) AS g")
+    in_blocks = number_rows(rows, group, ["p"], "n", block_of("p"))
+    assert values(in_blocks) == values(number_rows(rows, group, ["p"], "n"))
+    in_blocks = ordered_fingerprints(rows, group, "p", ["p"], block_of("p"))
+    assert values(in_blocks) == values(ordered_fingerprints(rows, group, "p", ["p"]))
+
+
 def test_numbers_stay_the_same_when_all_executor_data_is_lost(spark, many_partitions):
     numbered = number_rows(spark.range(3000).selectExpr("id", "id % 3 AS g"), ["g"], [F.desc("id")], "n")
     expected = [(n, n % 3, (2999 - n) // 3 + 1) for n in range(3000)]

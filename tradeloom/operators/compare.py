Digest each fetched row once in corrected_file_landing

Symptom: Every run of corrected_file_landing scanned video_orders and digested the new rows twice before it could compare fetches.
Evidence: number_rows range-sorts, and sampling the range boundaries repeats the scan, the lookup and the SHA-256; at sf0.1 that is one extra stage of 176,246 rows in each run.
Fix: number_rows and ordered_fingerprints can cut a group at fixed blocks of a position, which needs no sample and still spreads a large fetch over tasks; the landing passes blocks of row_id, and recorded fingerprints stay valid.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 651 -> 609 s, shuffle 1.59 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.44 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2687 -> 2072 s, shuffle 9.53 -> 7.51 GB, spill 0.00 -> 0.00 GB, read 18.70 -> 14.56 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 744 -> 601 s, shuffle 1.59 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 2.43 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.execution import materialize
@@ -127,11 +127,14 @@ def lost_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     return drop_listed(old.select(*keys).distinct(), new.select(*keys).distinct(), keys, null_matches=True)
 
 
-def ordered_fingerprints(rows: DataFrame, group: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
+def ordered_fingerprints(
+    rows: DataFrame, group: Sequence[str], order: str, columns: Sequence[str], block: Column | None = None
+) -> DataFrame:
     """Per group, its ``row_count`` and a ``fingerprint`` of its rows' ``columns`` that depends on their ``order``.
 
     Only a digest of each row is sorted, and a group of any size is spread over many tasks.
+    With a ``block``, as for ``number_rows``, the rows are read once; the fingerprints are the same.
     """
     cells = F.to_json(F.struct(*columns))
-    numbered = number_rows(rows.select(*group, order, F.sha2(cells, 256).alias("cells")), group, [order], "place")
-    return fingerprints(numbered, group, ["place", "cells"])
+    digests = rows.select(*group, order, F.sha2(cells, 256).alias("cells"))
+    return fingerprints(number_rows(digests, group, [order], "place", block), group, ["place", "cells"])

@@ -73,18 +73,27 @@ def _scan(
     )
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str, block: Column | None = None
+) -> DataFrame:
     """Add the column ``name``: each row's place, from 1, in its group under any ``order``.
 
     The rows are range-sorted over the cluster and written down with their place in their
     partition, which fixes the sampled boundaries against retries. The partitions' row counts then
     give each its offset. With an empty ``group`` the whole table is numbered.
+
+    Sampling computes all rows an extra time. It is spared by a ``block`` that rises with the order,
+    such as ``block_of`` a position: the groups are then cut where that value changes.
     """
-    places = {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    placed = materialize(rows.orderBy(*group, *order).withColumns(places), "sorted")
+    if block is None:
+        ordered, partition = rows.orderBy(*group, *order), F.spark_partition_id()
+    else:
+        ordered, partition = rows.repartition(*group, block).sortWithinPartitions(*group, *order), block
+    places = {"_partition": partition, "_place": F.monotonically_increasing_id()}
+    placed = materialize(ordered.withColumns(places), "sorted")
     stretch = [*group, "_partition"]
     stretches = placed.groupBy(*stretch).agg(F.count("*").alias("_rows"), F.min("_place").alias("_first_place"))
-    if group:
+    if group or block is not None:
         earlier = Window.partitionBy(*group).orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
         offset = or_else(F.sum("_rows").over(earlier), 0) - F.col("_first_place")
         offsets = materialize(stretches.select(*stretch, offset.alias("_offset")), "offsets")

@@ -13,6 +13,7 @@ from tradeloom.functions.periods import month_label
 from tradeloom.functions.text import first_match
 from tradeloom.operators.compare import ordered_fingerprints
 from tradeloom.operators.joins import keep_listed, lookup
+from tradeloom.operators.ordering import block_of
 from tradeloom.operators.shaping import stack
 from tradeloom.plans.shops.exports import SHOP_FILE
 from tradeloom.sinks.journals import Journal
@@ -56,8 +57,9 @@ def land_fetches(folder: OutputFolder, rows: DataFrame) -> None:
     latest = F.max(F.struct("fetched_at", "row_count", "fingerprint")).alias("last")
     known = materialize(record.read(_RECORD_SCHEMA).groupBy(*SHOP_FILE).agg(latest), "known-files")
     new = lookup(rows, known, SHOP_FILE).where("last IS NULL OR fetched_at > last.fetched_at").drop("last")
-    contents = ordered_fingerprints(new, FETCH, "row_id", VIDEO_ORDER_CELLS).withColumn("is_new", F.lit(True))
-    judged = materialize(_judged(stack(known.select(*SHOP_FILE, "last.*"), contents)), "fetches")
+    contents = ordered_fingerprints(new, FETCH, "row_id", VIDEO_ORDER_CELLS, block_of("row_id"))
+    fetches = stack(known.select(*SHOP_FILE, "last.*"), contents.withColumn("is_new", F.lit(True)))
+    judged = materialize(_judged(fetches), "fetches")
     current = judged.where("action != 'unchanged'").groupBy(*SHOP_FILE).agg(F.max("fetched_at").alias("fetched_at"))
     merge_batch(_landed(folder), keep_listed(rows, current, FETCH), replace_keys(SHOP_FILE), moving_keys=SHOP_FILE)
     record.append(judged)

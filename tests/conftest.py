@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.rough_inputs import write_rough_copy
 from tests.support import Inputs
@@ -51,6 +52,19 @@ def many_partitions(configure):
     )
 
 
+@pytest.fixture
+def written_columns(monkeypatch):
+    """Gathers the columns of the scratch tables and journals that a test writes."""
+    columns, write = set(), DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        columns.update(writer._df.columns)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return columns
+
+
 @pytest.fixture(scope="session")
 def samples():
     return Path(os.environ["TEST_DATA_DIR"])

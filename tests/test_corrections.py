@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from tests.support import published_column, values
+from tests.support import folders_in, part_files, published_column, values
 from tradeloom.plans.shops.corrections import corrected_file_landing, land_fetches
 from tradeloom.sinks.outputs import OutputFolder
 from tradeloom.sources.inputs import read_input
@@ -28,6 +28,18 @@ def test_cells_are_read_once_to_compare_and_once_to_store(spark, inputs, output)
     assert reads.value == 2 * 3
 
 
+def test_a_correction_moves_its_file_without_a_scratch_copy_of_the_rows(spark, inputs, output, written_columns):
+    folder = inputs(video_orders=fetch(7, 1, "kept", file_name="july.csv") + fetch(8, 1, "a", "b"))
+    corrected_file_landing(spark, folder, str(output), runs=1)
+    july = part_files(output / "video_orders/fetched=2026-07")
+    inputs.add(folder, video_orders=fetch(9, 1, "kept", file_name="july.csv") + fetch(9, 1, "c"))
+    corrected_file_landing(spark, folder, str(output), runs=1)
+    assert published_column(output / "video_orders", "buyer_note") == ["c", "kept"]
+    assert folders_in(output / "video_orders") == ["fetched=2026-07", "fetched=2026-09"]
+    assert part_files(output / "video_orders/fetched=2026-07") == july
+    assert "fingerprint" in written_columns and "buyer_note" not in written_columns
+
+
 def test_null_keys_repeated_ids_and_empty_cells(spark, inputs, output):
     rows = fetch(9, 1, "a", "a", row_id=7) + fetch(9, 2, "a", "a") + fetch(9, 8, None) + fetch(9, 9, "", row_id=None)
     rows += fetch(9, 7, "no shop", shop=None) + fetch(9, 7, "no time", fetched_at=None)

Store the rows of corrected_file_landing without a scratch copy

Symptom: corrected_file_landing wrote each batch of rows to scratch, read it back up to four times, and shuffled the stored rows to drop replaced files.
Evidence: At ten times sf0.1 the second run read its 567,302 rows for keys, slices, keys again and the write, and the unknown size of those keys cost a 34 MB shuffle, although the list of fetches already tells both.
Fix: merge_batch and replace_keys can take such a list; the rows then go straight from the input into the table, and the list's true size decides the join; callers without a list work as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 651 -> 609 s, shuffle 1.59 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.44 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2687 -> 2072 s, shuffle 9.53 -> 7.51 GB, spill 0.00 -> 0.00 GB, read 18.70 -> 14.56 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 744 -> 601 s, shuffle 1.59 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 2.43 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -61,7 +61,10 @@ def land_fetches(folder: OutputFolder, rows: DataFrame) -> None:
     fetches = stack(known.select(*SHOP_FILE, "last.*"), contents.withColumn("is_new", F.lit(True)))
     judged = materialize(_judged(fetches), "fetches")
     current = judged.where("action != 'unchanged'").groupBy(*SHOP_FILE).agg(F.max("fetched_at").alias("fetched_at"))
-    merge_batch(_landed(folder), keep_listed(rows, current, FETCH), replace_keys(SHOP_FILE), moving_keys=SHOP_FILE)
+    # A fetch without a shop or file name matches no row, so it must not displace any either.
+    current = materialize(current.dropna(), "current-fetches")
+    batch = keep_listed(rows, current, FETCH)
+    merge_batch(_landed(folder), batch, replace_keys(SHOP_FILE, current), moving_keys=SHOP_FILE, listed=current)
     record.append(judged)
 
 

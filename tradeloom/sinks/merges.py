@@ -15,27 +15,37 @@ from tradeloom.sinks.outputs import Table
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def merge_batch(table: Table, batch: DataFrame, merge: Merge, moving_keys: Sequence[str] = ()) -> list[str]:
+def merge_batch(
+    table: Table, batch: DataFrame, merge: Merge, moving_keys: Sequence[str] = (), listed: DataFrame | None = None
+) -> list[str]:
     """Merge in one commit and return the slices written. Merging a batch twice must equal merging it once.
 
     If a key's rows can move from one slice to another, name it in ``moving_keys``. Only those columns
     of the table are then read to find the slices that hold the batch's keys, which are touched too.
+
+    The batch is written out to learn its keys and slices, unless they are ``listed``: that small table
+    has just the batch's combinations of the moving keys and the columns that decide a row's slice.
     """
     with scratch_scope():
-        batch, touched = materialize(batch, "batch", read_with=table.folder.spark), []
+        if listed is None:
+            batch = listed = materialize(batch, "batch", read_with=table.folder.spark)
+        touched = []
         if table.exists():
-            affected = batch
+            affected = listed
             if moving_keys:
-                keys = materialize(batch.select(*moving_keys).distinct(), "batch-keys")
-                affected = batch.union(keep_listed(table.read(batch.schema), keys, moving_keys, null_matches=True))
+                keys = materialize(listed.select(*moving_keys).distinct(), "batch-keys")
+                affected = listed.union(keep_listed(table.read(listed.schema), keys, moving_keys, null_matches=True))
             touched = table.slices_of(affected)
         return table.stage(merge(table.read(batch.schema, touched), batch)).publish_slices(retire=touched)
 
 
-def replace_keys(keys: Sequence[str]) -> Merge:
-    """A batch's rows take the place of the stored rows with the same keys."""
+def replace_keys(keys: Sequence[str], listed: DataFrame | None = None) -> Merge:
+    """A batch's rows take the place of the stored rows with the same keys.
+
+    If the batch's keys are ``listed`` in a table of their own, it is not read again for them.
+    """
     return lambda stored, batch: batch.unionByName(
-        drop_listed(stored, batch.select(*keys).distinct(), keys, null_matches=True)
+        drop_listed(stored, batch.select(*keys).distinct() if listed is None else listed, keys, null_matches=True)
     )
 
 

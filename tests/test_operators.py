@@ -95,6 +95,18 @@ def test_choosing_rows(spark):
     assert "Partial" in physical_plan(leading)
 
 
+def test_a_prunable_lookup_is_left_out_only_where_it_changes_nothing(spark, many_partitions):
+    facts = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "")], "id int, k string")
+    side = spark.createDataFrame([("a", 1), ("a", 2), (None, 3)], "k string, v int")
+    unique = keep_first(side, ["k"], "v")
+    found = joins.lookup(facts, unique, ["k"], prunable=True)
+    assert values(found, "id", "v") == [(1, 1), (1, 1), (2, None), (3, None)]
+    assert "Join" not in physical_plan(found.select("id"))
+    assert values(joins.lookup(facts, side, ["k"], prunable=True), "id") == [1, 1, 1, 1, 2, 3]
+    # The side keeps a shuffle of its own, without which a hot key could not be split.
+    assert physical_plan(found).count("Exchange") == physical_plan(joins.lookup(facts, unique, ["k"])).count("Exchange")
+
+
 def test_scans_carry_across_blocks(spark, many_partitions):
     chance = random.Random(1)
     positions = sorted(chance.sample(range(-500_000, 500_000), 900))

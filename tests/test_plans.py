@@ -69,6 +69,10 @@ def test_order_lines_meet_their_masters_without_being_shuffled(spark, small):
     assert down_to_the_orders.count("BroadcastHashJoin") >= 4 and "Exchange" not in down_to_the_orders
 
 
+def test_shipped_orders_read_the_product_master_once(spark, small):
+    assert physical_plan(marketplace_month_orders(spark, small)).count("product_master.parquet") == 1
+
+
 @pytest.mark.parametrize("job", [edition_row_diff, lookup_fanout_audit])
 def test_two_sides_are_compared_in_one_aggregation(spark, small, job):
     plan = physical_plan(job(spark, small))

@@ -129,7 +129,7 @@ def typed_orders(accepted: DataFrame, product_master: DataFrame, also: Sequence[
         .otherwise(report_time("scheduled_date"))
     )
     products = products_by_item(product_master).where("item_key != ''")
-    described = lookup(typed.withColumn("sent_on", sent_on), products, {"item_key": "item_name"})
+    described = lookup(typed.withColumn("sent_on", sent_on), products, {"item_key": "item_name"}, prunable=True)
     return described.select(*ORDER_SCHEMA.names, *also)
 
 
